@@ -1,13 +1,23 @@
-"""Search in sorted arrays."""
+"""Search in ascending arrays of whole numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def count_below(array: str, bound: str, max_length: int) -> Column:
-    """Number of elements below `bound` in an ascending array of at most `max_length`, by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max_length.bit_length())))
+def count_below(array: str, bound: str) -> Column:
+    """Number of elements below `bound` in a non-empty array, by binary search."""
+    further = "found + shiftleft(1, bit)"
     return F.expr(
-        f"aggregate(array({steps}), 0, "
-        f"(found, step) -> if(get({array}, found + step - 1) < {bound}, found + step, found))"
+        f"aggregate(sequence(int(log2(size({array}))) + 1, 0), 0, "
+        f"(found, bit) -> if(get({array}, {further} - 1) < {bound}, {further}, found))"
     )
+
+
+def merged_positions(array: str, bounds: str, shift: str) -> Column:
+    """The index that each of `bounds`, moved by `shift`, gets when they are merged into `array`.
+
+    A bound goes before the elements that equal it, so its index minus its own is the number of elements below
+    it. For many bounds, one merge is several times cheaper than a binary search each.
+    """
+    tagged = f"concat(transform({array}, x -> 2 * x + 1), transform({bounds}, x -> 2 * (x + {shift})))"
+    return F.expr(f"filter(transform(sort_array({tagged}), (x, i) -> if(x % 2 = 0, i, -1)), i -> i >= 0)")

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.functions.times import DAY_MS, window_end
+from surgewatch.functions.arrays import count_below
+from surgewatch.functions.times import DAY_MS, midnight_ms, window_end
 from surgewatch.operators.detection import as_alerts, fired_levels, openings
 from surgewatch.operators.timeline import Timeline
 from surgewatch.plans.lookup import Lookup
@@ -21,6 +22,13 @@ PROGRESS = (
 )
 
 
+def events_of_day(events: DataFrame, day: date, and_earlier: bool = False, and_later: bool = False) -> DataFrame:
+    """The events whose time falls on a UTC day; a first or last run can also take all beyond its end."""
+    if not and_earlier:
+        events = events.where(F.col("time_ms") >= midnight_ms(day))
+    return events if and_later else events.where(F.col("time_ms") < midnight_ms(day) + DAY_MS)
+
+
 class DailyDetection:
     """Gives, over all its runs, the alerts that one run over the whole history would give.
 
@@ -75,7 +83,7 @@ class DailyDetection:
             .where("breach_start IS NOT NULL")
             .withColumn("levels", F.expr("filter(levels, level -> level.level_no > top_level)"))
             .groupBy("rule_id", "breach_start", "levels")
-            .agg(F.min(F.get("times", timeline.count_below("visited_ms"))).alias("after_ms"))
+            .agg(F.min(F.get("times", count_below("times", "visited_ms"))).alias("after_ms"))
             .withColumn("start_rank", F.lit(0))
         )
         new = openings(timeline).join(breached, "rule_id", "left_anti")

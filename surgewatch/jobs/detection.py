@@ -17,7 +17,7 @@ from surgewatch.schemas import ALERTS, BUS_RECORDS, CONTROL_LEVELS, CONTROLS, EV
 from surgewatch.settings import Settings
 from surgewatch.sinks import alerts as sinks
 from surgewatch.sinks.control_store import ControlStore
-from surgewatch.sinks.folders import BatchFolder, batch_name
+from surgewatch.sinks.folders import BatchFolder
 from surgewatch.sinks.reports import report, report_invalid_rules
 from surgewatch.sources.documents import read_control_files, read_rule_files
 from surgewatch.sources.events import ACCEPTED, REJECTED, read_event_files
@@ -75,9 +75,7 @@ class DetectionJob:
     def _bounded_events(self) -> DataFrame:
         match self.profile["events"]:
             case {"kind": "files", "path": path}:
-                lines = read_event_files(self.spark, path)
-                raw_if_rejected = f"if({REJECTED}, line_text, NULL) AS line_text"
-                lines = checkpoint(lines.selectExpr("* EXCEPT (line_text)", raw_if_rejected))
+                lines = checkpoint(read_event_files(self.spark, path))
                 report(lines.where(REJECTED).drop("eoi_id", "time_ms"), self.output, "rejected_lines")
                 return lines.where(ACCEPTED)
             case {"kind": "table", "table": table, "source_column": source, "time_column": time}:

@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgewatch.functions.arrays import count_below
 from surgewatch.functions.times import DAY_MS
 from surgewatch.operators.episodes import episodes_of
 from surgewatch.operators.timeline import Timeline
@@ -47,7 +48,7 @@ def describe_episodes(timeline: Timeline, ttl_ms: int = DAY_MS) -> DataFrame:
         .drop("breached", "level_no", "start_ms", "detected_ms"),
         ["rule_id"],
     )
-    last_day = timeline.count_below("breach_start") - timeline.count_below(f"breach_start - {DAY_MS}")
+    last_day = count_below("times", "breach_start") - count_below("times", f"breach_start - {DAY_MS}")
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))
     return checkpoint(
         episodes.join_to(timeline.pages.where("size(levels) > 1"))

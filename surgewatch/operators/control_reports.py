@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgewatch.functions.times import HOUR_MS, millis_between
+from surgewatch.functions.times import millis_between
 from surgewatch.plans.lookup import Lookup
-from surgewatch.plans.running import SUM, running
+from surgewatch.plans.quantiles import percentiles
 from surgewatch.plans.workspace import checkpoint
 from surgewatch.schemas import CLOSED, OPEN
 
@@ -57,31 +57,13 @@ def escalation_funnel(controls: DataFrame, control_levels: DataFrame) -> DataFra
     reached = Lookup(opened.join(top_levels, "control_id"), ["control_id"]).join_to(
         control_levels.join(above, ["control_id", "breach_level"], "left")
     )
-    waits = checkpoint(
-        reached.groupBy(*group, millis_between("opened_at", "created_at").alias("wait_ms")).agg(
-            F.expr("count(*) AS controls"),
-            F.expr("count_if(breach_level = top_level) AS stopped"),
-            F.expr("count_if(breach_level > 0 AND stepped IS NULL) AS jumped"),
-        )
-    )
-    totals = waits.groupBy(*group).agg(
-        F.sum("controls").alias("reached"), F.sum("stopped").alias("stopped"), F.sum("jumped").alias("jumped")
-    )
-    # The exact median is read off the cumulative histogram; percentile() would gather a month in one task.
-    cumulative = running(
-        waits.select(*group, "wait_ms", "controls"),
-        SUM,
-        {"so_far": "controls"},
-        keys=group,
-        order=["wait_ms"],
-        block=F.expr(f"wait_ms div {HOUR_MS}"),
-    )
-    return (
-        Lookup(totals, group)
-        .join_to(cumulative)
-        .where("(reached + 1) div 2 BETWEEN so_far - controls + 1 AND so_far")
-        .selectExpr(*group, "reached", "stopped", "jumped", "wait_ms AS median_wait_ms")
+    reached = checkpoint(reached.withColumn("wait_ms", millis_between("opened_at", "created_at")))
+    totals = reached.groupBy(*group).agg(
+        F.expr("count(*) AS reached"),
+        F.expr("count_if(breach_level = top_level) AS stopped"),
+        F.expr("count_if(breach_level > 0 AND stepped IS NULL) AS jumped"),
     )
+    return totals.join(percentiles(reached, group, "wait_ms", {"median_wait_ms": 50}).drop("total"), group)
 
 
 def noisiest_rules(controls: DataFrame, control_levels: DataFrame, listed_rules: DataFrame, top: int) -> DataFrame:

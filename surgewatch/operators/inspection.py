@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgewatch.functions.arrays import count_below
 from surgewatch.functions.times import window_end
 from surgewatch.operators.detection import first_runs
 from surgewatch.operators.timeline import Timeline
@@ -18,7 +19,7 @@ def anchored_levels(timeline: Timeline) -> DataFrame:
         starts.join_to(timeline.pages)
         .selectExpr("*", "inline(levels)")
         .where("level_no > 0")
-        .withColumn("in_time", timeline.count_below("breach_start + duration_ms + 1"))
+        .withColumn("in_time", count_below("times", "breach_start + duration_ms + 1"))
         .groupBy(*keys, "level_no", "breach_start", "event_count", "start_rank")
         .agg(F.expr("sum(in_time) - start_rank AS observed"))
     )

@@ -5,70 +5,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgewatch.functions.arrays import merged_positions
 from surgewatch.functions.times import HOUR_MS, window_start
-from surgewatch.operators.rules import RuleBook
-from surgewatch.operators.timeline import count_ticks
-from surgewatch.plans.lookup import Lookup
-from surgewatch.plans.running import SUM, running
-from surgewatch.settings import DEFAULT_WINDOW_MS
+from surgewatch.operators.timeline import Timeline
+from surgewatch.plans.quantiles import percentiles
+from surgewatch.plans.ranges import explode_range
+from surgewatch.plans.running import MAX, running
 
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 2000
 
+def trailing_loads(timeline: Timeline, first_level_only: bool = False) -> DataFrame:
+    """Per key, level and distinct event time t: the `load`, the events from t minus the duration to t.
 
-def trailing_loads(events: DataFrame, levels: Lookup, first_level_only: bool = False) -> DataFrame:
-    """Per rule, level and distinct event time t: the `load`, the events from t minus the duration to t.
-
-    Rows also have the level's `event_count`, `copies` (the events at t) and `seen` (all events up to t). An
-    event adds one at its time and takes it away after the duration, so long durations cost nothing extra.
+    Rows also have the level's `event_count`, and `seen`, the number of all events up to t. A load is `seen`
+    minus the rank at which the duration begins, so long durations cost nothing extra. That rank is found in
+    a base page: the last one that starts before the duration does.
     """
-    changes = (
-        levels.join_to(count_ticks(events, ["rule_id"]))
-        .selectExpr("*", f"inline({'slice(levels, 1, 1)' if first_level_only else 'levels'})")
-        .selectExpr(
-            "rule_id",
-            "level_no",
-            "event_count",
-            "stack(2, time_ms, copies, time_ms + duration_ms + 1, -copies) AS (time_ms, copies)",
+    keys, size = timeline.keys, timeline.page_size
+    levels = "slice(levels, 1, 1)" if first_level_only else "levels"
+    pages = timeline.pages.selectExpr(*keys, "page", "times", "next_ms", f"inline({levels})")
+    as_base = ("page AS base_page", "times AS base_times", "next_ms AS base_next_ms")
+    paired = pages.where("page = 0").selectExpr("*", *as_base)
+    if timeline.has_later_pages:
+        later = pages.where("page > 0")
+        paired = paired.unionByName(
+            _base_pages(timeline, later)
+            .join(later, [*keys, "page", "level_no"])
+            .join(timeline.pages.selectExpr(*keys, *as_base), [*keys, "base_page"])
         )
+    return (
+        paired.select("*", F.posexplode(merged_positions("base_times", "times", "-duration_ms")).alias("index", "merged"))
+        .selectExpr("*", "times[index] AS time_ms", "times[index] - duration_ms AS from_ms")
+        .where("(base_page = 0 OR base_times[0] < from_ms) AND from_ms <= coalesce(base_next_ms, from_ms)")
+        .where("NOT time_ms <=> coalesce(get(times, index + 1), next_ms)")
+        .withColumn("seen", F.expr(f"page * {size} + index + 1"))
+        .withColumn("load", F.expr(f"seen - (base_page * {size} + merged - index)"))
+        .select(*keys, "level_no", "event_count", "time_ms", "seen", "load")
     )
-    loads = running(
-        changes.withColumn("added", F.expr("greatest(copies, 0)")),
-        SUM,
-        {"load": "copies", "seen": "added"},
-        keys=["rule_id", "level_no"],
-        order=["time_ms"],
-        block=F.expr(f"time_ms div {HOUR_MS}"),
-    )
-    return loads.where("copies > 0").drop("added")
 
 
-def headroom(events: DataFrame, rules: RuleBook) -> DataFrame:
-    """Each level's greatest load, the event time from which it is first reached, and the room left."""
-    # Counting forward from an event is counting backward in mirrored time.
-    mirrored = events.withColumn("time_ms", -F.col("time_ms"))
+def headroom(timeline: Timeline, level_rows: DataFrame) -> DataFrame:
+    """Each level's greatest load, the time of the first event of its earliest peak, and the room left."""
     peaks = (
-        trailing_loads(mirrored, rules.levels)
+        trailing_loads(timeline)
+        .groupBy("rule_id", "level_no", "load")
+        .agg(F.expr("min(seen) - load AS start_rank"))
         .groupBy("rule_id", "level_no")
-        .agg(F.expr("max(struct(load, time_ms)) AS peak"))
+        .agg(F.expr("max(load) AS peak_total"), F.expr("max_by(start_rank, load) AS start_rank"))
     )
     return (
-        rules.level_rows()
-        .join(peaks, ["rule_id", "level_no"], "left")
+        level_rows.join(timeline.time_at(peaks, "start_rank", "peak_start_ms"), ["rule_id", "level_no"], "left")
+        .fillna({"peak_total": 0})
         .selectExpr(
-            "rule_id",
-            "level_no",
-            "event_count",
-            "coalesce(peak.load, 0) AS peak_total",
-            "-peak.time_ms AS peak_start_ms",
-            "event_count - coalesce(peak.load, 0) AS headroom",
+            "rule_id", "level_no", "event_count", "peak_total", "peak_start_ms", "event_count - peak_total AS headroom"
         )
     )
 
 
-def count_sweep(
-    events: DataFrame, rules: RuleBook, scales_pct: Sequence[int], window_ms: int = DEFAULT_WINDOW_MS
-) -> DataFrame:
+def count_sweep(timeline: Timeline, level_rows: DataFrame, scales_pct: Sequence[int]) -> DataFrame:
     """When, and in how many windows, each rule would meet level 0 with its count scaled by each percentage."""
 
     def scaled(rows: DataFrame) -> DataFrame:
@@ -77,26 +70,46 @@ def count_sweep(
         )
 
     hits = (
-        scaled(trailing_loads(events, rules.levels, first_level_only=True))
+        scaled(trailing_loads(timeline, first_level_only=True))
         .where("load >= event_count")
         .groupBy("rule_id", "scale_pct")
         .agg(
             F.min("time_ms").alias("first_hit_ms"),
-            F.count_distinct(window_start("time_ms", window_ms)).alias("hit_windows"),
+            F.count_distinct(window_start("time_ms", timeline.window_ms)).alias("hit_windows"),
         )
     )
-    trials = scaled(rules.level_rows().where("level_no = 0")).select("rule_id", "scale_pct", "event_count")
+    trials = scaled(level_rows.where("level_no = 0")).select("rule_id", "scale_pct", "event_count")
     return trials.join(hits, ["rule_id", "scale_pct"], "left").fillna({"hit_windows": 0})
 
 
-def load_quantiles(events: DataFrame, levels: Lookup) -> DataFrame:
-    """The approximate median and 99th percentile of each level's load over the rule's distinct times."""
-    return (
-        trailing_loads(events, levels)
-        .groupBy("rule_id", "level_no", "event_count")
-        .agg(
-            F.count("*").alias("moments"),
-            F.percentile_approx("load", [0.5, 0.99], QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50_load", "quantiles[1] AS p99_load")
+def load_percentiles(timeline: Timeline) -> DataFrame:
+    """The median and the 99th percentile of each level's load over the rule's distinct times (`moments`).
+
+    Loads repeat so much that their histogram is cheaper than a sketch would be, and it is exact.
+    """
+    level = ["rule_id", "level_no", "event_count"]
+    measured = percentiles(trailing_loads(timeline), level, "load", {"p50_load": 50, "p99_load": 99})
+    return measured.withColumnRenamed("total", "moments")
+
+
+def _base_pages(timeline: Timeline, pages: DataFrame) -> DataFrame:
+    """Rows (keys, page, level_no, base_page), by an as-of join of each page's two ends with the page starts."""
+    keys = timeline.keys
+    starts = timeline.pages.where("page > 0").selectExpr(*keys, "times[0] + 1 AS from_ms", "page AS started")
+    ends = pages.selectExpr(
+        *keys, "page", "level_no", "stack(2, times[0] - duration_ms, element_at(times, -1) - duration_ms) AS from_ms"
+    )
+    located = running(
+        starts.unionByName(ends, allowMissingColumns=True),
+        MAX,
+        {"base_page": "started"},
+        keys=keys,
+        order=["from_ms"],
+        block=F.expr(f"from_ms div {HOUR_MS}"),
+    )
+    spans = (
+        located.where("started IS NULL")
+        .groupBy(*keys, "page", "level_no")
+        .agg(F.expr("min(coalesce(base_page, 0)) AS low"), F.expr("max(coalesce(base_page, 0)) AS high"))
     )
+    return explode_range(spans, "low", "high", "base_page").drop("low", "high")

@@ -89,10 +89,5 @@ def rule_activity(listed_rules: DataFrame, events: DataFrame, rules: RuleBook) -
 
 
 def _longest_gaps(timeline: Timeline) -> DataFrame:
-    following = timeline.pages.where("page > 0").selectExpr("rule_id", "page - 1 AS page", "times[0] AS next_ms")
     gaps = "transform(times, (time_ms, index) -> coalesce(get(times, index + 1), next_ms) - time_ms)"
-    return (
-        timeline.pages.join(following, ["rule_id", "page"], "left")
-        .groupBy("rule_id")
-        .agg(F.expr(f"max(array_max({gaps})) AS longest_gap_ms"))
-    )
+    return timeline.pages.groupBy("rule_id").agg(F.expr(f"max(array_max({gaps})) AS longest_gap_ms"))

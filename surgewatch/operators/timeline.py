@@ -20,23 +20,24 @@ from surgewatch.plans.workspace import checkpoint
 from surgewatch.settings import DEFAULT_WINDOW_MS
 
 PAGE_SIZE_SETTING = "spark.surgewatch.pageSize"
-DEFAULT_PAGE_SIZE = 8192
+DEFAULT_PAGE_SIZE = 65_536
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Paged event times.
 
-    `pages` has the key columns, `page`, the ascending array `times` and the key's `levels`. A window can
-    reach beyond a page, so each page also knows the rank at which its first window begins (`edge_rank`), the
-    time of the event before that window (`edge_before_ms`), and that of the event after its last window
-    (`edge_after_ms`).
+    `pages` has the key columns, `page`, the ascending array `times`, the next page's first time (`next_ms`)
+    and the key's `levels`. A window can reach beyond a page, so each page also knows the rank at which its
+    first window begins (`edge_rank`), the time of the event before that window (`edge_before_ms`), and that
+    of the event after its last window (`edge_after_ms`).
     """
 
     pages: DataFrame
     keys: list[str]
     window_ms: int
     page_size: int
+    has_later_pages: bool
 
     @classmethod
     def build(
@@ -60,11 +61,7 @@ class Timeline:
             pages = _single_pages(busy.join_to(events, "left_anti"), keys).unionByName(
                 _ranked_pages(busy.join_to(events, "left_semi"), keys, window_ms, page_size)
             )
-        return cls(checkpoint(levels.join_to(pages)), keys, window_ms, page_size)
-
-    def count_below(self, time_ms: str) -> Column:
-        """How many events of a page come before `time_ms`."""
-        return count_below("times", time_ms, self.page_size)
+        return cls(checkpoint(levels.join_to(pages)), keys, window_ms, page_size, not busy.is_empty)
 
     def runs(self) -> DataFrame:
         """Every run of level 0's `event_count` consecutive events that spans at most its duration.
@@ -82,19 +79,18 @@ class Timeline:
         ).withColumn("start_page", F.expr(f"greatest(first_start, 0) div {size}"))
 
         # The runs that end in one page start in at most two neighbouring pages; in page 0, in itself.
-        first_pages = pages.where("page = 0").withColumn("starts", F.col("times"))
-        lower = self.pages.selectExpr(*self.keys, "page AS start_page", "times AS lower_times")
-        upper = self.pages.selectExpr(*self.keys, "page - 1 AS start_page", "times AS upper_times")
-        later_pages = (
-            pages.where("page > 0")
-            .join(lower.where(f"size(lower_times) = {size}"), [*self.keys, "start_page"], "left")
-            .join(upper.where("start_page >= 0"), [*self.keys, "start_page"], "left")
-            .withColumn("starts", F.expr("if(start_page = page, times, concat(lower_times, upper_times))"))
-            .drop("lower_times", "upper_times")
-        )
+        paired = pages.where("page = 0").withColumn("starts", F.col("times"))
+        if self.has_later_pages:
+            lower = self.pages.where("next_ms IS NOT NULL").selectExpr(*self.keys, "page AS start_page", "times AS lower")
+            upper = self.pages.where("page > 0").selectExpr(*self.keys, "page - 1 AS start_page", "times AS upper")
+            paired = paired.unionByName(
+                pages.where("page > 0")
+                .join(lower, [*self.keys, "start_page"], "left")
+                .join(upper, [*self.keys, "start_page"], "left")
+                .selectExpr(*pages.columns, "if(start_page = page, times, concat(lower, upper)) AS starts")
+            )
         return (
-            first_pages.unionByName(later_pages)
-            .selectExpr("*", "posexplode(times) AS (index, end_ms)")
+            paired.selectExpr("*", "posexplode(times) AS (index, end_ms)")
             .withColumn("start_ms", F.expr(f"get(starts, int(first_start + index - start_page * {size}))"))
             .where("end_ms - start_ms <= duration_ms")
             .selectExpr(
@@ -125,9 +121,8 @@ class Timeline:
         return (
             self._with_page(probes, rank, "times", "levels", *edges)
             .withColumn("opens_ms", window_start(event_ms, self.window_ms))
-            .withColumns(
-                {"low": self.count_below("opens_ms"), "high": self.count_below(f"opens_ms + {self.window_ms}")}
-            )
+            .withColumn("low", count_below("times", "opens_ms"))
+            .withColumn("high", count_below("times", f"opens_ms + {self.window_ms}"))
             .selectExpr(
                 *probes.columns,
                 "levels",
@@ -172,6 +167,7 @@ def _single_pages(events: DataFrame, keys: list[str]) -> DataFrame:
         .selectExpr(
             "*",
             "0L AS page",
+            "CAST(NULL AS bigint) AS next_ms",
             "0L AS edge_rank",
             "CAST(NULL AS bigint) AS edge_before_ms",
             "CAST(NULL AS bigint) AS edge_after_ms",
@@ -201,14 +197,16 @@ def _ranked_pages(events: DataFrame, keys: list[str], window_ms: int, size: int)
         .selectExpr("*", "window_rank + so_far - copies AS low", "window_rank + so_far AS high")
     )
     sorted_ticks = "sort_array(collect_list(struct(time_ms, copies)))"
+    # A tick that begins a page also goes to the page before, with no copies, to serve as its `next_ms`.
     return (
-        explode_range(ranked, f"low div {size}", f"(high - 1) div {size}", "page")
+        explode_range(ranked, f"greatest(low - 1, 0) div {size}", f"(high - 1) div {size}", "page")
         .withColumn("copies", F.expr(f"int(least(high, (page + 1) * {size}) - greatest(low, page * {size}))"))
         .groupBy(*keys, "page")
         .agg(
             F.expr(f"flatten(transform({sorted_ticks}, t -> array_repeat(t.time_ms, t.copies))) AS times"),
+            F.expr(f"max(time_ms) FILTER (WHERE high > (page + 1) * {size}) AS next_ms"),
             F.expr("min(window_rank) AS edge_rank"),
             F.expr("min_by(before_ms, time_ms) AS edge_before_ms"),
-            F.expr("max_by(after_ms, time_ms) AS edge_after_ms"),
+            F.expr("max_by(after_ms, time_ms) FILTER (WHERE copies > 0) AS edge_after_ms"),
         )
     )

@@ -17,13 +17,10 @@ from surgewatch.plans.workspace import checkpoint
 COUNTS_PER_STEP = 24
 
 
-def tune_counts(events: DataFrame, levels: Lookup, budget: int) -> DataFrame:
+def tune_counts(timeline: Timeline, budget: int) -> DataFrame:
     """Per rule with events: its current count and the least one with at most `budget` disjoint bursts."""
-    ranges = checkpoint(
-        trailing_loads(events, levels, first_level_only=True).selectExpr(
-            "rule_id", "seen - load AS low", "seen AS high"
-        )
-    )
+    loads = trailing_loads(timeline, first_level_only=True)
+    ranges = checkpoint(loads.selectExpr("rule_id", "seen - load AS low", "seen AS high"))
     # The fullest range alone exceeds the budget for small counts, and no run is longer than it.
     brackets = checkpoint(
         ranges.groupBy("rule_id").agg(
@@ -49,13 +46,13 @@ def tune_counts(events: DataFrame, levels: Lookup, budget: int) -> DataFrame:
             )
         )
 
-    current = disjoint_bursts(Timeline.build(events, levels)).groupBy("rule_id").count()
-    return levels.join_to(brackets.join(current, "rule_id", "left")).selectExpr(
-        "rule_id",
-        "levels[0].event_count AS current_count",
-        "coalesce(count, 0) AS current_bursts",
-        "tuned_count",
-        "tuned_bursts",
+    current_bursts = disjoint_bursts(timeline).groupBy("rule_id").agg(F.count("*").alias("current_bursts"))
+    return (
+        timeline.pages.where("page = 0")
+        .selectExpr("rule_id", "levels[0].event_count AS current_count")
+        .join(current_bursts, "rule_id", "left")
+        .fillna({"current_bursts": 0})
+        .join(brackets.drop("too_low"), "rule_id")
     )
 
 

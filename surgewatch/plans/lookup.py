@@ -1,24 +1,27 @@
 """Join a large, possibly skewed table to a smaller one whose size is measured instead of assumed."""
 
 import math
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.plans.workspace import checkpoint
 
-BROADCAST_LIMIT_SETTING = "spark.surgewatch.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Keys are counted in this many hash buckets per shuffle partition. More buckets salt fewer innocent keys.
+BUCKETS_PER_TASK = 16
+# A bucket is split into pieces of at most this fraction of what a task should get, so that they spread evenly.
+PIECES_PER_TASK = 4
 
 
 class Lookup:
     """A table with one or a few rows per key, computed once and then joined to any number of fact tables.
 
-    Rules, sources and controls all grow with the data, so none of them is broadcast on trust. A lookup is
-    broadcast while its measured size is within the limit. Beyond it, the join is a shuffle in which the hot
-    keys of the facts are salted.
+    Rules, sources and controls all grow with the data, and Spark's estimates for derived tables are far off.
+    A lookup is therefore measured. It is broadcast while it is within `spark.sql.autoBroadcastJoinThreshold`;
+    beyond that, the join is a shuffle in which the hot keys of the facts are salted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -37,26 +40,35 @@ class Lookup:
 
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `facts` to the lookup; `how` is inner, left, left_semi or left_anti."""
-        limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if self.size_bytes <= int(limit):
+        if self.size_bytes <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
         return self._salted_join(facts, how)
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sizes = checkpoint(facts.groupBy(*self.keys).count())
-        fair_share = math.ceil((sizes.agg(F.sum("count")).collect()[0][0] or 1) / tasks)
-        # Fewer than `tasks` keys can exceed a task's fair share, which bounds this broadcast.
-        hot_keys = F.broadcast(
-            sizes.where(f"count > {fair_share}").selectExpr(
-                *self.keys, f"CAST(ceil(count / {fair_share}) AS int) AS _salts"
-            )
-        )
+        spark = facts.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        as_in_lookup = (F.col(key).cast(self.rows.schema[key].dataType) for key in self.keys)
+        bucket = F.pmod(F.xxhash64(*as_in_lookup), F.lit(BUCKETS_PER_TASK * tasks))
+        # One count per bucket: the number of tasks bounds both what is collected and what is broadcast.
+        sizes = dict(facts.groupBy(bucket).count().collect())
+        piece = sum(sizes.values()) / (PIECES_PER_TASK * tasks)
+        hot = [f"({number}L, {math.ceil(size / piece)})" for number, size in sizes.items() if size > piece]
+        if not hot:
+            return facts.join(self.rows.hint("merge"), self.keys, how)
+        salts = F.broadcast(spark.sql(f"VALUES {', '.join(hot)} AS hot(_bucket, _salts)"))
 
         def salted(rows: DataFrame, salt: str) -> DataFrame:
-            return rows.join(hot_keys, self.keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+            marked = rows.withColumn("_bucket", bucket).join(salts, "_bucket", "left")
+            return marked.withColumn("_salt", F.expr(salt)).drop("_bucket", "_salts")
 
         # The input partition separates exact copies, unlike a hash, and survives a retry, unlike rand().
         spread = salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
         copies = salted(self.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
         return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit for broadcast joins in bytes; negative if they are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

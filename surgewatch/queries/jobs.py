@@ -3,9 +3,8 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from surgewatch.functions.times import epoch_millis, midnight_ms
+from surgewatch.functions.times import epoch_millis
 from surgewatch.jobs.backfill import backfill, repair, store_alerts
 from surgewatch.jobs.control_log import open_levels
 from surgewatch.jobs.daily import DailyDetection
@@ -69,12 +68,8 @@ def incremental_breach_job(
     warehouse = Warehouse(spark, data_dir)
     job = DailyDetection(spark, scratch_folder(spark, "daily"), warehouse.rules.levels)
     for offset in range((last_day - first_day).days + 1):
-        day, events = first_day + timedelta(days=offset), warehouse.mapped_events()
-        if day > first_day:
-            events = events.where(F.col("time_ms") >= midnight_ms(day))
-        if day < last_day:
-            events = events.where(F.col("time_ms") < midnight_ms(day + timedelta(days=1)))
-        job.run(day, events)
+        day = first_day + timedelta(days=offset)
+        job.run(day, events_of_day(warehouse.mapped_events(), day, day == first_day, day == last_day))
     return job.alerts.read().select(*ALERT_COLUMNS, "run_day")
 
 

@@ -19,7 +19,7 @@ def import_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the draft rule files into a copy of the rule store, and show what happened to each rule."""
     warehouse, folder = Warehouse(spark, data_dir), scratch_folder(spark, "rule-import")
     store = RuleStore(spark, f"{folder}/store")
-    store.seed(*map(warehouse.table, ("stored_rules", "stored_mappings", "stored_levels")))
+    store.seed(warehouse.table("stored_rules"), *warehouse.rule_tables())
     actions = store.import_files(restore_documents(warehouse.table("definition_files"), f"{folder}/files"))
     merged = store.definitions().join(actions, "rule_id", "left")
     return merged.selectExpr("rule_id", "coalesce(action, 'kept') AS action", "mapping", "levels")

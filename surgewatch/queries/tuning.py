@@ -49,35 +49,30 @@ def rule_change_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give, at each of a rule's event times, the events within level 0's duration up to it."""
-    warehouse = Warehouse(spark, data_dir)
-    trailing = loads.trailing_loads(warehouse.mapped_events(), warehouse.rules.levels, first_level_only=True)
-    return trailing.selectExpr(
-        "rule_id", "time_ms", "copies AS event_total", "load AS trailing_total", "load >= event_count AS over_limit"
-    )
+    trailing = loads.trailing_loads(Warehouse(spark, data_dir).timeline(), first_level_only=True)
+    return trailing.selectExpr("rule_id", "time_ms", "load AS trailing_total", "load >= event_count AS over_limit")
 
 
 def level_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how close every level of every rule came to its limit."""
     warehouse = Warehouse(spark, data_dir)
-    return loads.headroom(warehouse.mapped_events(), warehouse.rules)
+    return loads.headroom(warehouse.timeline(), warehouse.rules.level_rows())
 
 
 def level_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each rule would be in breach with a lower or higher level 0 count."""
     warehouse = Warehouse(spark, data_dir)
-    return loads.count_sweep(warehouse.mapped_events(), warehouse.rules, COUNT_SCALES_PCT)
+    return loads.count_sweep(warehouse.timeline(), warehouse.rules.level_rows(), COUNT_SCALES_PCT)
 
 
 def approx_level_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each level's typical and rare loads, as a basis for setting its count."""
-    warehouse = Warehouse(spark, data_dir)
-    return loads.load_quantiles(warehouse.mapped_events(), warehouse.rules.levels)
+    return loads.load_percentiles(Warehouse(spark, data_dir).timeline())
 
 
 def alert_budget_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each rule the most sensitive level 0 count that gives at most three bursts."""
-    warehouse = Warehouse(spark, data_dir)
-    return tune_counts(warehouse.mapped_events(), warehouse.rules.levels, BURST_BUDGET)
+    return tune_counts(Warehouse(spark, data_dir).timeline(), BURST_BUDGET)
 
 
 def escalation_prediction(spark: SparkSession, data_dir: str, held_out_from: date = date(2025, 3, 8)) -> DataFrame:

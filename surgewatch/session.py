@@ -9,6 +9,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A service that runs for months must not pile up the checkpoints of finished micro-batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the number of rules, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

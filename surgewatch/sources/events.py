@@ -12,8 +12,25 @@ ACCEPTED = "outcome = 'ok'"
 REJECTED = "outcome <> 'ok'"
 
 
-def decode_text(rows: DataFrame, text: str) -> DataFrame:
-    """Add `outcome` (malformed, bad_id, bad_time or ok) and, if it is ok, `eoi_id` and `time_ms`."""
+def decode_records(records: DataFrame) -> DataFrame:
+    """Decode the `payload` bytes of bus records; bytes that are not UTF-8 become U+FFFD."""
+    return _decode(records, "payload", "make_valid_utf8(CAST(payload AS string))")
+
+
+def read_event_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """The decoded non-blank lines (file_name, line_text, ...) of all JSON-lines files under `path`."""
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        file_name(), F.col("value").alias("line_text")
+    )
+    return _decode(lines.where(F.col("line_text").rlike(r"[^ \t]")), "line_text", "line_text")
+
+
+def _decode(rows: DataFrame, raw: str, text: str) -> DataFrame:
+    """Add `outcome` (malformed, bad_id, bad_time or ok) and, if it is ok, `eoi_id` and `time_ms`.
+
+    `text` is the JSON text in column `raw`, which only the rejected rows keep.
+    """
     payload = F.col("payload_object")
     fields = F.struct(
         payload.isNotNull().alias("is_object"),
@@ -27,9 +44,11 @@ def decode_text(rows: DataFrame, text: str) -> DataFrame:
         ELSE 'bad_time' END"""
     # Filters on the outcome cannot be pushed through a generator, where each would parse the text again.
     return (
-        rows.withColumn("payload_object", parse_object(text, PAYLOAD_FIELDS))
+        rows.withColumn("payload_text", F.expr(text))
+        .withColumn("payload_object", parse_object("payload_text", PAYLOAD_FIELDS))
         .select(*rows.columns, F.inline(F.array(fields)))
         .withColumn("outcome", F.expr(outcome))
+        .withColumn(raw, F.expr(f"if({REJECTED}, {raw}, NULL)"))
         .selectExpr(
             *rows.columns,
             "outcome",
@@ -37,18 +56,3 @@ def decode_text(rows: DataFrame, text: str) -> DataFrame:
             f"if({ACCEPTED}, time_ms, NULL) AS time_ms",
         )
     )
-
-
-def decode_records(records: DataFrame) -> DataFrame:
-    """Decode the `payload` bytes of bus records; bytes that are not UTF-8 become U+FFFD."""
-    texts = records.withColumn("payload_text", F.expr("make_valid_utf8(CAST(payload AS string))"))
-    return decode_text(texts, "payload_text").drop("payload_text")
-
-
-def read_event_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The decoded non-blank lines (file_name, line_text, ...) of all JSON-lines files under `path`."""
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        file_name(), F.col("value").alias("line_text")
-    )
-    return decode_text(lines.where(F.col("line_text").rlike(r"[^ \t]")), "line_text")

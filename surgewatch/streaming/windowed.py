@@ -89,8 +89,7 @@ class WindowedStream(ABC):
         if self._admitted.has(batch):
             return
         if "payload" not in rows.columns:
-            with cached(usable(rows)) as events:
-                self._admit(events, batch)
+            self._admit(usable(rows), batch)
             return
         with cached(decode_records(rows)) as decoded:
             self.quarantine.append(decoded.where(REJECTED).drop("eoi_id", "time_ms"), batch)

@@ -5,7 +5,6 @@ import os
 import pytest
 
 from surgewatch.operators.timeline import PAGE_SIZE_SETTING
-from surgewatch.plans.lookup import BROADCAST_LIMIT_SETTING
 from surgewatch.session import build_session
 from tests.helpers import session_settings
 from tests.odd_warehouse import write_odd_warehouse
@@ -58,5 +57,5 @@ def tiny_pages(spark):
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every join behave as it does when neither side is small."""
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

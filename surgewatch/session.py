@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A service that runs for months must not pile up the checkpoints of finished micro-batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the number of rules, so it is kept off the heap.

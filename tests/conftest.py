@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Clocks change in this zone during the week of the data, and no result may notice.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -11,9 +11,8 @@ QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_statement(name) or hasattr(expected, name)]
 
 
-def check_query(spark, name, folder):
-    """Compare a query with what is expected of it, and return the number of rows."""
-    result = QUERIES[name](spark, folder)
+def check_result(result, name, folder):
+    """Compare a query's result with what is expected of it, and return the number of rows."""
     if has_statement(name):
         stated = duckdb_warehouse(folder).sql(statement(name))
         assert result.columns == stated.columns
@@ -26,4 +25,4 @@ def check_query(spark, name, folder):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_odd_rows(spark, odd_dir, tiny_pages, name):
-    assert check_query(spark, name, odd_dir) > 0
+    assert check_result(QUERIES[name](spark, odd_dir), name, odd_dir) > 0

@@ -97,7 +97,7 @@ class DetectionJob:
             case {"kind": "files", **arguments}:
                 loaded = read_rule_files(self.spark, **arguments)
                 report(loaded.rejected_files, self.output, "rejected_rule_files")
-                return RuleBook.from_definitions(checkpoint(loaded.rows))
+                return RuleBook.from_definitions(loaded.rows)
             case {"kind": "inline", "list": rules}:
                 return RuleBook.from_rules(self.spark, [Rule(**rule) for rule in rules])
         raise ValueError("the profile's [rules] are of an unknown kind or incomplete")

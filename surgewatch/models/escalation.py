@@ -6,11 +6,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgewatch.functions.arrays import count_below
 from surgewatch.functions.times import DAY_MS
 from surgewatch.operators.episodes import episodes_of
 from surgewatch.operators.timeline import Timeline
-from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.workspace import checkpoint
 
 UNINFORMED = 0.5
@@ -39,22 +37,24 @@ def describe_episodes(timeline: Timeline, ttl_ms: int = DAY_MS) -> DataFrame:
     and `features`, which use only the rule and what had happened by that moment.
     """
     earlier = Window.partitionBy("rule_id").orderBy("episode_no").rowsBetween(Window.unboundedPreceding, -1)
-    episodes = Lookup(
+    episodes = (
         episodes_of(timeline, ttl_ms)
         .withColumn("escalated", F.max("level_no").over(Window.partitionBy("rule_id", "episode_no")) > 0)
         .where("level_no = 0")
         .withColumn("earlier_escalations", F.count_if("escalated").over(earlier))
-        .withColumnRenamed("end_ms", "moment_ms")
-        .drop("breached", "level_no", "start_ms", "detected_ms"),
-        ["rule_id"],
+        .selectExpr("*", "end_ms AS moment_ms", f"end_ms div {DAY_MS} AS day_no")
     )
-    last_day = count_below("times", "breach_start") - count_below("times", f"breach_start - {DAY_MS}")
+    previous_days = (
+        timeline.pages.selectExpr("rule_id", "explode(times) AS time_ms")
+        .groupBy("rule_id", F.expr(f"time_ms div {DAY_MS} + 1 AS day_no"))
+        .agg(F.count("*").alias("last_day_total"))
+    )
+    rules = timeline.pages.where("page = 0 AND size(levels) > 1").select("rule_id", "levels")
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))
     return checkpoint(
-        episodes.join_to(timeline.pages.where("size(levels) > 1"))
-        .where(f"times[0] <= breach_start AND element_at(times, -1) >= breach_start - {DAY_MS}")
-        .groupBy(*episodes.rows.columns, "levels")
-        .agg(F.sum(last_day).alias("last_day_total"))
+        episodes.join(rules, "rule_id")
+        .join(previous_days, ["rule_id", "day_no"], "left")
+        .fillna({"last_day_total": 0})
         .select("rule_id", "episode_no", "breach_start", "moment_ms", "escalated", features.alias("features"))
     )
 

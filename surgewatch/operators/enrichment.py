@@ -23,9 +23,9 @@ def with_rule(events: DataFrame, rules: RuleBook) -> DataFrame:
 def enrich(events: DataFrame, rules: RuleBook, active: DataFrame) -> DataFrame:
     """Add each event's rule, levels and open breach, with defaults in place of whatever is missing."""
     # Everything is gathered per source first, so that the events are joined only once.
-    per_source = rules.levels.join_to(rules.ownership().drop("claimants"))
-    open_breaches = Lookup(active.select("rule_id", "breach_start", "breach_level"), ["rule_id"])
-    context = Lookup(open_breaches.join_to(per_source, "left"), ["eoi_id"])
+    per_rule = rules.levels.rows.join(active.select("rule_id", "breach_start", "breach_level"), "rule_id", "left")
+    per_source = Lookup(per_rule, ["rule_id"]).join_to(rules.ownership().drop("claimants"), costly=True)
+    context = Lookup(per_source, ["eoi_id"])
     return context.join_to(events, "left").selectExpr(
         *events.columns,
         f"coalesce(rule_id, '{NO_RULE}') AS rule_id",
@@ -53,7 +53,7 @@ def unmapped_sources(events: DataFrame, rules: RuleBook) -> DataFrame:
         .join(mapped_ids.withColumn("listed", F.lit(True)), "eoi_id", "left")
         .select("*", folded)
     )
-    return lookalikes.join_to(unmapped, "left").selectExpr(
+    return lookalikes.join_to(unmapped, "left", costly=True).selectExpr(
         "eoi_id",
         "event_total",
         "first_ms",

@@ -114,6 +114,6 @@ def delay_sweep(events: DataFrame, rules: RuleBook, delays_ms: Sequence[int]) ->
 def alert_latency(alerts: DataFrame, closings: WindowClosings) -> DataFrame:
     """When the window that fired each alert closed, and how long after the alert's last event that was."""
     releases = Lookup(closings.release_times(), ["window_end_ms"])
-    return releases.join_to(alerts.withColumnRenamed("detected_ms", "window_end_ms")).selectExpr(
+    return releases.join_to(alerts.withColumnRenamed("detected_ms", "window_end_ms"), costly=True).selectExpr(
         "rule_id", "level_no", "end_ms", "window_end_ms", "released_ms", "released_ms - end_ms AS latency_ms"
     )

@@ -32,8 +32,9 @@ def trailing_loads(timeline: Timeline, first_level_only: bool = False) -> DataFr
             .join(later, [*keys, "page", "level_no"])
             .join(timeline.pages.selectExpr(*keys, *as_base), [*keys, "base_page"])
         )
+    merged = merged_positions("base_times", "times", "-duration_ms")
     return (
-        paired.select("*", F.posexplode(merged_positions("base_times", "times", "-duration_ms")).alias("index", "merged"))
+        paired.select("*", F.posexplode(merged).alias("index", "merged"))
         .selectExpr("*", "times[index] AS time_ms", "times[index] - duration_ms AS from_ms")
         .where("(base_page = 0 OR base_times[0] < from_ms) AND from_ms <= coalesce(base_next_ms, from_ms)")
         .where("NOT time_ms <=> coalesce(get(times, index + 1), next_ms)")

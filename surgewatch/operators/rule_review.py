@@ -10,29 +10,30 @@ from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.workspace import checkpoint
 
 
-def definition_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per difference between two sets of valid definitions (rule_id, mapping, levels)."""
+def rule_diff(old: RuleBook, new: RuleBook) -> DataFrame:
+    """One row per difference between the `old` rules in force and the valid `new` ones.
+
+    An old rule is in force if it is valid and maps a source.
+    """
     paired = checkpoint(
-        old.selectExpr("rule_id", "struct(mapping, levels) AS old").join(
-            new.selectExpr("rule_id", "struct(mapping, levels) AS new"), "rule_id", "full"
-        )
+        old.mapped_levels()
+        .withColumnRenamed("levels", "old")
+        .join(new.levels.rows.withColumnRenamed("levels", "new"), "rule_id", "full")
     )
     rules = paired.where("old IS NULL OR new IS NULL").selectExpr(
         "rule_id", "if(old IS NULL, 'rule_added', 'rule_removed') AS change_kind", "'' AS item"
     )
     on_both_sides = paired.dropna(subset=["old", "new"])
-    sources = on_both_sides.selectExpr(
-        "rule_id",
-        """stack(2,
-            'source_added', array_except(new.mapping, old.mapping),
-            'source_removed', array_except(old.mapping, new.mapping)) AS (change_kind, items)""",
-    ).selectExpr("rule_id", "change_kind", "explode(items) AS item")
+    one_sided_mappings = (
+        old.mappings.withColumn("change_kind", F.lit("source_removed"))
+        .unionByName(new.mappings.withColumn("change_kind", F.lit("source_added")))
+        .groupBy("rule_id", F.col("eoi_id").alias("item"))
+        .agg(F.expr("if(count(*) = 1, max(change_kind), NULL) AS change_kind"))
+        .where("change_kind IS NOT NULL")
+    )
+    sources = Lookup(on_both_sides.select("rule_id"), ["rule_id"]).join_to(one_sided_mappings, costly=True)
     levels = (
-        on_both_sides.selectExpr(
-            "rule_id",
-            "posexplode(zip_with(old.levels, new.levels, (a, b) -> named_struct('old', a, 'new', b)))"
-            " AS (level_no, level)",
-        )
+        on_both_sides.selectExpr("rule_id", "posexplode(arrays_zip(old, new)) AS (level_no, level)")
         .where("NOT level.old <=> level.new")
         .selectExpr(
             "rule_id",

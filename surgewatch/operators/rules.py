@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.plans.lookup import Lookup
+from surgewatch.plans.workspace import checkpoint
 from surgewatch.schemas import LEVELS, NO_RULE
 
 # What makes a rule invalid, in terms of its id and its sorted levels. A missing number is a fault too.
@@ -71,6 +72,7 @@ class RuleBook:
     @classmethod
     def from_definitions(cls, definitions: DataFrame) -> "RuleBook":
         """Rules from rows (rule_id, mapping, levels)."""
+        definitions = checkpoint(definitions)
         return cls(definitions.withColumn("eoi_id", F.explode("mapping")), definitions)
 
     @classmethod
@@ -111,10 +113,13 @@ class RuleBook:
         """Rows (rule_id, mapping, levels) of the valid rules that map a source."""
         return nest_sources(self.mappings).join(self.levels.rows, "rule_id")
 
+    def mapped_levels(self) -> DataFrame:
+        """Rows (rule_id, levels) of the valid rules that map a source."""
+        return self.levels.rows.join(self.mappings.select("rule_id").distinct(), "rule_id")
+
     def level_rows(self) -> DataFrame:
-        """Rows (rule_id, level_no, event_count, duration_ms) of the valid rules that map a source."""
-        mapped = self.levels.rows.join(self.mappings.select("rule_id").distinct(), "rule_id")
-        return mapped.selectExpr("rule_id", "inline(levels)")
+        """The same as rows (rule_id, level_no, event_count, duration_ms)."""
+        return self.mapped_levels().selectExpr("rule_id", "inline(levels)")
 
     def faults(self, listed_rules: DataFrame | None = None) -> DataFrame:
         """Rows (rule_id, fault, invalid). A rule without sources is idle, but not invalid.

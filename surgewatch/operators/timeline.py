@@ -9,7 +9,7 @@ Every such question then becomes an equi-join on (key, page), which no key can s
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgewatch.functions.arrays import count_below
@@ -55,13 +55,12 @@ class Timeline:
         page_size = int(events.sparkSession.conf.get(PAGE_SIZE_SETTING, str(DEFAULT_PAGE_SIZE)))
         events = events.select(*keys, "time_ms")
         busy = Lookup(events.groupBy(*keys).count().where(f"count > {page_size}").select(*keys), keys)
-        if busy.is_empty:
-            pages = _single_pages(events, keys)
-        else:
-            pages = _single_pages(busy.join_to(events, "left_anti"), keys).unionByName(
-                _ranked_pages(busy.join_to(events, "left_semi"), keys, window_ms, page_size)
-            )
-        return cls(checkpoint(levels.join_to(pages)), keys, window_ms, page_size, not busy.is_empty)
+        quiet_events = events if busy.is_empty else busy.join_to(events, "left_anti")
+        pages = levels.join_to(_single_pages(quiet_events, keys), costly=True)
+        if not busy.is_empty:
+            ranked = _ranked_pages(busy.join_to(events, "left_semi"), keys, window_ms, page_size)
+            pages = pages.unionByName(levels.join_to(ranked, costly=True))
+        return cls(checkpoint(pages), keys, window_ms, page_size, not busy.is_empty)
 
     def runs(self) -> DataFrame:
         """Every run of level 0's `event_count` consecutive events that spans at most its duration.
@@ -81,7 +80,8 @@ class Timeline:
         # The runs that end in one page start in at most two neighbouring pages; in page 0, in itself.
         paired = pages.where("page = 0").withColumn("starts", F.col("times"))
         if self.has_later_pages:
-            lower = self.pages.where("next_ms IS NOT NULL").selectExpr(*self.keys, "page AS start_page", "times AS lower")
+            followed = self.pages.where("next_ms IS NOT NULL")
+            lower = followed.selectExpr(*self.keys, "page AS start_page", "times AS lower")
             upper = self.pages.where("page > 0").selectExpr(*self.keys, "page - 1 AS start_page", "times AS upper")
             paired = paired.unionByName(
                 pages.where("page > 0")

@@ -38,11 +38,14 @@ class Lookup:
         """Whether the lookup has no rows."""
         return self.size_bytes == 0
 
-    def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `facts` to the lookup; `how` is inner, left, left_semi or left_anti."""
+    def join_to(self, facts: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
+        """Join `facts` to the lookup; `how` is inner, left, left_semi or left_anti.
+
+        Salting takes an extra pass to find the hot keys. Facts that are `costly` to compute are saved for it.
+        """
         if self.size_bytes <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return self._salted_join(facts, how)
+        return self._salted_join(checkpoint(facts) if costly else facts, how)
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
         spark = facts.sparkSession

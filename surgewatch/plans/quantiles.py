@@ -25,4 +25,4 @@ def percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapp
         F.expr(f"min(if(100 * so_far >= {percent} * total, {value}, NULL)) AS {name}")
         for name, percent in percents.items()
     )
-    return totals.join_to(cumulative).groupBy(*keys, "total").agg(*least_values)
+    return totals.join_to(cumulative, costly=True).groupBy(*keys, "total").agg(*least_values)

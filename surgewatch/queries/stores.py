@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surgewatch.jobs.closing import close_requested
 from surgewatch.jobs.control_log import apply_control_log, open_levels
 from surgewatch.operators import control_reports, rule_review
+from surgewatch.operators.rules import RuleBook
 from surgewatch.plans.workspace import scratch_folder
 from surgewatch.queries.loading import file_rule_definitions
 from surgewatch.sinks.control_store import ControlStore
@@ -33,8 +34,8 @@ def export_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every difference between the stored rules and the draft rule files."""
-    drafts = file_rule_definitions(spark, data_dir).where("valid")
-    return rule_review.definition_diff(Warehouse(spark, data_dir).rules.definitions(), drafts)
+    drafts = RuleBook.from_definitions(file_rule_definitions(spark, data_dir))
+    return rule_review.rule_diff(Warehouse(spark, data_dir).rules, drafts)
 
 
 def rule_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:

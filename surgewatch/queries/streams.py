@@ -97,12 +97,13 @@ def breach_job_restart(spark: SparkSession, data_dir: str, restart_day: date = d
     alerts, records = alert_table(spark, f"{folder}/alerts"), control_table(spark, f"{folder}/controls")
     arrived_ms = epoch_millis("arrived_at")
 
-    def run(arrivals: Column, pieces: int, end_of_input: bool) -> None:
-        detector = BreachStream(inbox.stream(), folder, partial(LoadedRules.of, warehouse.rules), [alerts, records])
-        detector.run(replay(warehouse.table("in_events").where(arrivals), inbox, arrived_ms, pieces), end_of_input)
+    def run(arrivals: Column, min_pieces: int, end_of_input: bool) -> None:
+        feed = replay(warehouse.table("in_events").where(arrivals), inbox, arrived_ms, min_pieces)
+        load_rules = partial(LoadedRules.of, warehouse.rules)
+        BreachStream(inbox.stream(), folder, load_rules, [alerts, records]).run(feed, end_of_input)
 
-    run(arrived_ms < midnight_ms(restart_day), pieces=1, end_of_input=False)
-    run(arrived_ms >= midnight_ms(restart_day), pieces=2, end_of_input=True)
+    run(arrived_ms < midnight_ms(restart_day), min_pieces=1, end_of_input=False)
+    run(arrived_ms >= midnight_ms(restart_day), min_pieces=2, end_of_input=True)
     return alerts.folder.read().select(*ALERT_COLUMNS)
 
 

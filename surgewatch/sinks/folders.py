@@ -31,8 +31,7 @@ def write_once(
         return
     staging = f"{target.getParent().toString()}/.staging-{uuid.uuid4().hex}"
     rows.write.save(staging, file_format, partitionBy=list(partition_by))
-    if not files.rename(_locate(spark, staging)[1], target):
-        raise OSError(f"could not rename {staging} to {path}")
+    _rename(spark, staging, path)
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
@@ -76,6 +75,11 @@ class BatchFolder:
         self.append(rows, batch_name(len(batches)))
         return batch_name(len(batches))
 
+    def adopt(self, staged: "BatchFolder", staged_batch: str, batch: str) -> None:
+        """Add a batch that the caller has just written to another folder, by moving it here."""
+        self.create()
+        _rename(self.spark, staged._folder(staged_batch), self._folder(batch))
+
     def has(self, batch: str) -> bool:
         """Whether a batch has been added."""
         return exists(self.spark, self._folder(batch))
@@ -135,6 +139,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    files, location = _locate(spark, target)
+    # Hadoop would move the folder into an existing target instead of failing.
+    if files.exists(location) or not files.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     files, location = _locate(spark, path)
     entries = files.listStatus(location) if files.exists(location) else []

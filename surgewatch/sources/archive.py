@@ -26,7 +26,9 @@ def file_name() -> Column:
 
 def restore_line_files(lines: DataFrame, folder: str) -> str:
     """Write rows (file_name, line_text) as line files under `folder`, and return it."""
-    write_once(lines.select("line_text", _folder_name("file_name")), folder, "text", ["archived"])
+    # Rebalancing gathers a small file in one task and still splits a large one.
+    files = lines.select("line_text", _folder_name("file_name")).hint("rebalance", "archived")
+    write_once(files, folder, "text", ["archived"])
     return folder
 
 

@@ -11,6 +11,9 @@ PAYLOAD_FIELDS = "eoiId: variant, time: variant"
 ACCEPTED = "outcome = 'ok'"
 REJECTED = "outcome <> 'ok'"
 
+# The form in which most producers write. Matching it takes a fraction of the time that the JSON parser does.
+_PLAIN_PAYLOAD = r'\A\{"eoiId": ?"([^"\\\x00-\x1f]*)", ?"time": ?([1-9][0-9]{0,17})\}\z'
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Decode the `payload` bytes of bus records; bytes that are not UTF-8 become U+FFFD."""
@@ -31,11 +34,12 @@ def _decode(rows: DataFrame, raw: str, text: str) -> DataFrame:
 
     `text` is the JSON text in column `raw`, which only the rejected rows keep.
     """
-    payload = F.col("payload_object")
+    payload, is_plain = F.col("payload_object"), F.col("is_plain")
+    plain_id, plain_time = (F.regexp_extract("payload_text", _PLAIN_PAYLOAD, group) for group in (1, 2))
     fields = F.struct(
-        payload.isNotNull().alias("is_object"),
-        string_value(payload["eoiId"]).alias("eoi_id"),
-        integer_value(payload["time"]).alias("time_ms"),
+        (is_plain | payload.isNotNull()).alias("is_object"),
+        F.when(is_plain, plain_id).otherwise(string_value(payload["eoiId"])).alias("eoi_id"),
+        F.when(is_plain, plain_time.cast("bigint")).otherwise(integer_value(payload["time"])).alias("time_ms"),
     )
     outcome = f"""CASE
         WHEN NOT is_object THEN 'malformed'
@@ -44,8 +48,9 @@ def _decode(rows: DataFrame, raw: str, text: str) -> DataFrame:
         ELSE 'bad_time' END"""
     # Filters on the outcome cannot be pushed through a generator, where each would parse the text again.
     return (
-        rows.withColumn("payload_text", F.expr(text))
-        .withColumn("payload_object", parse_object("payload_text", PAYLOAD_FIELDS))
+        rows.withColumn("payload_text", F.expr(f"coalesce({text}, '')"))
+        .withColumn("is_plain", F.col("payload_text").rlike(_PLAIN_PAYLOAD))
+        .withColumn("payload_object", F.when(~is_plain, parse_object("payload_text", PAYLOAD_FIELDS)))
         .select(*rows.columns, F.inline(F.array(fields)))
         .withColumn("outcome", F.expr(outcome))
         .withColumn(raw, F.expr(f"if({REJECTED}, {raw}, NULL)"))

@@ -1,33 +1,42 @@
 """Play an archived table back as a stream, and run streams that come to an end."""
 
+import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from surgewatch.sinks.folders import BatchFolder, batch_name
+from surgewatch.functions.arrays import count_below
+from surgewatch.sinks.folders import BatchFolder, batch_name, write_once
 
-DEFAULT_PIECES = 3
+MIN_PIECES = 3
+# The number of pieces grows with the table, so that the size of a micro-batch does not.
+ROWS_PER_PIECE = 100_000_000
 
 # Each step of a feed makes more input available to a stream.
 Feed = Iterable[object]
 
 
-def replay(rows: DataFrame, inbox: BatchFolder, order: Column, pieces: int = DEFAULT_PIECES) -> Feed:
-    """A feed that appends `rows` to `inbox` in about equal pieces, by ascending whole number `order`.
+def replay(rows: DataFrame, inbox: BatchFolder, order: Column, min_pieces: int = MIN_PIECES) -> Feed:
+    """A feed that adds `rows` to `inbox` in about equal pieces, by ascending whole number `order`.
 
-    Rows that tie in `order` stay in one piece. The pieces follow whatever the inbox holds already.
+    Rows that tie in `order` stay in one piece. All pieces are written in one pass and then handed over one by
+    one, after whatever the inbox holds already.
     """
+    pieces = max(min_pieces, math.ceil(rows.count() / ROWS_PER_PIECE))
     shares = [number / pieces for number in range(1, pieces + 1)]
-    limits = rows.agg(F.percentile_approx(order, shares, 1000), F.max(order)).collect()[0]
-    # The quantiles pass through doubles, so only the exact maximum may end the last piece.
-    cuts = sorted({cut for cut in limits[0] or [] if cut < limits[1]})
-    bounds = [None, *cuts, None]
-    for number, (low, high) in enumerate(zip(bounds, bounds[1:]), start=len(inbox.batches())):
-        piece = rows if low is None else rows.where(order > low)
-        inbox.append(piece if high is None else piece.where(order <= high), batch_name(number))
+    limits = rows.agg(F.percentile_approx(order, shares, 20 * pieces)).collect()[0][0] or [0]
+    numbered = rows.withColumns({"_limits": F.lit(limits), "_order": order}).select(
+        *rows.columns, count_below("_limits", "_order").alias("batch")
+    )
+    staged = replace(inbox, path=f"{inbox.path}-staged-{uuid.uuid4().hex}")
+    write_once(numbered, staged.path, inbox.file_format, ["batch"])
+    for number, piece in enumerate(sorted(staged.batches(), key=int), start=len(inbox.batches())):
+        inbox.adopt(staged, piece, batch_name(number))
         yield number
 
 

@@ -36,7 +36,7 @@ def pack_parcels(events: DataFrame, context: Lookup) -> DataFrame:
         .groupBy("rule_id", F.expr(f"time_ms div {PARCEL_MS}"))
         .agg(F.expr("collect_list(struct(time_ms, copies)) AS ticks"))
     )
-    return context.join_to(parcels).selectExpr(
+    return context.join_to(parcels, costly=True).selectExpr(
         "rule_id", "ticks.time_ms AS times", "ticks.copies", "to_json(levels) AS levels", "control_is_open"
     )
 

@@ -103,8 +103,9 @@ def write_odd_warehouse(folder, seed=1):
         (10 + 3 * number, rng.choice(RULES + ["GONE"]), rng.randrange(4), status, _moment(rng, -70, 1))
         for number, status in enumerate(["inprgrs"] * 14 + ["closed"] * 120 + ["INPRGRS", "inprgrs ", ""])
     ]
+    logged_rules = RULES + ["GONE"] + ["zHOT"] * 12
     log = [
-        (number, rng.choice(RULES + ["GONE"] + ["zHOT"] * 12), rng.randrange(7), rng.randrange(-1, 4), _moment(rng, 0, 1))
+        (number, rng.choice(logged_rules), rng.randrange(7), rng.randrange(-1, 4), _moment(rng, 0, 1))
         for number in range(250)
     ]
     closures = [(number, rng.choice(RULES + ["zHOT"] * 9 + [None]), _moment(rng, -2, 7)) for number in range(160)]

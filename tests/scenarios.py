@@ -1,41 +1,46 @@
-"""Hand-checked detection scenarios over two rules, with times given as offsets from a common origin."""
+"""The standard acceptance scenarios of detection over two rules, with times given as offsets from a common origin."""
 
 from surgewatch.operators.rules import Rule
 
 ORIGIN_MS = 1_559_046_767_000
 RULES = [
-    Rule("LOGIN", ["a", "b"], [(5, 5_000), (10, 10_000), (15, 20_000)]),
-    Rule("PAYMENT", ["c", "d", "e"], [(2, 5_000), (10, 10_000), (15, 20_000)]),
+    Rule("TH001", ["EOI1", "EOI2"], [(5, 5_000), (10, 10_000), (15, 20_000)]),
+    Rule("TH002", ["EOI3", "EOI4", "EOI5"], [(2, 5_000), (10, 10_000), (15, 20_000)]),
 ]
 
-_LEVEL_0, _LEVEL_1, _LEVEL_2 = ("LOGIN", 0, 5, 0, 4000), ("LOGIN", 1, 10, 0, 9000), ("LOGIN", 2, 15, 0, 13000)
+_LEVEL_0, _LEVEL_1, _LEVEL_2 = ("TH001", 0, 5, 0, 4000), ("TH001", 1, 10, 0, 9000), ("TH001", 2, 15, 0, 13000)
 
-# Events in arrival order as source and offset (x has no rule), and alerts as (rule, level, count, start, end).
+# Events in arrival order as source@offset, and alerts as (rule, level, count, start, end).
 SCENARIOS = {
     "higher levels need level 0": (
-        "a0 b1000 a2000 b4000 x5000 b6000 a7000 b8000 x9000 x9100 x10000 a11000 x12000 b13000 a15000 a16000 "
-        "b17000 b19000 a20500 b21500",
+        "EOI1@0 EOI2@1000 EOI1@2000 EOI2@4000 EOI6@5000 EOI2@6000 EOI1@7000 EOI2@8000 EOI6@9000 EOI6@9100 "
+        "EOI6@10000 EOI1@11000 EOI6@12000 EOI2@13000 EOI1@15000 EOI1@16000 EOI2@17000 EOI2@19000 EOI1@20500 "
+        "EOI2@21500",
         [],
     ),
     "all levels": (
-        "a0 b1000 a2000 b3000 b4000 a5000 b6000 a7000 x0 b8000 a9000 b9100 b10000 a11000 b12000 b13000 a15000 "
-        "a16000 b17000 b19000 a20500 b21500 x21600",
+        "EOI1@0 EOI2@1000 EOI1@2000 EOI2@3000 EOI2@4000 EOI1@5000 EOI2@6000 EOI1@7000 EOI6@0 EOI2@8000 EOI1@9000 "
+        "EOI2@9100 EOI2@10000 EOI1@11000 EOI2@12000 EOI2@13000 EOI1@15000 EOI1@16000 EOI2@17000 EOI2@19000 "
+        "EOI1@20500 EOI2@21500 EOI6@21600",
         [_LEVEL_0, _LEVEL_1, _LEVEL_2],
     ),
     "skipped level": (
-        "a0 b1000 a2000 b3000 b4000 a5000 b6000 a7000 x0 b8000 a11000 b11100 b11200 a11300 b12000 b13000 a15000 "
-        "a16000 b17000 b19000 a20500 b21500",
+        "EOI1@0 EOI2@1000 EOI1@2000 EOI2@3000 EOI2@4000 EOI1@5000 EOI2@6000 EOI1@7000 EOI6@0 EOI2@8000 EOI1@11000 "
+        "EOI2@11100 EOI2@11200 EOI1@11300 EOI2@12000 EOI2@13000 EOI1@15000 EOI1@16000 EOI2@17000 EOI2@19000 "
+        "EOI1@20500 EOI2@21500",
         [_LEVEL_0, _LEVEL_2],
     ),
     "two rules": (
-        "a0 b1000 a2000 b3000 b4000 x0 a5000 b6000 a7000 b8000 a11000 b11100 b11200 a11300 b12000 b21000 c22000 "
-        "d23000 e24000 c25000 d26100 e27200 d28300 e29400 d30500 e32500 d33000",
-        [_LEVEL_0, ("PAYMENT", 0, 2, 22000, 23000)],
+        "EOI1@0 EOI2@1000 EOI1@2000 EOI2@3000 EOI2@4000 EOI6@0 EOI1@5000 EOI2@6000 EOI1@7000 EOI2@8000 EOI1@11000 "
+        "EOI2@11100 EOI2@11200 EOI1@11300 EOI2@12000 EOI2@21000 EOI3@22000 EOI4@23000 EOI5@24000 EOI3@25000 "
+        "EOI4@26100 EOI5@27200 EOI4@28300 EOI5@29400 EOI4@30500 EOI5@32500 EOI4@33000",
+        [_LEVEL_0, ("TH002", 0, 2, 22000, 23000)],
     ),
-    "unmapped sources": ("x0 y1000 z2000", []),
+    "unmapped sources": ("EOI6@0 EOI7@1000 EOI8@2000", []),
     "out of order": (
-        "a0 b1000 b3000 a2000 b6000 b4000 a5000 a7000 x0 b8000 b12000 b9100 a9000 b13000 b10000 a11000 b17000 "
-        "a15000 a20500 a16000 b21500 b19000 x21600",
+        "EOI1@0 EOI2@1000 EOI2@3000 EOI1@2000 EOI2@6000 EOI2@4000 EOI1@5000 EOI1@7000 EOI6@0 EOI2@8000 EOI2@12000 "
+        "EOI2@9100 EOI1@9000 EOI2@13000 EOI2@10000 EOI1@11000 EOI2@17000 EOI1@15000 EOI1@20500 EOI1@16000 "
+        "EOI2@21500 EOI2@19000 EOI6@21600",
         [_LEVEL_0, _LEVEL_1, _LEVEL_2],
     ),
 }
@@ -43,7 +48,8 @@ SCENARIOS = {
 
 def events_of(name):
     """(eoi_id, time_ms) in arrival order."""
-    return [(event[0], ORIGIN_MS + int(event[1:])) for event in SCENARIOS[name][0].split()]
+    events = (event.split("@") for event in SCENARIOS[name][0].split())
+    return [(source, ORIGIN_MS + int(offset)) for source, offset in events]
 
 
 def alerts_of(name):

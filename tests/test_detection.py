@@ -1,4 +1,4 @@
-"""The batch detectors against hand-checked scenarios and against visiting every window in Python."""
+"""The batch detectors against the acceptance scenarios and against visiting every window in Python."""
 
 import random
 

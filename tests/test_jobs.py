@@ -13,7 +13,7 @@ from surgewatch.jobs.daily import DailyDetection, events_of_day
 from surgewatch.jobs.detection import DetectionJob
 from surgewatch.jobs.profiles import built_in_profiles, load_profile
 from surgewatch.operators.rules import Rule, RuleBook
-from surgewatch.schemas import ALERT_COLUMNS, CONTROL_LEVELS, CONTROLS, TABLES
+from surgewatch.schemas import CONTROL_LEVELS, CONTROLS, TABLES
 from surgewatch.settings import Settings
 from surgewatch.sinks.folders import SnapshotFolder
 from surgewatch.sources.documents import read_control_files
@@ -61,15 +61,15 @@ def test_file_job_writes_json_lines_reports_bad_input_and_delivers_only_news(spa
     write_file(tmp_path / "rules/cut.json", '{"rules": [')
     parameters = {
         "events": write_file(tmp_path / "events/first day+1.json", event_lines(events[:16]) + '{"eoiId": "a"\n'),
-        "rules": write_file(tmp_path / "rules/all.json", rule_document([*scenarios.RULES, Rule("BAD", ["x"], [])])),
+        "rules": write_file(tmp_path / "rules/all.json", rule_document([*scenarios.RULES, Rule("BAD", ["EOI6"], [])])),
         "controls": write_file(tmp_path / "controls/none.json", '{"controls": []}'),
         "output": str(output),
     }
     DetectionJob.from_profile(spark, "files", **parameters).run()
     assert lines_under(output / "alerts") == [
-        f'{{"breached":true,"id":"LOGIN","level":0,"count":5,"start":{origin},"end":{origin + 4000},"duration":4000}}'
+        f'{{"breached":true,"id":"TH001","level":0,"count":5,"start":{origin},"end":{origin + 4000},"duration":4000}}'
     ]
-    assert lines_under(output / "controls") == [f'{{"id":"LOGIN","breachStart":{origin},"breachLevel":0}}']
+    assert lines_under(output / "controls") == [f'{{"id":"TH001","breachStart":{origin},"breachLevel":0}}']
     assert_same_rows(report_of(spark, output, "invalid_rules"), [("BAD", "no_levels")])
     assert_same_rows(report_of(spark, output, "rejected_lines"), [("first day+1.json", '{"eoiId": "a"', "malformed")])
     assert_same_rows(report_of(spark, output, "rejected_rule_files"), [("cut.json", '{"rules": [', "malformed")])
@@ -89,20 +89,20 @@ def test_rules_from_a_database_and_controls_into_it(spark, tmp_path):
 
     def create(name, schema, rows, **columns):
         options = {"url": f"jdbc:derby:memory:{tmp_path.name};create=true", "dbtable": name}
-        table = {"format": "jdbc", "options": options, "columns": {"rule_id": "id", **columns}}
+        columns["rule_id"] = "id"
         frame = spark.createDataFrame([(*row, LONG_AGO) for row in rows], schema)
-        texts = [f"{table['columns'].get(column, column)} VARCHAR(8)" for column, kind in frame.dtypes if kind == "string"]
-        typed = {**options, "createTableColumnTypes": ", ".join(texts)} if texts else options
-        Table(**{**table, "options": typed}).write(frame)
-        return table
+        texts = [f"{columns.get(column, column)} VARCHAR(8)" for column, kind in frame.dtypes if kind == "string"]
+        column_types = {"createTableColumnTypes": ", ".join(texts)} if texts else {}
+        Table(format="jdbc", options=options | column_types, columns=columns).write(frame)
+        return {"format": "jdbc", "options": options, "columns": columns}
 
     mappings = [(rule.rule_id, source) for rule in scenarios.RULES for source in rule.sources]
     levels = [(rule.rule_id, no, *level) for rule in scenarios.RULES for no, level in enumerate(rule.levels)]
     control_tables = {
-        "controls": create("breach", CONTROLS, [(1, "LOGIN", 1000, "closed"), (2, "PAYMENT", 2000, "inprgrs")]),
+        "controls": create("breach", CONTROLS, [(1, "TH001", 1000, "closed"), (2, "TH002", 2000, "inprgrs")]),
         "levels": create("breach_level", CONTROL_LEVELS, [(1, 0), (1, 1), (2, 1), (2, 2)], breach_level="reached"),
     }
-    events = scenarios.events_of("all levels") + [("c", scenarios.ORIGIN_MS)] * 2
+    events = scenarios.events_of("all levels") + [("EOI3", scenarios.ORIGIN_MS)] * 2
     profile = {
         "output": str(tmp_path / "output"),
         "settings": {"window_ms": 3000},
@@ -122,7 +122,7 @@ def test_rules_from_a_database_and_controls_into_it(spark, tmp_path):
         assert_same_rows(job.sinks["alerts"].folder.read(), scenarios.alerts_of("all levels"))
         assert_same_rows(
             store.active().select("rule_id", "control_id", "breach_start", "breach_level"),
-            [("LOGIN", 3, scenarios.ORIGIN_MS, 2), ("PAYMENT", 2, 2000, 2)],
+            [("TH001", 3, scenarios.ORIGIN_MS, 2), ("TH002", 2, 2000, 2)],
         )
         assert (store.controls.read().count(), store.levels.read().count()) == (3, 7)
         assert store.controls.read().where("control_id = 1").first().created_at == LONG_AGO
@@ -200,7 +200,8 @@ def test_daily_runs_carry_state_across_midnight(spark, tmp_path):
         "BURST": [5, DAY_MS - 20, DAY_MS - 10, DAY_MS + 10, DAY_MS + 20],
         "WAITS": [10, 40, 41, 42, DAY_MS + 1],
     }
-    events = spark.createDataFrame([(key, time) for key in times for time in times[key]], "rule_id string, time_ms bigint")
+    rows = [(rule_id, time) for rule_id in times for time in times[rule_id]]
+    events = spark.createDataFrame(rows, "rule_id string, time_ms bigint")
     job = DailyDetection(spark, str(tmp_path), RuleBook.from_rules(spark, rules).levels)
     first, second = date(1970, 1, 1), date(1970, 1, 2)
 
@@ -232,8 +233,8 @@ def test_closing_reports_idle_requests_and_can_be_repeated(spark, tmp_path):
     requests = [(1, "R", LONG_AGO), (2, "R", opened), (3, "S", opened), (4, None, opened), (5, "R", None)]
     closures = spark.createDataFrame(requests, TABLES["breach_closures"])
 
-    closed = close_requested(controls, closures, str(tmp_path))
-    assert_same_rows(closed.select("control_id", "control_status", "closure_id"), [(1, "closed", 2), (2, "closed", None)])
+    closed = close_requested(controls, closures, str(tmp_path)).select("control_id", "control_status", "closure_id")
+    assert_same_rows(closed, [(1, "closed", 2), (2, "closed", None)])
     assert_same_rows(report_of(spark, tmp_path, "idle_closures"), [requests[0], *requests[2:]])
     before = files_under(tmp_path)
     close_requested(controls, closures, str(tmp_path))

@@ -30,7 +30,8 @@ def plan_of(capsys):
 
 def skewed_facts(spark):
     """Half of the rows are exact copies of one another, and a tenth have no key."""
-    return spark.range(0, 40_000, 1, 32).selectExpr("CASE WHEN id % 2 = 0 THEN 7 WHEN id % 10 > 1 THEN id % 999 END AS key")
+    key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 10 > 1 THEN id % 999 END AS key"
+    return spark.range(0, 40_000, 1, 32).selectExpr(key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -175,7 +175,8 @@ def test_bus_ingest_resumes(spark, bus, tmp_path):
     ingest_records(bus.folder.stream(), str(tmp_path), bus.feed([("a", 10), (None, 10)]))
     landing = ingest_records(bus.folder.stream(), str(tmp_path), bus.feed([("a", 10)]))
     assert_same_rows(landing.events.read().select("record_no"), [(0,), (2,)])
-    assert landing.quarantine.read().select("payload", "outcome").collect() == [(b'{"eoiId": null, "time": 10}', "bad_id")]
+    rejected = landing.quarantine.read().select("payload", "outcome")
+    assert rejected.collect() == [(b'{"eoiId": null, "time": 10}', "bad_id")]
 
 
 def test_replayed_control_records_change_nothing(spark, tmp_path):

@@ -13,7 +13,11 @@ _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(text: str, fields: str) -> Column:
-    """Struct of the declared `fields`, or null unless column `text` is exactly one standard JSON object."""
+    """Struct of the declared `fields`, or null unless column `text` is exactly one standard JSON object.
+
+    Spark may answer a syntax error inside a declared field with just a null for that field, so a null field
+    is only known to be missing if `is_object` holds too.
+    """
     sealed = F.expr(f"""concat('[', {text}, ',{{"_seal":', hash({text}), '}}]')""")
     elements = F.from_json(sealed, f"array<struct<{fields}, _seal: string>>", _STANDARD)
     seal = F.hash(text).cast("string")
@@ -25,6 +29,11 @@ def parse_object(text: str, fields: str) -> Column:
     return F.transform(F.array(elements), unseal)[0]
 
 
+def is_object(text: str) -> Column:
+    """Whether column `text` is exactly one standard JSON object."""
+    return parse_object(text, "_unused: string").isNotNull()
+
+
 def parse_typed(text: str, fields: str) -> Column:
     """Struct of the declared `fields` plus `_mistyped`, which is not null if a value has another type."""
     options = {**_STANDARD, "columnNameOfCorruptRecord": "_mistyped"}

@@ -177,7 +177,8 @@ def _single_pages(events: DataFrame, keys: list[str]) -> DataFrame:
 
 def _ranked_pages(events: DataFrame, keys: list[str], window_ms: int, size: int) -> DataFrame:
     """Rank events window by window; only one summary row per window is ordered across the whole key."""
-    ticks = count_ticks(events, keys).withColumn("window", window_start("time_ms", window_ms))
+    # With a nullable join key, one side would get an extra filter and the two could not share their shuffle.
+    ticks = count_ticks(events, keys).withColumn("window", F.coalesce(window_start("time_ms", window_ms), F.lit(0)))
     across_windows = Window.partitionBy(*keys).orderBy("window")
     windows = (
         ticks.groupBy(*keys, "window")

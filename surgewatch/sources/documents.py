@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.functions.strict_json import is_not_string, parse_object, parse_typed, string_value
+from surgewatch.functions.strict_json import is_not_string, is_object, parse_typed, string_value
 from surgewatch.operators.controls import with_control_flags
 from surgewatch.operators.rules import is_valid
 from surgewatch.plans.workspace import checkpoint
@@ -66,7 +66,7 @@ def _read_entries(
 ) -> Loaded:
     """Rows (file_name, position, entry, rule_id) for the entries with an id in all sound files."""
     document = parse_typed("file_text", f"`{entry}s`: array<struct<`{entry}`: struct<{fields}>>>")
-    reason = F.when(parse_object("file_text", "_unused: string").isNull(), "malformed").when(
+    reason = F.when(~is_object("file_text"), "malformed").when(
         F.col("document._mistyped").isNotNull() | F.exists("entries", is_mistyped), "mistyped"
     )
     files = checkpoint(

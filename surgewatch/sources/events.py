@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.functions.strict_json import integer_value, parse_object, string_value
+from surgewatch.functions.strict_json import integer_value, is_object, parse_object, string_value
 from surgewatch.schemas import MAX_TIME_MS
 from surgewatch.sources.archive import file_name
 
@@ -36,8 +36,9 @@ def _decode(rows: DataFrame, raw: str, text: str) -> DataFrame:
     """
     payload, is_plain = F.col("payload_object"), F.col("is_plain")
     plain_id, plain_time = (F.regexp_extract("payload_text", _PLAIN_PAYLOAD, group) for group in (1, 2))
+    has_both_fields = payload["eoiId"].isNotNull() & payload["time"].isNotNull()
     fields = F.struct(
-        (is_plain | payload.isNotNull()).alias("is_object"),
+        (is_plain | has_both_fields | is_object("payload_text")).alias("is_object"),
         F.when(is_plain, plain_id).otherwise(string_value(payload["eoiId"])).alias("eoi_id"),
         F.when(is_plain, plain_time.cast("bigint")).otherwise(integer_value(payload["time"])).alias("time_ms"),
     )

@@ -20,7 +20,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            # The tests run thousands of tiny plans, on which the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": (
+                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # Clocks change in this zone during the week of the data, and no result may notice.
             "spark.sql.session.timeZone": "America/New_York",

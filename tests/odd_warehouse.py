@@ -35,6 +35,7 @@ BROKEN_PAYLOADS = [
     '{"eoiId":"S01","time":5,"x":NaN}',
     '{"eoiId":"S\\q1","time":5}',
     '{"eoiId":"S\t1","time":5}',
+    '{"time":5,"eoiId":"\\u00d"}',
     '{"eoiId":"S01","time":5.0}',
     '{"eoiId":"S01","time":5e3}',
     '{"eoiId":"S01","time":"5"}',

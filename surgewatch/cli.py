@@ -16,6 +16,7 @@ from surgewatch.jobs.detection import DetectionJob
 from surgewatch.queries.catalog import all_queries
 from surgewatch.session import build_session
 from surgewatch.sinks.rule_store import RuleStore, export_definitions
+from surgewatch.sources.documents import read_documents
 from surgewatch.sources.warehouse import Warehouse
 from surgewatch.streaming.ingest import ingest_files
 
@@ -61,7 +62,7 @@ def _import_rules(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge rule files into a rule store that starts as a copy of the warehouse's."""
     warehouse, store = Warehouse(spark, options.warehouse), RuleStore(spark, options.output)
     store.seed(warehouse.table("stored_rules"), *warehouse.rule_tables())
-    store.import_files(options.files).groupBy("action").count().show()
+    store.import_documents(read_documents(spark, options.files)).groupBy("action").count().show()
 
 
 def _export_rules(spark: SparkSession, options: argparse.Namespace) -> None:

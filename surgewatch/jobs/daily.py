@@ -1,5 +1,6 @@
 """Detection as a daily batch that carries each rule's state from one run to the next."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +57,9 @@ class DailyDetection:
             raise ValueError(f"cannot run {batch} after {done[-1]}")
 
         previous = Lookup(self.progress.read(done[-1] if done else None), ["rule_id"])
-        timeline = Timeline.build(self._relevant(events, previous, done), self.levels, self.window_ms)
-        alerts = as_alerts(fired_levels(timeline, self._openings(timeline, previous)), ["rule_id"])
-        self.alerts.append(alerts.withColumn("run_day", F.lit(day)), batch)
+        timeline = Timeline.build(self._relevant(events, previous, done), self.levels, self.window_ms).saved()
+        fired = timeline.by_page_count(lambda part: fired_levels(part, _new_and_resumed(part, previous)))
+        self.alerts.append(as_alerts(fired, ["rule_id"]).withColumn("run_day", F.lit(day)), batch)
 
         progress = Lookup(self._advance(timeline, previous, self.alerts.read(batch)), ["rule_id"])
         held = (
@@ -75,21 +76,8 @@ class DailyDetection:
         new = undecided.select("rule_id", "time_ms")
         return new.unionByName(self.held_events.read(done[-1])) if done else new
 
-    def _openings(self, timeline: Timeline, previous: Lookup) -> DataFrame:
-        """New breaches, and the open ones, whose held events begin at the breach start."""
-        breached = previous.rows.where("breach_start IS NOT NULL")
-        resumed = (
-            previous.join_to(timeline.pages)
-            .where("breach_start IS NOT NULL")
-            .withColumn("levels", F.expr("filter(levels, level -> level.level_no > top_level)"))
-            .groupBy("rule_id", "breach_start", "levels")
-            .agg(F.min(F.get("times", count_below("times", "visited_ms"))).alias("after_ms"))
-            .withColumn("start_rank", F.lit(0))
-        )
-        new = openings(timeline).join(breached, "rule_id", "left_anti")
-        return new.unionByName(resumed, allowMissingColumns=True)
-
     def _advance(self, timeline: Timeline, previous: Lookup, alerts: DataFrame) -> DataFrame:
+        """Each rule's progress after this run. Once no level remains, the span that it holds is empty."""
         last_visits = timeline.pages.select(
             "rule_id", window_end("element_at(times, -1)", self.window_ms).alias("visited_ms")
         )
@@ -106,3 +94,22 @@ class DailyDetection:
             "coalesce(breach_start, visited_ms - levels[0].duration_ms) AS hold_from_ms",
             f"breach_start + coalesce({longest_remaining}, -1) AS hold_until_ms",
         )
+
+
+def _new_and_resumed(timeline: Timeline, previous: Lookup) -> DataFrame:
+    """The openings of new breaches, and stand-ins for those of earlier runs.
+
+    A stand-in has only the remaining levels and no opening visit. Its breach start has rank 0, because that is
+    where the held events begin.
+    """
+    pages = previous.join_to(timeline.pages, "left")
+    watching = replace(timeline, pages=pages.where("breach_start IS NULL").select(*timeline.pages.columns))
+    breached = pages.where("breach_start IS NOT NULL").withColumns(
+        {
+            "levels": F.expr("filter(levels, level -> level.level_no > top_level)"),
+            "start_rank": F.lit(0),
+            "after_ms": F.get("times", count_below("times", "visited_ms")),
+        }
+    )
+    resumed = timeline.earliest(breached, ("start_rank", "breach_start", "after_ms"), "breach_start")
+    return openings(watching).unionByName(resumed, allowMissingColumns=True)

@@ -19,7 +19,7 @@ from surgewatch.sinks import alerts as sinks
 from surgewatch.sinks.control_store import ControlStore
 from surgewatch.sinks.folders import BatchFolder
 from surgewatch.sinks.reports import report, report_invalid_rules
-from surgewatch.sources.documents import read_control_files, read_rule_files
+from surgewatch.sources.documents import parse_controls, parse_rules, read_documents
 from surgewatch.sources.events import ACCEPTED, REJECTED, read_event_files
 from surgewatch.sources.tables import Table, table_events
 from surgewatch.streaming.detector import BreachStream, LoadedRules
@@ -94,8 +94,8 @@ class DetectionJob:
                     Table(**mappings).read(self.spark, TABLES["stored_mappings"]),
                     Table(**levels).read(self.spark, TABLES["stored_levels"]),
                 )
-            case {"kind": "files", **arguments}:
-                loaded = read_rule_files(self.spark, **arguments)
+            case {"kind": "files", "path": path, **arguments}:
+                loaded = parse_rules(read_documents(self.spark, path), **arguments)
                 report(loaded.rejected_files, self.output, "rejected_rule_files")
                 return RuleBook.from_definitions(loaded.rows)
             case {"kind": "inline", "list": rules}:
@@ -108,8 +108,8 @@ class DetectionJob:
                 return None
             case {"kind": "tables", "controls": controls, "levels": levels}:
                 return active_controls(*self._control_tables(controls, levels))
-            case {"kind": "files", **arguments}:
-                loaded = read_control_files(self.spark, **arguments)
+            case {"kind": "files", "path": path, **arguments}:
+                loaded = parse_controls(read_documents(self.spark, path), **arguments)
                 report(loaded.rejected_files, self.output, "rejected_control_files")
                 return loaded.rows
             case {"kind": "sink", "name": name}:

@@ -36,6 +36,7 @@ def describe_episodes(timeline: Timeline, ttl_ms: int = DAY_MS) -> DataFrame:
     Rows have rule_id, episode_no, breach_start, `moment_ms` (when level 0 was met), the outcome `escalated`,
     and `features`, which use only the rule and what had happened by that moment.
     """
+    timeline = timeline.saved()
     earlier = Window.partitionBy("rule_id").orderBy("episode_no").rowsBetween(Window.unboundedPreceding, -1)
     episodes = (
         episodes_of(timeline, ttl_ms)

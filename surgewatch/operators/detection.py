@@ -15,11 +15,11 @@ and one from the breach start, and each is a lookup by rank in the timeline.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgewatch.functions.times import window_end
-from surgewatch.operators.timeline import Timeline
+from surgewatch.operators.timeline import ALL_TIME_MS, RUN_COLUMNS, Timeline
 from surgewatch.plans.lookup import Lookup
 from surgewatch.settings import DEFAULT_WINDOW_MS
 
@@ -41,12 +41,12 @@ def detect_breaches(
         The keys and the columns of `schemas.ALERTS`. `detected_ms` is the end of the firing visit's window.
     """
     timeline = Timeline.build(events, levels, window_ms, keys)
-    return as_alerts(fired_levels(timeline, openings(timeline)), keys)
+    return as_alerts(timeline.by_page_count(lambda part: fired_levels(part, openings(part))), keys)
 
 
 def first_runs(timeline: Timeline) -> DataFrame:
     """Each key's earliest run that meets level 0, with the columns of `Timeline.runs`."""
-    return _earliest(timeline.runs(), timeline.keys, "start_rank", "end_rank", "start_ms", "end_ms")
+    return timeline.by_page_count(Timeline.earliest_runs).select(*timeline.keys, *RUN_COLUMNS)
 
 
 def openings(timeline: Timeline, rearming: bool = False) -> DataFrame:
@@ -56,34 +56,29 @@ def openings(timeline: Timeline, rearming: bool = False) -> DataFrame:
     event held; `opened_ms`, the end of the opening window; and `after_ms`, the first event after it.
 
     With `rearming` there is a row for every way in which a breach could open after the key has forgotten its
-    past at some visit. The one that applies has the least `armed_ms` at or after that visit's window end.
+    past at some visit. The one that applies is the earliest that holds no event from before that visit.
     """
-
-    def per(time_ms: str) -> list[str | Column]:
-        armed = [window_end(time_ms, timeline.window_ms).alias("armed_ms")] if rearming else []
-        return [*timeline.keys, *armed]
-
-    bursts = _earliest(timeline.runs(), per("start_ms"), "start_rank", "end_rank", "start_ms", "end_ms")
-    visits = timeline.window_around(bursts, "end_rank").withColumns(
+    period_ms = timeline.window_ms if rearming else ALL_TIME_MS
+    visits = timeline.window_around(timeline.earliest_runs(period_ms), "end_rank", "end_ms").withColumns(
         {
             "opened_ms": window_end("end_ms", timeline.window_ms),
             "previous_visit_ms": window_end("before_ms", timeline.window_ms),
         }
     )
     # Fewer than level 0's count can be left over from earlier visits, or it would have fired there.
-    held = (
-        timeline.between(
-            visits, "greatest(window_rank - levels[0].event_count + 1, 0)", "least(window_rank, start_rank)"
-        )
-        .where("time_ms >= coalesce(previous_visit_ms - levels[0].duration_ms, time_ms)")
-        .withColumnsRenamed({"rank": "held_rank", "time_ms": "held_ms", "start_ms": "breach_start"})
-    )
+    held = timeline.first_events(
+        visits,
+        first_rank="greatest(window_rank - levels[0].event_count + 1, 0)",
+        last_rank="least(window_rank, start_rank)",
+        from_ms="coalesce(previous_visit_ms - levels[0].duration_ms, 0)",
+        period_ms=period_ms,
+    ).withColumnsRenamed({"rank": "held_rank", "time_ms": "held_ms", "start_ms": "breach_start"})
     facts = ("start_rank", "breach_start", "held_rank", "held_ms", "opened_ms", "after_ms")
-    return _earliest(held, [*per("held_ms"), "levels"], *facts)
+    return timeline.earliest(held, facts, "held_ms", period_ms)
 
 
-def fired_levels(timeline: Timeline, opened: DataFrame, variants: Sequence[str] = ()) -> DataFrame:
-    """The levels that fire after each of the openings, which the keys and `variants` tell apart."""
+def fired_levels(timeline: Timeline, opened: DataFrame) -> DataFrame:
+    """The levels that fire after each opening; `held_ms` and `breach_start` tell a key's openings apart."""
     chances = (
         opened.selectExpr("* EXCEPT (levels)", "inline(levels)")
         .selectExpr("*", "explode(array(true, false)) AS at_opening")
@@ -101,14 +96,14 @@ def fired_levels(timeline: Timeline, opened: DataFrame, variants: Sequence[str]
         .withColumn("detected_ms", window_end(seen_ms, timeline.window_ms))
     )
     earlier = (
-        Window.partitionBy(*timeline.keys, *variants)
+        Window.partitionBy(*timeline.keys, "held_ms", "breach_start")
         .orderBy("detected_ms", "level_no")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
         met.withColumn("top_level", F.max("level_no").over(earlier))
         .where("level_no > coalesce(top_level, -1)")
-        .select(*timeline.keys, *variants, *FIRING_COLUMNS)
+        .select(*timeline.keys, "held_ms", *FIRING_COLUMNS)
     )
 
 
@@ -126,8 +121,3 @@ def as_alerts(fired: DataFrame, keys: Sequence[str], episode_no: str = "1") -> D
         "breach_start",
         "detected_ms",
     )
-
-
-def _earliest(rows: DataFrame, group: Sequence[str | Column], *columns: str) -> DataFrame:
-    """Each group's earliest row, for columns that all rise together; plain minima avoid a sort."""
-    return rows.groupBy(*group).agg(*(F.expr(f"min({name}) AS {name}") for name in columns))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgewatch.functions.times import DAY_MS, HOUR_MS, as_utc, next_reload
+from surgewatch.functions.times import DAY_MS, HOUR_MS, as_utc, next_reload, window_end
 from surgewatch.operators.closures import with_next_closure
 from surgewatch.operators.detection import FIRING_COLUMNS, as_alerts, fired_levels, openings
 from surgewatch.operators.timeline import Timeline
@@ -74,13 +74,17 @@ def replay_lifecycle(
 
 def _possible_episodes(timeline: Timeline, ttl_ms: int) -> DataFrame:
     """Hops from the visit that arms a key (`position`) to the expiry of what then fires (`resume`)."""
-    fired = fired_levels(timeline, openings(timeline, rearming=True), ["armed_ms"])
-    in_order = Window.partitionBy(*timeline.keys, "armed_ms").orderBy("detected_ms", "level_no")
+    fired = timeline.by_page_count(lambda part: fired_levels(part, openings(part, rearming=True)))
+    per_visit = Window.partitionBy(*timeline.keys, "position")
+    in_order = per_visit.orderBy("detected_ms", "level_no")
     return (
-        fired.withColumn("pause_ms", F.col("detected_ms") - F.lag("detected_ms").over(in_order))
+        fired.withColumn("position", window_end("held_ms", timeline.window_ms))
+        .withColumn("first_start", F.min("breach_start").over(per_visit))
+        .where("breach_start = first_start")
+        .withColumn("pause_ms", F.col("detected_ms") - F.lag("detected_ms").over(in_order))
         .withColumn("longest_pause_ms", F.max("pause_ms").over(in_order))
         .where(f"coalesce(longest_pause_ms, 0) < {ttl_ms}")
-        .groupBy(*timeline.keys, F.col("armed_ms").alias("position"))
+        .groupBy(*timeline.keys, "position")
         .agg(
             F.expr(f"max(detected_ms) + {ttl_ms} AS resume"),
             F.expr("min(detected_ms) AS opened_ms"),

@@ -13,7 +13,7 @@ from surgewatch.plans.workspace import checkpoint
 
 def anchored_levels(timeline: Timeline) -> DataFrame:
     """Measure every level above 0 from the breach start, independently of the others and of windows."""
-    keys = timeline.keys
+    timeline, keys = timeline.saved(), timeline.keys
     starts = Lookup(first_runs(timeline).selectExpr(*keys, "start_rank", "start_ms AS breach_start"), keys)
     measured = (
         starts.join_to(timeline.pages)
@@ -40,7 +40,7 @@ def retained_events(timeline: Timeline) -> DataFrame:
     In breach, that is everything from the breach start on. Otherwise it is what could still begin a run with
     events of a later window.
     """
-    keys = timeline.keys
+    timeline, keys = timeline.saved(), timeline.keys
     horizon = window_end("element_at(times, -1)", timeline.window_ms) - F.expr("levels[0].duration_ms")
     cutoffs = (
         timeline.pages.groupBy(*keys)

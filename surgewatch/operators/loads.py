@@ -27,10 +27,9 @@ def trailing_loads(timeline: Timeline, first_level_only: bool = False) -> DataFr
     paired = pages.where("page = 0").selectExpr("*", *as_base)
     if timeline.has_later_pages:
         later = pages.where("page > 0")
+        bases = timeline.pages.where("page > 0 OR next_ms IS NOT NULL").selectExpr(*keys, *as_base)
         paired = paired.unionByName(
-            _base_pages(timeline, later)
-            .join(later, [*keys, "page", "level_no"])
-            .join(timeline.pages.selectExpr(*keys, *as_base), [*keys, "base_page"])
+            _base_pages(timeline, later).join(later, [*keys, "page", "level_no"]).join(bases, [*keys, "base_page"])
         )
     merged = merged_positions("base_times", "times", "-duration_ms")
     return (
@@ -46,6 +45,7 @@ def trailing_loads(timeline: Timeline, first_level_only: bool = False) -> DataFr
 
 def headroom(timeline: Timeline, level_rows: DataFrame) -> DataFrame:
     """Each level's greatest load, the time of the first event of its earliest peak, and the room left."""
+    timeline = timeline.saved()
     peaks = (
         trailing_loads(timeline)
         .groupBy("rule_id", "level_no", "load")

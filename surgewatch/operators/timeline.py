@@ -4,10 +4,12 @@ Rate rules ask questions by position: when is the N-th event after this one? Sor
 task would answer them, but one rule may hold a third of all events. A timeline gives every event a `rank`,
 counted from 0 within its key, and keeps the event of rank r at index r % page_size of page r div page_size.
 Every such question then becomes an equi-join on (key, page), which no key can skew.
+
+Most keys fit one page. Their probes keep that page with them, and are answered without any join or shuffle.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,12 @@ from surgewatch.settings import DEFAULT_WINDOW_MS
 PAGE_SIZE_SETTING = "spark.surgewatch.pageSize"
 DEFAULT_PAGE_SIZE = 65_536
 
+# A period that holds all event times.
+ALL_TIME_MS = 2**62
+
+RUN_COLUMNS = ("start_rank", "end_rank", "start_ms", "end_ms")
+_PAGE_COLUMNS = ("page", "times", "edge_rank", "edge_before_ms", "edge_after_ms")
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -59,97 +67,124 @@ class Timeline:
         pages = levels.join_to(_single_pages(quiet_events, keys), costly=True)
         if not busy.is_empty:
             ranked = _ranked_pages(busy.join_to(events, "left_semi"), keys, window_ms, page_size)
-            pages = pages.unionByName(levels.join_to(ranked, costly=True))
-        return cls(checkpoint(pages), keys, window_ms, page_size, not busy.is_empty)
+            pages = pages.unionByName(checkpoint(levels.join_to(ranked, costly=True)))
+        return cls(pages, keys, window_ms, page_size, not busy.is_empty)
+
+    def saved(self) -> "Timeline":
+        """The same timeline from a checkpoint, for operators that go through all pages more than once."""
+        return replace(self, pages=checkpoint(self.pages))
+
+    def by_page_count(self, operator: Callable[["Timeline"], DataFrame]) -> DataFrame:
+        """Apply `operator` separately to the keys with one page and to the others, and unite the results."""
+        if not self.has_later_pages:
+            return operator(self)
+        is_only_page = F.expr("page = 0 AND next_ms IS NULL")
+        quiet = operator(replace(self, pages=self.pages.where(is_only_page), has_later_pages=False))
+        busy = operator(replace(self, pages=self.pages.where(~is_only_page)))
+        return quiet.select(*busy.columns).unionByName(busy)
 
     def runs(self) -> DataFrame:
         """Every run of level 0's `event_count` consecutive events that spans at most its duration.
 
-        Rows have the keys, `start_rank`, `end_rank`, `start_ms` and `end_ms`. None of the four falls when
-        another rises, so the minimum of each describes the earliest run of a group.
+        Rows have the keys, `start_rank`, `end_rank`, `start_ms` and `end_ms`.
         """
-        size = self.page_size
-        pages = self.pages.selectExpr(
-            *self.keys,
-            "page",
-            "times",
-            "levels[0].duration_ms AS duration_ms",
-            f"page * {size} - levels[0].event_count + 1 AS first_start",
-        ).withColumn("start_page", F.expr(f"greatest(first_start, 0) div {size}"))
+        return self._runs(None).select(*self.keys, *RUN_COLUMNS)
 
-        # The runs that end in one page start in at most two neighbouring pages; in page 0, in itself.
-        paired = pages.where("page = 0").withColumn("starts", F.col("times"))
-        if self.has_later_pages:
-            followed = self.pages.where("next_ms IS NOT NULL")
-            lower = followed.selectExpr(*self.keys, "page AS start_page", "times AS lower")
-            upper = self.pages.where("page > 0").selectExpr(*self.keys, "page - 1 AS start_page", "times AS upper")
-            paired = paired.unionByName(
-                pages.where("page > 0")
-                .join(lower, [*self.keys, "start_page"], "left")
-                .join(upper, [*self.keys, "start_page"], "left")
-                .selectExpr(*pages.columns, "if(start_page = page, times, concat(lower, upper)) AS starts")
-            )
-        return (
-            paired.selectExpr("*", "posexplode(times) AS (index, end_ms)")
-            .withColumn("start_ms", F.expr(f"get(starts, int(first_start + index - start_page * {size}))"))
-            .where("end_ms - start_ms <= duration_ms")
-            .selectExpr(
-                *self.keys,
-                "first_start + index AS start_rank",
-                f"page * {size} + index AS end_rank",
-                "start_ms",
-                "end_ms",
-            )
-        )
+    def earliest_runs(self, period_ms: int = ALL_TIME_MS) -> DataFrame:
+        """The first of the `runs` to start in each epoch-aligned period, with the key's `levels`."""
+        return self.earliest(self._runs(period_ms), RUN_COLUMNS, "start_ms", period_ms)
+
+    def earliest(
+        self, probes: DataFrame, columns: Sequence[str], time_ms: str, period_ms: int = ALL_TIME_MS
+    ) -> DataFrame:
+        """Of the rows that a key's pages have found for one period of `time_ms`, keep the earliest.
+
+        None of the `columns` may fall when another rises, so that plain minima do it without a sort.
+        """
+        if not self.has_later_pages:
+            return probes.select(*self.keys, "levels", *columns, *_PAGE_COLUMNS)
+        minima = (F.expr(f"min({name}) AS {name}") for name in columns)
+        period = F.expr(f"{time_ms} div {period_ms} AS period")
+        return probes.groupBy(*self.keys, "levels", period).agg(*minima).drop("period")
 
     def time_at(self, probes: DataFrame, rank: str, name: str) -> DataFrame:
         """Add column `name`, the time of the key's event at `rank`; null if there are too few events."""
-        return (
-            self._with_page(probes, rank, "times")
-            .withColumn(name, F.expr(f"get(times, int(({rank}) % {self.page_size}))"))
-            .drop("page", "times")
-        )
+        time_ms = f"if(({rank}) div {self.page_size} = page, get(times, int(({rank}) % {self.page_size})), NULL)"
+        return self._with_pages(probes, rank).selectExpr(*probes.columns, f"{time_ms} AS {name}")
 
-    def window_around(self, probes: DataFrame, rank: str) -> DataFrame:
-        """Describe the window that holds the event at `rank`.
+    def window_around(self, probes: DataFrame, rank: str, time_ms: str) -> DataFrame:
+        """Describe the window of the event that has `rank` and `time_ms`.
 
-        Adds `window_rank`, the rank of the window's first event; `before_ms` and `after_ms`, the times of
-        the key's nearest events outside it, or null; and the key's `levels`.
+        Adds `window_rank`, the rank of the window's first event, and `before_ms` and `after_ms`, the times of
+        the key's nearest events outside it, or null.
         """
-        edges = ("edge_rank", "edge_before_ms", "edge_after_ms")
-        event_ms = f"times[int(({rank}) % {self.page_size})]"
+        opens_ms = f"{time_ms} - {time_ms} % {self.window_ms}"
+        low, high = count_below("times", opens_ms), count_below("times", f"{opens_ms} + {self.window_ms}")
         return (
-            self._with_page(probes, rank, "times", "levels", *edges)
-            .withColumn("opens_ms", window_start(event_ms, self.window_ms))
-            .withColumn("low", count_below("times", "opens_ms"))
-            .withColumn("high", count_below("times", f"opens_ms + {self.window_ms}"))
+            self._with_pages(probes, rank)
+            .withColumns({"low": low, "high": high})
             .selectExpr(
                 *probes.columns,
-                "levels",
                 f"if(low > 0, page * {self.page_size} + low, edge_rank) AS window_rank",
                 "coalesce(get(times, low - 1), edge_before_ms) AS before_ms",
                 "coalesce(get(times, high), edge_after_ms) AS after_ms",
             )
         )
 
-    def between(self, probes: DataFrame, first_rank: str, last_rank: str) -> DataFrame:
-        """Repeat each probe for the events in a non-empty range of ranks, adding `rank` and `time_ms`."""
+    def first_events(
+        self, probes: DataFrame, first_rank: str, last_rank: str, from_ms: str, period_ms: int
+    ) -> DataFrame:
+        """Search a non-empty range of ranks for the first event of each period, ignoring those before `from_ms`.
+
+        Each page in the range repeats the probe for what it finds, adding `rank` and `time_ms`.
+        """
+        offset = f"page * {self.page_size}"
+        low, high = f"greatest({first_rank} - {offset}, 0)", f"least({last_rank} - {offset}, size(times) - 1)"
+        indices = f"filter(sequence(int({low}), int({high})), index -> times[index] >= {from_ms})"
+        found = _explode_indices(self._with_pages(probes, first_rank, last_rank), indices, "times[{}]", period_ms)
+        return found.selectExpr(*probes.columns, f"{offset} + index AS rank", "times[index] AS time_ms")
+
+    def _runs(self, first_per_ms: int | None) -> DataFrame:
         size = self.page_size
-        return (
-            explode_range(probes, f"({first_rank}) div {size}", f"({last_rank}) div {size}", "page")
-            .join(self.pages.select(*self.keys, "page", "times"), [*self.keys, "page"])
-            .selectExpr(
-                "*",
-                f"int(greatest({first_rank} - page * {size}, 0)) AS low",
-                f"int(least({last_rank} - page * {size} + 1, {size})) AS high",
+        pages = self.pages.selectExpr(
+            "*",
+            f"page * {size} - levels[0].event_count + 1 AS first_start",
+            f"greatest(first_start, 0) div {size} AS start_page",
+            f"int(first_start - start_page * {size}) AS shift",
+        )
+        # The runs that end in one page start in at most two neighbouring pages; in page 0, in itself.
+        paired = pages.where("page = 0").selectExpr("*", "times AS starts")
+        if self.has_later_pages:
+            followed = self.pages.where("next_ms IS NOT NULL")
+            lower = followed.selectExpr(*self.keys, "page AS start_page", "times AS lower")
+            upper = self.pages.where("page > 0").selectExpr(*self.keys, "page - 1 AS start_page", "times AS upper")
+            paired = paired.unionByName(
+                pages.where("page > 0")
+                .join(lower, [*self.keys, "start_page"], "left")
+                .join(upper, [*self.keys, "start_page"], "left")
+                .selectExpr(*pages.columns, "if(start_page = page, times, concat(lower, upper)) AS starts")
             )
-            .selectExpr("*", "posexplode(slice(times, low + 1, high - low)) AS (index, time_ms)")
-            .selectExpr(*probes.columns, f"page * {size} + low + index AS rank", "time_ms")
+        start_ms = "get(starts, {} + shift)"
+        span_ms = f"times[index] - {start_ms.format('index')}"
+        ends = f"filter(sequence(0, size(times) - 1), index -> {span_ms} <= levels[0].duration_ms)"
+        return _explode_indices(paired, ends, start_ms, first_per_ms).selectExpr(
+            *self.pages.columns,
+            "first_start + index AS start_rank",
+            f"page * {size} + index AS end_rank",
+            f"{start_ms.format('index')} AS start_ms",
+            "times[index] AS end_ms",
         )
 
-    def _with_page(self, probes: DataFrame, rank: str, *columns: str) -> DataFrame:
-        located = probes.withColumn("page", F.expr(f"({rank}) div {self.page_size}"))
-        return located.join(self.pages.select(*self.keys, "page", *columns), [*self.keys, "page"], "left")
+    def _with_pages(self, probes: DataFrame, rank: str, last_rank: str | None = None) -> DataFrame:
+        """Give each probe the page of `rank`, or repeat it for all pages up to that of `last_rank`."""
+        if "times" in probes.columns:
+            return probes
+        page = f"({rank}) div {self.page_size}"
+        if last_rank is None:
+            located = probes.withColumn("page", F.expr(page))
+        else:
+            located = explode_range(probes, page, f"({last_rank}) div {self.page_size}", "page")
+        return located.join(self.pages.select(*self.keys, *_PAGE_COLUMNS), [*self.keys, "page"], "left")
 
 
 def count_ticks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -160,6 +195,15 @@ def count_ticks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return events.groupBy(*keys, "time_ms").agg(F.count("*").alias("copies"))
 
 
+def _explode_indices(rows: DataFrame, indices: str, time_at: str, first_per_ms: int | None) -> DataFrame:
+    """One row per `index` in an array, or only for the first of each period; `time_at` is a template for its time."""
+    if first_per_ms is None:
+        return rows.selectExpr("*", f"explode({indices}) AS index")
+    period, previous = (f"{time_at.format(index)} div {first_per_ms}" for index in ("index", "get(indices, n - 1)"))
+    firsts = f"filter(indices, (index, n) -> n = 0 OR {period} > {previous})"
+    return rows.selectExpr("*", f"{indices} AS indices").selectExpr("*", f"explode({firsts}) AS index")
+
+
 def _single_pages(events: DataFrame, keys: list[str]) -> DataFrame:
     return (
         events.groupBy(*keys)

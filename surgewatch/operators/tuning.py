@@ -19,6 +19,7 @@ COUNTS_PER_STEP = 24
 
 def tune_counts(timeline: Timeline, budget: int) -> DataFrame:
     """Per rule with events: its current count and the least one with at most `budget` disjoint bursts."""
+    timeline = timeline.saved()
     loads = trailing_loads(timeline, first_level_only=True)
     ranges = checkpoint(loads.selectExpr("rule_id", "seen - load AS low", "seen AS high"))
     # The fullest range alone exceeds the budget for small counts, and no run is longer than it.

@@ -7,7 +7,7 @@ from surgewatch.operators import controls
 from surgewatch.plans.workspace import scratch_folder
 from surgewatch.sinks.reports import report, report_invalid_rules
 from surgewatch.sources.archive import restore_documents, restore_line_files
-from surgewatch.sources.documents import read_control_files, read_rule_files
+from surgewatch.sources.documents import parse_controls, parse_rules, read_documents
 from surgewatch.sources.events import decode_records
 from surgewatch.sources.warehouse import Warehouse
 from surgewatch.streaming.ingest import ingest_files
@@ -45,7 +45,7 @@ def file_rule_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the draft rules from their JSON files, where the last definition of an id wins."""
     folder = scratch_folder(spark, "rule-files")
     files = restore_documents(Warehouse(spark, data_dir).table("definition_files"), f"{folder}/files")
-    loaded = read_rule_files(spark, files)
+    loaded = parse_rules(read_documents(spark, files))
     report(loaded.rejected_files, folder, "rejected_rule_files")
     return loaded.rows
 
@@ -70,7 +70,7 @@ def file_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each rule's breach state from the JSON control files, where the last entry of an id wins."""
     folder = scratch_folder(spark, "control-files")
     files = restore_documents(Warehouse(spark, data_dir).table("control_files"), f"{folder}/files")
-    loaded = read_control_files(spark, files)
+    loaded = parse_controls(read_documents(spark, files))
     report(loaded.rejected_files, folder, "rejected_control_files")
     return loaded.rows
 

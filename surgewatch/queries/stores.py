@@ -5,12 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from surgewatch.jobs.closing import close_requested
 from surgewatch.jobs.control_log import apply_control_log, open_levels
 from surgewatch.operators import control_reports, rule_review
-from surgewatch.operators.rules import RuleBook
 from surgewatch.plans.workspace import scratch_folder
-from surgewatch.queries.loading import file_rule_definitions
 from surgewatch.sinks.control_store import ControlStore
 from surgewatch.sinks.rule_store import RuleStore, entry_json, export_definitions
-from surgewatch.sources.archive import restore_documents
 from surgewatch.sources.warehouse import Warehouse
 
 NOISY_RULES_PER_MONTH = 20
@@ -18,10 +15,9 @@ NOISY_RULES_PER_MONTH = 20
 
 def import_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the draft rule files into a copy of the rule store, and show what happened to each rule."""
-    warehouse, folder = Warehouse(spark, data_dir), scratch_folder(spark, "rule-import")
-    store = RuleStore(spark, f"{folder}/store")
+    warehouse, store = Warehouse(spark, data_dir), RuleStore(spark, scratch_folder(spark, "rule-import"))
     store.seed(warehouse.table("stored_rules"), *warehouse.rule_tables())
-    actions = store.import_files(restore_documents(warehouse.table("definition_files"), f"{folder}/files"))
+    actions = store.import_documents(warehouse.table("definition_files"))
     merged = store.definitions().join(actions, "rule_id", "left")
     return merged.selectExpr("rule_id", "coalesce(action, 'kept') AS action", "mapping", "levels")
 
@@ -34,8 +30,8 @@ def export_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every difference between the stored rules and the draft rule files."""
-    drafts = RuleBook.from_definitions(file_rule_definitions(spark, data_dir))
-    return rule_review.rule_diff(Warehouse(spark, data_dir).rules, drafts)
+    warehouse = Warehouse(spark, data_dir)
+    return rule_review.rule_diff(warehouse.rules, warehouse.draft_rules())
 
 
 def rule_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:

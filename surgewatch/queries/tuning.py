@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from surgewatch.functions.times import midnight_ms
 from surgewatch.models import escalation, forecast
 from surgewatch.operators import comparison, loads
-from surgewatch.operators.rules import RuleBook
 from surgewatch.operators.tuning import tune_counts
 from surgewatch.plans.workspace import scratch_folder
-from surgewatch.queries.loading import file_rule_definitions
 from surgewatch.settings import DEFAULT_WINDOW_MS
 from surgewatch.sinks.reports import report
 from surgewatch.sources.warehouse import Warehouse
@@ -43,8 +41,7 @@ def shadowed_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_change_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay history under the draft rule files, and compare each rule's alert load with the stored rules."""
     warehouse = Warehouse(spark, data_dir)
-    drafts = RuleBook.from_definitions(file_rule_definitions(spark, data_dir))
-    return comparison.backtest(warehouse.events(), warehouse.rules, drafts)
+    return comparison.backtest(warehouse.events(), warehouse.rules, warehouse.draft_rules())
 
 
 def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from surgewatch.functions.times import utc_now
 from surgewatch.operators.controls import active_controls
 from surgewatch.plans.lookup import Lookup
-from surgewatch.plans.running import SUM, running
 from surgewatch.plans.workspace import checkpoint
 from surgewatch.schemas import CONTROL_LEVELS, CONTROL_RECORDS, CONTROLS, OPEN
 from surgewatch.sinks.database import KeyedTable
@@ -139,11 +138,7 @@ class ControlStore:
 def _with_new_ids(opening: DataFrame, stored: DataFrame) -> DataFrame:
     """Number records in order, upwards from the greatest stored id, or downwards if that could overflow."""
     lowest, highest = stored.agg(F.min("control_id"), F.max("control_id")).fillna(0).collect()[0]
-    origin, step = (max(highest, 0), 1) if highest < 2**63 - 2**48 else (min(lowest, -1), -1)
-    numbered = running(
-        opening.withColumn("step", F.lit(step)),
-        SUM,
-        {"offset": "step"},
-        order=["position", "rule_id", "breach_start"],
-    )
-    return numbered.withColumn("control_id", F.col("offset") + origin)
+    origin, step = (max(highest, 0), 1) if highest < 2**63 - 2**53 else (min(lowest, -1), -1)
+    control_id = F.expr(f"{origin}L + {step} * (monotonically_increasing_id() + 1)")
+    # The ids depend on the partitioning, so they are fixed by a checkpoint before both tables use them.
+    return checkpoint(opening.orderBy("position", "rule_id").withColumn("control_id", control_id))

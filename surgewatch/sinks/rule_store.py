@@ -11,7 +11,7 @@ from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.workspace import checkpoint
 from surgewatch.sinks.folders import SnapshotFolder, same_rows, write_once
 from surgewatch.sinks.reports import report
-from surgewatch.sources.documents import read_rule_files
+from surgewatch.sources.documents import parse_rules, read_documents
 
 # Limits of the store's columns: varchar(8) ids and smallint counts.
 MAX_ID_LENGTH = 8
@@ -24,7 +24,6 @@ class RuleStore:
     """The tables of rules, mappings and levels, each as a snapshot folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
         self.folder = folder
         self.rules = SnapshotFolder(spark, f"{folder}/rules")
         self.mappings = SnapshotFolder(spark, f"{folder}/mappings")
@@ -45,8 +44,8 @@ class RuleStore:
             .selectExpr("rule_id", "coalesce(mapping, array()) AS mapping", "coalesce(levels, array()) AS levels")
         )
 
-    def import_files(self, path: str) -> DataFrame:
-        """Replace stored rules by their definitions in the files under `path`, and add unknown ones.
+    def import_documents(self, documents: DataFrame) -> DataFrame:
+        """Replace stored rules by their definitions in rule `documents`, and add unknown ones.
 
         Rejected files, and rules that are invalid or too large for the store, are reported and left out.
         Importing again finishes an interrupted import and otherwise changes nothing.
@@ -54,7 +53,7 @@ class RuleStore:
         Returns:
             Rows (rule_id, action) for the imported rules: inserted, updated or unchanged.
         """
-        loaded = read_rule_files(self.spark, path)
+        loaded = parse_rules(documents)
         drafts = checkpoint(loaded.rows.withColumn("reason", _refusal()).drop("valid"))
         report(loaded.rejected_files, self.folder, "rejected_rule_files")
         report(drafts.where("reason IS NOT NULL"), self.folder, "refused_rules")
@@ -98,7 +97,7 @@ def export_definitions(definitions: DataFrame, folder: str, rules_per_file: int
         .selectExpr("file_no", """concat('{"rules":[', entries, ']}') AS document""")
     )
     write_once(documents, folder, "text", ["file_no"])
-    written = read_rule_files(definitions.sparkSession, folder).rows.drop("valid")
+    written = parse_rules(read_documents(definitions.sparkSession, folder)).rows.drop("valid")
     if not same_rows(written, definitions):
         raise ValueError(f"the files in {folder} do not load to the exported definitions")
     return written

@@ -1,7 +1,7 @@
 """Rule definitions and breach states from JSON documents of the form `{"<entry>s": [{"<entry>": {...}}]}`.
 
-Files are ordered by name, and of several entries with the same id the last one wins. A file that is not JSON
-or holds a value of the wrong type is rejected whole.
+Of several entries with the same id, the last one in the file with the greatest `file_id` wins. A file that is
+not JSON or holds a value of the wrong type is rejected whole.
 """
 
 from collections.abc import Callable
@@ -30,13 +30,19 @@ class Loaded:
     rejected_files: DataFrame
 
 
-def read_rule_files(spark: SparkSession, path: str, entry: str = "rule") -> Loaded:
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One row (file_id, file_name, file_text) per file under `path`; a later name counts as newer."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(file_name(), F.col("value").alias("file_text")).withColumn("file_id", F.col("file_name"))
+
+
+def parse_rules(documents: DataFrame, entry: str = "rule") -> Loaded:
     """Definitions (rule_id, mapping, levels, valid), with sources and levels sorted."""
 
     def is_mistyped(rule: Column) -> Column:
         return is_not_string(rule["id"]) | F.exists(rule["mapping"], is_not_string)
 
-    entries = _read_entries(spark, path, entry, RULE_FIELDS, is_mistyped)
+    entries = _parse_entries(documents, entry, RULE_FIELDS, is_mistyped)
     sources = F.array_distinct(F.array_compact(F.transform("entry.mapping", string_value)))
     levels = F.expr(
         "transform(entry.levels, "
@@ -50,9 +56,9 @@ def read_rule_files(spark: SparkSession, path: str, entry: str = "rule") -> Load
     return Loaded(definitions.withColumn("valid", is_valid()), entries.rejected_files)
 
 
-def read_control_files(spark: SparkSession, path: str, entry: str = "control") -> Loaded:
+def parse_controls(documents: DataFrame, entry: str = "control") -> Loaded:
     """Breach states (rule_id, breach_start, breach_level, breached, is_first); incomplete ones are skipped."""
-    entries = _read_entries(spark, path, entry, CONTROL_FIELDS, lambda control: is_not_string(control["id"]))
+    entries = _parse_entries(documents, entry, CONTROL_FIELDS, lambda control: is_not_string(control["id"]))
     states = _last_per_rule(
         entries.rows.where("entry.breachStart IS NOT NULL AND entry.breachLevel IS NOT NULL"),
         F.col("entry.breachStart").alias("breach_start"),
@@ -61,31 +67,27 @@ def read_control_files(spark: SparkSession, path: str, entry: str = "control") -
     return Loaded(with_control_flags(states), entries.rejected_files)
 
 
-def _read_entries(
-    spark: SparkSession, path: str, entry: str, fields: str, is_mistyped: Callable[[Column], Column]
-) -> Loaded:
-    """Rows (file_name, position, entry, rule_id) for the entries with an id in all sound files."""
+def _parse_entries(documents: DataFrame, entry: str, fields: str, is_mistyped: Callable[[Column], Column]) -> Loaded:
+    """Rows (file_id, position, entry, rule_id) for the entries with an id in all sound documents."""
     document = parse_typed("file_text", f"`{entry}s`: array<struct<`{entry}`: struct<{fields}>>>")
     reason = F.when(~is_object("file_text"), "malformed").when(
         F.col("document._mistyped").isNotNull() | F.exists("entries", is_mistyped), "mistyped"
     )
     files = checkpoint(
-        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        .select(file_name(), F.col("value").alias("file_text"))
-        .withColumn("document", document)
+        documents.withColumn("document", document)
         .withColumn("entries", F.col("document")[f"{entry}s"][entry])
         .withColumn("reason", reason)
-        .selectExpr("file_name", "if(reason IS NULL, NULL, file_text) AS file_text", "reason", "entries")
+        .selectExpr("file_id", "file_name", "if(reason IS NULL, NULL, file_text) AS file_text", "reason", "entries")
     )
     entries = (
         files.where("reason IS NULL")
-        .selectExpr("file_name", "posexplode(entries) AS (position, entry)")
+        .selectExpr("file_id", "posexplode(entries) AS (position, entry)")
         .withColumn("rule_id", string_value(F.col("entry.id")))
         .where("rule_id IS NOT NULL")
     )
-    return Loaded(entries, files.where("reason IS NOT NULL").drop("entries"))
+    return Loaded(entries, files.where("reason IS NOT NULL").drop("file_id", "entries"))
 
 
 def _last_per_rule(entries: DataFrame, *columns: Column) -> DataFrame:
-    last = F.max_by(F.struct(*columns), F.struct("file_name", "position")).alias("last")
+    last = F.max_by(F.struct(*columns), F.struct("file_id", "position")).alias("last")
     return entries.groupBy("rule_id").agg(last).select("rule_id", "last.*")

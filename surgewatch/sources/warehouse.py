@@ -9,6 +9,7 @@ from surgewatch.operators.enrichment import usable, with_rule
 from surgewatch.operators.rules import RuleBook
 from surgewatch.operators.timeline import Timeline
 from surgewatch.schemas import TABLES
+from surgewatch.sources.documents import parse_rules
 
 
 class Warehouse:
@@ -39,6 +40,10 @@ class Warehouse:
         """The stored rules, loaded once."""
         return RuleBook.from_tables(*self.rule_tables())
 
+    def draft_rules(self) -> RuleBook:
+        """The rules in the archived definition files."""
+        return RuleBook.from_definitions(parse_rules(self.table("definition_files")).rows)
+
     def events(self) -> DataFrame:
         """The usable archived events."""
         return usable(self.table("in_events"))

@@ -63,7 +63,7 @@ def test_opening_visit_counts_from_the_first_held_event(spark):
 
 @pytest.mark.parametrize(
     ("page_size", "window_ms", "ttl_ms"),
-    [(1000, 10, None), (1, 10, None), (4, 50, None), (1000, 10, 60), (3, 10, 30), (5, 3, 20), (4, 40, 40)],
+    [(99, 10, None), (1, 10, None), (4, 50, None), (99, 10, 60), (40, 3, 20), (3, 10, 30), (5, 3, 20), (4, 40, 40)],
 )
 def test_random_histories_match_visiting_every_window(spark, page_size, window_ms, ttl_ms):
     cases, events, levels = random_histories(spark, seed=page_size + window_ms)

@@ -16,7 +16,7 @@ from surgewatch.operators.rules import Rule, RuleBook
 from surgewatch.schemas import CONTROL_LEVELS, CONTROLS, TABLES
 from surgewatch.settings import Settings
 from surgewatch.sinks.folders import SnapshotFolder
-from surgewatch.sources.documents import read_control_files
+from surgewatch.sources.documents import parse_controls, read_documents
 from surgewatch.sources.tables import Table
 from surgewatch.streaming.ingest import ingest_files
 from tests import scenarios
@@ -152,7 +152,7 @@ def test_own_profile_with_a_table_source_and_inline_rules(spark, tmp_path):
 def test_documents_may_name_their_entries_differently(spark, tmp_path):
     states = [{"id": "IDLE", "breachStart": -1, "breachLevel": -1}, {"id": "BUSY", "breachStart": 9, "breachLevel": 0}]
     folder = write_file(tmp_path / "states.json", json.dumps({"limits": [{"limit": state} for state in states]}))
-    loaded = read_control_files(spark, folder, entry="limit")
+    loaded = parse_controls(read_documents(spark, folder), entry="limit")
     assert_same_rows(loaded.rows, [("IDLE", -1, -1, False, False), ("BUSY", 9, 0, True, True)])
 
 

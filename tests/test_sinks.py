@@ -14,7 +14,6 @@ from surgewatch.sinks.control_store import ControlStore
 from surgewatch.sinks.folders import BatchFolder, SnapshotFolder
 from surgewatch.sinks.messages import decode_alerts, encode_alerts
 from surgewatch.sinks.rule_store import RuleStore, export_definitions
-from surgewatch.sources.archive import restore_documents
 from surgewatch.sources.tables import Table
 from surgewatch.sources.warehouse import Warehouse
 from tests import expected
@@ -117,10 +116,10 @@ def test_new_ids_do_not_overflow(spark, tmp_path):
 
 def test_import_keeps_timestamps_reports_refusals_and_can_be_repeated(spark, odd_dir, tmp_path):
     warehouse, folder = Warehouse(spark, odd_dir), tmp_path / "store"
-    files = restore_documents(warehouse.table("definition_files"), str(tmp_path / "files"))
+    documents = warehouse.table("definition_files")
     store = RuleStore(spark, str(folder))
     store.seed(warehouse.table("stored_rules"), *warehouse.rule_tables())
-    store.import_files(files)
+    store.import_documents(documents)
 
     assert warehouse.table("stored_rules").exceptAll(store.rules.read()).isEmpty()
     for old, new in zip(warehouse.rule_tables(), (store.mappings.read(), store.levels.read())):
@@ -132,7 +131,7 @@ def test_import_keeps_timestamps_reports_refusals_and_can_be_repeated(spark, odd
     assert_same_rows(rejected.groupBy("reason").count(), [("malformed", 6), ("mistyped", 9)])
 
     before = files_under(folder)
-    assert {row.action for row in store.import_files(files).collect()} == {"unchanged"}
+    assert {row.action for row in store.import_documents(documents).collect()} == {"unchanged"}
     assert files_under(folder) == before
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgewatch.functions.times import DAY_MS
-from surgewatch.operators.episodes import episodes_of
-from surgewatch.operators.timeline import Timeline
+from surgewatch.operators.episodes import detect_episodes
+from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.workspace import checkpoint
 
 UNINFORMED = 0.5
@@ -30,30 +30,25 @@ FEATURES = {
 }
 
 
-def describe_episodes(timeline: Timeline, ttl_ms: int = DAY_MS) -> DataFrame:
+def describe_episodes(events: DataFrame, levels: Lookup, ttl_ms: int = DAY_MS) -> DataFrame:
     """One example per episode of a rule with several levels.
 
     Rows have rule_id, episode_no, breach_start, `moment_ms` (when level 0 was met), the outcome `escalated`,
     and `features`, which use only the rule and what had happened by that moment.
     """
-    timeline = timeline.saved()
     earlier = Window.partitionBy("rule_id").orderBy("episode_no").rowsBetween(Window.unboundedPreceding, -1)
     episodes = (
-        episodes_of(timeline, ttl_ms)
+        detect_episodes(events, levels, ttl_ms=ttl_ms)
         .withColumn("escalated", F.max("level_no").over(Window.partitionBy("rule_id", "episode_no")) > 0)
         .where("level_no = 0")
         .withColumn("earlier_escalations", F.count_if("escalated").over(earlier))
         .selectExpr("*", "end_ms AS moment_ms", f"end_ms div {DAY_MS} AS day_no")
     )
-    previous_days = (
-        timeline.pages.selectExpr("rule_id", "explode(times) AS time_ms")
-        .groupBy("rule_id", F.expr(f"time_ms div {DAY_MS} + 1 AS day_no"))
-        .agg(F.count("*").alias("last_day_total"))
-    )
-    rules = timeline.pages.where("page = 0 AND size(levels) > 1").select("rule_id", "levels")
+    next_day = F.expr(f"time_ms div {DAY_MS} + 1 AS day_no")
+    previous_days = events.groupBy("rule_id", next_day).agg(F.count("*").alias("last_day_total"))
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))
     return checkpoint(
-        episodes.join(rules, "rule_id")
+        episodes.join(levels.rows.where("size(levels) > 1"), "rule_id")
         .join(previous_days, ["rule_id", "day_no"], "left")
         .fillna({"last_day_total": 0})
         .select("rule_id", "episode_no", "breach_start", "moment_ms", "escalated", features.alias("features"))

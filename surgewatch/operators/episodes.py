@@ -19,6 +19,9 @@ from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.workspace import checkpoint
 from surgewatch.settings import DEFAULT_WINDOW_MS
 
+# Every possible episode handles a copy of its page, so pages are kept smaller than for a single breach.
+EPISODE_PAGE_SIZE = 4096
+
 
 def detect_episodes(
     events: DataFrame,
@@ -28,28 +31,25 @@ def detect_episodes(
     keys: Sequence[str] = ("rule_id",),
 ) -> DataFrame:
     """Like `detect_breaches`, but a key starts afresh at its first visit `ttl_ms` after the last alert."""
-    return episodes_of(Timeline.build(events, levels, window_ms, keys), ttl_ms)
-
-
-def episodes_of(timeline: Timeline, ttl_ms: int = DAY_MS) -> DataFrame:
-    """The alerts of all episodes in a timeline that is already built."""
-    episodes = follow_chain(_possible_episodes(timeline, ttl_ms), timeline.keys)
-    return as_alerts(episodes.selectExpr("*", "inline(fired)"), timeline.keys, "step_no")
+    episodes = follow_chain(_possible_episodes(events, levels, window_ms, ttl_ms, keys), keys)
+    return as_alerts(episodes.selectExpr("*", "inline(fired)"), keys, "step_no")
 
 
 def replay_lifecycle(
-    timeline: Timeline,
+    events: DataFrame,
+    levels: Lookup,
     open_controls: DataFrame,
     closures: DataFrame,
+    window_ms: int = DEFAULT_WINDOW_MS,
     ttl_ms: int = DAY_MS,
     refresh_ms: int = HOUR_MS,
 ) -> DataFrame:
-    """Like `episodes_of`, but an expired breach keeps its rule silent until an operator has closed it.
+    """Like `detect_episodes`, but an expired breach keeps its rule silent until an operator has closed it.
 
     A closure counts once it is picked up by a reload, which happens at the multiples of `refresh_ms`. The
     rules in `open_controls` (rule_id, created_at) are silent from the start.
     """
-    candidates = _possible_episodes(timeline, ttl_ms)
+    candidates = _possible_episodes(events, levels, window_ms, ttl_ms, ["rule_id"])
     # A control that is open already acts as an episode without alerts that comes before all others.
     inherited = open_controls.selectExpr("rule_id", "created_at", "0L AS position", "1L AS resume")
     breaches = checkpoint(
@@ -72,19 +72,22 @@ def replay_lifecycle(
     return as_alerts(episodes.selectExpr("*", "inline(fired)"), ["rule_id"], "step_no")
 
 
-def _possible_episodes(timeline: Timeline, ttl_ms: int) -> DataFrame:
+def _possible_episodes(
+    events: DataFrame, levels: Lookup, window_ms: int, ttl_ms: int, keys: Sequence[str]
+) -> DataFrame:
     """Hops from the visit that arms a key (`position`) to the expiry of what then fires (`resume`)."""
+    timeline = Timeline.build(events, levels, window_ms, keys, EPISODE_PAGE_SIZE)
     fired = timeline.by_page_count(lambda part: fired_levels(part, openings(part, rearming=True)))
-    per_visit = Window.partitionBy(*timeline.keys, "position")
+    per_visit = Window.partitionBy(*keys, "position")
     in_order = per_visit.orderBy("detected_ms", "level_no")
     return (
-        fired.withColumn("position", window_end("held_ms", timeline.window_ms))
+        fired.withColumn("position", window_end("held_ms", window_ms))
         .withColumn("first_start", F.min("breach_start").over(per_visit))
         .where("breach_start = first_start")
         .withColumn("pause_ms", F.col("detected_ms") - F.lag("detected_ms").over(in_order))
         .withColumn("longest_pause_ms", F.max("pause_ms").over(in_order))
         .where(f"coalesce(longest_pause_ms, 0) < {ttl_ms}")
-        .groupBy(*timeline.keys, "position")
+        .groupBy(*keys, "position")
         .agg(
             F.expr(f"max(detected_ms) + {ttl_ms} AS resume"),
             F.expr("min(detected_ms) AS opened_ms"),

@@ -31,12 +31,17 @@ def trailing_loads(timeline: Timeline, first_level_only: bool = False) -> DataFr
         paired = paired.unionByName(
             _base_pages(timeline, later).join(later, [*keys, "page", "level_no"]).join(bases, [*keys, "base_page"])
         )
-    merged = merged_positions("base_times", "times", "-duration_ms")
+    per_event = F.arrays_zip(
+        F.col("times").alias("time_ms"),
+        F.expr("array_append(slice(times, 2, size(times)), next_ms)").alias("following_ms"),
+        merged_positions("base_times", "times", "-duration_ms").alias("merged"),
+    )
     return (
-        paired.select("*", F.posexplode(merged).alias("index", "merged"))
-        .selectExpr("*", "times[index] AS time_ms", "times[index] - duration_ms AS from_ms")
-        .where("(base_page = 0 OR base_times[0] < from_ms) AND from_ms <= coalesce(base_next_ms, from_ms)")
-        .where("NOT time_ms <=> coalesce(get(times, index + 1), next_ms)")
+        paired.withColumn("base_first_ms", F.expr("base_times[0]"))
+        .select("*", F.posexplode(per_event).alias("index", "event"))
+        .selectExpr("*", "event.*", "event.time_ms - duration_ms AS from_ms")
+        .where("(base_page = 0 OR base_first_ms < from_ms) AND from_ms <= coalesce(base_next_ms, from_ms)")
+        .where("NOT time_ms <=> following_ms")
         .withColumn("seen", F.expr(f"page * {size} + index + 1"))
         .withColumn("load", F.expr(f"seen - (base_page * {size} + merged - index)"))
         .select(*keys, "level_no", "event_count", "time_ms", "seen", "load")

@@ -6,9 +6,12 @@ counted from 0 within its key, and keeps the event of rank r at index r % page_s
 Every such question then becomes an equi-join on (key, page), which no key can skew.
 
 Most keys fit one page. Their probes keep that page with them, and are answered without any join or shuffle.
+
+Spark copies a row's arrays into every row that it is exploded into. Code that makes a row per event must
+therefore take what it needs out of the page in the generator itself, and not look into `times` afterwards.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
@@ -21,6 +24,7 @@ from surgewatch.plans.ranges import explode_range
 from surgewatch.plans.workspace import checkpoint
 from surgewatch.settings import DEFAULT_WINDOW_MS
 
+# A session setting that overrides the page size of every timeline.
 PAGE_SIZE_SETTING = "spark.surgewatch.pageSize"
 DEFAULT_PAGE_SIZE = 65_536
 
@@ -54,13 +58,14 @@ class Timeline:
         levels: Lookup,
         window_ms: int = DEFAULT_WINDOW_MS,
         keys: Sequence[str] = ("rule_id",),
+        page_size: int = DEFAULT_PAGE_SIZE,
     ) -> "Timeline":
         """Order `events`, which have the key columns and `time_ms`. Keys without `levels` are left out.
 
         A key whose events are counted to fit one page costs a single shuffle. Only the others are ranked.
         """
         keys = list(keys)
-        page_size = int(events.sparkSession.conf.get(PAGE_SIZE_SETTING, str(DEFAULT_PAGE_SIZE)))
+        page_size = int(events.sparkSession.conf.get(PAGE_SIZE_SETTING, str(page_size)))
         events = events.select(*keys, "time_ms")
         busy = Lookup(events.groupBy(*keys).count().where(f"count > {page_size}").select(*keys), keys)
         quiet_events = events if busy.is_empty else busy.join_to(events, "left_anti")
@@ -141,8 +146,9 @@ class Timeline:
         offset = f"page * {self.page_size}"
         low, high = f"greatest({first_rank} - {offset}, 0)", f"least({last_rank} - {offset}, size(times) - 1)"
         indices = f"filter(sequence(int({low}), int({high})), index -> times[index] >= {from_ms})"
-        found = _explode_indices(self._with_pages(probes, first_rank, last_rank), indices, "times[{}]", period_ms)
-        return found.selectExpr(*probes.columns, f"{offset} + index AS rank", "times[index] AS time_ms")
+        event = {"rank": f"{offset} + index", "time_ms": "times[index]"}
+        found = _explode_indices(self._with_pages(probes, first_rank, last_rank), indices, event, "time_ms", period_ms)
+        return found.select(*probes.columns, *event)
 
     def _runs(self, first_per_ms: int | None) -> DataFrame:
         size = self.page_size
@@ -164,16 +170,15 @@ class Timeline:
                 .join(upper, [*self.keys, "start_page"], "left")
                 .selectExpr(*pages.columns, "if(start_page = page, times, concat(lower, upper)) AS starts")
             )
-        start_ms = "get(starts, {} + shift)"
-        span_ms = f"times[index] - {start_ms.format('index')}"
+        run = {
+            "start_rank": "first_start + index",
+            "end_rank": f"page * {size} + index",
+            "start_ms": "get(starts, index + shift)",
+            "end_ms": "times[index]",
+        }
+        span_ms = f"{run['end_ms']} - {run['start_ms']}"
         ends = f"filter(sequence(0, size(times) - 1), index -> {span_ms} <= levels[0].duration_ms)"
-        return _explode_indices(paired, ends, start_ms, first_per_ms).selectExpr(
-            *self.pages.columns,
-            "first_start + index AS start_rank",
-            f"page * {size} + index AS end_rank",
-            f"{start_ms.format('index')} AS start_ms",
-            "times[index] AS end_ms",
-        )
+        return _explode_indices(paired, ends, run, "start_ms", first_per_ms)
 
     def _with_pages(self, probes: DataFrame, rank: str, last_rank: str | None = None) -> DataFrame:
         """Give each probe the page of `rank`, or repeat it for all pages up to that of `last_rank`."""
@@ -195,13 +200,17 @@ def count_ticks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return events.groupBy(*keys, "time_ms").agg(F.count("*").alias("copies"))
 
 
-def _explode_indices(rows: DataFrame, indices: str, time_at: str, first_per_ms: int | None) -> DataFrame:
-    """One row per `index` in an array, or only for the first of each period; `time_at` is a template for its time."""
+def _explode_indices(
+    rows: DataFrame, indices: str, columns: Mapping[str, str], time_ms: str, first_per_ms: int | None
+) -> DataFrame:
+    """Add `columns`, given in terms of `index`, for all `indices` or for the first of each period of `time_ms`."""
+    fields = ", ".join(f"'{name}', {value}" for name, value in columns.items())
+    found = f"transform({indices}, index -> named_struct({fields}))"
     if first_per_ms is None:
-        return rows.selectExpr("*", f"explode({indices}) AS index")
-    period, previous = (f"{time_at.format(index)} div {first_per_ms}" for index in ("index", "get(indices, n - 1)"))
-    firsts = f"filter(indices, (index, n) -> n = 0 OR {period} > {previous})"
-    return rows.selectExpr("*", f"{indices} AS indices").selectExpr("*", f"explode({firsts}) AS index")
+        return rows.selectExpr("*", f"inline({found})")
+    opens_period = f"item.{time_ms} div {first_per_ms} > get(found, n - 1).{time_ms} div {first_per_ms}"
+    firsts = f"filter(found, (item, n) -> n = 0 OR {opens_period})"
+    return rows.selectExpr("*", f"{found} AS found").selectExpr("*", f"inline({firsts})")
 
 
 def _single_pages(events: DataFrame, keys: list[str]) -> DataFrame:
@@ -221,8 +230,7 @@ def _single_pages(events: DataFrame, keys: list[str]) -> DataFrame:
 
 def _ranked_pages(events: DataFrame, keys: list[str], window_ms: int, size: int) -> DataFrame:
     """Rank events window by window; only one summary row per window is ordered across the whole key."""
-    # With a nullable join key, one side would get an extra filter and the two could not share their shuffle.
-    ticks = count_ticks(events, keys).withColumn("window", F.coalesce(window_start("time_ms", window_ms), F.lit(0)))
+    ticks = checkpoint(count_ticks(events, keys)).withColumn("window", window_start("time_ms", window_ms))
     across_windows = Window.partitionBy(*keys).orderBy("window")
     windows = (
         ticks.groupBy(*keys, "window")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from surgewatch.functions.times import DAY_MS, HOUR_MS, midnight_ms
 from surgewatch.models import escalation, forecast
-from surgewatch.operators.timeline import Timeline
 from surgewatch.queries import traffic, tuning
 from surgewatch.sources.warehouse import Warehouse
 from tests import expected
@@ -153,7 +152,7 @@ def test_escalation_features_do_not_see_the_future(spark, odd_dir):
     warehouse = Warehouse(spark, odd_dir)
 
     def features(events):
-        examples = escalation.describe_episodes(Timeline.build(events, warehouse.rules.levels))
+        examples = escalation.describe_episodes(events, warehouse.rules.levels)
         return [(row.rule_id, row.moment_ms, list(row.features)) for row in examples.collect()]
 
     everything = features(warehouse.mapped_events())

@@ -1,6 +1,7 @@
 """The skew-safe building blocks give the results of their plain counterparts, and do spread the load."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +14,7 @@ from surgewatch.plans.quantiles import percentiles
 from surgewatch.plans.ranges import explode_range
 from surgewatch.plans.running import MAX, MIN, SUM, running
 from surgewatch.plans.workspace import scratch_folder
-from surgewatch.queries import breaches, traffic
+from surgewatch.queries import breaches, traffic, tuning
 from tests.helpers import assert_same_rows, session_settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -126,3 +127,13 @@ def test_event_scan_is_pruned_and_filtered(spark, sample_dir, plan_of):
 def test_detection_stays_in_the_jvm_and_on_equi_joins(spark, sample_dir, tiny_pages, plan_of):
     plan = plan_of(breaches.control_updates(spark, sample_dir))
     assert not [word for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition") if word in plan]
+
+
+def test_ordinary_rules_are_judged_after_a_single_shuffle(spark, sample_dir, plan_of):
+    assert plan_of(breaches.control_updates(spark, sample_dir)).count(") Exchange") == 1
+
+
+@pytest.mark.parametrize("query", [breaches.breach_intervals, tuning.sliding_counts])
+def test_rows_per_event_do_not_drag_their_page_along(spark, sample_dir, plan_of, query):
+    generators = re.findall(r"\) Generate\nInput .*\nArguments: .*, \[(.*)\], false", plan_of(query(spark, sample_dir)))
+    assert "times" not in generators[-1] and "starts" not in generators[-1]

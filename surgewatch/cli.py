@@ -15,6 +15,7 @@ from surgewatch.jobs.daily import DailyDetection, events_of_day
 from surgewatch.jobs.detection import DetectionJob
 from surgewatch.queries.catalog import all_queries
 from surgewatch.session import build_session
+from surgewatch.sinks.control_store import ControlStore
 from surgewatch.sinks.rule_store import RuleStore, export_definitions
 from surgewatch.sources.documents import read_documents
 from surgewatch.sources.warehouse import Warehouse
@@ -76,6 +77,11 @@ def _close_controls(spark: SparkSession, options: argparse.Namespace) -> None:
     close_requested(warehouse.table("stored_controls"), warehouse.table("breach_closures"), options.output)
 
 
+def _close_in_store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply the operators' closing requests to the control store of a detection job, which may be running."""
+    ControlStore.in_folder(spark, options.store).close(Warehouse(spark, options.warehouse).table("breach_closures"))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
     result = all_queries()[options.name](spark, options.warehouse)
@@ -123,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     add("import-rules", _import_rules, "files", "warehouse", "output")
     add("export-rules", _export_rules, "warehouse", "output")
     add("close-controls", _close_controls, "warehouse", "output")
+    add("close-in-store", _close_in_store, "warehouse", "store")
 
     names = add("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in all_queries().items():

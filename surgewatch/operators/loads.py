@@ -31,19 +31,17 @@ def trailing_loads(timeline: Timeline, first_level_only: bool = False) -> DataFr
         paired = paired.unionByName(
             _base_pages(timeline, later).join(later, [*keys, "page", "level_no"]).join(bases, [*keys, "base_page"])
         )
-    per_event = F.arrays_zip(
-        F.col("times").alias("time_ms"),
-        F.expr("array_append(slice(times, 2, size(times)), next_ms)").alias("following_ms"),
-        merged_positions("base_times", "times", "-duration_ms").alias("merged"),
-    )
+    # The arrays are computed in a step of their own, which leaves the work per event to generated code.
     return (
-        paired.withColumn("base_first_ms", F.expr("base_times[0]"))
-        .select("*", F.posexplode(per_event).alias("index", "event"))
-        .selectExpr("*", "event.*", "event.time_ms - duration_ms AS from_ms")
+        paired.withColumn("merged", merged_positions("base_times", "times", "-duration_ms"))
+        .withColumn("following", F.expr("array_append(slice(times, 2, size(times)), next_ms)"))
+        .withColumn("base_first_ms", F.expr("base_times[0]"))
+        .selectExpr("*", "posexplode(arrays_zip(times, following, merged)) AS (index, event)")
+        .selectExpr("*", "event.times AS time_ms", "event.times - duration_ms AS from_ms")
         .where("(base_page = 0 OR base_first_ms < from_ms) AND from_ms <= coalesce(base_next_ms, from_ms)")
-        .where("NOT time_ms <=> following_ms")
+        .where("NOT time_ms <=> event.following")
         .withColumn("seen", F.expr(f"page * {size} + index + 1"))
-        .withColumn("load", F.expr(f"seen - (base_page * {size} + merged - index)"))
+        .withColumn("load", F.expr(f"seen - (base_page * {size} + event.merged - index)"))
         .select(*keys, "level_no", "event_count", "time_ms", "seen", "load")
     )
 

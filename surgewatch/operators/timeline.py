@@ -5,7 +5,8 @@ task would answer them, but one rule may hold a third of all events. A timeline
 counted from 0 within its key, and keeps the event of rank r at index r % page_size of page r div page_size.
 Every such question then becomes an equi-join on (key, page), which no key can skew.
 
-Most keys fit one page. Their probes keep that page with them, and are answered without any join or shuffle.
+A row that asks such a question is a probe. Most keys fit one page; their probes keep that page with them, and
+are answered without any join or shuffle.
 
 Spark copies a row's arrays into every row that it is exploded into. Code that makes a row per event must
 therefore take what it needs out of the page in the generator itself, and not look into `times` afterwards.
@@ -67,13 +68,16 @@ class Timeline:
         keys = list(keys)
         page_size = int(events.sparkSession.conf.get(PAGE_SIZE_SETTING, str(page_size)))
         events = events.select(*keys, "time_ms")
-        busy = Lookup(events.groupBy(*keys).count().where(f"count > {page_size}").select(*keys), keys)
-        quiet_events = events if busy.is_empty else busy.join_to(events, "left_anti")
-        pages = levels.join_to(_single_pages(quiet_events, keys), costly=True)
-        if not busy.is_empty:
-            ranked = _ranked_pages(busy.join_to(events, "left_semi"), keys, window_ms, page_size)
-            pages = pages.unionByName(checkpoint(levels.join_to(ranked, costly=True)))
-        return cls(pages, keys, window_ms, page_size, not busy.is_empty)
+        sizes = events.groupBy(*keys).count()
+        busy = Lookup(sizes.where(f"count > {page_size}").selectExpr(*keys, "true AS busy"), keys)
+        if busy.is_empty:
+            pages = levels.join_to(_single_pages(events, keys), costly=True)
+        else:
+            marked = busy.join_to(events, "left", costly=True)
+            single = levels.join_to(_single_pages(marked.where("busy IS NULL"), keys), costly=True)
+            ranked = levels.join_to(_ranked_pages(marked.where("busy"), keys, window_ms, page_size), costly=True)
+            pages = single.unionByName(checkpoint(ranked))
+        return cls(pages, keys, window_ms, page_size, has_later_pages=not busy.is_empty)
 
     def saved(self) -> "Timeline":
         """The same timeline from a checkpoint, for operators that go through all pages more than once."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.functions.times import utc_now
+from surgewatch.operators.closures import with_next_closure
 from surgewatch.operators.controls import active_controls
 from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.workspace import checkpoint
@@ -18,6 +19,7 @@ from surgewatch.sinks.folders import BatchFolder, batch_name
 from surgewatch.sources.tables import Table
 
 JOURNAL = f"change string, {CONTROL_RECORDS}, control_id bigint"
+CLOSED_CONTROLS = "control_id bigint, closed_at timestamp_ntz, closure_id bigint"
 SEED_BATCH = "seed"
 
 _RECORD_KEY = ["rule_id", "breach_start", "breach_level"]
@@ -40,6 +42,7 @@ class ControlStore:
         self.controls = controls
         self.levels = levels
         self.journal = BatchFolder(controls.spark, f"{folder}/journal", JOURNAL)
+        self.closed = BatchFolder(controls.spark, f"{folder}/closed", CLOSED_CONTROLS)
         self.skip_stored = skip_stored
         self._next_entry: int | None = None
 
@@ -68,7 +71,16 @@ class ControlStore:
 
     def active(self) -> DataFrame:
         """Each rule's open breach as of now."""
-        return active_controls(self.controls.read(), self.levels.read())
+        return active_controls(self._open_controls(), self.levels.read())
+
+    def close(self, closures: DataFrame) -> None:
+        """Close the controls that operators' requests apply to, also while a job is writing to the store.
+
+        A Parquet folder cannot be updated under a running writer, so they are listed in a table of their own.
+        In a database, setting a control's status does the same.
+        """
+        matched = with_next_closure(self._open_controls(), closures, "control_id").where("closure IS NOT NULL")
+        self.closed.append_new(matched.select("control_id", "closure.*"), ["control_id"])
 
     def apply(self, records: DataFrame) -> None:
         """Apply records (rule_id, breach_start, breach_level, position) in the order of `position`.
@@ -88,6 +100,10 @@ class ControlStore:
             number += 1
         self._next_entry = number
 
+    def _open_controls(self) -> DataFrame:
+        controls = self.controls.read().where(F.col("control_status") == OPEN)
+        return controls.join(self.closed.read(), "control_id", "left_anti") if self.closed.batches() else controls
+
     def _recover(self) -> int:
         """Finish the last journal entry, which a failure may have cut short; return the next one's number."""
         entries = self.journal.batches()
@@ -105,11 +121,8 @@ class ControlStore:
         new_controls = _with_new_ids(opening, stored).selectExpr(
             "control_id", "rule_id", "breach_start", "position AS opened"
         )
-        open_controls = (
-            stored.where(F.col("control_status") == OPEN)
-            .select("control_id", "rule_id")
-            .unionByName(new_controls, allowMissingColumns=True)
-        )
+        old_controls = self._open_controls().select("control_id", "rule_id")
+        open_controls = old_controls.unionByName(new_controls, allowMissingColumns=True)
         # A control gets a level if the rule's last record of that level finds it open, so controls are
         # joined to one row per level instead of to every record.
         last_records = records.groupBy("rule_id", "breach_level").agg(F.max("position").alias("position"))

@@ -8,6 +8,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from surgewatch.cli import main
+from surgewatch.jobs.detection import DetectionJob
+from surgewatch.jobs.profiles import load_profile
 from surgewatch.operators.rules import Rule, RuleBook
 from surgewatch.schemas import ALERT_COLUMNS, BUS_RECORDS, MAX_TIME_MS, TABLES
 from surgewatch.settings import Settings
@@ -19,7 +22,7 @@ from surgewatch.streaming.ingest import ingest_records
 from surgewatch.streaming.latest_controls import track_latest_controls
 from tests import scenarios
 from tests.helpers import assert_same_rows
-from tests.odd_warehouse import at
+from tests.odd_warehouse import at, write_warehouse
 
 WINDOW = Settings(window_ms=100)
 
@@ -129,6 +132,24 @@ def test_reload_picks_up_new_rules_and_closed_controls(spark, bus, alerts, tmp_p
     )
 
 
+def test_live_profile_arms_a_rule_again_once_its_control_is_closed(spark, bus, tmp_path):
+    store = write_warehouse(tmp_path, stored_mappings=[("R", "a", at(0))], stored_levels=[("R", 0, 1, 0, at(0))])
+    profile = load_profile("live", {"events": bus.folder.create(), "store": store, "output": f"{tmp_path}/output"})
+    profile["settings"] = {"window_ms": 100, "ttl_ms": 1000}
+
+    def breach_starts_after(time_ms):
+        job = DetectionJob(spark, profile)
+        job.run(bus.feed([("a", time_ms), ("other", time_ms + 200)]), end_of_input=False)
+        return sorted(row.breach_start for row in job.sinks["controls"].store.controls.read().collect())
+
+    assert breach_starts_after(10) == [10]
+    assert breach_starts_after(2010) == [10]
+    (tmp_path / "requests").mkdir()
+    requests = write_warehouse(tmp_path / "requests", breach_closures=[(1, "R", at(int(time.time() * 1000)))])
+    main(["close-in-store", requests, f"{tmp_path}/output/controls"])
+    assert breach_starts_after(4010) == [10, 4010]
+
+
 def test_service_expires_state_on_the_wall_clock_and_runs_until_stopped(spark, bus, alerts, tmp_path):
     settings = Settings(window_ms=100, ttl_ms=500, ttl_clock="processing")
     rules = loader(spark, Rule("R", ["a"], [(1, 0)]))

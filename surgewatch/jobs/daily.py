@@ -18,7 +18,7 @@ from surgewatch.sinks.folders import BatchFolder
 HELD_EVENTS = "rule_id string, time_ms bigint"
 # A rule holds its events from `hold_from_ms` to `hold_until_ms`; the end is open while it is not in breach.
 PROGRESS = (
-    "rule_id string, breach_start bigint, top_level int, visited_ms bigint, "
+    "rule_id string, breach_start bigint, top_level int, opened_ms bigint, visited_ms bigint, "
     "hold_from_ms bigint, hold_until_ms bigint"
 )
 
@@ -71,28 +71,40 @@ class DailyDetection:
         self.progress.append(progress.rows, batch)
 
     def _relevant(self, events: DataFrame, previous: Lookup, done: list[str]) -> DataFrame:
-        """The held events, and the new ones of all rules that still have a level to fire."""
+        """The held events, and the new ones of all rules that can still fire a level."""
         undecided = previous.join_to(events, "left").where("coalesce(hold_from_ms <= hold_until_ms, true)")
         new = undecided.select("rule_id", "time_ms")
         return new.unionByName(self.held_events.read(done[-1])) if done else new
 
     def _advance(self, timeline: Timeline, previous: Lookup, alerts: DataFrame) -> DataFrame:
-        """Each rule's progress after this run. Once no level remains, the span that it holds is empty."""
+        """Each rule's progress after this run.
+
+        A breach is decided, and its rule holds an empty span, once no level remains or a visit after the opening
+        one has passed the longest remaining duration.
+        """
         last_visits = timeline.pages.select(
             "rule_id", window_end("element_at(times, -1)", self.window_ms).alias("visited_ms")
         )
         reached = (
-            alerts.selectExpr("rule_id", "breach_start", "level_no AS top_level")
+            alerts.selectExpr("rule_id", "breach_start", "level_no AS top_level", "detected_ms AS opened_ms")
             .unionByName(previous.rows, allowMissingColumns=True)
             .unionByName(last_visits, allowMissingColumns=True)
             .groupBy("rule_id")
-            .agg(*(F.max(name).alias(name) for name in ("breach_start", "top_level", "visited_ms")))
+            .agg(
+                *(F.max(name).alias(name) for name in ("breach_start", "top_level", "visited_ms")),
+                F.min("opened_ms").alias("opened_ms"),
+            )
         )
-        longest_remaining = "array_max(filter(levels, level -> level.level_no > top_level).duration_ms)"
-        return self.levels.join_to(reached, "left").selectExpr(
-            *reached.columns,
-            "coalesce(breach_start, visited_ms - levels[0].duration_ms) AS hold_from_ms",
-            f"breach_start + coalesce({longest_remaining}, -1) AS hold_until_ms",
+        deadline = "breach_start + array_max(filter(levels, level -> level.level_no > top_level).duration_ms)"
+        return (
+            self.levels.join_to(reached, "left", costly=True)
+            .withColumn("deadline_ms", F.expr(deadline))
+            .selectExpr(
+                *reached.columns,
+                "coalesce(breach_start, visited_ms - levels[0].duration_ms) AS hold_from_ms",
+                """if(deadline_ms IS NULL OR visited_ms > greatest(opened_ms, deadline_ms),
+                    breach_start - 1, deadline_ms) AS hold_until_ms""",
+            )
         )
 
 

@@ -37,9 +37,7 @@ class DailyDetection:
     progress is written last and marks the day as done.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, levels: Lookup, window_ms: int = DEFAULT_WINDOW_MS
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, levels: Lookup, window_ms: int = DEFAULT_WINDOW_MS) -> None:
         if DAY_MS % window_ms:
             raise ValueError(f"windows of {window_ms} ms would straddle midnight")
         self.levels = levels

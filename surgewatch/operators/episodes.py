@@ -60,9 +60,7 @@ def replay_lifecycle(
     hops = (
         with_next_closure(breaches, closures, "position")
         .withColumn("freed_ms", next_reload("closure.closed_at", refresh_ms))
-        .selectExpr(
-            "rule_id", "position", "if(freed_ms IS NULL, NULL, greatest(resume, freed_ms)) AS resume", "fired"
-        )
+        .selectExpr("rule_id", "position", "if(freed_ms IS NULL, NULL, greatest(resume, freed_ms)) AS resume", "fired")
     )
     episodes = (
         follow_chain(hops, ["rule_id"])

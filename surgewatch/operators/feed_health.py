@@ -70,9 +70,7 @@ def active_sources(events: DataFrame, rules: RuleBook) -> DataFrame:
             F.theta_sketch_agg(F.xxhash64("eoi_id"), SKETCH_LOG_ENTRIES).alias("sketch"),
         )
     )
-    to_date = F.theta_union_agg("sketch", SKETCH_LOG_ENTRIES).over(
-        Window.partitionBy("mapped").orderBy("event_day")
-    )
+    to_date = F.theta_union_agg("sketch", SKETCH_LOG_ENTRIES).over(Window.partitionBy("mapped").orderBy("event_day"))
     return daily.select(
         "event_day",
         "mapped",

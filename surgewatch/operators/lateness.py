@@ -28,9 +28,7 @@ class WindowClosings:
     Several settings can be studied at once: `keys` then tells them apart and `window_ms` names a column.
     """
 
-    def __init__(
-        self, events: DataFrame, window_ms: int | str = DEFAULT_WINDOW_MS, keys: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, events: DataFrame, window_ms: int | str = DEFAULT_WINDOW_MS, keys: Sequence[str] = ()) -> None:
         self._events = events
         self._window_ms = window_ms
         self._windowed = events.withColumn("window_end_ms", window_end("time_ms", window_ms))

@@ -17,10 +17,8 @@ def route_as_of_arrival(
     The store's `created_at` columns say what each reload saw, so the outcome does not depend on when, or in
     which batches, the events are processed.
     """
-    stamped = (
-        events.withColumn("refresh_ms", epoch_millis("arrived_at"))
-        .withColumn("refresh_ms", window_start("refresh_ms", refresh_ms))
-    )
+    arrivals = events.withColumn("arrived_ms", epoch_millis("arrived_at"))
+    stamped = arrivals.select(*events.columns, window_start("arrived_ms", refresh_ms).alias("refresh_ms"))
     first_ms, last_ms = stamped.agg(F.min("refresh_ms"), F.max("refresh_ms")).fillna(0).collect()[0]
     spans = Lookup(_valid_spans(level_rows, refresh_ms), ["rule_id"])
     # Cut to the reloads that these events met, all older claims on a source collapse into one.

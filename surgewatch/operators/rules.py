@@ -105,9 +105,7 @@ class RuleBook:
 
     def ownership(self) -> DataFrame:
         """Rows (eoi_id, rule_id, claimants): of the valid rules that map a source, the greatest id wins."""
-        return self.claims().groupBy("eoi_id").agg(
-            F.max("rule_id").alias("rule_id"), F.count("*").alias("claimants")
-        )
+        return self.claims().groupBy("eoi_id").agg(F.max("rule_id").alias("rule_id"), F.count("*").alias("claimants"))
 
     def definitions(self) -> DataFrame:
         """Rows (rule_id, mapping, levels) of the valid rules that map a source."""

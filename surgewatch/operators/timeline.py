@@ -9,7 +9,7 @@ A row that asks such a question is a probe. Most keys fit one page; their probes
 are answered without any join or shuffle.
 
 Spark copies a row's arrays into every row that it is exploded into. Code that makes a row per event must
-therefore take what it needs out of the page in the generator itself, and not look into `times` afterwards.
+therefore put what it needs into the array that it explodes, and not look into `times` afterwards.
 """
 
 from collections.abc import Callable, Mapping, Sequence

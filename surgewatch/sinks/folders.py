@@ -21,9 +21,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def write_once(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
-) -> None:
+def write_once(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Make `rows` appear at `path` all at once, unless something is there already."""
     spark = rows.sparkSession
     files, target = _locate(spark, path)

@@ -14,9 +14,7 @@ def track_latest_controls(records: DataFrame, folder: str, feed: Feed = ()) -> S
     The upsert keeps the further of the two states, so replayed records and repeated batches change nothing.
     """
     spark = records.sparkSession
-    states = records.select(
-        "rule_id", "breach_start", "breach_level", epoch_millis("emitted_at").alias("since_ms")
-    )
+    states = records.select("rule_id", "breach_start", "breach_level", epoch_millis("emitted_at").alias("since_ms"))
     table = SnapshotFolder(spark, f"{folder}/latest_controls")
     table.seed(spark.createDataFrame([], states.schema))
 

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from surgewatch.functions.times import HOUR_MS
 from surgewatch.operators.timeline import count_ticks
 from surgewatch.plans.lookup import Lookup
 from surgewatch.settings import Settings
 from surgewatch.streaming.watch import WATCH_STATE, Firing, Level, Watch
 
 PARCELS = "rule_id string, times array<bigint>, copies array<bigint>, levels string, control_is_open boolean"
-PARCEL_MS = 3_600_000
 
 _STATE = f"levels string, control_is_open boolean, open_times binary, open_copies binary, {WATCH_STATE}"
 _FIRED = (
@@ -33,7 +33,7 @@ def pack_parcels(events: DataFrame, context: Lookup) -> DataFrame:
     """
     parcels = (
         count_ticks(events, ["rule_id"])
-        .groupBy("rule_id", F.expr(f"time_ms div {PARCEL_MS}"))
+        .groupBy("rule_id", F.expr(f"time_ms div {HOUR_MS}"))
         .agg(F.expr("collect_list(struct(time_ms, copies)) AS ticks"))
     )
     return context.join_to(parcels, costly=True).selectExpr(
@@ -58,11 +58,17 @@ def watch_rules(parcels: DataFrame, settings: Settings) -> DataFrame:
 def _advance_rule(
     settings: Settings, key: tuple[str | None], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    """Add a rule's new parcels to its open windows, and visit those that the clock has closed.
+
+    Windows are judged by the levels and the control that came with the rule's newest parcel. The rows that
+    carry nothing but the clock have no rule and need no state.
+    """
     if key[0] is None:
         return
     levels, control_is_open, open_times, open_copies, *saved = state.getOption or (None, None, b"", b"")
     times, copies = [np.frombuffer(open_times, np.int64)], [np.frombuffer(open_copies, np.int64)]
     clock_ms = state.getCurrentWatermarkMs() * settings.window_ms
+    # The watermark trails by one micro-batch. A parcel's own clock lets its windows close without that wait.
     for chunk in () if state.hasTimedOut else chunks:
         times.extend(chunk["times"].values)
         copies.extend(chunk["copies"].values)

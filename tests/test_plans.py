@@ -2,6 +2,7 @@
 
 import random
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -118,6 +119,13 @@ def test_scratch_folders_are_fresh_and_shared(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+@pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
 def test_event_scan_is_pruned_and_filtered(spark, sample_dir, plan_of):
     plan = plan_of(traffic.tumbling_counts(spark, sample_dir))
     assert "ReadSchema: struct<eoi_id:string,time_ms:bigint>" in plan

@@ -4,12 +4,14 @@ WITH ranked AS (
     SELECT *, (time_ms // window_ms + 1) * window_ms AS visit_ms,
            row_number() OVER (PARTITION BY unit, rule_id ORDER BY time_ms) AS place
     FROM judged
+), starts AS MATERIALIZED (
+    SELECT unit, rule_id, place, time_ms, duration_ms, place + event_count - 1 AS last_place
+    FROM ranked JOIN stored_levels USING (rule_id)
+    WHERE level_no = 0
 ), breaches AS (
-    SELECT a.unit, a.rule_id, a.place, a.time_ms AS breach_start, z.visit_ms AS opened_ms, l.duration_ms
-    FROM ranked a
-    JOIN stored_levels l ON l.rule_id = a.rule_id AND l.level_no = 0
-    JOIN ranked z ON z.unit = a.unit AND z.rule_id = a.rule_id AND z.place = a.place + l.event_count - 1
-    WHERE z.time_ms - a.time_ms <= l.duration_ms
+    SELECT a.unit, a.rule_id, a.place, a.time_ms AS breach_start, z.visit_ms AS opened_ms, duration_ms
+    FROM starts a JOIN ranked z ON z.unit = a.unit AND z.rule_id = a.rule_id AND z.place = last_place
+    WHERE z.time_ms - a.time_ms <= duration_ms
     QUALIFY row_number() OVER (PARTITION BY a.unit, a.rule_id ORDER BY a.place) = 1
 ), neighbours AS (
     SELECT unit, rule_id,

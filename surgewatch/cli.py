@@ -50,8 +50,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_day(spark: SparkSession, options: argparse.Namespace) -> None:
     """Judge one UTC day of the archived events, continuing from the days before."""
     warehouse, day = Warehouse(spark, options.warehouse), date.fromisoformat(options.day)
-    job = DailyDetection(spark, options.output, warehouse.rules.levels)
-    job.run(day, events_of_day(warehouse.mapped_events(), day))
+    job = DailyDetection(spark, options.output, warehouse.rules)
+    job.run(day, events_of_day(warehouse.table("in_events"), day, options.first, options.last))
 
 
 def _ingest_files(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -124,7 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     ending.add_argument("--end-of-input", action="store_true", help="close a stream's open windows before stopping")
 
     add("backfill", _backfill, "warehouse", "output")
-    add("run-day", _run_day, "day", "warehouse", "output")
+    run_day = add("run-day", _run_day, "day", "warehouse", "output")
+    run_day.add_argument("--first", action="store_true", help="also take all earlier events")
+    run_day.add_argument("--last", action="store_true", help="also take all later events")
     add("ingest-files", _ingest_files, "files", "output")
     add("import-rules", _import_rules, "files", "warehouse", "output")
     add("export-rules", _export_rules, "warehouse", "output")

@@ -40,6 +40,11 @@ def epoch_millis(timestamp: str) -> Column:
     return millis_between(_EPOCH, timestamp)
 
 
+def epoch_micros(timestamp: str) -> Column:
+    """A timestamp in epoch microseconds."""
+    return F.expr(f"CAST({_exact_millis(_EPOCH, timestamp)} * 1000 AS bigint)")
+
+
 def next_reload(timestamp: str, refresh_ms: int) -> Column:
     """Epoch milliseconds of the first reload that sees a row written at `timestamp`.
 

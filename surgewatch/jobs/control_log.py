@@ -26,7 +26,7 @@ def open_levels(store: ControlStore, old_controls: DataFrame, old_levels: DataFr
     `stored_id` is the control's id if it existed then, else -1, and `is_new` marks the rows added since.
     """
     open_controls = (
-        store.controls.read()
+        store.read()
         .where(F.col("control_status") == OPEN)
         .join(old_controls.selectExpr("control_id", "control_id AS stored_id"), "control_id", "left")
         .selectExpr("control_id", "rule_id", "breach_start", "coalesce(stored_id, -1) AS stored_id")

@@ -1,26 +1,20 @@
 """Detection as a daily batch that carries each rule's state from one run to the next."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.functions.arrays import count_below
-from surgewatch.functions.times import DAY_MS, midnight_ms, window_end
-from surgewatch.operators.detection import as_alerts, fired_levels, openings
-from surgewatch.operators.timeline import Timeline
-from surgewatch.plans.lookup import Lookup
+from surgewatch.functions.times import DAY_MS, midnight_ms
+from surgewatch.operators.detection import as_alerts
+from surgewatch.operators.enrichment import usable
+from surgewatch.operators.rules import RuleBook
+from surgewatch.operators.timeline import ALL_TIME_MS
 from surgewatch.schemas import ALERTS
-from surgewatch.settings import DEFAULT_WINDOW_MS
+from surgewatch.settings import DEFAULT_WINDOW_MS, Settings
 from surgewatch.sinks.folders import BatchFolder
-
-HELD_EVENTS = "rule_id string, time_ms bigint"
-# A rule holds its events from `hold_from_ms` to `hold_until_ms`; the end is open while it is not in breach.
-PROGRESS = (
-    "rule_id string, breach_start bigint, top_level int, opened_ms bigint, visited_ms bigint, "
-    "hold_from_ms bigint, hold_until_ms bigint"
-)
+from surgewatch.streaming.detector import LoadedRules
+from surgewatch.streaming.rule_state import Progress, RuleStates
 
 
 def events_of_day(events: DataFrame, day: date, and_earlier: bool = False, and_later: bool = False) -> DataFrame:
@@ -33,93 +27,32 @@ def events_of_day(events: DataFrame, day: date, and_earlier: bool = False, and_l
 class DailyDetection:
     """Gives, over all its runs, the alerts that one run over the whole history would give.
 
-    Each run adds a batch named after its day to `alerts`, `held_events` and `progress` under `folder`. The
-    progress is written last and marks the day as done.
+    Each run saves a version of `state` under `folder`, and adds a batch named after its day to `alerts`. The rules
+    may change from run to run: a breach holds all its events, so new and edited levels are judged correctly.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, levels: Lookup, window_ms: int = DEFAULT_WINDOW_MS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rules: RuleBook, window_ms: int = DEFAULT_WINDOW_MS) -> None:
         if DAY_MS % window_ms:
             raise ValueError(f"windows of {window_ms} ms would straddle midnight")
-        self.levels = levels
-        self.window_ms = window_ms
+        self.rules = LoadedRules.of(rules)
+        self.states = RuleStates(spark, f"{folder}/state", Settings(window_ms))
         self.alerts = BatchFolder(spark, f"{folder}/alerts", f"{ALERTS}, run_day date")
-        self.held_events = BatchFolder(spark, f"{folder}/held_events", HELD_EVENTS)
-        self.progress = BatchFolder(spark, f"{folder}/progress", PROGRESS)
 
     def run(self, day: date, events: DataFrame) -> None:
-        """Judge one day's events (rule_id, time_ms). Days must come in order; repeating one does nothing."""
-        batch, done = day.isoformat(), self.progress.batches()
-        if batch in done:
+        """Judge one day's events (eoi_id, time_ms). Days must come in order; repeating one does nothing."""
+        batch, last = day.isoformat(), self.states.progress.batch
+        # The run before may have failed between saving its state and its alerts.
+        if last and not self.alerts.has(last):
+            self._store_alerts()
+        if self.alerts.has(batch):
             return
-        if done and batch < done[-1]:
-            raise ValueError(f"cannot run {batch} after {done[-1]}")
-
-        previous = Lookup(self.progress.read(done[-1] if done else None), ["rule_id"])
-        timeline = Timeline.build(self._relevant(events, previous, done), self.levels, self.window_ms).saved()
-        fired = timeline.by_page_count(lambda part: fired_levels(part, _new_and_resumed(part, previous)))
-        self.alerts.append(as_alerts(fired, ["rule_id"]).withColumn("run_day", F.lit(day)), batch)
-
-        progress = Lookup(self._advance(timeline, previous, self.alerts.read(batch)), ["rule_id"])
-        held = (
-            progress.join_to(timeline.pages)
-            .withColumn("time_ms", F.explode("times"))
-            .where("time_ms BETWEEN hold_from_ms AND coalesce(hold_until_ms, time_ms)")
-        )
-        self.held_events.append(held.select("rule_id", "time_ms"), batch)
-        self.progress.append(progress.rows, batch)
-
-    def _relevant(self, events: DataFrame, previous: Lookup, done: list[str]) -> DataFrame:
-        """The held events, and the new ones of all rules that can still fire a level."""
-        undecided = previous.join_to(events, "left").where("coalesce(hold_from_ms <= hold_until_ms, true)")
-        new = undecided.select("rule_id", "time_ms")
-        return new.unionByName(self.held_events.read(done[-1])) if done else new
-
-    def _advance(self, timeline: Timeline, previous: Lookup, alerts: DataFrame) -> DataFrame:
-        """Each rule's progress after this run.
-
-        A breach is decided, and its rule holds an empty span, once no level remains or a visit after the opening
-        one has passed the longest remaining duration.
-        """
-        last_visits = timeline.pages.select(
-            "rule_id", window_end("element_at(times, -1)", self.window_ms).alias("visited_ms")
-        )
-        reached = (
-            alerts.selectExpr("rule_id", "breach_start", "level_no AS top_level", "detected_ms AS opened_ms")
-            .unionByName(previous.rows, allowMissingColumns=True)
-            .unionByName(last_visits, allowMissingColumns=True)
-            .groupBy("rule_id")
-            .agg(
-                *(F.max(name).alias(name) for name in ("breach_start", "top_level", "visited_ms")),
-                F.min("opened_ms").alias("opened_ms"),
-            )
-        )
-        deadline = "breach_start + array_max(filter(levels, level -> level.level_no > top_level).duration_ms)"
-        return (
-            self.levels.join_to(reached, "left", costly=True)
-            .withColumn("deadline_ms", F.expr(deadline))
-            .selectExpr(
-                *reached.columns,
-                "coalesce(breach_start, visited_ms - levels[0].duration_ms) AS hold_from_ms",
-                """if(deadline_ms IS NULL OR visited_ms > greatest(opened_ms, deadline_ms),
-                    breach_start - 1, deadline_ms) AS hold_until_ms""",
-            )
-        )
-
-
-def _new_and_resumed(timeline: Timeline, previous: Lookup) -> DataFrame:
-    """The openings of new breaches, and stand-ins for those of earlier runs.
-
-    A stand-in has only the remaining levels and no opening visit. Its breach start has rank 0, because that is
-    where the held events begin.
-    """
-    pages = previous.join_to(timeline.pages, "left")
-    watching = replace(timeline, pages=pages.where("breach_start IS NULL").select(*timeline.pages.columns))
-    breached = pages.where("breach_start IS NOT NULL").withColumns(
-        {
-            "levels": F.expr("filter(levels, level -> level.level_no > top_level)"),
-            "start_rank": F.lit(0),
-            "after_ms": F.get("times", count_below("times", "visited_ms")),
-        }
-    )
-    resumed = timeline.earliest(breached, ("start_rank", "breach_start", "after_ms"), "breach_start")
-    return openings(watching).unionByName(resumed, allowMissingColumns=True)
+        if last and batch < last:
+            raise ValueError(f"cannot run {batch} after {last}")
+        progress = Progress(batch, closed_until_ms=ALL_TIME_MS)
+        self.states.advance(self.rules.route(usable(events)), self.rules.context, progress)
+        self._store_alerts()
+
+    def _store_alerts(self) -> None:
+        day = self.states.progress.batch
+        alerts = as_alerts(self.states.alerts(), ["rule_id"])
+        self.alerts.append(alerts.withColumn("run_day", F.lit(date.fromisoformat(day))), day)

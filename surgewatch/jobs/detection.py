@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surgewatch.functions.times import epoch_millis
 from surgewatch.jobs.profiles import load_profile
 from surgewatch.operators.controls import active_controls
 from surgewatch.operators.detection import detect_breaches
@@ -13,7 +14,7 @@ from surgewatch.operators.episodes import detect_episodes
 from surgewatch.operators.rules import Rule, RuleBook
 from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.workspace import checkpoint
-from surgewatch.schemas import ALERTS, BUS_RECORDS, CONTROL_LEVELS, CONTROLS, EVENTS, TABLES
+from surgewatch.schemas import ALERTS, BUS_RECORDS, CONTROL_LEVELS, CONTROLS, EVENTS, MAX_TIME_MS, TABLES
 from surgewatch.settings import Settings
 from surgewatch.sinks import alerts as sinks
 from surgewatch.sinks.control_store import ControlStore
@@ -55,17 +56,20 @@ class DetectionJob:
         return cls(spark, load_profile(name, parameters))
 
     def run(self, feed: Feed = (), end_of_input: bool = True) -> None:
-        """Process the input that there is; for a stream, see `WindowedStream.run`."""
+        """Process the input that there is; for a stream, see `BreachStream.run`."""
         if self.profile["events"]["kind"] in _STREAM_SCHEMAS:
-            self._stream().run(feed, end_of_input)
+            stream = self.stream()
+            stream.run(feed, end_of_input)
+            self._apply_closures(None if end_of_input else stream.states.progress.arrived_ms)
         else:
-            self._deliver(self._judge(self._bounded_events()))
+            self._run_bounded()
 
     def serve(self) -> None:
         """Process a stream without end."""
-        self._stream().serve()
+        self.stream().serve()
 
-    def _stream(self) -> BreachStream:
+    def stream(self) -> BreachStream:
+        """The detector of a streaming profile, with its state and side tables."""
         match self.profile["events"]:
             case {"kind": kind, "table": table} if kind in _STREAM_SCHEMAS:
                 source = Table(**table).read(self.spark, _STREAM_SCHEMAS[kind], streaming=True)
@@ -78,14 +82,33 @@ class DetectionJob:
                 lines = checkpoint(read_event_files(self.spark, path))
                 report(lines.where(REJECTED).drop("eoi_id", "time_ms"), self.output, "rejected_lines")
                 return lines.where(ACCEPTED)
-            case {"kind": "table", "table": table, "source_column": source, "time_column": time}:
-                return usable(table_events(Table(**table).load(self.spark), source, time))
+            case {"kind": "table", "table": table, "source_column": source, "time_column": time, **span}:
+                events = usable(table_events(Table(**table).load(self.spark), source, time))
+                from_ms, until_ms = span.get("from_ms", 0), span.get("until_ms", MAX_TIME_MS + 1)
+                return events.where(events["time_ms"].between(from_ms, until_ms - 1))
         raise ValueError("the profile's [events] are of an unknown kind or incomplete")
 
-    def _load(self) -> LoadedRules:
+    def _load(self, arrived_ms: int | None) -> LoadedRules:
         rules = self._rules()
         report_invalid_rules(rules, self.output)
-        return LoadedRules.of(rules, self._controls())
+        self._apply_closures(arrived_ms)
+        refresh_ms = self.settings.refresh_ms or self.settings.window_ms
+        return LoadedRules.of(rules, self._controls(), self._closures(), refresh_ms=refresh_ms)
+
+    def _closures(self) -> DataFrame | None:
+        section = self.profile.get("closures")
+        return section and Table(**section["table"]).read(self.spark, TABLES["breach_closures"])
+
+    def _apply_closures(self, until_ms: int | None) -> None:
+        """Close, in the job's own control stores, what operators have asked to close by a time, or ever."""
+        closures = self._closures()
+        if closures is None:
+            return
+        if until_ms is not None:
+            closures = closures.where(epoch_millis("closed_at") <= until_ms)
+        for sink in self.sinks.values():
+            if isinstance(sink, sinks.ControlStoreSink):
+                sink.store.close(closures)
 
     def _rules(self) -> RuleBook:
         match self.profile["rules"]:
@@ -121,14 +144,15 @@ class DetectionJob:
 
     def _sink(self, name: str, kind: str, path: str | None = None, **arguments: Any) -> sinks.AlertSink:
         path = path or f"{self.output}/{name}"
+        on_alert_clock = self.settings.ttl_clock == "arrival"
         if kind == "control_database":
-            tables = {part: Table(**table) for part, table in arguments.items()}
-            return sinks.ControlStoreSink(ControlStore.in_database(self.spark, folder=path, **tables))
+            arguments |= {part: Table(**arguments[part]) for part in ("controls", "levels")}
+            return sinks.ControlStoreSink(ControlStore.in_database(self.spark, folder=path, **arguments), on_alert_clock)
         if kind == "control_store":
             store = ControlStore.in_folder(self.spark, path)
             if "copy_of" in arguments:
                 store.seed(*self._control_tables(**arguments["copy_of"]))
-            return sinks.ControlStoreSink(store)
+            return sinks.ControlStoreSink(store, on_alert_clock)
         if kind not in _FOLDER_SINKS:
             raise ValueError(f"the profile's sink {name!r} is of the unknown kind {kind!r}")
         if "connector" in arguments:
@@ -136,14 +160,17 @@ class DetectionJob:
         return _FOLDER_SINKS[kind](self.spark, path, **arguments)
 
     def _judge(self, events: DataFrame) -> DataFrame:
-        rules = self._load()
-        armed = Lookup(rules.context.rows.where("NOT control_is_open").drop("control_is_open"), ["rule_id"])
+        rules = self._load(None)
+        armed = Lookup(rules.context.where("open_since_us IS NULL").select("rule_id", "terms.levels"), ["rule_id"])
         if self.settings.ttl_ms is None:
             return detect_breaches(rules.route(events), armed, self.settings.window_ms)
         return detect_episodes(rules.route(events), armed, self.settings.window_ms, self.settings.ttl_ms)
 
-    def _deliver(self, alerts: DataFrame) -> None:
-        """Enter the new alerts in a ledger, from which every sink gets them under the same batch name."""
+    def _run_bounded(self) -> None:
+        """Enter the new alerts in a ledger, from which every sink gets them under the same batch name.
+
+        An alert is known by its breach's start: episode numbers begin at 1 again in every run.
+        """
         ledger = BatchFolder(self.spark, f"{self.output}/ledger", ALERTS)
 
         def send(batch: str) -> None:
@@ -153,5 +180,6 @@ class DetectionJob:
         # The run before may have failed between two sinks.
         for last_batch in ledger.batches()[-1:]:
             send(last_batch)
-        if new_batch := ledger.append_new(alerts, ["rule_id", "episode_no", "level_no"]):
+        alerts = self._judge(self._bounded_events())
+        if new_batch := ledger.append_new(alerts, ["rule_id", "breach_start", "level_no"]):
             send(new_batch)

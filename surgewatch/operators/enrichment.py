@@ -9,24 +9,26 @@ from surgewatch.operators.rules import RuleBook
 from surgewatch.plans.lookup import Lookup
 from surgewatch.schemas import MAX_TIME_MS, NO_RULE
 
+IS_USABLE = f"eoi_id IS NOT NULL AND time_ms BETWEEN 1 AND {MAX_TIME_MS}"
+
 
 def usable(events: DataFrame) -> DataFrame:
     """The events that have a source and a plausible time."""
-    return events.where(f"eoi_id IS NOT NULL AND time_ms BETWEEN 1 AND {MAX_TIME_MS}")
+    return events.where(IS_USABLE)
 
 
 def with_rule(events: DataFrame, rules: RuleBook) -> DataFrame:
     """Add each event's `rule_id`, and drop the events that no valid rule watches."""
-    return rules.owners.join_to(events).select(*events.columns, "rule_id")
+    return rules.owners.join_to(events, spread_by="time_ms").select(*events.columns, "rule_id")
 
 
 def enrich(events: DataFrame, rules: RuleBook, active: DataFrame) -> DataFrame:
     """Add each event's rule, levels and open breach, with defaults in place of whatever is missing."""
     # Everything is gathered per source first, so that the events are joined only once.
     per_rule = rules.levels.rows.join(active.select("rule_id", "breach_start", "breach_level"), "rule_id", "left")
-    per_source = Lookup(per_rule, ["rule_id"]).join_to(rules.ownership().drop("claimants"), costly=True)
+    per_source = Lookup(per_rule, ["rule_id"]).join_to(rules.ownership().drop("claimants"), spread_by="eoi_id")
     context = Lookup(per_source, ["eoi_id"])
-    return context.join_to(events, "left").selectExpr(
+    return context.join_to(events, "left", spread_by="time_ms").selectExpr(
         *events.columns,
         f"coalesce(rule_id, '{NO_RULE}') AS rule_id",
         "coalesce(levels, array()) AS levels",

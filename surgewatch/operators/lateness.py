@@ -2,116 +2,187 @@
 
 One setting is both the window size and the time a window waits. A window closes on the arrival of the first
 event, of any source, whose time is at least one window size past the window's end. Arrival order is
-(`arrived_at`, `seq_no`).
+(`arrived_at`, `seq_no`), and the clock is the greatest event time that has arrived.
 
-Nothing sorts the events by arrival. One aggregate finds the arrival that closes each window, and the events
-are compared with it.
+Nothing sorts all events by arrival. One aggregate finds the arrival that closes each window, or the range of the
+clock in each minute, and a second pass compares the events with it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgewatch.functions.times import DAY_MS, epoch_millis, window_end
+from surgewatch.functions.times import DAY_MS, MINUTE_MS, epoch_millis, window_end
 from surgewatch.operators.rules import RuleBook
 from surgewatch.plans.lookup import Lookup
+from surgewatch.plans.ranges import explode_range
 from surgewatch.plans.running import MAX, MIN, running
+from surgewatch.plans.workspace import checkpoint
 from surgewatch.settings import DEFAULT_WINDOW_MS
 
 _ARRIVAL = "struct(arrived_at, seq_no)"
 
 
 class WindowClosings:
-    """The arrival that closes each non-empty window of `events`.
+    """The arrival that closes each non-empty window of `events`, and each `window_end_ms` of `waiting`.
 
-    Several settings can be studied at once: `keys` then tells them apart and `window_ms` names a column.
+    `releases` has that arrival's time as `released_ms` and its number as `released_by`. Both are null for a window
+    that only the end of input closes.
     """
 
-    def __init__(self, events: DataFrame, window_ms: int | str = DEFAULT_WINDOW_MS, keys: Sequence[str] = ()) -> None:
+    def __init__(self, events: DataFrame, window_ms: int = DEFAULT_WINDOW_MS, waiting: DataFrame | None = None) -> None:
         self._events = events
         self._window_ms = window_ms
+        self._waiting = waiting
         self._windowed = events.withColumn("window_end_ms", window_end("time_ms", window_ms))
-        # A window's first arrival closes the window two before it, and all earlier ones.
-        marks = (
-            self._windowed.groupBy(*keys, "window_end_ms")
-            .agg(F.expr(f"min({_ARRIVAL}) AS first_arrival"))
-            .selectExpr(
-                *keys,
-                f"stack(2, window_end_ms, NULL, window_end_ms - 2 * {window_ms}, first_arrival)"
-                " AS (window_end_ms, arrival)",
-            )
-        )
-        closings = running(
-            marks,
-            MIN,
-            {"closed_by": "arrival"},
-            keys=keys,
-            order=[F.desc("window_end_ms")],
-            block=F.expr(f"-window_end_ms div {DAY_MS}"),
-        )
-        self._closings = Lookup(closings.where("arrival IS NULL").drop("arrival"), [*keys, "window_end_ms"])
+        closings = self._closings().where("arrival IS NULL").select("window_end_ms", "closed_by").distinct()
+        released = {"released_ms": epoch_millis("closed_by.arrived_at"), "released_by": F.col("closed_by.seq_no")}
+        self.releases = Lookup(closings.withColumns(released), ["window_end_ms"])
 
     def on_time(self) -> DataFrame:
         """The events that arrive while their window is open."""
-        return self.judged().where("NOT late").select(*self._events.columns)
+        return self._judged().where("NOT late").select(*self._events.columns)
 
     def late(self) -> DataFrame:
         """The other events, with their `window_end_ms`."""
-        return self.judged().where("late").select(*self._events.columns, "window_end_ms")
+        return self._judged().where("late").select(*self._events.columns, "window_end_ms")
+
+    def _judged(self) -> DataFrame:
+        joined = self.releases.join_to(self._windowed, spread_by="seq_no")
+        return joined.withColumn("late", F.expr(f"coalesce(closed_by < {_ARRIVAL}, false)"))
+
+    def _closings(self) -> DataFrame:
+        """Rows (window_end_ms, arrival, closed_by); those without an arrival stand for the windows asked about."""
+        # A window's first arrival closes the window two before it, and all earlier ones.
+        marks = self._marks(self._first_arrivals(), f"window_end_ms - 2 * {self._window_ms}")
+        latest_first = {"order": [F.desc("window_end_ms")], "block": F.expr(f"-window_end_ms div {DAY_MS}")}
+        return running(marks, MIN, {"closed_by": "arrival"}, **latest_first)
+
+    def _first_arrivals(self, *keys: str) -> DataFrame:
+        return self._windowed.groupBy(*keys, "window_end_ms").agg(F.expr(f"min({_ARRIVAL}) AS first_arrival"))
 
-    def judged(self) -> DataFrame:
-        """All events, with `window_end_ms` and the verdict `late`."""
-        joined = self._closings.join_to(self._windowed)
-        return joined.withColumn("late", F.expr(f"coalesce(closed_by < {_ARRIVAL}, false)")).drop("closed_by")
+    def _marks(self, first_arrivals: DataFrame, place: str) -> DataFrame:
+        """Each window without an arrival, and each first arrival at the window end `place`, unless that is null."""
+        marks = first_arrivals.selectExpr(
+            f"stack(2, window_end_ms, NULL, {place}, first_arrival) AS (window_end_ms, arrival)"
+        ).where("window_end_ms IS NOT NULL")
+        return marks if self._waiting is None else marks.unionByName(self._waiting.distinct(), allowMissingColumns=True)
 
-    def release_times(self) -> DataFrame:
-        """Rows (window_end_ms, released_ms); the time is null if only the end of input closes the window."""
-        released_ms = epoch_millis("closed_by.arrived_at").alias("released_ms")
-        return self._closings.rows.select("window_end_ms", released_ms)
+
+class SlowestShardClosings(WindowClosings):
+    """Closings for events with a `shard_id`, where a window waits until every shard's own clock has passed it.
+
+    `clocks_ms` has the clock, before these events, of each shard that is waited for. `closed_until_ms` is the end
+    of the last window that is closed after them.
+    """
+
+    def __init__(
+        self, events: DataFrame, window_ms: int, waiting: DataFrame, clocks_ms: Mapping[str, int], closed_until_ms: int
+    ) -> None:
+        self._clocks = F.map_from_arrays(F.lit(list(clocks_ms)), F.lit(list(clocks_ms.values())).cast("array<bigint>"))
+        self._closed_until_ms = closed_until_ms
+        super().__init__(events, window_ms, waiting)
+
+    def _closings(self) -> DataFrame:
+        # An arrival that takes its shard to a new window is needed by all windows that the shard had not passed
+        # before it. A window closes with the last arrival that it needs.
+        earlier = Window.partitionBy("shard_id").orderBy("first_arrival").rowsBetween(Window.unboundedPreceding, -1)
+        reached = F.greatest(window_end("clock_ms", self._window_ms), F.max("window_end_ms").over(earlier))
+        steps = (
+            self._first_arrivals("shard_id")
+            .withColumn("clock_ms", F.try_element_at(self._clocks, F.col("shard_id")))
+            .withColumn("reached", F.when(F.col("clock_ms").isNotNull(), reached))
+        )
+        marks = self._marks(steps, f"if(window_end_ms > reached, reached - {self._window_ms}, NULL)")
+        in_order = {"order": ["window_end_ms"], "block": F.expr(f"window_end_ms div {DAY_MS}")}
+        needed = running(marks, MAX, {"needed": "arrival"}, **in_order)
+        return needed.withColumn("closed_by", F.when(F.col("window_end_ms") <= self._closed_until_ms, F.col("needed")))
 
 
 def late_events(events: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """The late events, with `window_end_ms` and the `watermark_ms` that each of them met."""
-    late = WindowClosings(events, window_ms).late()
-    # Only the first arrival with a given time can move the clock, which leaves one row per millisecond.
-    clock_setters = (
-        events.groupBy("time_ms").agg(F.expr(f"min({_ARRIVAL}) AS arrival")).select("arrival.*", "time_ms")
-    )
-    probes = late.select("arrived_at", "seq_no").distinct()
-    clocks = running(
-        clock_setters.unionByName(probes, allowMissingColumns=True),
-        MAX,
-        {"clock_ms": "time_ms"},
-        order=["arrived_at", "seq_no"],
+    relevant = _with_clock_range(events).where(f"time_ms > floor_ms OR {_is_late(window_ms, 'ceiling_ms')}")
+    distinct = checkpoint(relevant.groupBy(*events.columns, "floor_ms").count())
+    late = _with_clock(distinct).where(_is_late(window_ms, "clock_ms"))
+    return explode_range(late, "1", "count", "copy").select(
+        *events.columns,
+        window_end("time_ms", window_ms).alias("window_end_ms"),
+        (F.col("clock_ms") - window_ms).alias("watermark_ms"),
     )
-    watermarks = clocks.where("time_ms IS NULL").selectExpr("seq_no", f"clock_ms - {window_ms} AS watermark_ms")
-    return Lookup(watermarks, ["seq_no"]).join_to(late)
 
 
 def delay_sweep(events: DataFrame, rules: RuleBook, delays_ms: Sequence[int]) -> DataFrame:
-    """For each candidate setting, how many events it would lose as late, and of how many rules."""
-    each_delay = F.explode(F.lit(sorted(set(delays_ms))).cast("array<bigint>")).alias("delay_ms")
-    trials = rules.owners.join_to(events, "left").select("*", each_delay)
+    """For each candidate setting, how many events it would lose as late, and of how many rules.
+
+    The clock does not depend on the setting, so each event is judged for all of them at once.
+    """
+    delays_ms = sorted(set(delays_ms))
+    verdicts = {f"late_{delay}": delay for delay in delays_ms}
+    in_doubt = " OR ".join(f"({_is_late(delay, 'floor_ms')}) <> ({_is_late(delay, 'ceiling_ms')})" for delay in delays_ms)
+    details = "struct(arrived_at, seq_no, time_ms, floor_ms)"
+    counted = checkpoint(
+        _with_clock_range(events)
+        .withColumns({name: F.expr(_is_late(delay, "floor_ms")) for name, delay in verdicts.items()})
+        .withColumn("details", F.expr(f"if(time_ms > floor_ms OR {in_doubt}, {details}, NULL)"))
+        .groupBy("eoi_id", *verdicts, "details")
+        .count()
+    )
+    ordered = _with_clock(counted.where("details IS NOT NULL").select("eoi_id", "count", "details.*"))
+    exact = ordered.withColumns({name: F.expr(_is_late(delay, "clock_ms")) for name, delay in verdicts.items()})
+    per_source = (
+        counted.where("details IS NULL")
+        .unionByName(exact, allowMissingColumns=True)
+        .groupBy("eoi_id")
+        .agg(F.sum("count").alias("total"), *(F.expr(f"sum(if({name}, count, 0)) AS {name}") for name in verdicts))
+    )
+    each_delay = ", ".join(f"{delay}L, {name}" for name, delay in verdicts.items())
     losses = (
-        WindowClosings(trials, "delay_ms", ["delay_ms"])
-        .judged()
-        .groupBy("delay_ms", F.expr("if(late, rule_id, NULL) AS rule_id"))
-        .agg(F.count("*").alias("total"), F.count_if("late").alias("late"))
+        rules.owners.join_evenly(per_source, "left")
+        .selectExpr("rule_id", "total", f"stack({len(verdicts)}, {each_delay}) AS (delay_ms, late)")
         .groupBy("delay_ms")
         .agg(
             F.expr("sum(late) AS late_total"),
             F.expr("sum(late) / sum(total) AS late_share"),
-            F.expr("sum(late) FILTER (WHERE rule_id IS NOT NULL) AS mapped_late"),
-            F.expr("count(rule_id) AS rules_hit"),
+            F.expr("sum(if(rule_id IS NULL, 0, late)) AS mapped_late"),
+            F.expr("count(DISTINCT if(late > 0, rule_id, NULL)) AS rules_hit"),
         )
     )
-    return events.sparkSession.range(1).select(each_delay).join(losses, "delay_ms", "left").fillna(0)
+    settings = events.sparkSession.range(1).select(F.explode(F.lit(delays_ms).cast("array<bigint>")).alias("delay_ms"))
+    return settings.join(losses, "delay_ms", "left").fillna(0)
 
 
 def alert_latency(alerts: DataFrame, closings: WindowClosings) -> DataFrame:
     """When the window that fired each alert closed, and how long after the alert's last event that was."""
-    releases = Lookup(closings.release_times(), ["window_end_ms"])
-    return releases.join_to(alerts.withColumnRenamed("detected_ms", "window_end_ms"), costly=True).selectExpr(
+    alerts = alerts.withColumnRenamed("detected_ms", "window_end_ms")
+    return closings.releases.join_to(alerts, spread_by="rule_id").selectExpr(
         "rule_id", "level_no", "end_ms", "window_end_ms", "released_ms", "released_ms - end_ms AS latency_ms"
     )
+
+
+def _is_late(window_ms: int, clock: str) -> str:
+    return f"time_ms - time_ms % {window_ms} + {2 * window_ms} <= {clock}"
+
+
+def _with_clock_range(events: DataFrame) -> DataFrame:
+    """Add the clock at the start and at the end of each event's minute of arrival, as `floor_ms` and `ceiling_ms`."""
+    by_minute = events.withColumn("minute", F.floor(epoch_millis("arrived_at") / MINUTE_MS))
+    # A minute's greatest time is placed just after it, so that the minute itself sees only the earlier ones.
+    marks = (
+        by_minute.groupBy("minute")
+        .agg(F.max("time_ms").alias("greatest_ms"))
+        .selectExpr("*", "stack(2, 0, 0L, 1, greatest_ms) AS (is_mark, mark_ms)")
+    )
+    day = F.expr(f"minute div {DAY_MS // MINUTE_MS}")
+    ranges = (
+        running(checkpoint(marks), MAX, {"floor_ms": "mark_ms"}, order=["minute", "is_mark"], block=day)
+        .where("is_mark = 0")
+        .selectExpr("minute", "floor_ms", "greatest(floor_ms, greatest_ms) AS ceiling_ms")
+    )
+    return Lookup(ranges, ["minute"]).join_to(by_minute, spread_by="seq_no")
+
+
+def _with_clock(rows: DataFrame) -> DataFrame:
+    """Add the exact `clock_ms` to distinct events, among which are all that exceed their `floor_ms`."""
+    ordered = running(rows, MAX, {"clock_ms": "time_ms"}, order=["arrived_at", "seq_no"])
+    return ordered.withColumn("clock_ms", F.greatest("clock_ms", "floor_ms"))

@@ -71,11 +71,11 @@ class Timeline:
         sizes = events.groupBy(*keys).count()
         busy = Lookup(sizes.where(f"count > {page_size}").selectExpr(*keys, "true AS busy"), keys)
         if busy.is_empty:
-            pages = levels.join_to(_single_pages(events, keys), costly=True)
+            pages = _with_levels(_single_pages(events, keys), levels, keys)
         else:
-            marked = busy.join_to(events, "left", costly=True)
-            single = levels.join_to(_single_pages(marked.where("busy IS NULL"), keys), costly=True)
-            ranked = levels.join_to(_ranked_pages(marked.where("busy"), keys, window_ms, page_size), costly=True)
+            quiet, crowded = (busy.join_to(events, how, spread_by="time_ms") for how in ("left_anti", "left_semi"))
+            single = _with_levels(_single_pages(quiet, keys), levels, keys)
+            ranked = levels.join_to(_ranked_pages(crowded, keys, window_ms, page_size), spread_by="page")
             pages = single.unionByName(checkpoint(ranked))
         return cls(pages, keys, window_ms, page_size, has_later_pages=not busy.is_empty)
 
@@ -217,6 +217,12 @@ def _explode_indices(
     return rows.selectExpr("*", f"{found} AS found").selectExpr("*", f"inline({firsts})")
 
 
+def _with_levels(single_pages: DataFrame, levels: Lookup, keys: list[str]) -> DataFrame:
+    """Keys that are finer than those of their levels, such as the sources of a rule, may crowd one of those."""
+    finer = [key for key in keys if key not in levels.keys]
+    return levels.join_to(single_pages, spread_by=finer[0]) if finer else levels.join_evenly(single_pages)
+
+
 def _single_pages(events: DataFrame, keys: list[str]) -> DataFrame:
     return (
         events.groupBy(*keys)

@@ -5,7 +5,6 @@ taken depends on all the hops taken before it, which no window function can expr
 of the batch operators that runs in Python.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,6 +18,8 @@ from surgewatch.plans.workspace import checkpoint
 BLOCK_POSITIONS = 65_536
 FAN_IN = 64
 
+_NEVER = 2**63 - 1
+
 
 def follow_chain(hops: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hops that each key's chain takes, numbered from 1 in `step_no`.
@@ -77,20 +78,25 @@ def _walk(hops: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _take_hops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    free_from, steps_so_far = -math.inf, 0
+    """Jump from each hop taken straight to the next, so that the skipped ones cost no Python."""
+    free_from, steps_so_far = _NEVER, 0
     for batch in batches:
-        taken, step_numbers = [], []
-        columns = (batch[name].to_pylist() for name in ("_first", "position", "resume", "_steps"))
-        for index, (is_first, position, resume, steps) in enumerate(zip(*columns)):
-            if is_first:
-                free_from, steps_so_far = position, 0
-            if position >= free_from:
-                taken.append(index)
-                step_numbers.append(steps_so_far + 1)
-                steps_so_far += steps
-                free_from = math.inf if resume is None else resume
+        chain = np.cumsum(batch["_first"].to_numpy(zero_copy_only=False))
+        positions, resumes = batch["position"].to_numpy(), batch["resume"].cast(pa.int64()).fill_null(_NEVER).to_numpy()
+        # Chain 0 goes on from the batch before. Ranks stand in for positions, so that one number orders both.
+        values = np.unique(positions)
+        order = chain * len(values) + values.searchsorted(positions)
+        following = order.searchsorted(chain * len(values) + values.searchsorted(resumes))
+        taken, index = [], order.searchsorted(values.searchsorted(free_from))
+        while index < len(batch):
+            taken.append(index)
+            index = following[index]
         if taken:
-            yield batch.take(taken).append_column("step_no", pa.array(step_numbers, pa.int64()))
+            steps, chain = batch["_steps"].to_numpy()[taken], chain[taken]
+            before = np.cumsum(steps) - steps
+            before += np.where(chain == 0, steps_so_far, -before[chain.searchsorted(chain)])
+            free_from, steps_so_far = resumes[taken[-1]], before[-1] + steps[-1]
+            yield batch.take(taken).append_column("step_no", pa.array(before + 1))
 
 
 def _shortcuts(block: pa.Table) -> pa.Table:

@@ -14,6 +14,8 @@ from surgewatch.plans.workspace import checkpoint
 BUCKETS_PER_TASK = 16
 # A bucket is split into pieces of at most this fraction of what a task should get, so that they spread evenly.
 PIECES_PER_TASK = 4
+# Pieces per key where keys are not counted. Adaptive execution splits any piece that is still too large.
+SPREAD = 16
 
 
 class Lookup:
@@ -21,7 +23,7 @@ class Lookup:
 
     Rules, sources and controls all grow with the data, and Spark's estimates for derived tables are far off.
     A lookup is therefore measured. It is broadcast while it is within `spark.sql.autoBroadcastJoinThreshold`;
-    beyond that, the join is a shuffle in which the hot keys of the facts are salted.
+    beyond that, the join is a shuffle in which the keys of the facts are salted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -38,14 +40,29 @@ class Lookup:
         """Whether the lookup has no rows."""
         return self.size_bytes == 0
 
-    def join_to(self, facts: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
-        """Join `facts` to the lookup; `how` is inner, left, left_semi or left_anti.
+    def join_evenly(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `facts` that have only a few rows per key, and so need no salt."""
+        return facts.join(F.broadcast(self.rows) if self._fits(facts) else self.rows.hint("merge"), self.keys, how)
 
-        Salting takes an extra pass to find the hot keys. Facts that are `costly` to compute are saved for it.
+    def join_to(
+        self, facts: DataFrame, how: str = "inner", *, spread_by: str | None = None, costly: bool = False
+    ) -> DataFrame:
+        """Join `facts` whose keys may be hot; `how` is inner, left, left_semi or left_anti.
+
+        With `spread_by`, every key is split by a hash of that column. The facts are then read once, and later
+        filters and projections still reach their scan. Without it, an extra pass finds the hot keys and splits
+        each as far as it needs, exact copies too. Facts that are `costly` to compute are saved for that pass.
         """
-        if self.size_bytes <= broadcast_limit(facts.sparkSession):
-            return facts.join(F.broadcast(self.rows), self.keys, how)
-        return self._salted_join(checkpoint(facts) if costly else facts, how)
+        if self._fits(facts):
+            return self.join_evenly(facts, how)
+        if spread_by is None:
+            return self._salted_join(checkpoint(facts) if costly else facts, how)
+        spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SPREAD)))
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _fits(self, facts: DataFrame) -> bool:
+        return self.size_bytes <= broadcast_limit(facts.sparkSession)
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
         spark = facts.sparkSession
@@ -64,8 +81,8 @@ class Lookup:
             marked = rows.withColumn("_bucket", bucket).join(salts, "_bucket", "left")
             return marked.withColumn("_salt", F.expr(salt)).drop("_bucket", "_salts")
 
-        # The input partition separates exact copies, unlike a hash, and survives a retry, unlike rand().
-        spread = salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
+        # The hash separates the rows of one input partition, and the partition's number separates exact copies.
+        spread = salted(facts, "pmod(bigint(hash(*)) + spark_partition_id(), coalesce(_salts, 1))")
         copies = salted(self.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
         return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

@@ -1,36 +1,102 @@
 """Whole jobs, run over the archived inputs from source to sinks."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from surgewatch.functions.times import epoch_millis
+from surgewatch.functions.times import epoch_millis, midnight_ms
 from surgewatch.jobs.backfill import backfill, repair, store_alerts
 from surgewatch.jobs.control_log import open_levels
 from surgewatch.jobs.daily import DailyDetection, events_of_day
+from surgewatch.jobs.database import close_older_breaches, database_job
 from surgewatch.jobs.detection import DetectionJob
+from surgewatch.jobs.profiles import load_profile
+from surgewatch.operators.enrichment import with_rule
 from surgewatch.operators.episodes import replay_lifecycle
 from surgewatch.operators.lateness import WindowClosings
-from surgewatch.plans.workspace import scratch_folder
+from surgewatch.plans.workspace import checkpoint, scratch_folder
 from surgewatch.schemas import ALERT_COLUMNS, BUS_RECORDS, EPISODE_COLUMNS
 from surgewatch.sinks.folders import BatchFolder
 from surgewatch.sinks.messages import decode_alerts
+from surgewatch.sinks.reports import report
 from surgewatch.sources.archive import restore_documents, restore_line_files
 from surgewatch.sources.warehouse import Warehouse
 from surgewatch.streaming.replay import replay
+from surgewatch.streaming.rule_state import LIVE_ALERTS
 
 
 def bus_breach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stream of raw bus records into published alerts and stored controls."""
-    return _replay_bus(Warehouse(spark, data_dir), "bus", end_of_input=True)
+    warehouse = Warehouse(spark, data_dir)
+    job = _replay_bus(warehouse, "bus")
+    # State never expires in this job, so a rule has at most one new control.
+    controls = job.sinks["controls"].store.read().join(warehouse.table("stored_controls"), "control_id", "left_anti")
+    alerts = decode_alerts(job.sinks["alerts"].folder.read())
+    return alerts.join(controls, "rule_id", "left").select(*ALERT_COLUMNS, "breach_start")
 
 
 def live_breach_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the endless service catch up with the archived bus records, and show what it has published.
+    """Let the endless service catch up with the archived bus records, and show its alerts and their controls.
+
+    On the arrival clock the replay sees reloads, expiries, closures and second episodes. The service is then
+    stopped with its last windows open, ready to resume.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    job = _replay_bus(warehouse, "live", end_of_input=False, logged=True)
+    return _logged_with_controls(job, warehouse).select(*EPISODE_COLUMNS, "control_status")
+
+
+def stream_breach_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live service to the end of its input: when each level fired, and when its breach was closed."""
+    warehouse = Warehouse(spark, data_dir)
+    alerts = _logged_with_controls(_replay_bus(warehouse, "live", logged=True), warehouse)
+    facts = ("rule_id", "episode_no", "level_no", "start_ms", "end_ms", "breach_start", "fired_ms")
+    return alerts.select(*facts, epoch_millis("closed_at").alias("closed_ms"))
+
 
-    The service is stopped with its last windows open, ready to resume.
+def slowest_shard_breach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the bus job with windows that wait for the slowest shard, and count the events that are late even so."""
+    warehouse = Warehouse(spark, data_dir)
+    # A topic's shards are part of its configuration; for an archive they are read off the records.
+    shards = sorted(row.shard_id for row in warehouse.table("bus_records").select("shard_id").distinct().collect())
+    job = _replay_bus(warehouse, "bus", logged=True, shards=shards)
+    late = job.stream().late_events.read()
+    report(late.groupBy("shard_id").agg(F.count("*").alias("late_total")), job.output, "late_events_by_shard")
+    late_totals = with_rule(late, warehouse.rules).groupBy("rule_id").count()
+    alerts = job.sinks["log"].folder.read().join(late_totals, "rule_id", "left")
+    facts = ("rule_id", "level_no", "start_ms", "end_ms")
+    return alerts.selectExpr(*facts, "closing_seq_no AS closing_record_no", "coalesce(count, 0) AS late_total")
+
+
+def database_breach_job(
+    spark: SparkSession, data_dir: str, jdbc_options: Mapping[str, str] | None = None, cut: date = date(2025, 3, 6)
+) -> DataFrame:
+    """Judge the events before and after `cut` in two runs on one control store, with closures in between.
+
+    The result has every level of every control, and the run that added it. Without `jdbc_options`, copies of
+    the warehouse's control tables stand in for the database.
     """
-    return _replay_bus(Warehouse(spark, data_dir), "live", end_of_input=False)
+    warehouse, output, cut_ms = Warehouse(spark, data_dir), scratch_folder(spark, "database-job"), midnight_ms(cut)
+    first = database_job(warehouse, output, jdbc_options, until_ms=cut_ms)
+    store, level = first.sinks["controls"].store, ["control_id", "breach_level"]
+    stored_ids = checkpoint(store.read().selectExpr("control_id", "control_id AS stored_id"))
+
+    def levels_after(run_no: int) -> DataFrame:
+        return checkpoint(store.levels.read().select(*level, F.lit(run_no).alias("run_no")))
+
+    seen = levels_after(0)
+    first.run()
+    seen = seen.union(levels_after(1))
+    close_older_breaches(store, warehouse.table("breach_closures").where(epoch_millis("closed_at") < cut_ms))
+    database_job(warehouse, output, jdbc_options, from_ms=cut_ms).run()
+    levels = seen.union(levels_after(2)).groupBy(*level).agg(F.min("run_no").alias("run_no"))
+    controls = store.read().join(stored_ids, "control_id", "left").fillna({"stored_id": -1})
+    return levels.join(controls, "control_id").select(
+        "rule_id", "breach_start", "stored_id", "breach_level", "control_status", "run_no"
+    )
 
 
 def file_breach_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +132,10 @@ def incremental_breach_job(
 ) -> DataFrame:
     """Run detection day by day; the first run also takes all earlier events, and the last all later ones."""
     warehouse = Warehouse(spark, data_dir)
-    job = DailyDetection(spark, scratch_folder(spark, "daily"), warehouse.rules.levels)
+    job = DailyDetection(spark, scratch_folder(spark, "daily"), warehouse.rules)
     for offset in range((last_day - first_day).days + 1):
         day = first_day + timedelta(days=offset)
-        job.run(day, events_of_day(warehouse.mapped_events(), day, day == first_day, day == last_day))
+        job.run(day, events_of_day(warehouse.table("in_events"), day, day == first_day, day == last_day))
     return job.alerts.read().select(*ALERT_COLUMNS, "run_day")
 
 
@@ -89,15 +155,22 @@ def late_event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair(warehouse.events(), closings.late(), warehouse.rules, folder)
 
 
-def _replay_bus(warehouse: Warehouse, profile: str, end_of_input: bool) -> DataFrame:
-    """Run a bus profile over the archived records; return its alerts with the breach start as stored."""
-    spark, folder = warehouse.spark, scratch_folder(warehouse.spark, f"{profile}-job")
+def _replay_bus(
+    warehouse: Warehouse, name: str, *, end_of_input: bool = True, logged: bool = False, **settings: Any
+) -> DetectionJob:
+    """Run a bus profile over the archived records; if `logged`, a sink `log` also keeps each alert's occasion."""
+    spark, folder = warehouse.spark, scratch_folder(warehouse.spark, f"{name}-job")
     bus = BatchFolder(spark, f"{folder}/bus", BUS_RECORDS)
-    job = DetectionJob.from_profile(
-        spark, profile, events=bus.create(), store=warehouse.folder, output=f"{folder}/output"
-    )
+    profile = load_profile(name, {"events": bus.create(), "store": warehouse.folder, "output": f"{folder}/output"})
+    profile["settings"] |= settings
+    if logged:
+        profile["sinks"]["log"] = {"kind": "alert_table", "schema": LIVE_ALERTS}
+    job = DetectionJob(spark, profile)
     job.run(replay(warehouse.table("bus_records"), bus, epoch_millis("arrived_at")), end_of_input)
-    controls = job.sinks["controls"].store.controls.read()
-    new_controls = controls.join(warehouse.table("stored_controls"), "control_id", "left_anti")
-    alerts = decode_alerts(job.sinks["alerts"].folder.read())
-    return alerts.join(new_controls, "rule_id", "left").select(*ALERT_COLUMNS, "breach_start")
+    return job
+
+
+def _logged_with_controls(job: DetectionJob, warehouse: Warehouse) -> DataFrame:
+    """The logged alerts, each with the control that the job has stored for its breach."""
+    controls = job.sinks["controls"].store.read().join(warehouse.table("stored_controls"), "control_id", "left_anti")
+    return job.sinks["log"].folder.read().join(controls, ["rule_id", "breach_start"], "left")

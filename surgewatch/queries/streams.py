@@ -1,25 +1,27 @@
 """The streaming jobs, fed by replaying the archived tables in several micro-batches."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.functions.times import DAY_MS, epoch_millis, midnight_ms
+from surgewatch.functions.times import DAY_MS, HOUR_MS, epoch_millis, midnight_ms
 from surgewatch.operators.enrichment import usable
+from surgewatch.operators.rules import RuleBook
 from surgewatch.plans.workspace import scratch_folder
 from surgewatch.schemas import ALERT_COLUMNS, EPISODE_COLUMNS, EVENTS, TABLES
 from surgewatch.settings import Settings
 from surgewatch.sinks.alerts import alert_table, control_table
 from surgewatch.sinks.folders import BatchFolder
+from surgewatch.sinks.reports import report_invalid_rules
 from surgewatch.sources.warehouse import Warehouse
 from surgewatch.streaming.aggregates import DistinctEventStream, WindowCountStream
-from surgewatch.streaming.detector import BreachStream, LoadedRules
+from surgewatch.streaming.detector import BACKFILL, BreachStream, LoadedRules, fixed_rules
 from surgewatch.streaming.ingest import ingest_records
 from surgewatch.streaming.latest_controls import track_latest_controls
 from surgewatch.streaming.replay import Feed, replay
 from surgewatch.streaming.routing import count_stale_routes, rules_as_of_arrival
+from surgewatch.streaming.rule_state import LIVE_ALERTS
 
 
 def stream_bus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def stream_breach_events(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = alert_table(spark, f"{folder}/alerts")
     # Without an arrival order inside the batches, no event can make another one of its batch late.
     unordered = events.drop("arrived_at", "seq_no")
-    BreachStream(unordered, folder, partial(LoadedRules.of, warehouse.rules), [alerts]).run(feed)
+    BreachStream(unordered, folder, fixed_rules(warehouse.rules), [alerts]).run(feed)
     return alerts.folder.read().select(*ALERT_COLUMNS)
 
 
@@ -74,7 +76,7 @@ def stream_control_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = Warehouse(spark, data_dir), scratch_folder(spark, "two-sinks")
     events, feed = _replayed(warehouse, "in_events", folder)
     alerts, records = alert_table(spark, f"{folder}/alerts"), control_table(spark, f"{folder}/controls")
-    load_rules = partial(LoadedRules.of, warehouse.rules, warehouse.active_controls())
+    load_rules = fixed_rules(warehouse.rules, warehouse.active_controls())
     BreachStream(events, folder, load_rules, [alerts, records]).run(feed)
     starts = alerts.folder.read().selectExpr("rule_id", "level_no AS breach_level", "start_ms AS alert_start_ms")
     return records.folder.read().join(starts, ["rule_id", "breach_level"], "left")
@@ -85,7 +87,7 @@ def stream_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = Warehouse(spark, data_dir), scratch_folder(spark, "episodes")
     events, feed = _replayed(warehouse, "in_events", folder)
     alerts = alert_table(spark, f"{folder}/alerts")
-    load_rules = partial(LoadedRules.of, warehouse.rules)
+    load_rules = fixed_rules(warehouse.rules)
     BreachStream(events, folder, load_rules, [alerts], Settings(ttl_ms=DAY_MS)).run(feed)
     return alerts.folder.read().select(*EPISODE_COLUMNS)
 
@@ -99,7 +101,7 @@ def breach_job_restart(spark: SparkSession, data_dir: str, restart_day: date = d
 
     def run(arrivals: Column, min_pieces: int, end_of_input: bool) -> None:
         feed = replay(warehouse.table("in_events").where(arrivals), inbox, arrived_ms, min_pieces)
-        load_rules = partial(LoadedRules.of, warehouse.rules)
+        load_rules = fixed_rules(warehouse.rules)
         BreachStream(inbox.stream(), folder, load_rules, [alerts, records]).run(feed, end_of_input)
 
     run(arrived_ms < midnight_ms(restart_day), min_pieces=1, end_of_input=False)
@@ -120,11 +122,54 @@ def stream_rule_reload_breaches(spark: SparkSession, data_dir: str) -> DataFrame
     events, feed = _replayed(warehouse, "in_events", folder)
     alerts = alert_table(spark, f"{folder}/alerts")
     # The store is read for every micro-batch; its timestamps decide from which hour on a row counts.
-    load_rules = partial(rules_as_of_arrival, warehouse.rule_tables)
+    load_rules = rules_as_of_arrival(warehouse.rule_tables)
     BreachStream(events, folder, load_rules, [alerts], Settings(refresh_ms=0)).run(feed)
     return alerts.folder.read().select(*ALERT_COLUMNS)
 
 
+def stream_rule_edit_breaches(
+    spark: SparkSession, data_dir: str, draft_day: date = date(2025, 3, 4), stored_day: date = date(2025, 3, 7)
+) -> DataFrame:
+    """Keep detecting while the whole rule set is replaced twice, also in the middle of breaches.
+
+    A pilot with only the stored rules' level 0 gives way to the draft files at noon of `draft_day`, and those to
+    the full stored rules at noon of `stored_day`.
+    """
+    warehouse, folder = Warehouse(spark, data_dir), scratch_folder(spark, "rule-edits")
+    draft_ms, stored_ms = (midnight_ms(day) + 12 * HOUR_MS for day in (draft_day, stored_day))
+
+    def load_rules(arrived_ms: int) -> LoadedRules:
+        rules = warehouse.draft_rules() if draft_ms <= arrived_ms < stored_ms else warehouse.rules
+        report_invalid_rules(rules, folder)
+        if arrived_ms < draft_ms:
+            pilot = RuleBook(rules.mappings, rules.levels.rows.withColumn("levels", F.slice("levels", 1, 1)))
+            return LoadedRules.of(pilot, name="pilot", valid_until_ms=draft_ms)
+        if arrived_ms < stored_ms:
+            return LoadedRules.of(rules, name="draft", valid_until_ms=stored_ms)
+        return LoadedRules.of(rules, name="stored")
+
+    events, feed = _replayed(warehouse, "in_events", folder)
+    alerts = alert_table(spark, f"{folder}/alerts", LIVE_ALERTS)
+    BreachStream(events, folder, load_rules, [alerts]).run(feed)
+    return alerts.folder.read().select(*ALERT_COLUMNS, "rule_set")
+
+
+def backfill_handover_job(spark: SparkSession, data_dir: str, go_live: date = date(2025, 3, 5)) -> DataFrame:
+    """Judge what arrived before `go_live` in batch, and let the stream go on from that run's saved state."""
+    warehouse, folder = Warehouse(spark, data_dir), scratch_folder(spark, "handover")
+    inbox = BatchFolder(spark, f"{folder}/inbox", EVENTS)
+    alerts, records = alert_table(spark, f"{folder}/alerts", LIVE_ALERTS), control_table(spark, f"{folder}/controls")
+    events, arrived_ms = warehouse.table("in_events"), epoch_millis("arrived_at")
+
+    def detector() -> BreachStream:
+        return BreachStream(inbox.stream(), folder, fixed_rules(warehouse.rules), [alerts, records])
+
+    detector().backfill(events.where(arrived_ms < midnight_ms(go_live)))
+    detector().run(replay(events.where(arrived_ms >= midnight_ms(go_live)), inbox, arrived_ms, min_pieces=2))
+    phase = F.when(F.col("input_batch") == BACKFILL, "backfill").otherwise("live")
+    return alerts.folder.read().select(*ALERT_COLUMNS, phase.alias("phase"))
+
+
 def stream_latest_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each rule's latest breach and highest level up to date from the control log."""
     folder = scratch_folder(spark, "latest-controls")

@@ -1,5 +1,6 @@
 """Settings that shape detection."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -16,23 +17,27 @@ class Settings:
         window_ms: Size of the event-time windows, and also how long a window waits for stragglers.
         ttl_ms: How long after its last alert a breach is forgotten, so that the rule arms again.
             None keeps every breach for good.
-        ttl_clock: What a stream measures `ttl_ms` on: the ends of windows ("event"), which makes replays
-            repeatable, or the wall clock ("processing").
-        refresh_ms: How often a stream reloads rules and controls. None loads them once per start.
+        ttl_clock: What a stream measures `ttl_ms` on: the ends of windows ("event"), the arrivals that close
+            them ("arrival") or the wall clock ("processing"). The first two make replays repeatable.
+        refresh_ms: How often a stream reloads rules and controls, on the arrival clock if that is `ttl_clock`
+            and on the wall clock otherwise. None loads them once per start.
         trigger_ms: Interval between micro-batches; 0 starts one as soon as there is input.
+        shards: The shards of the bus whose slowest clock closes the windows, so that one runaway clock loses
+            nothing. Without any, the greatest event time from anywhere does.
     """
 
     window_ms: int = DEFAULT_WINDOW_MS
     ttl_ms: int | None = None
-    ttl_clock: Literal["event", "processing"] = "event"
+    ttl_clock: Literal["event", "arrival", "processing"] = "event"
     refresh_ms: int | None = None
     trigger_ms: int = 0
+    shards: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.window_ms < 1:
             raise ValueError(f"window_ms must be positive, got {self.window_ms}")
-        if self.ttl_clock not in ("event", "processing"):
-            raise ValueError(f"ttl_clock must be 'event' or 'processing', got {self.ttl_clock!r}")
+        if self.ttl_clock not in ("event", "arrival", "processing"):
+            raise ValueError(f"ttl_clock must be 'event', 'arrival' or 'processing', got {self.ttl_clock!r}")
         if self.ttl_ms is not None and self.ttl_ms <= (self.refresh_ms or 0):
             raise ValueError(
                 "ttl_ms must be positive and exceed refresh_ms, "

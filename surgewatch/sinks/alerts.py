@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surgewatch.functions.times import as_utc
 from surgewatch.operators.controls import control_records
 from surgewatch.schemas import ALERTS, CONTROL_RECORDS
 from surgewatch.sinks import messages
@@ -37,18 +38,24 @@ class FolderSink:
 
 @dataclass(frozen=True)
 class ControlStoreSink:
-    """Records the alerts' breaches and levels in the control tables."""
+    """Records the alerts' breaches and levels in the control tables.
+
+    A control is created at the time of its insertion, or `on_alert_clock` at the `fired_ms` of a stream's alert.
+    """
 
     store: ControlStore
+    on_alert_clock: bool = False
 
     def __call__(self, alerts: DataFrame, batch: str) -> None:
-        position = "struct(detected_ms, level_no) AS position"
-        self.store.apply(alerts.selectExpr("rule_id", "breach_start", "level_no AS breach_level", position))
+        records = alerts.selectExpr("*", "level_no AS breach_level", "struct(detected_ms, level_no) AS position")
+        if self.on_alert_clock:
+            records = records.withColumn("created_at", as_utc("timestamp_millis(fired_ms)"))
+        self.store.apply(records)
 
 
-def alert_table(spark: SparkSession, path: str) -> FolderSink:
-    """Alerts with all their columns, as Parquet."""
-    return FolderSink(lambda alerts: alerts, BatchFolder(spark, path, ALERTS))
+def alert_table(spark: SparkSession, path: str, schema: str = ALERTS) -> FolderSink:
+    """Alerts with all their columns, as Parquet; those of `schema` are read back."""
+    return FolderSink(lambda alerts: alerts, BatchFolder(spark, path, schema))
 
 
 def alert_lines(spark: SparkSession, path: str) -> FolderSink:

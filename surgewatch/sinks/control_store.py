@@ -13,16 +13,17 @@ from surgewatch.operators.closures import with_next_closure
 from surgewatch.operators.controls import active_controls
 from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.workspace import checkpoint
-from surgewatch.schemas import CONTROL_LEVELS, CONTROL_RECORDS, CONTROLS, OPEN
+from surgewatch.schemas import CLOSED, CONTROL_LEVELS, CONTROL_RECORDS, CONTROLS, OPEN
 from surgewatch.sinks.database import KeyedTable
 from surgewatch.sinks.folders import BatchFolder, batch_name
 from surgewatch.sources.tables import Table
 
-JOURNAL = f"change string, {CONTROL_RECORDS}, control_id bigint"
+JOURNAL = f"change string, {CONTROL_RECORDS}, control_id bigint, created_at timestamp_ntz"
 CLOSED_CONTROLS = "control_id bigint, closed_at timestamp_ntz, closure_id bigint"
 SEED_BATCH = "seed"
 
-_RECORD_KEY = ["rule_id", "breach_start", "breach_level"]
+_BREACH = ["rule_id", "breach_start"]
+_RECORD_KEY = [*_BREACH, "breach_level"]
 
 
 class ControlStore:
@@ -54,21 +55,39 @@ class ControlStore:
 
     @classmethod
     def in_database(
-        cls, spark: SparkSession, controls: Table, levels: Table, folder: str, skip_stored: bool = False
+        cls,
+        spark: SparkSession,
+        controls: Table,
+        levels: Table,
+        folder: str,
+        skip_stored: bool = False,
+        generated_ids: bool = False,
     ) -> "ControlStore":
-        """A store whose tables are in a database; `folder` takes the journal."""
-        return cls(
-            KeyedTable(spark, controls, CONTROLS, ["control_id"]),
-            KeyedTable(spark, levels, CONTROL_LEVELS, ["control_id", "breach_level"]),
-            folder,
-            skip_stored,
-        )
+        """A store whose tables are in a database; `folder` takes the journal.
+
+        With `generated_ids`, controls are inserted without an id, and their levels get the one that an identity
+        column has given them. Other writers may then use the same tables.
+        """
+        keyed = KeyedTable(spark, controls, CONTROLS, ["control_id"])
+        if generated_ids:
+            keyed = KeyedTable(spark, controls, CONTROLS, [*_BREACH, "control_status"], generated=["control_id"])
+        return cls(keyed, KeyedTable(spark, levels, CONTROL_LEVELS, ["control_id", "breach_level"]), folder, skip_stored)
 
     def seed(self, controls: DataFrame, levels: DataFrame) -> None:
         """Start the tables as copies of existing ones."""
         self.controls.append(controls, SEED_BATCH)
         self.levels.append(levels, SEED_BATCH)
 
+    def read(self) -> DataFrame:
+        """The controls with their effective status, and the `closed_at` of those that were closed here."""
+        controls = self.controls.read()
+        closed = self.closed.read().selectExpr("control_id", "closed_at", f"'{CLOSED}' AS new_status")
+        return (
+            controls.join(closed, "control_id", "left")
+            .withColumn("control_status", F.coalesce("new_status", "control_status"))
+            .select(*controls.columns, "closed_at")
+        )
+
     def active(self) -> DataFrame:
         """Each rule's open breach as of now."""
         return active_controls(self._open_controls(), self.levels.read())
@@ -76,24 +95,36 @@ class ControlStore:
     def close(self, closures: DataFrame) -> None:
         """Close the controls that operators' requests apply to, also while a job is writing to the store.
 
-        A Parquet folder cannot be updated under a running writer, so they are listed in a table of their own.
-        In a database, setting a control's status does the same.
+        A request (closure_id, rule_id, closed_at) applies to the rule's controls that were created by then.
         """
         matched = with_next_closure(self._open_controls(), closures, "control_id").where("closure IS NOT NULL")
-        self.closed.append_new(matched.select("control_id", "closure.*"), ["control_id"])
+        self.close_by_id(matched.select("control_id", "closure.*"))
+
+    def close_by_id(self, controls: DataFrame) -> None:
+        """Close the controls given as rows of `CLOSED_CONTROLS`.
+
+        Spark can only append to the tables, so these rows go to a table of their own, which `read` lays over
+        the stored status. In a database, setting a control's status does the same.
+        """
+        self.closed.append_new(controls, ["control_id"])
 
     def apply(self, records: DataFrame) -> None:
         """Apply records (rule_id, breach_start, breach_level, position) in the order of `position`.
 
-        A record that has been applied before, in this call or an earlier one, is ignored.
+        A record that has been applied before, in this call or an earlier one, is ignored. A control is created
+        at its record's `created_at`, if there is one, and otherwise now.
         """
         number = self._recover() if self._next_entry is None else self._next_entry
         self._next_entry = None
+        created_at = F.min("created_at") if "created_at" in records.columns else F.lit(None).cast("timestamp_ntz")
         fresh = checkpoint(
-            records.groupBy(*_RECORD_KEY)
-            .agg(F.min("position").alias("position"))
-            .join(self.journal.read().where("change = 'record'"), _RECORD_KEY, "left_anti")
+            records.groupBy(*_RECORD_KEY).agg(F.min("position").alias("position"), created_at.alias("created_at"))
         )
+        if number:
+            # The journal grows in time order, so this bound lets the scan skip all but its latest row groups.
+            earliest = fresh.agg(F.min("breach_start")).first()[0]
+            applied = self.journal.read().where((F.col("change") == "record") & (F.col("breach_start") >= earliest))
+            fresh = checkpoint(fresh.join(applied, _RECORD_KEY, "left_anti"))
         if not fresh.isEmpty():
             self.journal.append(self._changes(fresh), batch_name(number))
             self._copy_to_tables(batch_name(number))
@@ -102,7 +133,7 @@ class ControlStore:
 
     def _open_controls(self) -> DataFrame:
         controls = self.controls.read().where(F.col("control_status") == OPEN)
-        return controls.join(self.closed.read(), "control_id", "left_anti") if self.closed.batches() else controls
+        return controls.join(self.closed.read(), "control_id", "left_anti")
 
     def _recover(self) -> int:
         """Finish the last journal entry, which a failure may have cut short; return the next one's number."""
@@ -116,10 +147,9 @@ class ControlStore:
         stored = self.controls.read()
         opening = records.where("breach_level = 0")
         if self.skip_stored:
-            breach = ["rule_id", "breach_start"]
-            opening = opening.join(stored.select(*breach).distinct(), breach, "left_anti")
+            opening = opening.join(stored.select(*_BREACH).distinct(), _BREACH, "left_anti")
         new_controls = _with_new_ids(opening, stored).selectExpr(
-            "control_id", "rule_id", "breach_start", "position AS opened"
+            "control_id", "rule_id", "breach_start", "created_at", "position AS opened"
         )
         old_controls = self._open_controls().select("control_id", "rule_id")
         open_controls = old_controls.unionByName(new_controls, allowMissingColumns=True)
@@ -128,7 +158,7 @@ class ControlStore:
         last_records = records.groupBy("rule_id", "breach_level").agg(F.max("position").alias("position"))
         new_levels = (
             Lookup(last_records, ["rule_id"])
-            .join_to(open_controls)
+            .join_to(open_controls, spread_by="control_id")
             .where("opened IS NULL OR opened <= position")
             .select("control_id", "breach_level")
             .join(self.levels.read(), ["control_id", "breach_level"], "left_anti")
@@ -139,14 +169,24 @@ class ControlStore:
         return changes
 
     def _copy_to_tables(self, entry: str) -> None:
-        changes = self.journal.read(entry).withColumn("created_at", utc_now())
+        changes = self.journal.read(entry).withColumn("created_at", F.coalesce("created_at", utc_now()))
         controls = changes.where("change = 'control'").selectExpr(
             "control_id", "rule_id", "breach_start", f"'{OPEN}' AS control_status", "created_at"
         )
         levels = changes.where("change = 'level'").select("control_id", "breach_level", "created_at")
         self.controls.append(controls, entry)
+        if isinstance(self.controls, KeyedTable) and self.controls.generated:
+            levels = self._with_generated_ids(levels, controls)
         self.levels.append(levels, entry)
 
+    def _with_generated_ids(self, levels: DataFrame, controls: DataFrame) -> DataFrame:
+        """Replace the journal's ids of the new `controls` by those that the database has given them."""
+        generated = self.controls.read().groupBy(*_BREACH).agg(F.max("control_id").alias("generated_id"))
+        renamed = controls.join(generated, _BREACH).select("control_id", "generated_id")
+        return levels.join(renamed, "control_id", "left").selectExpr(
+            "coalesce(generated_id, control_id) AS control_id", "breach_level", "created_at"
+        )
+
 
 def _with_new_ids(opening: DataFrame, stored: DataFrame) -> DataFrame:
     """Number records in order, upwards from the greatest stored id, or downwards if that could overflow."""

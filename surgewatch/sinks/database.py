@@ -11,12 +11,16 @@ from surgewatch.sources.tables import Table
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with a primary key, typically behind JDBC, that can take the place of a `BatchFolder`."""
+    """A table with a primary key, typically behind JDBC, that can take the place of a `BatchFolder`.
+
+    The `generated` columns are left out of inserts, for the database to fill.
+    """
 
     spark: SparkSession
     table: Table
     schema: str
     key: Sequence[str]
+    generated: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -26,4 +30,4 @@ class KeyedTable:
         """Insert the rows whose key is missing; the key, not the name of the batch, recognises a retry."""
         missing = rows.join(self.read(), list(self.key), "left_anti")
         # The read has to finish before the insert starts, or the two could wait for each other's locks.
-        self.table.write(checkpoint(missing))
+        self.table.write(checkpoint(missing).drop(*self.generated))

@@ -4,8 +4,10 @@ Spark writes into a hidden folder, which is then renamed. Nothing is ever overwr
 own streaming checkpoints, this needs a file system with atomic renames and one writer per folder.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -23,15 +25,49 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def write_once(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Make `rows` appear at `path` all at once, unless something is there already."""
-    spark = rows.sparkSession
-    files, target = _locate(spark, path)
-    if files.exists(target):
-        return
-    staging = f"{target.getParent().toString()}/.staging-{uuid.uuid4().hex}"
-    rows.write.save(staging, file_format, partitionBy=list(partition_by))
+    if not exists(rows.sparkSession, path):
+        with staged(rows.sparkSession, path) as staging:
+            rows.write.save(staging, file_format, partitionBy=list(partition_by))
+
+
+@contextmanager
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder to write into, which becomes `path` if the block ends without an error."""
+    staging = f"{_locate(spark, path)[1].getParent().toString()}/.staging-{uuid.uuid4().hex}"
+    yield staging
     _rename(spark, staging, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file of metadata without a Spark job."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a file that `write_text` has written."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of the paths 1, 2, ... that exist without gaps, or 0; found by doubling and halving, not by listing."""
+    found, step = 0, 1
+    while exists(spark, path_of(found + step)):
+        found, step = found + step, 2 * step
+    while step := step // 2:
+        found += step * exists(spark, path_of(found + step))
+    return found
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables hold the same rows equally often."""
     signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
@@ -121,7 +157,7 @@ class SnapshotFolder:
     def publish(self, rows: DataFrame) -> None:
         """Make `rows` the current rows; if they are that already, nothing is written."""
         versions = self.versions()
-        if not versions or not same_rows(rows, self.read()):
+        if not versions or not same_rows(rows := checkpoint(rows), self.read()):
             number = int(versions[-1]) + 1 if versions else 0
             write_once(rows, f"{self.path}/version={batch_name(number)}")
 
@@ -131,6 +167,60 @@ class SnapshotFolder:
             self.publish(rows)
 
 
+@dataclass(frozen=True)
+class BucketedFolder:
+    """A Parquet table with one row per `key`, of which an update reads and rewrites only the buckets it touches.
+
+    Each `version=<n>` holds the buckets that it changed, and a list of the versions in which all buckets are.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    n_buckets: int
+
+    def version(self) -> int:
+        """The number of updates that have changed anything."""
+        return last_number(self.spark, self._folder)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self._homes(self.version()), range(self.n_buckets))
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Add `rows`; `combine` reduces any rows, old or new, to one per key."""
+        version = self.version()
+        homes, bucket = self._homes(version), F.pmod(F.xxhash64(self.key), F.lit(self.n_buckets))
+        rows = checkpoint(combine(rows))
+        old = self._read(homes, rows.agg(F.collect_set(bucket)).first()[0])
+        new = checkpoint(combine(rows.unionByName(old)))
+        changed = new.subtract(old.select(*new.columns)).agg(F.collect_set(bucket)).first()[0]
+        if not changed:
+            return
+        for number in changed:
+            homes[number] = version + 1
+        with staged(self.spark, self._folder(version + 1)) as staging:
+            rewritten = new.withColumn("bucket", bucket).where(F.col("bucket").isin(changed))
+            rewritten.hint("rebalance", "bucket").write.parquet(staging, partitionBy="bucket")
+            write_text(self.spark, f"{staging}/_buckets.json", json.dumps(homes))
+
+    def _homes(self, version: int) -> list[int]:
+        if not version:
+            return [0] * self.n_buckets
+        homes = json.loads(read_text(self.spark, f"{self._folder(version)}/_buckets.json"))
+        if len(homes) != self.n_buckets:
+            raise ValueError(f"{self.path} has {len(homes)} buckets, not {self.n_buckets}")
+        return homes
+
+    def _read(self, homes: list[int], buckets: Sequence[int]) -> DataFrame:
+        folders = (f"{self._folder(homes[number])}/bucket={number}" for number in buckets if homes[number])
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={batch_name(version)}"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path, so that every scheme that Spark can write to works."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,53 +1,64 @@
 """Restore files from the tables in which they are archived, so that the file readers can take them.
 
-Spark chooses the names of the files it writes. A restored file is therefore a folder that carries the name,
-and whose parts together hold the text. A large file is written and read by many tasks.
+Spark chooses the names of the files it writes, and a file system limits their length. A restored file is
+therefore a folder with a short key, whose parts together hold the text, and a manifest gives each key's real
+name. A large file is written and read by many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.sinks.folders import write_once
+from surgewatch.sinks.folders import exists, staged
 
 # Documents are spread over this many folders, which Spark lists in parallel.
 DOCUMENT_SHELVES = 40
 
+_MANIFEST = "_manifest/names"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-def file_name() -> Column:
-    """For a row read from a file: the name under which it was archived, or else the file's own."""
-    encoded = "regexp_extract(_metadata.file_path, '/archived=([^/]*[.]d)/[^/]*$')"
-    return F.expr(
-        f"""url_decode(if(
-            {encoded} = '',
-            replace(_metadata.file_name, '+', '%2B'),
-            replace(left({encoded}, length({encoded}) - 2), '~', '%'))) AS file_name"""
-    )
+
+def is_restored(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds restored files."""
+    return exists(spark, f"{folder}/{_MANIFEST}")
+
+
+def plain_file_name(uri: str) -> Column:
+    """The last part of the URI in a column, decoded."""
+    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))")
+
+
+def with_file_names(text: DataFrame, folder: str) -> DataFrame:
+    """Add `file_name`, and a `file_id` that sorts older documents first, to the text just read from `folder`."""
+    if not is_restored(text.sparkSession, folder):
+        return text.withColumns(dict.fromkeys(("file_id", "file_name"), plain_file_name("_metadata.file_path")))
+    names = text.sparkSession.read.schema("archived string, file_name string").parquet(f"{folder}/{_MANIFEST}")
+    keyed = text.withColumn("archived", F.regexp_extract("_metadata.file_path", "/archived=([^/]*)/[^/]*$", 1))
+    return keyed.join(names, "archived", "left").withColumnRenamed("archived", "file_id")
 
 
 def restore_line_files(lines: DataFrame, folder: str) -> str:
-    """Write rows (file_name, line_text) as line files under `folder`, and return it."""
+    """Write rows (line_id, file_name, line_text) as line files under `folder`, and return it."""
+    # Readers drop a byte-order mark at the start of a part. A blank line, which they ignore, keeps it from there.
+    marked = F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    text = F.concat(F.when(marked, "\n").otherwise(""), "line_text")
+    keyed = lines.withColumn("archived", F.concat(F.lit("f"), F.sha2("file_name", 256).substr(1, 32)))
     # Rebalancing gathers a small file in one task and still splits a large one.
-    files = lines.select("line_text", _folder_name("file_name")).hint("rebalance", "archived")
-    write_once(files, folder, "text", ["archived"])
-    return folder
+    ordered = keyed.hint("rebalance", "archived").sortWithinPartitions("archived", "line_id")
+    return _restore(ordered.select(text, "archived"), keyed, folder)
 
 
 def restore_documents(documents: DataFrame, folder: str) -> str:
-    """Write rows (file_id, file_name, file_text) as one file each under `folder`, and return it.
-
-    Readers take the later name for the newer file, so each name is given a prefix that sorts like `file_id`.
-    """
-    prefix = f"lpad(string(CAST(file_id AS decimal(20)) + {2**63}), 20, '0')"
-    files = documents.select(
-        F.expr("coalesce(file_text, '') AS file_text"),
-        F.expr(f"pmod(hash(file_id), {DOCUMENT_SHELVES}) AS shelf"),
-        _folder_name(f"concat({prefix}, '-', file_name)"),
-    )
+    """Write rows (file_id, file_name, file_text) as one file each under `folder`, and return it."""
+    sorts_like_id = f"concat('f', lpad(string(CAST(file_id AS decimal(20)) + {2**63}), 20, '0'))"
+    keyed = documents.withColumn("archived", F.expr(sorts_like_id))
+    files = keyed.selectExpr("coalesce(file_text, '')", f"pmod(hash(file_id), {DOCUMENT_SHELVES}) AS shelf", "archived")
     tasks = documents.sparkSession.sparkContext.defaultParallelism
-    write_once(files.repartition(tasks, "archived"), folder, "text", ["shelf", "archived"])
-    return folder
+    return _restore(files.repartition(tasks, "archived"), keyed, folder)
 
 
-def _folder_name(name: str) -> Column:
-    # URL encoding with '~' for '%' leaves nothing that Spark or Hadoop would escape once more.
-    return F.expr(f"concat(replace(replace(url_encode({name}), '*', '%2A'), '%', '~'), '.d') AS archived")
+def _restore(files: DataFrame, keyed: DataFrame, folder: str) -> str:
+    """Write the first column of `files` as text, in folders by the others."""
+    with staged(files.sparkSession, folder) as staging:
+        files.write.partitionBy(files.columns[1:]).text(staging)
+        keyed.select("archived", "file_name").distinct().write.parquet(f"{staging}/{_MANIFEST}")
+    return folder

@@ -14,7 +14,7 @@ from surgewatch.functions.strict_json import is_not_string, is_object, parse_typ
 from surgewatch.operators.controls import with_control_flags
 from surgewatch.operators.rules import is_valid
 from surgewatch.plans.workspace import checkpoint
-from surgewatch.sources.archive import file_name
+from surgewatch.sources.archive import is_restored, plain_file_name, with_file_names
 
 RULE_FIELDS = (
     "id: variant, mapping: array<variant>, levels: array<struct<level: int, count: int, duration: int>>"
@@ -33,7 +33,14 @@ class Loaded:
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row (file_id, file_name, file_text) per file under `path`; a later name counts as newer."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(file_name(), F.col("value").alias("file_text")).withColumn("file_id", F.col("file_name"))
+    if is_restored(spark, path):
+        return with_file_names(files, path).selectExpr("file_id", "file_name", "value AS file_text")
+    # A scan has no task for a file of zero bytes, so those are found in the listing that Spark has made for it.
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    read = files.select(F.col("_metadata.file_path").alias("uri"), "value")
+    listed, read = (side.withColumn("uri", F.regexp_replace("uri", ":/+", ":/")) for side in (listed, read))
+    named = listed.join(read, "uri", "full").withColumn("file_name", plain_file_name("uri"))
+    return named.selectExpr("file_name AS file_id", "file_name", "coalesce(value, '') AS file_text")
 
 
 def parse_rules(documents: DataFrame, entry: str = "rule") -> Loaded:

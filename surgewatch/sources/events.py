@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.functions.strict_json import integer_value, is_object, parse_object, string_value
 from surgewatch.schemas import MAX_TIME_MS
-from surgewatch.sources.archive import file_name
+from surgewatch.sources.archive import with_file_names
 
 PAYLOAD_FIELDS = "eoiId: variant, time: variant"
 ACCEPTED = "outcome = 'ok'"
@@ -23,9 +23,8 @@ def decode_records(records: DataFrame) -> DataFrame:
 def read_event_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The decoded non-blank lines (file_name, line_text, ...) of all JSON-lines files under `path`."""
     reader = spark.readStream if streaming else spark.read
-    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        file_name(), F.col("value").alias("line_text")
-    )
+    text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = with_file_names(text, path).selectExpr("file_name", "value AS line_text")
     return _decode(lines.where(F.col("line_text").rlike(r"[^ \t]")), "line_text", "line_text")
 
 

@@ -1,23 +1,34 @@
-"""Live detection: closed windows go through each rule's state, and alerts go to any number of sinks."""
+"""Live detection: each micro-batch advances the rules' state, and its alerts go to any number of sinks.
+
+Lateness is decided event by event in arrival order, so the result does not depend on the batch cuts.
+"""
 
 import time
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from surgewatch.operators.detection import as_alerts
-from surgewatch.operators.enrichment import with_rule
+from surgewatch.functions.times import HOUR_MS, epoch_micros, epoch_millis, next_reload
+from surgewatch.operators.enrichment import IS_USABLE, usable, with_rule
+from surgewatch.operators.lateness import SlowestShardClosings, WindowClosings
 from surgewatch.operators.rules import RuleBook
-from surgewatch.plans.lookup import Lookup
+from surgewatch.plans.workspace import checkpoint
+from surgewatch.schemas import EVENTS
 from surgewatch.settings import Settings
 from surgewatch.sinks.alerts import AlertSink
-from surgewatch.sinks.folders import batch_name
-from surgewatch.streaming.ingest import cached
-from surgewatch.streaming.rule_state import PARCELS, pack_parcels, watch_rules
-from surgewatch.streaming.windowed import WindowedStream
+from surgewatch.sinks.folders import BatchFolder, batch_name
+from surgewatch.streaming.ingest import REJECTED_RECORDS, as_events
+from surgewatch.streaming.replay import Feed, drain, started
+from surgewatch.streaming.rule_state import Progress, RuleStates
+from surgewatch.streaming.visits import CONTEXT
+
+BACKFILL = "backfill"
+_END_OF_INPUT = "end of input"
 
 
 @dataclass(frozen=True)
@@ -26,58 +37,201 @@ class LoadedRules:
 
     Attributes:
         route: Adds `rule_id` to events.
-        context: The `levels` of each valid rule, and whether its `control_is_open`.
+        context: One row of `visits.CONTEXT` per valid rule.
+        has_controls: Whether an expired breach keeps its rule silent until a later load shows it closed.
+        has_closures: Whether it does so until a closure, whatever the loaded controls say.
+        valid_until_ms: The arrival time from which on the rules must be loaded again, if that is known.
     """
 
     route: Callable[[DataFrame], DataFrame]
-    context: Lookup
+    context: DataFrame
+    has_controls: bool = False
+    has_closures: bool = False
+    valid_until_ms: int | None = None
 
     @classmethod
-    def of(cls, rules: RuleBook, controls: DataFrame | None = None) -> "LoadedRules":
-        """From a rule book and, optionally, each rule's control (rule_id, breached)."""
-        context = rules.levels.rows.withColumn("breached", F.lit(False))
+    def of(
+        cls,
+        rules: RuleBook,
+        controls: DataFrame | None = None,
+        closures: DataFrame | None = None,
+        *,
+        refresh_ms: int = HOUR_MS,
+        name: str | None = None,
+        valid_until_ms: int | None = None,
+    ) -> "LoadedRules":
+        """From a rule book and, optionally, each rule's control and the operators' closures.
+
+        Controls have `rule_id`, `breached` and perhaps `created_at`. A closure (rule_id, closed_at) counts from
+        the next multiple of `refresh_ms`; only each interval's last matters, which bounds a hot rule's list.
+        """
+        context = context_of(rules.levels.rows, name)
         if controls is not None:
-            context = rules.levels.rows.join(controls, "rule_id", "left")
-        context = context.selectExpr("rule_id", "levels", "coalesce(breached, false) AS control_is_open")
-        return cls(lambda events: with_rule(events, rules), Lookup(context, ["rule_id"]))
+            since = epoch_micros("created_at") if "created_at" in controls.columns else F.lit(None)
+            blocking = controls.where("breached").select("rule_id", F.coalesce(since, F.lit(0)).alias("open_since_us"))
+            context = context.drop("open_since_us").join(blocking, "rule_id", "left")
+        if closures is not None:
+            picked_up = (
+                closures.dropna(subset=["rule_id", "closed_at"])
+                .groupBy("rule_id", next_reload("closed_at", refresh_ms).alias("reload_ms"))
+                .agg(F.max(epoch_micros("closed_at")).alias("closed_us"))
+                .groupBy("rule_id")
+                .agg(F.expr("sort_array(collect_list(struct(closed_us, reload_ms))) AS closures"))
+            )
+            context = context.drop("closures").join(picked_up, "rule_id", "left")
+        given = controls is not None, closures is not None
+        saved = checkpoint(context) if any(given) else context
+        return cls(lambda events: with_rule(events, rules), saved, *given, valid_until_ms)
+
+
+# Loads the rules that are in force at an arrival time.
+RuleLoader = Callable[[int], LoadedRules]
+
+
+def context_of(levels: DataFrame, name: str | None = None) -> DataFrame:
+    """The context of rules (rule_id, levels) without controls or closures."""
+    rules = levels.select("rule_id", F.struct("levels", F.lit(name).cast("string").alias("rule_set")).alias("terms"))
+    return levels.sparkSession.read.schema(CONTEXT).parquet().unionByName(rules, allowMissingColumns=True)
 
 
-class BreachStream(WindowedStream):
-    """Detects breaches in a stream, reloading its rules as often as the settings say."""
+def fixed_rules(rules: RuleBook, controls: DataFrame | None = None) -> RuleLoader:
+    """A loader of rules and controls that never change."""
+    return lambda arrived_ms: LoadedRules.of(rules, controls)
+
+
+class _Summary(NamedTuple):
+    first_arrival_ms: int
+    last_arrival_ms: int
+    clocks_ms: dict[str, int]
+
+
+class BreachStream:
+    """Detects breaches in a stream, with all its progress and side tables under `folder`.
+
+    `source` is a stream in arrival order of either events (`schemas.EVENTS`) or raw bus records
+    (`schemas.BUS_RECORDS`). Rejected records go to `quarantine`, and events of closed windows to `late_events`.
+    Events without `arrived_at` and `seq_no` count as arriving together with the rest of their micro-batch.
+    """
 
     def __init__(
         self,
         source: DataFrame,
         folder: str,
-        load_rules: Callable[[], LoadedRules],
+        load_rules: RuleLoader,
         sinks: Sequence[AlertSink],
         settings: Settings = Settings(),
     ) -> None:
-        super().__init__(source, folder, settings, PARCELS)
+        if settings.ttl_clock == "arrival" and "arrived_at" not in source.columns:
+            raise ValueError("the arrival clock needs a source with arrived_at")
+        self.spark = source.sparkSession
+        self.source = source
+        self.folder = folder
         self.load_rules = load_rules
         self.sinks = sinks
+        self.settings = settings
+        self.states = RuleStates(self.spark, f"{folder}/state", settings)
+        self.quarantine = BatchFolder(self.spark, f"{folder}/quarantine", REJECTED_RECORDS)
+        self.late_events = BatchFolder(self.spark, f"{folder}/late_events", f"{EVENTS}, shard_id string")
         self._rules: LoadedRules | None = None
-        self._loaded_at = 0.0
-
-    def prepare(self, events: DataFrame) -> DataFrame:
-        rules = self._current_rules()
-        return pack_parcels(rules.route(events), rules.context)
-
-    def consume(self, prepared: DataFrame) -> DataStreamWriter:
-        fired = watch_rules(prepared, self.settings)
-        return as_alerts(fired, ["rule_id"], "episode_no").writeStream.foreachBatch(self._deliver)
-
-    def _current_rules(self) -> LoadedRules:
-        refresh_ms = self.settings.refresh_ms
-        is_due = refresh_ms is not None and (time.monotonic() - self._loaded_at) * 1000 >= refresh_ms
-        if self._rules is None or is_due:
-            self._loaded_at = time.monotonic()
-            self._rules = self.load_rules()
+        self._loaded_ms = self._loaded_after_window_ms = 0
+
+    def backfill(self, archive: DataFrame) -> None:
+        """Judge an archive in one batch, late events included, so that the stream can start where it ends.
+
+        The archive's last windows stay open. Once the stream has started, this does nothing.
+        """
+        if self.states.progress.batch in (None, BACKFILL):
+            self._take_in(archive.drop("seq_no"), BACKFILL)
+
+    def run(self, feed: Feed = (), end_of_input: bool = True) -> None:
+        """Process the available input and that of `feed`, then stop; a later call resumes.
+
+        At the `end_of_input` all windows are closed. Otherwise the open ones stay in the saved state.
+        """
+        with self._started() as query:
+            drain(query, feed)
+        if end_of_input and self.states.progress.batch not in (None, _END_OF_INPUT):
+            self._close_all_windows()
+
+    def serve(self) -> None:
+        """Run until the query fails or is stopped."""
+        with self._started() as query:
+            query.awaitTermination()
+
+    def _started(self) -> AbstractContextManager[StreamingQuery]:
+        def take_in(rows: DataFrame, number: int) -> None:
+            with as_events(rows, self.quarantine, batch_name(number)) as events:
+                self._take_in(events, batch_name(number))
+
+        # The run before may have failed between saving its state and serving the last sink.
+        self._deliver()
+        writer = self.source.writeStream.foreachBatch(take_in)
+        return started(writer.trigger(processingTime=f"{self.settings.trigger_ms} milliseconds"), f"{self.folder}/offsets")
+
+    def _take_in(self, rows: DataFrame, batch: str) -> None:
+        """Judge what the state lacks of a batch, in one step for each rule set that is in force during it."""
+        while (progress := self.states.progress).batch != batch or progress.paused_ms is not None:
+            part = rows if progress.batch != batch else rows.where(epoch_millis("arrived_at") >= progress.paused_ms)
+            summary = self._summary(part)
+            rules, paused_ms = self._rules_at(summary.first_arrival_ms), None
+            if rules.valid_until_ms is not None and rules.valid_until_ms <= summary.last_arrival_ms:
+                paused_ms = rules.valid_until_ms
+                part = part.where(epoch_millis("arrived_at") < paused_ms)
+                summary = self._summary(part)
+            closed_until_ms = max(progress.closed_until_ms, self.settings.open_from(min(summary.clocks_ms.values())))
+            arrived_ms = max(progress.arrived_ms, summary.last_arrival_ms)
+            self._step(usable(part), rules, Progress(batch, paused_ms, closed_until_ms, summary.clocks_ms, arrived_ms))
+
+    def _step(self, events: DataFrame, rules: LoadedRules, progress: Progress) -> None:
+        before, window_ms = self.states.progress, self.settings.window_ms
+        is_stale = F.col("time_ms") < before.closed_until_ms
+        on_time, late, releases = events.where(~is_stale), events.where(is_stale), None
+        if "seq_no" in events.columns:
+            waiting = self.states.waiting_windows()
+            if self.settings.shards:
+                clocks_ms = {shard: before.clocks_ms.get(shard, 0) for shard in self.settings.shards}
+                closings = SlowestShardClosings(on_time, window_ms, waiting, clocks_ms, progress.closed_until_ms)
+            else:
+                closings = WindowClosings(on_time, window_ms, waiting)
+            late = late.unionByName(closings.late().drop("window_end_ms"))
+            on_time, releases = closings.on_time(), closings.releases
+        self.late_events.append(late, batch_name(self.states.version + 1))
+
+        unreported_after_ms = 0 if rules.has_closures else self._loaded_after_window_ms if rules.has_controls else None
+        self.states.advance(rules.route(on_time), rules.context, progress, releases, unreported_after_ms)
+        self._deliver()
+
+    def _close_all_windows(self) -> None:
+        before = self.states.progress
+        last_ms = self.states.waiting_windows().agg(F.max("window_end_ms")).first()[0] or 0
+        after = Progress(_END_OF_INPUT, None, max(before.closed_until_ms, last_ms), before.clocks_ms, before.arrived_ms)
+        nothing = self.spark.read.schema(EVENTS).parquet().drop("seq_no")
+        self._step(nothing, self._rules_at(before.arrived_ms), after)
+
+    def _summary(self, rows: DataFrame) -> _Summary:
+        """The range of the rows' arrivals, and the clocks after them. One row per shard waited for is collected."""
+        before, shards = self.states.progress, list(self.settings.shards)
+        shard = F.when(F.col("shard_id").isin(shards), F.col("shard_id")) if shards else F.lit("")
+        arrived = epoch_millis("arrived_at") if "arrived_at" in rows.columns else F.lit(before.arrived_ms)
+        event_time = F.expr(f"if({IS_USABLE}, time_ms, 0)")
+        groups = rows.groupBy(shard).agg(F.max(event_time), F.min(arrived), F.max(arrived)).collect()
+        reached = {name: clock_ms for name, clock_ms, _, _ in groups}
+        arrivals = [arrival for group in groups for arrival in group[2:]] or [before.arrived_ms]
+        clocks_ms = {name: max(before.clocks_ms.get(name, 0), reached.get(name, 0)) for name in shards or [""]}
+        return _Summary(min(arrivals), max(arrivals), clocks_ms)
+
+    def _rules_at(self, arrived_ms: int) -> LoadedRules:
+        """The loaded rules, or a new load if those have run out or another refresh interval has begun."""
+        rules, refresh_ms = self._rules, self.settings.refresh_ms
+        now_ms = arrived_ms if self.settings.ttl_clock == "arrival" else int(time.time() * 1000)
+        is_due = refresh_ms == 0 or (refresh_ms is not None and now_ms // refresh_ms > self._loaded_ms // refresh_ms)
+        if rules is None or is_due or (rules.valid_until_ms is not None and rules.valid_until_ms <= arrived_ms):
+            self._loaded_ms, self._loaded_after_window_ms = now_ms, self.states.progress.closed_until_ms
+            self._rules = self.load_rules(arrived_ms)
         return self._rules
 
-    def _deliver(self, micro_batch: DataFrame, number: int) -> None:
-        with cached(micro_batch) as alerts:
-            # Counting runs the whole batch, so the state is committed even if every sink has it already.
-            if alerts.count():
-                for sink in self.sinks:
-                    sink(alerts, batch_name(number))
+    def _deliver(self) -> None:
+        alerts = self.states.alerts()
+        if self.states.version and not alerts.isEmpty():
+            for sink in self.sinks:
+                sink(alerts, batch_name(self.states.version))

@@ -36,6 +36,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def as_events(rows: DataFrame, quarantine: BatchFolder, batch: str) -> Iterator[DataFrame]:
+    """A micro-batch of events or bus records as `cached` events.
+
+    Rejected records go to `quarantine`. They still count as arrivals, so they stay as events that are not usable.
+    """
+    if "payload" not in rows.columns:
+        with cached(rows) as events:
+            yield events
+        return
+    with cached(decode_records(rows)) as decoded:
+        quarantine.append(decoded.where(REJECTED).drop("eoi_id", "time_ms"), batch)
+        yield decoded.selectExpr("record_no AS seq_no", "eoi_id", "time_ms", "arrived_at", "shard_id")
+
+
 def ingest_records(records: DataFrame, folder: str, feed: Feed = ()) -> Landing:
     """Land the bus records that earlier runs on `folder` have not seen."""
     return _ingest(decode_records(records), "payload", LANDED_RECORDS, REJECTED_RECORDS, folder, feed)

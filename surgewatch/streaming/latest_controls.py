@@ -4,22 +4,19 @@ from pyspark.sql import DataFrame
 
 from surgewatch.functions.times import epoch_millis
 from surgewatch.operators.controls import latest_states
-from surgewatch.sinks.folders import SnapshotFolder
+from surgewatch.schemas import CONTROL_RECORDS
+from surgewatch.sinks.folders import BucketedFolder
 from surgewatch.streaming.replay import Feed, for_each_batch
 
 
-def track_latest_controls(records: DataFrame, folder: str, feed: Feed = ()) -> SnapshotFolder:
+def track_latest_controls(records: DataFrame, folder: str, feed: Feed = (), n_buckets: int = 32) -> BucketedFolder:
     """Upsert each micro-batch of control records into a table keyed by rule, and return that table.
 
     The upsert keeps the further of the two states, so replayed records and repeated batches change nothing.
+    Choose `n_buckets` well above the number of rules in a usual batch, so that most buckets stay untouched.
     """
-    spark = records.sparkSession
     states = records.select("rule_id", "breach_start", "breach_level", epoch_millis("emitted_at").alias("since_ms"))
-    table = SnapshotFolder(spark, f"{folder}/latest_controls")
-    table.seed(spark.createDataFrame([], states.schema))
-
-    def upsert(rows: DataFrame, batch: str) -> None:
-        table.publish(latest_states(rows.unionByName(table.read())))
-
-    for_each_batch(states, upsert, f"{folder}/checkpoint", feed)
+    schema = f"{CONTROL_RECORDS}, since_ms bigint"
+    table = BucketedFolder(records.sparkSession, f"{folder}/latest_controls", schema, "rule_id", n_buckets)
+    for_each_batch(states, lambda rows, batch: table.merge(rows, latest_states), f"{folder}/checkpoint", feed)
     return table

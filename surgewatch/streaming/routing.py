@@ -12,7 +12,7 @@ from surgewatch.operators.rule_history import route_as_of_arrival
 from surgewatch.operators.rules import RuleBook
 from surgewatch.schemas import NO_RULE
 from surgewatch.sinks.folders import BatchFolder
-from surgewatch.streaming.detector import LoadedRules
+from surgewatch.streaming.detector import LoadedRules, RuleLoader
 from surgewatch.streaming.replay import Feed, for_each_batch
 
 ROUTING_COUNTS = "refresh_ms bigint, rule_id string, event_total bigint, stale_total bigint"
@@ -21,11 +21,15 @@ ROUTING_COUNTS = "refresh_ms bigint, rule_id string, event_total bigint, stale_t
 StoreReader = Callable[[], tuple[DataFrame, DataFrame]]
 
 
-def rules_as_of_arrival(read_store: StoreReader, refresh_ms: int = HOUR_MS) -> LoadedRules:
-    """Rules for the detector under which an event keeps the rule that it got on arrival."""
-    mappings, level_rows = read_store()
-    route = partial(route_as_of_arrival, mappings=mappings, level_rows=level_rows, refresh_ms=refresh_ms)
-    return replace(LoadedRules.of(RuleBook.from_tables(mappings, level_rows)), route=route)
+def rules_as_of_arrival(read_store: StoreReader, refresh_ms: int = HOUR_MS) -> RuleLoader:
+    """A loader of rules for the detector under which an event keeps the rule that it got on arrival."""
+
+    def load(arrived_ms: int) -> LoadedRules:
+        mappings, level_rows = read_store()
+        route = partial(route_as_of_arrival, mappings=mappings, level_rows=level_rows, refresh_ms=refresh_ms)
+        return replace(LoadedRules.of(RuleBook.from_tables(mappings, level_rows)), route=route)
+
+    return load
 
 
 def count_stale_routes(

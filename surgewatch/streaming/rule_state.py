@@ -1,113 +1,235 @@
-"""The stateful step of live detection: buffer each rule's open windows, and visit the ones that have closed."""
+"""The state of incremental detection, as versioned tables that streams, daily runs and backfills share.
+
+Events are kept in parcels, one per rule and window, counted per millisecond. A version has four parts:
+
+* `rules`: each rule's watch, and what it has just fired.
+* `waiting`: the parcels of open windows, with the levels that were in force when each got its first event.
+* `near`: the held events that the known levels can reach. These are read at every step.
+* `far`: the later events of running breaches. Each version adds only its own, and they are read again only
+  if an edit gives a rule a greater count. So nothing is cut off, and a step's work does not grow with the past.
+"""
 
 import json
-from collections.abc import Iterator
-from functools import partial
+import time
+from dataclasses import asdict, dataclass, field
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from surgewatch.functions.times import HOUR_MS
-from surgewatch.operators.timeline import count_ticks
+from surgewatch.functions.times import window_end
+from surgewatch.operators.timeline import DEFAULT_PAGE_SIZE, PAGE_SIZE_SETTING, count_ticks
 from surgewatch.plans.lookup import Lookup
+from surgewatch.plans.workspace import checkpoint
+from surgewatch.schemas import ALERTS
 from surgewatch.settings import Settings
-from surgewatch.streaming.watch import WATCH_STATE, Firing, Level, Watch
+from surgewatch.sinks.folders import batch_name, last_number, read_text, staged, write_text
+from surgewatch.streaming.thinning import thin
+from surgewatch.streaming.visits import JUDGED_RULES, TERMS, Sweep
 
-PARCELS = "rule_id string, times array<bigint>, copies array<bigint>, levels string, control_is_open boolean"
+# An alert with its occasion: the expiry clock, the arrival that closed the window, the rule set and the input.
+LIVE_ALERTS = f"{ALERTS}, fired_ms bigint, closing_seq_no bigint, rule_set string, input_batch string"
 
-_STATE = f"levels string, control_is_open boolean, open_times binary, open_copies binary, {WATCH_STATE}"
-_FIRED = (
-    "rule_id string, episode_no int, level_no int, event_count int, "
-    "start_ms bigint, end_ms bigint, breach_start bigint, detected_ms bigint"
-)
+_PARCELS = f"rule_id string, window_end_ms bigint, ticks array<struct<time_ms: bigint, copies: bigint>>, terms {TERMS}"
 
 
-def pack_parcels(events: DataFrame, context: Lookup) -> DataFrame:
-    """Pack routed events into one row of `PARCELS` per rule and hour, with the rule's context.
+@dataclass(frozen=True)
+class Progress:
+    """How far the input has been taken in.
 
-    Events are counted per millisecond across the cluster first. However hot a rule is, the task that holds
-    its state thus gets at most a thousand numbers per second of event time.
+    Attributes:
+        batch: The name of the latest input.
+        paused_ms: The arrival time from which on that input is still to be judged, if any of it is.
+        closed_until_ms: The end of the last closed window.
+        clocks_ms: The greatest event time of each shard that is waited for, or of all under the empty name.
+        arrived_ms: The greatest arrival time.
     """
-    parcels = (
-        count_ticks(events, ["rule_id"])
-        .groupBy("rule_id", F.expr(f"time_ms div {HOUR_MS}"))
-        .agg(F.expr("collect_list(struct(time_ms, copies)) AS ticks"))
-    )
-    return context.join_to(parcels, costly=True).selectExpr(
-        "rule_id", "ticks.time_ms AS times", "ticks.copies", "to_json(levels) AS levels", "control_is_open"
-    )
 
+    batch: str | None = None
+    paused_ms: int | None = None
+    closed_until_ms: int = 0
+    clocks_ms: dict[str, int] = field(default_factory=dict)
+    arrived_ms: int = 0
+
+
+class RuleStates:
+    """The versions under `path`, which has one writer at a time. A version appears whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str, settings: Settings) -> None:
+        self.spark = spark
+        self.path = path
+        self.settings = settings
+        self.version = last_number(spark, self._folder)
+        self.progress = Progress()
+        if self.version:
+            self.progress = Progress(**json.loads(read_text(spark, f"{self._folder(self.version)}/_progress.json")))
+
+    def advance(
+        self,
+        events: DataFrame,
+        context: DataFrame,
+        progress: Progress,
+        releases: Lookup | None = None,
+        unreported_after_ms: int | None = None,
+    ) -> None:
+        """Take in events (rule_id, time_ms) of windows that were open, and visit those that `progress` closes.
+
+        `context` is that of `LoadedRules`, `releases` that of `WindowClosings`, and `Sweep` explains the rest.
+        """
+        clocks = {"event": progress.closed_until_ms, "arrival": progress.arrived_ms, "processing": time.time() * 1000}
+        now_ms = int(clocks[self.settings.ttl_clock])
+        sweep = Sweep(self.settings, self.version + 1, progress.closed_until_ms, now_ms, unreported_after_ms)
+        known = self._rules().select("rule_id", "watch", "near").unionByName(context, allowMissingColumns=True)
+        fresh = checkpoint(self._with_waiting(events))
+        closed, held = fresh.where(F.col("window_end_ms") <= progress.closed_until_ms), self._parcels("near")
+
+        page_size = int(self.spark.conf.get(PAGE_SIZE_SETTING, str(DEFAULT_PAGE_SIZE)))
+        busy = Lookup(_busy_rules(known, closed, held, page_size), ["rule_id"])
+        if not busy.is_empty:
+            held = held.unionByName(self._far_parcels(busy.rows.where("recall")))
+        ticks = closed.unionByName(held).drop("terms")
+        if not busy.is_empty:
+            crowded, ticks = (busy.join_to(ticks, how, spread_by="window_end_ms") for how in ("left_semi", "left_anti"))
+            thinned = thin(crowded, busy.rows.select("rule_id", "levels"), self.settings.window_ms, page_size)
+            ticks = ticks.unionByName(thinned, allowMissingColumns=True)
+
+        with staged(self.spark, self._folder(sweep.version)) as folder:
+            sweep.judge(_gathered(known, _visits(closed, releases, sweep), ticks)).write.parquet(f"{folder}/part=rules")
+            rules = self.spark.read.schema(JUDGED_RULES).parquet(f"{folder}/part=rules")
+            _shelved(fresh.unionByName(held), rules, context, sweep).write.parquet(folder, "append", "part")
+            write_text(self.spark, f"{folder}/_progress.json", json.dumps(asdict(progress)))
+        self.version, self.progress = sweep.version, progress
+
+    def alerts(self) -> DataFrame:
+        """The `LIVE_ALERTS` of the latest step."""
+        return (
+            self._rules()
+            .selectExpr("true AS breached", "rule_id", "inline(fired)")
+            .withColumns({"span_ms": F.expr("end_ms - start_ms"), "input_batch": F.lit(self.progress.batch)})
+            .select(*(column.split()[0] for column in LIVE_ALERTS.split(", ")))
+        )
+
+    def waiting_windows(self) -> DataFrame:
+        """The `window_end_ms` of each parcel that waits for its window to close."""
+        return self._parcels("waiting").select("window_end_ms")
+
+    def held_events(self) -> DataFrame:
+        """Rows (rule_id, time_ms, copies) of all events that rules still hold from closed windows."""
+        parcels = self._parcels("near").unionByName(self._far_parcels(self._rules().where("near IS NOT NULL")))
+        return parcels.selectExpr("rule_id", "inline(ticks)")
+
+    def _with_waiting(self, events: DataFrame) -> DataFrame:
+        """The waiting parcels and the new events, merged. New windows have no `terms` yet."""
+        ticks = count_ticks(events, ["rule_id"]).select(
+            "rule_id",
+            window_end("time_ms", self.settings.window_ms).alias("window_end_ms"),
+            F.array(F.struct("time_ms", "copies")).alias("ticks"),
+        )
+        return (
+            ticks.unionByName(self._parcels("waiting"), allowMissingColumns=True)
+            .groupBy("rule_id", "window_end_ms")
+            .agg(F.expr("sort_array(flatten(collect_list(ticks))) AS ticks"), F.expr("first(terms, true) AS terms"))
+        )
+
+    def _far_parcels(self, rules: DataFrame) -> DataFrame:
+        """The far shelves of the current breaches of some rules (rule_id, near)."""
+        oldest = rules.agg(F.min("near.version")).first()[0]
+        if oldest is None:
+            return self._parcels("far").limit(0)
+        shelves = self.spark.read.schema(f"{_PARCELS}, version bigint, part string").parquet(self.path)
+        return (
+            shelves.where(f"part = 'far' AND version BETWEEN {oldest} AND {self.version}")
+            .join(rules.select("rule_id", "near"), "rule_id")
+            .where("version >= near.version")
+            .drop("version", "part", "near")
+        )
+
+    def _rules(self) -> DataFrame:
+        return self._part("rules", JUDGED_RULES)
+
+    def _parcels(self, part: str) -> DataFrame:
+        return self._part(part, _PARCELS)
 
-def watch_rules(parcels: DataFrame, settings: Settings) -> DataFrame:
-    """The levels that fire in a stream of parcels, each stamped with the `clock_ms` of its batch."""
-    # The watermark counts windows instead of milliseconds, because pandas cannot hold a time after 2262.
-    clock = F.expr(f"timestamp_millis(clock_ms div {settings.window_ms} + 1)")
+    def _part(self, part: str, schema: str) -> DataFrame:
+        folders = [self._folder(self.version)] if self.version else []
+        return self.spark.read.schema(f"{schema}, part string").parquet(*folders).where(f"part = '{part}'").drop("part")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={batch_name(version)}"
+
+
+def _busy_rules(known: DataFrame, closed: DataFrame, held: DataFrame, page_size: int) -> DataFrame:
+    """The visited rules that have too many ticks for one task, or must `recall` their far shelf, with all levels."""
     return (
-        parcels.withColumn("clock", clock)
-        .withWatermark("clock", "1 millisecond")
+        known.select("rule_id", "near", "terms")
+        .unionByName(closed.selectExpr("rule_id", "terms", "size(ticks) AS new_ticks"), allowMissingColumns=True)
+        .unionByName(held.selectExpr("rule_id", "size(ticks) AS held_ticks"), allowMissingColumns=True)
         .groupBy("rule_id")
-        .applyInPandasWithState(
-            partial(_advance_rule, settings), _FIRED, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        .agg(
+            F.expr("array_distinct(flatten(collect_set(terms.levels))) AS levels"),
+            F.expr("first(near, true) AS near"),
+            F.expr("sum(new_ticks) + coalesce(sum(held_ticks), 0) AS ticks"),
         )
+        .withColumn("recall", F.expr("array_max(levels.event_count) > near.count"))
+        .where(f"ticks > {page_size} OR ticks > 0 AND recall")
     )
 
 
-def _advance_rule(
-    settings: Settings, key: tuple[str | None], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Add a rule's new parcels to its open windows, and visit those that the clock has closed.
+def _visits(closed: DataFrame, releases: Lookup | None, sweep: Sweep) -> DataFrame:
+    """Rows (rule_id, visit). A window that no known arrival closed is visited at the sweep's own time."""
+    visits = closed.drop("ticks")
+    if releases is None:
+        visits = visits.selectExpr("*", "bigint(NULL) AS released_ms", "bigint(NULL) AS released_by")
+    else:
+        visits = releases.join_to(visits, "left", spread_by="rule_id")
+    moments = {"event": "window_end_ms", "arrival": "released_ms", "processing": "NULL"}
+    moment = f"coalesce({moments[sweep.settings.ttl_clock]}, {sweep.now_ms}L) AS moment"
+    return visits.selectExpr("rule_id", f"struct(window_end_ms, {moment}, released_by, terms) AS visit")
+
+
+def _gathered(known: DataFrame, visits: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The input of `Sweep.judge`, in one shuffle. A rule that has neither visits nor a past is left out."""
+    thinned = "if(rank IS NULL, NULL, struct(rank, time_ms, copies))"
+    if "rank" not in ticks.columns:
+        thinned = "CAST(NULL AS struct<rank: bigint, time_ms: bigint, copies: bigint>)"
+    facts = [name for name in known.columns if name != "rule_id"]
+    return (
+        known.unionByName(visits, allowMissingColumns=True)
+        .unionByName(ticks.selectExpr("rule_id", "ticks", f"{thinned} AS thinned"), allowMissingColumns=True)
+        .groupBy("rule_id")
+        .agg(
+            *(F.first(name, ignorenulls=True).alias(name) for name in facts),
+            F.expr("sort_array(collect_list(visit)) AS visits"),
+            F.expr("flatten(sort_array(collect_list(ticks))) AS ticks"),
+            F.expr("sort_array(collect_set(thinned)) AS thinned"),
+        )
+        .where("size(visits) > 0 OR watch.episode_no > 0 OR watch.written_ms IS NOT NULL")
+        .selectExpr(
+            "rule_id",
+            *facts,
+            "concat(ticks.time_ms, thinned.time_ms) AS times",
+            "concat(ticks.copies, thinned.copies) AS copies",
+            "thinned.rank AS ranks",
+            "visits.window_end_ms AS window_ends",
+            "visits.moment AS moments",
+            "visits.released_by AS closers",
+            "filter(visits, visit -> visit.terms IS NOT NULL) AS older_terms",
+        )
+    )
+
 
-    Windows are judged by the levels and the control that came with the rule's newest parcel. The rows that
-    carry nothing but the clock have no rule and need no state.
-    """
-    if key[0] is None:
-        return
-    levels, control_is_open, open_times, open_copies, *saved = state.getOption or (None, None, b"", b"")
-    times, copies = [np.frombuffer(open_times, np.int64)], [np.frombuffer(open_copies, np.int64)]
-    clock_ms = state.getCurrentWatermarkMs() * settings.window_ms
-    # The watermark trails by one micro-batch. A parcel's own clock lets its windows close without that wait.
-    for chunk in () if state.hasTimedOut else chunks:
-        times.extend(chunk["times"].values)
-        copies.extend(chunk["copies"].values)
-        newest = chunk["clock_ms"].values.argmax()
-        if chunk["clock_ms"].values[newest] >= clock_ms:
-            clock_ms = int(chunk["clock_ms"].values[newest])
-            levels, control_is_open = chunk["levels"].values[newest], bool(chunk["control_is_open"].values[newest])
-
-    times, copies = np.concatenate(times), np.concatenate(copies)
-    order = times.argsort()
-    times, copies = times[order], copies[order]
-    closed = times.searchsorted(settings.open_from(clock_ms))
-    watch = Watch(*saved)
-    fired = _visit_windows(watch, times[:closed], copies[:closed], levels, control_is_open, settings, state)
-
-    still_open = times[closed:].tobytes(), copies[closed:].tobytes()
-    state.update((levels, control_is_open, *still_open, *vars(watch).values()))
-    if closed < len(times):
-        # Wake up when the oldest open window closes, even if the rule gets no further event.
-        state.setTimeoutTimestamp(int(times[closed]) // settings.window_ms + 1)
-    if fired:
-        yield pd.DataFrame([(key[0], *firing) for firing in fired], columns=["rule_id", *Firing._fields])
-
-
-def _visit_windows(
-    watch: Watch,
-    times: np.ndarray,
-    copies: np.ndarray,
-    levels_json: str,
-    control_is_open: bool,
-    settings: Settings,
-    state: GroupState,
-) -> list[Firing]:
-    levels = [Level(**level) for level in json.loads(levels_json)]
-    window_ends, starts = np.unique((times // settings.window_ms + 1) * settings.window_ms, return_index=True)
-    bounds = [*starts.tolist(), len(times)]
-    fired = []
-    for end_ms, low, high in zip(window_ends.tolist(), bounds, bounds[1:]):
-        now_ms = end_ms if settings.ttl_clock == "event" else state.getCurrentProcessingTimeMs()
-        if watch.arm(now_ms, settings.ttl_ms, control_is_open):
-            fired += watch.visit(times[low:high].tolist(), copies[low:high].tolist(), levels, end_ms, now_ms)
-    return fired
+def _shelved(parcels: DataFrame, rules: DataFrame, context: DataFrame, sweep: Sweep) -> DataFrame:
+    """What is left of the parcels after the visits, each with the `part` of the version that it goes to."""
+    is_open = F.col("window_end_ms") > sweep.closed_until_ms
+    waiting = (
+        parcels.where(is_open)
+        .join(context.selectExpr("rule_id", "terms AS current_terms"), "rule_id", "left")
+        .selectExpr("rule_id", "window_end_ms", "ticks", "coalesce(terms, current_terms) AS terms", "'waiting' AS part")
+    )
+    held = (
+        parcels.where(~is_open)
+        .join(rules.selectExpr("rule_id", "watch.hold_from_ms", "near.until_ms"), "rule_id", "left")
+        .withColumn("ticks", F.expr("filter(ticks, tick -> tick.time_ms >= coalesce(hold_from_ms, 0))"))
+        .where("size(ticks) > 0")
+        .selectExpr("rule_id", "window_end_ms", "ticks", "if(ticks[0].time_ms > until_ms, 'far', 'near') AS part")
+    )
+    return waiting.unionByName(held, allowMissingColumns=True)

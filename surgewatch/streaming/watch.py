@@ -1,17 +1,19 @@
-"""The keyed state of live detection: what one rule remembers from one closed window to the next.
+"""What one rule remembers from one closed window to the next, and how a visit changes that.
 
-The rules of the game are stated in `operators.detection`, whose results this state reproduces.
+The rules of the game are stated in `operators.detection`, whose results this state reproduces. Events are not
+part of it: a watch only says from which time on they are held, and looks them up in `Ticks`.
 """
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from itertools import accumulate
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+
 WATCH_STATE = (
-    "episode_no int, written_ms bigint, breach_start bigint, top_level int, "
-    "times array<bigint>, ranks array<bigint>"
+    "episode_no int, top_level int, breach_start bigint, written_ms bigint, hold_from_ms bigint, "
+    "opened_ms bigint, opened_window_ms bigint"
 )
 
 
@@ -35,70 +37,95 @@ class Firing(NamedTuple):
     detected_ms: int
 
 
+class Ticks:
+    """A rule's events as ascending `times`, each with its number of `copies`.
+
+    `ranks` counts the events before each tick. Where it is given, ticks may be missing, and a run that would
+    end in a missing one is not found.
+    """
+
+    def __init__(self, times: np.ndarray, copies: np.ndarray, ranks: np.ndarray | None = None) -> None:
+        self.times = times
+        self.ranks = np.cumsum(copies) - copies if ranks is None else ranks
+        self._next_ranks = self.ranks + copies
+        self._runs: dict[Level, tuple[list[int], list[int]]] = {}
+
+    def run_ends(self, starts: np.ndarray, count: int) -> np.ndarray:
+        """The tick in which the `count` events from each of the ticks `starts` end, or -1."""
+        last = self.ranks[starts] + (count - 1)
+        ends = self.ranks.searchsorted(last, "right") - 1
+        return np.where(last < self._next_ranks[ends], ends, -1)
+
+    def runs(self, level: Level) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last tick of every run that meets a level."""
+        ends = self.run_ends(np.arange(len(self.times)), level.event_count)
+        starts = np.flatnonzero((ends >= 0) & (self.times[ends] - self.times <= level.duration_ms))
+        return starts, ends[starts]
+
+    def earliest_run(self, level: Level, from_ms: int, before_ms: int) -> tuple[int, int] | None:
+        """The first and last time of the earliest run that meets a level within a span of time."""
+        if level not in self._runs:
+            self._runs[level] = tuple(self.times[ticks].tolist() for ticks in self.runs(level))
+        starts, ends = self._runs[level]
+        run = bisect_left(starts, from_ms)
+        return (starts[run], ends[run]) if run < len(starts) and ends[run] < before_ms else None
+
+    def nth_time(self, from_ms: int, count: int) -> int | None:
+        """The time of the `count`-th event from a time on, if there are that many."""
+        first = self.times.searchsorted(from_ms)
+        end = self.run_ends(first, count) if first < len(self.times) else -1
+        return int(self.times[end]) if end >= 0 else None
+
+
 @dataclass
 class Watch:
-    """One rule's state; `written_ms` is when it was armed or last fired.
+    """One rule's state.
 
-    Held events are kept as their distinct `times`. `ranks[i]` counts the events before `times[i]`, and the
-    last entry counts them all. Between visits the lists are no longer than the rule's greatest count.
+    `written_ms` is when it was armed or last fired. Its latest breach opened at `opened_ms`, in the window that
+    ends at `opened_window_ms`; both outlive that breach, whose control may still be open.
     """
 
     episode_no: int = 0
-    written_ms: int | None = None
-    breach_start: int | None = None
     top_level: int = -1
-    times: list[int] = field(default_factory=list)
-    ranks: list[int] = field(default_factory=lambda: [0])
-
-    def arm(self, now_ms: int, ttl_ms: int | None, control_is_open: bool) -> bool:
-        """Let the state expire if it is due, and say whether the rule may be judged.
-
-        Live state outranks the control tables, which trail it. They are only heeded when there is none: an
-        open control then keeps the rule silent until somebody closes it.
-        """
-        if self.written_ms is not None and (ttl_ms is None or now_ms - self.written_ms < ttl_ms):
-            return True
-        if control_is_open or self.breach_start is not None:
-            self.breach_start, self.top_level, self.times, self.ranks = None, -1, [], [0]
-        self.written_ms = None if control_is_open else now_ms
+    breach_start: int | None = None
+    written_ms: int | None = None
+    hold_from_ms: int = 0
+    opened_ms: int | None = None
+    opened_window_ms: int | None = None
+
+    def is_live(self, now_ms: int, ttl_ms: int | None) -> bool:
+        """Whether the state has been written within its time to live. It then outranks the control tables."""
+        return self.written_ms is not None and (ttl_ms is None or now_ms - self.written_ms < ttl_ms)
+
+    def expire(self, before_ms: int) -> None:
+        """Forget a breach, if there is one, and with it the events before a time."""
+        if self.breach_start is not None:
+            self.breach_start, self.top_level, self.hold_from_ms = None, -1, before_ms
+        self.written_ms = None
+
+    def arm(self, window_start_ms: int, window_end_ms: int, now_ms: int, control_is_open: bool) -> bool:
+        """For a state that is not live: say whether a window is judged. An open control loses it its events."""
+        self.expire(window_start_ms)
+        if control_is_open:
+            self.hold_from_ms = window_end_ms
+        else:
+            self.written_ms = now_ms
         return not control_is_open
 
-    def visit(
-        self, times: list[int], copies: list[int], levels: Sequence[Level], window_end_ms: int, now_ms: int
-    ) -> list[Firing]:
-        """Take in a closed window, as ascending times with their numbers of events, and try the levels."""
-        first_new = len(self.times)
-        self.times += times
-        self.ranks += accumulate(copies, initial=self.ranks.pop())
-
+    def visit(self, ticks: Ticks, levels: Sequence[Level], window_end_ms: int, now_ms: int) -> list[Firing]:
+        """Try the remaining levels on the held events up to the end of a closed window."""
         fired = []
         for level in levels[self.top_level + 1 :]:
-            start = self._first_run(first_new, level) if level.level_no == 0 else 0
-            if start is None:
-                self._keep(window_end_ms - level.duration_ms, level.event_count)
-                return []
-            end = bisect_right(self.ranks, self.ranks[start] + level.event_count - 1) - 1
-            if end < len(self.times) and self.times[end] - self.times[start] <= level.duration_ms:
-                if level.level_no == 0:
-                    self.episode_no, self.breach_start = self.episode_no + 1, self.times[start]
-                self.top_level, self.written_ms = level.level_no, now_ms
-                run = level.level_no, level.event_count, self.times[start], self.times[end]
-                fired.append(Firing(self.episode_no, *run, self.breach_start, window_end_ms))
-
-        remaining_counts = (level.event_count for level in levels[self.top_level + 1 :])
-        self._keep(self.breach_start, max(remaining_counts, default=1))
+            run = ticks.earliest_run(level, self.hold_from_ms, window_end_ms)
+            if level.level_no == 0:
+                if run is None:
+                    self.hold_from_ms = max(self.hold_from_ms, window_end_ms - level.duration_ms)
+                    return []
+                self.episode_no, self.breach_start = self.episode_no + 1, run[0]
+                self.opened_ms, self.opened_window_ms = now_ms, window_end_ms
+            elif run is None or run[0] != ticks.times[ticks.times.searchsorted(self.hold_from_ms)]:
+                continue
+            self.top_level, self.written_ms = level.level_no, now_ms
+            fired.append(Firing(self.episode_no, *level[:2], *run, self.breach_start, window_end_ms))
+        self.hold_from_ms = self.breach_start
         return fired
-
-    def _first_run(self, first_new: int, level: Level) -> int | None:
-        """Index at which the earliest run starts that ends at a new time and meets the level."""
-        for end in range(first_new, len(self.times)):
-            start = bisect_left(self.times, self.times[end] - level.duration_ms)
-            if self.ranks[end + 1] - self.ranks[start] >= level.event_count:
-                return start
-        return None
-
-    def _keep(self, from_ms: int, needed: int) -> None:
-        """Hold on to the first `needed` events from `from_ms` on; no level can ever ask for a later one."""
-        first = bisect_left(self.times, from_ms)
-        last = bisect_left(self.ranks, self.ranks[first] + needed)
-        self.times, self.ranks = self.times[first:last], self.ranks[first : last + 1]

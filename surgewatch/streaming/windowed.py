@@ -21,8 +21,7 @@ from surgewatch.operators.enrichment import usable
 from surgewatch.operators.lateness import WindowClosings
 from surgewatch.settings import Settings
 from surgewatch.sinks.folders import BatchFolder, batch_name
-from surgewatch.sources.events import ACCEPTED, REJECTED, decode_records
-from surgewatch.streaming.ingest import REJECTED_RECORDS, cached
+from surgewatch.streaming.ingest import REJECTED_RECORDS, as_events
 from surgewatch.streaming.replay import Feed, drain, started
 
 
@@ -86,15 +85,9 @@ class WindowedStream(ABC):
 
     def _take_in(self, rows: DataFrame, number: int) -> None:
         batch = batch_name(number)
-        if self._admitted.has(batch):
-            return
-        if "payload" not in rows.columns:
-            self._admit(usable(rows), batch)
-            return
-        with cached(decode_records(rows)) as decoded:
-            self.quarantine.append(decoded.where(REJECTED).drop("eoi_id", "time_ms"), batch)
-            accepted = decoded.where(ACCEPTED)
-            self._admit(accepted.selectExpr("record_no AS seq_no", "eoi_id", "time_ms", "arrived_at"), batch)
+        if not self._admitted.has(batch):
+            with as_events(rows, self.quarantine, batch) as events:
+                self._admit(usable(events).drop("shard_id"), batch)
 
     def _admit(self, events: DataFrame, batch: str) -> None:
         on_time = events.where(F.col("time_ms") >= self.settings.open_from(self._clock_ms))

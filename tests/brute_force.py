@@ -8,23 +8,25 @@ MAX_TIME_MS = 253402300799999
 HOUR_MS = 3_600_000
 
 
-def judge(times, levels, window_ms, ttl_ms=None, blocked_since_us=None, closures_us=None):
-    """Visit one rule's windows; `levels` are (count, duration) pairs.
+def judge(times, levels, window_ms, ttl_ms=None, blocked_since_us=None, closures_us=None, clock=lambda end_ms: end_ms):
+    """Visit one rule's windows; `levels` are (count, duration) pairs, or a function from a window's end to them.
 
-    With `closures_us`, an expired breach blocks the rule until a closure has been picked up. Returns tuples
+    With `closures_us`, an expired breach blocks the rule until a closure has been picked up. `clock` gives the
+    time of a window's visit. Returns tuples
     (episode_no, level_no, event_count, start_ms, end_ms, span_ms, breach_start, detected_ms).
     """
     alerts, held, top, breach_start, episode_no, opened_ms, fired_ms = [], [], -1, None, 0, None, None
     for end_ms, window in groupby(sorted(times), lambda time: (time // window_ms + 1) * window_ms):
-        if breach_start is not None and ttl_ms is not None and end_ms - fired_ms >= ttl_ms:
+        now_ms, in_force = clock(end_ms), levels(end_ms) if callable(levels) else levels
+        if breach_start is not None and ttl_ms is not None and now_ms - fired_ms >= ttl_ms:
             held, top, breach_start = [], -1, None
             blocked_since_us = None if closures_us is None else opened_ms * 1000
         if blocked_since_us is not None:
-            if not any(blocked_since_us <= at <= end_ms // HOUR_MS * HOUR_MS * 1000 for at in closures_us):
+            if not any(blocked_since_us <= at <= now_ms // HOUR_MS * HOUR_MS * 1000 for at in closures_us):
                 continue
             blocked_since_us = None
         held += window
-        for level_no, (count, duration) in enumerate(levels):
+        for level_no, (count, duration) in enumerate(in_force):
             if level_no <= top or (level_no > 0 and breach_start is None):
                 continue
             starts = range(len(held) - count + 1)
@@ -32,11 +34,11 @@ def judge(times, levels, window_ms, ttl_ms=None, blocked_since_us=None, closures
                 first, last = held[start], held[start + count - 1]
                 if last - first <= duration:
                     if level_no == 0:
-                        episode_no, breach_start, opened_ms = episode_no + 1, first, end_ms
-                    top, fired_ms = level_no, end_ms
+                        episode_no, breach_start, opened_ms = episode_no + 1, first, now_ms
+                    top, fired_ms = level_no, now_ms
                     alerts.append((episode_no, level_no, count, first, last, last - first, breach_start, end_ms))
                     break
-        cutoff = end_ms - levels[0][1] if breach_start is None else breach_start
+        cutoff = end_ms - in_force[0][1] if breach_start is None else breach_start
         held = [time for time in held if time >= cutoff]
     return alerts
 

@@ -1,9 +1,11 @@
 """Brute-force results of the queries that are sequential or parse JSON, and so have no SQL statement."""
 
 import json
+from bisect import bisect_left
 from collections import defaultdict
 from datetime import datetime, timedelta
 from functools import cached_property
+from itertools import accumulate
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -74,6 +76,14 @@ class Inputs:
         ]
         return brute_force.on_time(accepted, WINDOW_MS)
 
+    @cached_property
+    def last_arrival_ms(self):
+        return max(micros(row.arrived_at) for row, *_ in self.decoded_records) // 1000
+
+    @cached_property
+    def closures(self):
+        return grouped((row.rule_id, micros(row.closed_at)) for row in self.table("breach_closures") if row.closed_at)
+
     @cached_property
     def line_events(self):
         decoded = (brute_force.decode(row.line_text) for row in self.table("event_lines"))
@@ -226,11 +236,108 @@ def bus_breach_job(inputs):
     return [(True, rule_id, *rest) for rule_id, _, *rest in alerts if rule_id not in inputs.breached_since]
 
 
-def live_breach_service(inputs):
+def life_on_arrival_clock(inputs):
+    """(rule_id, alert, fired_ms, closed_us) for each alert, where fired_ms is None if the end of input fired it."""
     events = inputs.on_time_bus_events
-    open_from = (max((event[3] for event in events), default=0) // WINDOW_MS - 1) * WINDOW_MS
-    alerts = judge_all([event for event in events if event[3] < open_from], inputs.rules)
-    return [(True, rule_id, *rest) for rule_id, _, *rest in alerts if rule_id not in inputs.breached_since]
+    clocks = list(accumulate((event[3] for event in events), max))
+
+    def closing_ms(end_ms):
+        closer = bisect_left(clocks, end_ms + WINDOW_MS)
+        return micros(events[closer][0]) // 1000 if closer < len(events) else None
+
+    def moment(end_ms):
+        return closing_ms(end_ms) or inputs.last_arrival_ms
+
+    for rule_id, times in times_by_rule(events, inputs.rules).items():
+        levels, since = [level[1:] for level in inputs.rules[rule_id][1]], inputs.breached_since.get(rule_id)
+        for alert in brute_force.judge(times, levels, WINDOW_MS, DAY_MS, since, inputs.closures[rule_id], moment):
+            if alert[1] == 0:
+                closed_us = min((at for at in inputs.closures[rule_id] if at >= moment(alert[-1]) * 1000), default=None)
+            yield rule_id, alert, closing_ms(alert[-1]), closed_us
+
+
+def live_breach_service(inputs):
+    for rule_id, alert, fired_ms, closed_us in life_on_arrival_clock(inputs):
+        is_closed = closed_us is not None and closed_us // 1000 <= inputs.last_arrival_ms
+        if fired_ms is not None:
+            yield rule_id, *alert[:-1], "closed" if is_closed else "inprgrs"
+
+
+def stream_breach_lifecycle(inputs):
+    for rule_id, (episode, level, _, start, end, _, breach_start, _), fired_ms, closed_us in life_on_arrival_clock(inputs):
+        moments = fired_ms or inputs.last_arrival_ms, closed_us and closed_us // 1000
+        yield rule_id, episode, level, start, end, breach_start, *moments
+
+
+def slowest_shard_breach_job(inputs):
+    clocks = {row.shard_id: 0 for row, *_ in inputs.decoded_records}
+    kept, late, slowest, numbers = [], [], [], []
+    for row, outcome, source, time in sorted(inputs.decoded_records, key=lambda r: (r[0].arrived_at, r[0].record_no)):
+        if outcome == "ok":
+            (late if (time // WINDOW_MS + 2) * WINDOW_MS <= min(clocks.values()) else kept).append((source, time))
+            clocks[row.shard_id] = max(clocks[row.shard_id], time)
+            slowest.append(min(clocks.values()))
+            numbers.append(row.record_no)
+    late = times_by_rule(late, inputs.rules)
+    for rule_id, times in times_by_rule(kept, inputs.rules).items():
+        levels = [level[1:] for level in inputs.rules[rule_id][1]]
+        for _, level, _, start, end, _, _, detected_ms in brute_force.judge(times, levels, WINDOW_MS):
+            closer = [*numbers, None][bisect_left(slowest, detected_ms + WINDOW_MS)]
+            if rule_id not in inputs.breached_since:
+                yield rule_id, level, start, end, closer, len(late[rule_id])
+
+
+def database_breach_job(inputs):
+    cut_us = micros(datetime(2025, 3, 6))
+    reached = grouped((row.control_id, row.breach_level) for row in inputs.table("stored_control_levels"))
+    controls = grouped(
+        (row.rule_id, [row.breach_start, row.control_id, row.control_status, dict.fromkeys(reached[row.control_id], 0)])
+        for row in sorted(inputs.table("stored_controls"), key=lambda row: row.control_id)
+    )
+
+    def run(run_no, events):
+        active = {key: c[3] for key in controls for c in controls[key] if c[2] == "inprgrs" and c[3]}
+        silent = {key for key, levels in active.items() if max(levels) > -1}
+        for rule_id, _, level_no, *_, breach_start in judge_all(events, inputs.rules):
+            if rule_id not in silent:
+                controls[rule_id] += [[breach_start, -1, "inprgrs", {}]] if level_no == 0 else []
+                for control in (control for control in controls[rule_id] if control[2] == "inprgrs"):
+                    control[3].setdefault(level_no, run_no)
+
+    run(1, [event for event in inputs.events if event[3] * 1000 < cut_us])
+    for rule_id, control in ((key, control) for key in controls for control in controls[key]):
+        if control[2] == "inprgrs" and any(control[0] * 1000 <= at < cut_us for at in inputs.closures[rule_id]):
+            control[2] = "closed"
+    run(2, [event for event in inputs.events if event[3] * 1000 >= cut_us])
+    for rule_id in controls:
+        for breach_start, stored_id, status, levels in controls[rule_id]:
+            yield from ((rule_id, breach_start, stored_id, level, status, run_no) for level, run_no in levels.items())
+
+
+def stream_rule_edit_breaches(inputs):
+    pilot = {key: (sources, levels[:1]) for key, (sources, levels) in inputs.rules.items()}
+    sets = {"pilot": pilot, "draft": inputs.valid_drafts, "stored": inputs.rules}
+    owners = {(name, source): key for name in sets for key in sorted(sets[name]) for source in sets[name][key][0]}
+    times, seen = defaultdict(list), defaultdict(dict)
+    for arrived_at, _, source, time in brute_force.on_time(inputs.events, WINDOW_MS):
+        name = list(sets)[(arrived_at >= datetime(2025, 3, 4, 12)) + (arrived_at >= datetime(2025, 3, 7, 12))]
+        if (name, source) in owners:
+            times[owners[name, source]].append(time)
+            seen[owners[name, source]].setdefault((time // WINDOW_MS + 1) * WINDOW_MS, name)
+    for rule_id in times:
+        levels = {end_ms: [level[1:] for level in sets[name][rule_id][1]] for end_ms, name in seen[rule_id].items()}
+        for alert in brute_force.judge(times[rule_id], levels.get, WINDOW_MS):
+            yield True, rule_id, *alert[1:6], seen[rule_id][alert[-1]]
+
+
+def backfill_handover_job(inputs):
+    go_live = datetime(2025, 3, 5)
+    archive = [event for event in inputs.events if event[0] < go_live]
+    live = [event for event in brute_force.on_time(inputs.events, WINDOW_MS) if event[0] >= go_live]
+    handover_ms = max((event[3] for event in archive), default=0) - WINDOW_MS
+    for rule_id, times in times_by_rule(archive + live, inputs.rules).items():
+        for alert in brute_force.judge(times, [level[1:] for level in inputs.rules[rule_id][1]], WINDOW_MS):
+            yield True, rule_id, *alert[1:6], "backfill" if alert[-1] <= handover_ms else "live"
 
 
 def file_breach_job(inputs):
@@ -254,10 +361,9 @@ def stream_breach_episodes(inputs):
 
 
 def breach_lifecycle_job(inputs):
-    closures = grouped((row.rule_id, micros(row.closed_at)) for row in inputs.table("breach_closures") if row.closed_at)
     for rule_id, times in times_by_rule(inputs.events, inputs.rules).items():
         levels, since = [level[1:] for level in inputs.rules[rule_id][1]], inputs.breached_since.get(rule_id)
-        for alert in brute_force.judge(times, levels, WINDOW_MS, DAY_MS, since, closures[rule_id]):
+        for alert in brute_force.judge(times, levels, WINDOW_MS, DAY_MS, since, inputs.closures[rule_id]):
             yield rule_id, *alert[:-1]
 
 

@@ -13,14 +13,18 @@ from surgewatch.jobs.daily import DailyDetection, events_of_day
 from surgewatch.jobs.detection import DetectionJob
 from surgewatch.jobs.profiles import built_in_profiles, load_profile
 from surgewatch.operators.rules import Rule, RuleBook
+from surgewatch.queries.catalog import all_queries
 from surgewatch.schemas import CONTROL_LEVELS, CONTROLS, TABLES
 from surgewatch.settings import Settings
+from surgewatch.sinks.control_store import ControlStore
 from surgewatch.sinks.folders import SnapshotFolder
 from surgewatch.sources.documents import parse_controls, read_documents
 from surgewatch.sources.tables import Table
 from surgewatch.streaming.ingest import ingest_files
 from tests import scenarios
 from tests.helpers import assert_same_rows, files_under
+from tests.odd_warehouse import at, write_warehouse
+from tests.test_queries import check_result
 
 LONG_AGO = datetime(2019, 1, 1)
 
@@ -195,21 +199,21 @@ def test_backfill_and_repair_can_be_repeated(spark, tmp_path):
 
 
 def test_daily_runs_carry_state_across_midnight(spark, tmp_path):
-    rules = [Rule("BURST", [], [(3, 100), (4, 200)]), Rule("WAITS", [], [(2, 1), (3, 5)])]
+    rules = [Rule("BURST", ["BURST"], [(3, 100), (4, 200)]), Rule("WAITS", ["WAITS"], [(2, 1), (3, 5)])]
     times = {
         "BURST": [5, DAY_MS - 20, DAY_MS - 10, DAY_MS + 10, DAY_MS + 20],
         "WAITS": [10, 40, 41, 42, DAY_MS + 1],
     }
     rows = [(rule_id, time) for rule_id in times for time in times[rule_id]]
-    events = spark.createDataFrame(rows, "rule_id string, time_ms bigint")
-    job = DailyDetection(spark, str(tmp_path), RuleBook.from_rules(spark, rules).levels)
+    events = spark.createDataFrame(rows, "eoi_id string, time_ms bigint")
+    job = DailyDetection(spark, str(tmp_path), RuleBook.from_rules(spark, rules))
     first, second = date(1970, 1, 1), date(1970, 1, 2)
 
     job.run(first, events_of_day(events, first))
     held = [("BURST", DAY_MS - 20), ("BURST", DAY_MS - 10), ("WAITS", 40), ("WAITS", 41), ("WAITS", 42)]
-    assert_same_rows(job.held_events.read(), held)
+    assert_same_rows(job.states.held_events().drop("copies"), held)
     job.run(second, events_of_day(events, second))
-    assert job.held_events.read(second.isoformat()).isEmpty()
+    assert_same_rows(job.states.held_events().drop("copies"), [row for row in rows if row[1] > 10])
     assert_same_rows(
         job.alerts.read().select("rule_id", "level_no", "end_ms", "run_day"),
         [
@@ -227,6 +231,68 @@ def test_daily_runs_carry_state_across_midnight(spark, tmp_path):
         job.run(date(1969, 12, 31), events)
 
 
+def test_a_level_added_between_daily_runs_sees_the_earlier_events(spark, tmp_path):
+    times = [10, 20, 700_000, DAY_MS + 1, 2 * DAY_MS + 5, 2 * DAY_MS + 6]
+    events = spark.createDataFrame([("a", time) for time in times], "eoi_id string, time_ms bigint")
+    for number, levels in enumerate([[(2, 50)], [(2, 50)], [(2, 50), (4, 3 * DAY_MS)]], start=1):
+        job = DailyDetection(spark, str(tmp_path), RuleBook.from_rules(spark, [Rule("R", ["a"], levels)]))
+        job.run(date(1970, 1, number), events_of_day(events, date(1970, 1, number)))
+    assert_same_rows(job.alerts.read().select("level_no", "end_ms"), [(0, 20), (1, DAY_MS + 1)])
+
+
+def test_a_first_and_last_daily_run_takes_the_events_beyond_its_day(spark, tmp_path):
+    events = [(day, "a", day * DAY_MS, at(0)) for day in (1, 3, 5)]
+    rule = {"stored_mappings": [("R", "a", at(0))], "stored_levels": [("R", 0, 3, 4 * DAY_MS, at(0))]}
+    warehouse = write_warehouse(tmp_path, in_events=events, **rule)
+    main(["run-day", "1970-01-04", warehouse, f"{tmp_path}/daily", "--first", "--last"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/daily/alerts").select("span_ms"), [(4 * DAY_MS,)])
+
+
+def test_a_later_run_delivers_a_second_breach_in_full_once_the_first_is_closed(spark, tmp_path):
+    levels = [("R", 0, 1, 0, at(0)), ("R", 1, 2, 50, at(0))]
+    closures = [(1, "R", datetime(2999, 1, 1))]
+    store = write_warehouse(tmp_path, stored_mappings=[("R", "a", at(0))], stored_levels=levels, breach_closures=closures)
+
+    def alerts_after(*times):
+        events = write_file(tmp_path / f"events{times[0]}/a.json", event_lines(("a", time) for time in times))
+        job = DetectionJob.from_profile(spark, "files_to_store", events=events, store=store, output=f"{tmp_path}/out")
+        job.run()
+        return sorted(map(tuple, job.sinks["alerts"].folder.read().select("start", "level").collect()))
+
+    assert alerts_after(10) == alerts_after(DAY_MS, DAY_MS + 1) == [(10, 0)]
+    main(["close-in-store", store, f"{tmp_path}/out/controls"])
+    assert alerts_after(2 * DAY_MS, 2 * DAY_MS + 1) == [(10, 0), (2 * DAY_MS, 0), (2 * DAY_MS, 1)]
+    controls = ControlStore.in_folder(spark, f"{tmp_path}/out/controls").read()
+    assert_same_rows(controls.select("breach_start", "control_status"), [(10, "closed"), (2 * DAY_MS, "inprgrs")])
+
+
+@pytest.fixture(scope="module")
+def awkward_files(tmp_path_factory):
+    name, line = "漢ж/%" * 50, event_lines([("a", 10)]).strip()
+    control = json.dumps({"controls": [{"control": {"id": "OTHER", "breachStart": 1, "breachLevel": 0}}]})
+    return write_warehouse(
+        tmp_path_factory.mktemp("awkward"),
+        event_lines=[(number, name, text) for number, text in enumerate([f"\ufeff{line}", f"\ufeff{line}", line])],
+        definition_files=[(1, name, rule_document([Rule("R", ["a"], [(1, 0)])])), (2, name, "")],
+        control_files=[(1, name, control)],
+        stored_mappings=[("R", "a", at(0))],
+        stored_levels=[("R", 0, 1, 0, at(0))],
+    )
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_event_files", "file_controls", "file_rule_definitions", "file_breach_job", "file_to_store_breach_job"]
+)
+def test_long_names_and_byte_order_marks(spark, awkward_files, name):
+    assert check_result(all_queries()[name](spark, awkward_files), name, awkward_files) == 1
+
+
+def test_a_document_of_zero_bytes_is_rejected(spark, tmp_path):
+    write_file(tmp_path / "some é+%20.json", '{"controls": []}')
+    loaded = parse_controls(read_documents(spark, write_file(tmp_path / "no thing+%20.json", "")))
+    assert_same_rows(loaded.rejected_files, [("no thing+%20.json", "", "malformed")])
+
+
 def test_closing_reports_idle_requests_and_can_be_repeated(spark, tmp_path):
     opened = datetime(2025, 3, 1)
     controls = spark.createDataFrame([(1, "R", 5, "inprgrs", opened), (2, "S", 5, "closed", opened)], CONTROLS)

@@ -2,12 +2,15 @@
 
 import random
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from surgewatch.functions.times import midnight_ms
+from surgewatch.jobs.daily import events_of_day
 from surgewatch.plans.chains import follow_chain, follow_dense_chain
 from surgewatch.plans.components import least_connected_node
 from surgewatch.plans.lookup import Lookup, broadcast_limit
@@ -16,9 +19,10 @@ from surgewatch.plans.ranges import explode_range
 from surgewatch.plans.running import MAX, MIN, SUM, running
 from surgewatch.plans.workspace import scratch_folder
 from surgewatch.queries import breaches, traffic, tuning
+from surgewatch.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, session_settings
 
-THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture
@@ -37,9 +41,28 @@ def skewed_facts(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(spark, no_broadcast, how):
+@pytest.mark.parametrize("spread_by", [None, "key"])
+def test_salted_join_equals_plain_join(spark, no_broadcast, how, spread_by):
     facts, rows = skewed_facts(spark), spark.range(700).selectExpr("int(id % 500) AS key", "id AS value")
-    assert_same_rows(Lookup(rows, ["key"]).join_to(facts, how), facts.join(rows, "key", how))
+    assert_same_rows(Lookup(rows, ["key"]).join_to(facts, how, spread_by=spread_by), facts.join(rows, "key", how))
+
+
+@pytest.mark.parametrize("spread_by", [None, "id"])
+def test_a_hot_key_in_one_input_partition_is_spread(spark, no_broadcast, spread_by):
+    facts = spark.range(0, 40_000, 1, 1).selectExpr("if(id < 20000, 7, id % 999) AS key", "id")
+    joined = Lookup(spark.range(999).toDF("key"), ["key"]).join_to(facts, spread_by=spread_by)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest_task < 40_000 * 0.3
+
+
+def test_a_day_is_pruned_at_the_scan_through_a_shuffled_lookup(spark, sample_dir, no_broadcast, plan_of):
+    day = date(2025, 3, 5)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(events_of_day(Warehouse(spark, sample_dir).mapped_events(), day).select("rule_id"))
+    assert "SortMergeJoin" in plan and plan.count("in_events.parquet") == 1
+    assert f"GreaterThanOrEqual(time_ms,{midnight_ms(day)})" in plan
+    assert "ReadSchema: struct<eoi_id:string,time_ms:bigint>" in plan
 
 
 def test_salted_join_spreads_exact_copies(spark, no_broadcast):
@@ -51,14 +74,14 @@ def test_salted_join_spreads_exact_copies(spark, no_broadcast):
 
 def test_lookup_is_broadcast_only_within_the_limit(spark, plan_of):
     small, large = (Lookup(spark.range(size).toDF("key"), ["key"]) for size in (10, 1000))
-    with session_settings(spark, {THRESHOLD: "1k"}):
+    with session_settings(spark, {BROADCAST_LIMIT: "1k"}):
         assert "SortMergeJoin" not in plan_of(small.join_to(skewed_facts(spark)))
         assert "SortMergeJoin" in plan_of(large.join_to(skewed_facts(spark)))
 
 
 @pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("512", 512), ("10MB", 10 << 20), ("1g", 1 << 30)])
 def test_broadcast_limit_understands_units(spark, setting, limit):
-    with session_settings(spark, {THRESHOLD: setting}):
+    with session_settings(spark, {BROADCAST_LIMIT: setting}):
         assert broadcast_limit(spark) == limit
 
 

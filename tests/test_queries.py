@@ -26,3 +26,20 @@ def check_result(result, name, folder):
 @pytest.mark.parametrize("name", EXACT)
 def test_on_odd_rows(spark, odd_dir, tiny_pages, name):
     assert check_result(QUERIES[name](spark, odd_dir), name, odd_dir) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "enriched_events",
+        "control_updates",
+        "source_breaches",
+        "breach_episodes",
+        "late_events",
+        "watermark_delay_sweep",
+        "control_apply",
+        "stream_breach_episodes",
+    ],
+)
+def test_without_broadcasts(spark, odd_dir, tiny_pages, no_broadcast, name):
+    assert check_result(QUERIES[name](spark, odd_dir), name, odd_dir) > 0

@@ -3,24 +3,23 @@
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from surgewatch.cli import main
-from surgewatch.jobs.detection import DetectionJob
-from surgewatch.jobs.profiles import load_profile
+from surgewatch.functions.times import DAY_MS, HOUR_MS
 from surgewatch.operators.rules import Rule, RuleBook
+from surgewatch.queries.jobs import live_breach_service
 from surgewatch.schemas import ALERT_COLUMNS, BUS_RECORDS, MAX_TIME_MS, TABLES
 from surgewatch.settings import Settings
 from surgewatch.sinks.alerts import alert_table, control_table
 from surgewatch.sinks.folders import BatchFolder, batch_name
 from surgewatch.streaming.aggregates import DistinctEventStream, WindowCountStream
-from surgewatch.streaming.detector import BreachStream, LoadedRules
+from surgewatch.streaming.detector import BreachStream, LoadedRules, fixed_rules
 from surgewatch.streaming.ingest import ingest_records
 from surgewatch.streaming.latest_controls import track_latest_controls
-from tests import scenarios
+from surgewatch.streaming.rule_state import LIVE_ALERTS
+from tests import brute_force, scenarios
 from tests.helpers import assert_same_rows
 from tests.odd_warehouse import at, write_warehouse
 
@@ -28,7 +27,7 @@ WINDOW = Settings(window_ms=100)
 
 
 class Bus:
-    """A folder of bus records to which a test sends events (eoi_id, time_ms) in arrival order."""
+    """A folder of bus records to which a test sends events (eoi_id, time_ms); each source has its shard."""
 
     def __init__(self, spark, path):
         self.folder = BatchFolder(spark, str(path), BUS_RECORDS)
@@ -36,7 +35,7 @@ class Bus:
 
     def send(self, *events):
         records = [
-            (number, "shard", at(number), json.dumps({"eoiId": source, "time": time_ms}).encode())
+            (number, f"shard {source}", at(number), json.dumps({"eoiId": source, "time": time_ms}).encode())
             for number, (source, time_ms) in enumerate(events, start=self.sent)
         ]
         self.folder.append(self.folder.spark.createDataFrame(records, BUS_RECORDS), batch_name(self.sent))
@@ -53,11 +52,11 @@ def bus(spark, tmp_path):
 
 @pytest.fixture
 def alerts(spark, tmp_path):
-    return alert_table(spark, str(tmp_path / "alerts"))
+    return alert_table(spark, str(tmp_path / "alerts"), LIVE_ALERTS)
 
 
 def loader(spark, *rules):
-    return partial(LoadedRules.of, RuleBook.from_rules(spark, rules))
+    return fixed_rules(RuleBook.from_rules(spark, rules))
 
 
 def state_rows(spark, stream):
@@ -113,7 +112,7 @@ def test_sinks_match_after_a_failure_between_them(spark, bus, alerts, tmp_path):
 def test_reload_picks_up_new_rules_and_closed_controls(spark, bus, alerts, tmp_path):
     store = {"rules": [Rule("OLD", ["a"], [(1, 0)])], "open": []}
 
-    def load():
+    def load(arrived_ms):
         controls = spark.createDataFrame([(key, True) for key in store["open"]], "rule_id string, breached boolean")
         return LoadedRules.of(RuleBook.from_rules(spark, store["rules"]), controls)
 
@@ -132,22 +131,66 @@ def test_reload_picks_up_new_rules_and_closed_controls(spark, bus, alerts, tmp_p
     )
 
 
-def test_live_profile_arms_a_rule_again_once_its_control_is_closed(spark, bus, tmp_path):
-    store = write_warehouse(tmp_path, stored_mappings=[("R", "a", at(0))], stored_levels=[("R", 0, 1, 0, at(0))])
-    profile = load_profile("live", {"events": bus.folder.create(), "store": store, "output": f"{tmp_path}/output"})
-    profile["settings"] = {"window_ms": 100, "ttl_ms": 1000}
-
-    def breach_starts_after(time_ms):
-        job = DetectionJob(spark, profile)
-        job.run(bus.feed([("a", time_ms), ("other", time_ms + 200)]), end_of_input=False)
-        return sorted(row.breach_start for row in job.sinks["controls"].store.controls.read().collect())
-
-    assert breach_starts_after(10) == [10]
-    assert breach_starts_after(2010) == [10]
-    (tmp_path / "requests").mkdir()
-    requests = write_warehouse(tmp_path / "requests", breach_closures=[(1, "R", at(int(time.time() * 1000)))])
-    main(["close-in-store", requests, f"{tmp_path}/output/controls"])
-    assert breach_starts_after(4010) == [10, 4010]
+def test_levels_that_are_edited_during_a_breach_see_all_its_events(spark, bus, alerts, tmp_path):
+    versions = {
+        "ADDED": ([(2, 50)], [(2, 50), (6, 1000)]),
+        "RAISED": ([(2, 50), (3, 5)], [(2, 50), (8, 1000)]),
+        "LENGTHENED": ([(2, 50), (5, 60)], [(2, 50), (5, 1000)]),
+    }
+    batches = [[10, 20, 30, 40], [310, 320], [610, 620, 630]]
+
+    def load(arrived_ms):
+        rules = [Rule(key, [key], levels[arrived_ms >= 20]) for key, levels in versions.items()]
+        return LoadedRules.of(RuleBook.from_rules(spark, rules))
+
+    feed = bus.feed(*([(key, time) for key in versions for time in times] + [("other", times[0] + 200)] for times in batches))
+    stream = BreachStream(bus.folder.stream(), str(tmp_path), load, [alerts], Settings(window_ms=100, refresh_ms=0))
+    stream.run(feed)
+    times = sum(batches, [])
+    expected = [
+        (key, level_no, end_ms)
+        for key, (old, new) in versions.items()
+        for _, level_no, _, _, end_ms, *_ in brute_force.judge(times, {100: old, 400: old, 700: new}.get, 100)
+    ]
+    assert {("ADDED", 1, 320), ("RAISED", 1, 620), ("LENGTHENED", 1, 310)} < set(expected)
+    assert_same_rows(alerts.folder.read().select("rule_id", "level_no", "end_ms"), expected)
+    assert_same_rows(stream.states.held_events(), [(key, time, 1) for key in versions for time in times])
+
+
+def test_a_silent_rule_releases_its_events_when_its_breach_expires(spark, bus, alerts, tmp_path):
+    rules, settings = loader(spark, Rule("R", ["a"], [(1, 0)])), Settings(window_ms=100, ttl_ms=1000)
+    stream = BreachStream(bus.folder.stream(), str(tmp_path), rules, [alerts], settings)
+    stream.run(bus.feed([("a", 10), ("a", 110), ("other", 500)]), end_of_input=False)
+    assert stream.states.held_events().count() == 2
+    stream.run(bus.feed([("other", 1200)]), end_of_input=False)
+    assert stream.states.held_events().isEmpty()
+
+
+def test_shard_clocks_survive_a_restart_and_late_events_are_kept_aside(spark, bus, alerts, tmp_path):
+    def run(*events):
+        settings = Settings(window_ms=100, shards=["shard a", "shard fast"])
+        stream = BreachStream(bus.folder.stream(), str(tmp_path), rules, [alerts], settings)
+        stream.run(bus.feed(events), end_of_input=False)
+        return stream.late_events.read().select("shard_id", "time_ms")
+
+    rules = loader(spark, Rule("R", ["a"], [(2, 50)]))
+    assert run(("fast", 9_000_000), ("a", 10)).isEmpty()
+    assert_same_rows(run(("a", 20), ("a", 200), ("a", 30)), [("shard a", 30)])
+    assert_same_rows(alerts.folder.read().select("end_ms", "closing_seq_no"), [(20, 3)])
+
+
+def test_live_service_expires_stays_silent_and_arms_again_after_a_closure(spark, tmp_path):
+    times = [("a", day * DAY_MS + 10) for day in (1, 3, 5)] + [("other", day * DAY_MS + HOUR_MS) for day in (1, 3, 5)]
+    records = [
+        (number, "shard", at(time_ms), json.dumps({"eoiId": source, "time": time_ms}).encode())
+        for number, (source, time_ms) in enumerate(times)
+    ]
+    rule = {"stored_mappings": [("R", "a", at(0))], "stored_levels": [("R", 0, 1, 0, at(0))]}
+    folder = write_warehouse(tmp_path, bus_records=records, breach_closures=[(1, "R", at(4 * DAY_MS))], **rule)
+    assert_same_rows(
+        live_breach_service(spark, folder).select("episode_no", "breach_start", "control_status"),
+        [(1, DAY_MS + 10, "closed"), (2, 5 * DAY_MS + 10, "inprgrs")],
+    )
 
 
 def test_service_expires_state_on_the_wall_clock_and_runs_until_stopped(spark, bus, alerts, tmp_path):
@@ -207,4 +250,13 @@ def test_replayed_control_records_change_nothing(spark, tmp_path):
         log.append(spark.createDataFrame(rows, log.schema), batch_name(number))
         table = track_latest_controls(log.stream(), str(tmp_path))
         assert_same_rows(table.read(), [("R", 9, 1, 20)])
-        assert len(table.versions()) == 2
+        assert table.version() == 1
+
+
+def test_a_batch_of_control_records_rewrites_only_its_own_buckets(spark, tmp_path):
+    log = BatchFolder(spark, str(tmp_path / "log"), TABLES["control_records"])
+    batches = [[(number, f"R{number}", 5, 0, at(10)) for number in range(50)], [(50, "R7", 5, 1, at(20))]]
+    feed = (log.append(spark.createDataFrame(rows, log.schema), batch_name(n)) for n, rows in enumerate(batches))
+    table = track_latest_controls(log.stream(), str(tmp_path), feed, n_buckets=4)
+    assert [len(list(version.glob("bucket=*"))) for version in sorted(tmp_path.glob("*/version=*"))] == [4, 1]
+    assert_same_rows(table.read(), [(f"R{n}", 5, 1, 20) if n == 7 else (f"R{n}", 5, 0, 10) for n in range(50)])

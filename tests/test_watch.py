@@ -1,34 +1,71 @@
-"""The live detector's per-rule state, without Spark."""
+"""The live detector's per-rule state and the thinning of its events, without Spark."""
 
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from surgewatch.streaming.watch import Level, Watch
+from surgewatch.streaming import thinning
+from surgewatch.streaming.watch import Level, Ticks, Watch
 from tests import brute_force
 
 LEVELS = [Level(0, 2, 5), Level(1, 4, 50)]
 
+LEVEL_LISTS = st.lists(st.tuples(st.integers(1, 9), st.integers(0, 60)), min_size=1, max_size=4)
 
-@settings(max_examples=600, deadline=None, database=None)
+
+def ticks_of(times):
+    return Ticks(*np.unique(np.array(times, np.int64), return_counts=True))
+
+
+def thinned_ticks(times, levels, window_ms, page_size):
+    windows = groupby(sorted(times), lambda time: (time // window_ms + 1) * window_ms)
+    parcels = {end_ms: Counter(window) for end_ms, window in windows}
+    rule = {"rule_id": "R", "levels": [level._asdict() for level in levels]}
+    totals = [rule | {"window_end_ms": end_ms, "total": parcel.total()} for end_ms, parcel in parcels.items()]
+    routes = thinning._routes(page_size, pa.Table.from_pylist(totals))
+    ticks = [[{"time_ms": t, "copies": n} for t, n in parcels[end.as_py()].items()] for end in routes["window_end_ms"]]
+    routes = routes.append_column("ticks", pa.array(ticks))
+    pages = (routes.filter(pc.field("page_end_ms") == end_ms) for end_ms in routes["page_end_ms"].unique())
+    kept = {tuple(row.values())[1:] for page in pages for row in thinning._thin_page(window_ms, page).to_pylist()}
+    ranks, times, copies = np.array(sorted(kept)).T
+    return Ticks(times, copies, ranks)
+
+
+def is_judged(watch, end_ms, window_ms, ttl_ms, control_is_open=False):
+    return watch.is_live(end_ms, ttl_ms) or watch.arm(end_ms - window_ms, end_ms, end_ms, control_is_open)
+
+
+@settings(max_examples=1000, deadline=None, database=None)
 @given(
-    times=st.lists(st.integers(1, 150), max_size=60),
-    levels=st.lists(st.tuples(st.integers(1, 9), st.integers(0, 60)), min_size=1, max_size=4),
-    window_ms=st.sampled_from([1, 7, 20]),
+    times=st.lists(st.integers(1, 150), min_size=1, max_size=90),
+    versions=st.lists(LEVEL_LISTS, min_size=1, max_size=3),
+    window_ms=st.sampled_from([1, 7, 20, 50]),
     ttl_ms=st.sampled_from([None, 10, 40]),
+    page_size=st.sampled_from([None, 1, 12]),
 )
-def test_state_matches_holding_every_event_and_stays_small(times, levels, window_ms, ttl_ms):
+def test_state_matches_holding_every_event_while_levels_change(times, versions, window_ms, ttl_ms, page_size):
+    def in_force(choices, end_ms):
+        return choices[end_ms // 30 % len(choices)]
+
+    numbered = [[Level(number, *level) for number, level in enumerate(levels)] for levels in versions]
+    ticks = thinned_ticks(times, sum(numbered, []), window_ms, page_size) if page_size else ticks_of(times)
     watch, fired = Watch(), []
-    numbered = [Level(number, *level) for number, level in enumerate(levels)]
-    for end_ms, window in groupby(sorted(times), lambda time: (time // window_ms + 1) * window_ms):
-        ticks = Counter(window)
-        assert watch.arm(end_ms, ttl_ms, control_is_open=False)
-        fired += watch.visit(list(ticks), list(ticks.values()), numbered, end_ms, end_ms)
-        assert len(watch.times) <= max(count for count, _ in levels)
-    assert fired == [(*alert[:5], *alert[6:]) for alert in brute_force.judge(times, levels, window_ms, ttl_ms)]
+    for end_ms in sorted({(time // window_ms + 1) * window_ms for time in times}):
+        assert is_judged(watch, end_ms, window_ms, ttl_ms)
+        fired += watch.visit(ticks, in_force(numbered, end_ms), end_ms, end_ms)
+    expected = brute_force.judge(times, lambda end_ms: in_force(versions, end_ms), window_ms, ttl_ms)
+    assert fired == [(*alert[:5], *alert[6:]) for alert in expected]
+
+
+def test_thinning_keeps_a_few_ticks_per_window_however_many_there_are():
+    levels = [Level(0, 700, 800), Level(1, 5000, 90_000)]
+    assert len(thinned_ticks(range(100_000), levels, 10_000, 20_000).times) <= 10 * 4 * (1 + len(levels))
 
 
 @pytest.mark.parametrize(
@@ -47,17 +84,17 @@ def test_state_matches_holding_every_event_and_stays_small(times, levels, window
 def test_life_cycle(earlier_times, now_ms, control_is_open, judged, breach_start):
     watch = Watch()
     if earlier_times:
-        watch.arm(10, 100, control_is_open=False)
-        watch.visit(earlier_times, [1] * len(earlier_times), LEVELS, 10, 10)
-    assert watch.arm(now_ms, 100, control_is_open) is judged
+        assert is_judged(watch, 10, 10, 100)
+        watch.visit(ticks_of(earlier_times), LEVELS, 10, 10)
+    assert is_judged(watch, now_ms, 10, 100, control_is_open) is judged
     assert watch.breach_start == breach_start
 
 
 def test_expiry_releases_held_events_but_keeps_counting_episodes():
-    watch = Watch()
-    watch.arm(10, 100, control_is_open=False)
-    watch.visit([8, 9], [1, 2], LEVELS, 10, 10)
-    assert watch.times == [8, 9]
-    watch.arm(110, 100, control_is_open=False)
-    assert watch.times == []
-    assert [firing.episode_no for firing in watch.visit([101], [2], LEVELS, 110, 110)] == [2]
+    watch, ticks = Watch(), ticks_of([8, 9, 9, 101, 101])
+    assert is_judged(watch, 10, 10, 100)
+    watch.visit(ticks, LEVELS, 10, 10)
+    assert watch.hold_from_ms == 8
+    assert is_judged(watch, 110, 10, 100)
+    assert watch.hold_from_ms == 100
+    assert [firing.episode_no for firing in watch.visit(ticks, LEVELS, 110, 110)] == [2]

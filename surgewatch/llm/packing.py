@@ -53,6 +53,25 @@ class LengthBucketPacker:
         empty = sequences.where("n_tokens = 0")
         return placed.unionByName(empty, allowMissingColumns=True).withColumnRenamed("id", id_col)
 
+    def batches(self, docs: DataFrame, pad_id: int, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
+        """Plan and fill the batches of documents with an array of token ids; null and empty arrays are left out.
+
+        A row has `batch_id`, `padded_length` and `sequences`: by slot, the id, `first_token`, `n_tokens` and the
+        padded `tokens`. No row holds more than `batch_tokens` tokens.
+        """
+        doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(tokens_col).alias("content"))
+        docs = saved(docs.where(F.size(tokens_col) > 0).select(doc, tokens_col).toDF("doc", "tokens"), "tokens")
+        piece = f"named_struct('first_token', bigint(i), 'tokens', slice(tokens, i + 1, {self.max_length}))"
+        pieces = f"inline(transform(sequence(0, size(tokens) - 1, {self.max_length}), i -> {piece}))"
+        padded = F.concat("tokens", F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens")))
+        sequence = F.struct(F.col("doc.id").alias(id_col), "first_token", "n_tokens", padded.alias("tokens"))
+        return (
+            self.plan(docs.select("doc", F.size("tokens").alias("n_tokens")), "doc")
+            .join(docs.selectExpr("doc", pieces).dropDuplicates(["doc", "first_token"]), ["doc", "first_token"])
+            .groupBy("batch_id", "padded_length")
+            .agg(F.sort_array(F.collect_list(F.struct("slot", sequence.alias("row"))))["row"].alias("sequences"))
+        )
+
     def _placed(self, sequences: DataFrame, bounds: list[int], first_batches: list[int]) -> DataFrame:
         """Rank the sequences within their buckets in parallel shards, so that no bucket passes through one task."""
         shards = 4 * shuffle_partitions(sequences.sparkSession)

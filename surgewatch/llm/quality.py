@@ -77,7 +77,7 @@ class QualityClassifier:
         rows stay, and nothing is shuffled. The mean and the output layer are both linear, so executors get their
         product: two numbers per bucket, whatever the size of the corpus.
         """
-        bucket_logits = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray((self.embeddings @ self.output).T))
+        bucket_logits = docs.sparkSession.sparkContext.broadcast((self.embeddings @ self.output).T.copy())
         bias, bucket_bits = self.bias, len(self.embeddings).bit_length() - 1
 
         def score_slice(texts: Ragged) -> np.ndarray:

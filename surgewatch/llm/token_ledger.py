@@ -6,13 +6,14 @@ are pre-aggregated before their shuffle, so a source with a third of all rows co
 
 import hashlib
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.llm.frames import saved, utf8_bytes
 from surgewatch.llm.tokens import Tokenizer
-from surgewatch.sinks.folders import batch_name, exists, same_rows, write_once
+from surgewatch.sinks.folders import batch_name, last_number, read_text, same_rows, staged, write_text
 
 KEYS = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_tokens", "n_bytes")
@@ -56,8 +57,8 @@ class TokenLedger:
     """The totals in a folder that has one writer at a time and atomic renames.
 
     `versions/<n>` holds the totals after the n-th batch together with that batch's name and net changes, and
-    appears all at once. `attempts/<digest of a name>` says which versions a batch has tried to become. So a
-    commit reads one version, not the history, and a failure at any point leaves the ledger as it was.
+    appears all at once. `attempts/<digest of a name>` says which version a batch last tried to become. So a
+    commit reads one version, not the history, and a failure at any point leaves the totals as they were.
     """
 
     spark: SparkSession
@@ -65,7 +66,7 @@ class TokenLedger:
 
     def totals(self) -> DataFrame:
         """The `KEYS` and `MEASURES` of every group that has documents; empty before the first commit."""
-        return self._part(self._latest(), "totals").select(*KEYS, *MEASURES)
+        return self._part(last_number(self.spark, self._folder), "totals")
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Add `changes` to the totals and return True, or return False if `batch` has been committed already.
@@ -75,49 +76,40 @@ class TokenLedger:
         """
         net = saved(_summed(changes), "net-changes")
         if version := self._version_of(batch):
-            if not same_rows(net, self._part(version, "changes").select(*KEYS, *MEASURES)):
+            if not same_rows(net, self._part(version, "changes")):
                 raise ValueError(f"batch {batch!r} was committed with other changes")
             return False
 
-        version = self._latest() + 1
         totals = _summed(self.totals().unionByName(net))
         if overdrawn := totals.where(f"n_docs = 0 OR least({', '.join(MEASURES)}) < 0").first():
             raise ValueError(f"batch {batch!r} deletes what was never inserted: {overdrawn}")
-        receipt = self.spark.range(1, numPartitions=1).select(F.lit(batch).alias("batch"), F.lit(version).alias("version"))
-        write_once(receipt, f"{self._attempts(batch)}/attempt={version}")
-        content = (
-            totals.withColumn("part", F.lit("totals"))
-            .unionByName(net.withColumn("part", F.lit("changes")))
-            .unionByName(receipt.select("batch", F.lit("receipt").alias("part")), allowMissingColumns=True)
-        )
-        write_once(content, self._folder(version))
+        version, attempt = last_number(self.spark, self._folder) + 1, partial(self._attempt, batch)
+        with staged(self.spark, attempt(last_number(self.spark, attempt) + 1)) as file:
+            write_text(self.spark, file, str(version))
+        with staged(self.spark, self._folder(version)) as folder:
+            totals.write.parquet(f"{folder}/totals")
+            net.write.parquet(f"{folder}/changes")
+            write_text(self.spark, f"{folder}/batch.txt", batch)
         return True
 
     def _version_of(self, batch: str) -> int | None:
-        if not exists(self.spark, self._attempts(batch)):
+        attempts = last_number(self.spark, partial(self._attempt, batch))
+        if not attempts:
             return None
-        tried = (row.version for row in self.spark.read.schema("version int").parquet(self._attempts(batch)).collect())
-        return next((n for n in tried if self._part(n, "receipt").where(F.col("batch") == batch).first()), None)
-
-    def _latest(self) -> int:
-        """Versions have no gaps, so the last is found by doubling and halving instead of listing them all."""
-        found, step = 0, 1
-        while exists(self.spark, self._folder(found + step)):
-            found, step = found + step, 2 * step
-        while step := step // 2:
-            found += step * exists(self.spark, self._folder(found + step))
-        return found
+        version = int(read_text(self.spark, self._attempt(batch, attempts)))
+        if version > last_number(self.spark, self._folder):
+            return None
+        return version if read_text(self.spark, f"{self._folder(version)}/batch.txt") == batch else None
 
     def _part(self, version: int, part: str) -> DataFrame:
-        folders = [folder for folder in [self._folder(version)] if exists(self.spark, folder)]
-        rows = self.spark.read.schema(f"{_SCHEMA}, batch string, part string").parquet(*folders)
-        return rows.where(F.col("part") == part)
+        folders = [f"{self._folder(version)}/{part}"] if version else []
+        return self.spark.read.schema(_SCHEMA).parquet(*folders)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/versions/{batch_name(version)}"
 
-    def _attempts(self, batch: str) -> str:
-        return f"{self.path}/attempts/{hashlib.sha256(batch.encode()).hexdigest()}"
+    def _attempt(self, batch: str, number: int) -> str:
+        return f"{self.path}/attempts/{hashlib.sha256(batch.encode()).hexdigest()}/{number}"
 
 
 def _summed(changes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Token counts under a published vocabulary file."""
+"""Token ids and counts under a published vocabulary file."""
 
 import base64
 import os
@@ -43,6 +43,17 @@ class Tokenizer:
             self._encode = _LOADERS[self._kind](self._content)
         return self._encode(text)
 
+    def ids(self, text: Column | str) -> Column:
+        """The token ids of a whole text; none for null."""
+        shared = SparkSession.active().sparkContext.broadcast(self)
+
+        @F.arrow_udf("array<int>")
+        def token_ids(texts: pa.Array) -> pa.Array:
+            encoded = [np.array(shared.value.encode(text.as_py()), np.int32) for text in texts]
+            return pa.array(encoded, pa.list_(pa.int32()))
+
+        return token_ids(valid_text(text))
+
     def count(self, text: Column | str) -> Column:
         """The number of tokens of a whole text; 0 for null."""
         # A worker keeps a broadcast value between tasks, and with it the loaded vocabulary.
@@ -50,7 +61,8 @@ class Tokenizer:
 
         @F.arrow_udf("long")
         def token_count(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([shared.value._counts(part) for part in Ragged.of(texts).slices(_SLICE_BYTES)]))
+            parts = Ragged.of(texts).slices(_SLICE_BYTES)
+            return pa.array(np.concatenate([shared.value._counts(part) for part in parts]))
 
         return token_count(valid_text(text))
 

@@ -40,16 +40,14 @@ def with_verdicts(
     another verdict are ignored, and repeated ones count once. The result is exact for the `pages` given, which
     must not change before it is read. `max_bytes` bounds the cascade, at about two bytes per rule.
     """
-    rules = rules.select("verdict", _lower_case(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
+    rules = rules.withColumns({"host": _lower_case(F.col("host")), "path": F.coalesce("path", F.lit(""))})
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
     max_labels, path_lengths = rules.agg(
         F.max(F.size(F.split("host", r"\."))), F.sort_array(F.collect_set(F.length("path")))
     ).first()
 
-    url = F.coalesce(url_col, F.lit(""))
-    parsed = pages.withColumns(
-        {"host": _lower_case(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
-    )
+    host, path = (F.regexp_extract(F.coalesce(url_col, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    parsed = pages.withColumns({"host": _lower_case(host), "path": path})
     conceivable = _conceivable_rules(F.col("host"), F.col("path"), max_labels or 1, path_lengths or [0])
     cascade = BloomCascade.build(
         rules.select(_key(F.struct("verdict", "host", "path")).alias("key")),

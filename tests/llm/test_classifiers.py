@@ -28,7 +28,8 @@ def toxic_example(number):
     """Made-up prose with made-up abuse in it: (text, insult, threat, toxic)."""
     chance, words = random.Random(number), prose(number, 60).split()
     insult, threat = chance.random() < 0.15, chance.random() < 0.1
-    words += chance.sample(["Idiot!", "moron", "FOOL"], 2 * insult) + chance.sample(["smash", "crush", "wreck"], 2 * threat)
+    words += chance.sample(["Idiot!", "moron", "FOOL"], 2 * insult)
+    words += chance.sample(["smash", "crush", "wreck"], 2 * threat)
     chance.shuffle(words)
     return " ".join(words), int(insult), int(threat), int(insult or threat)
 

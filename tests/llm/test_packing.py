@@ -56,5 +56,18 @@ def test_every_token_gets_one_place_within_the_budget(spark):
         assert_same_rows(PACKER.plan(docs.repartition(5)), plan)
 
 
+def test_filled_batches_hold_every_token_once(spark):
+    rows = [(number % 30, list(range(1000 * number, 1007 * number))) for number in range(40)]
+    rows += [rows[5], (None, [1, 2]), (99, None)]
+    sequences = []
+    for batch in PACKER.batches(table(spark, rows, "doc_id long, tokens array<int>"), pad_id=-1).collect():
+        assert len(batch.sequences) * batch.padded_length <= 450
+        for doc_id, first, count, tokens in batch.sequences:
+            assert tokens[count:] == [-1] * (batch.padded_length - count)
+            sequences.append((doc_id, first, tokens[:count]))
+    expected = [(i, first, ids[first : first + 100]) for i, ids in rows for first in range(0, len(ids or []), 100)]
+    assert_same_rows(sequences, expected)
+
+
 def test_empty_table(spark):
     assert PACKER.plan(table(spark, [], SCHEMA)).collect() == []

@@ -35,12 +35,13 @@ def test_counts_equal_plain_encoding(spark, name):
     texts = [*ODD_TEXTS, "<|endoftext|>", prose("long", 40_000)]
     texts += ["".join(chance.choices(pieces, k=chance.randint(1, 25))) for _ in range(3000)]
     tokenizer = Tokenizer(name)
-    counted = table(spark, enumerate(texts)).coalesce(1).select("text", tokenizer.count("text"))
-    assert_same_rows(counted, [(text, len(tokenizer.encode(text or ""))) for text in texts])
+    counted = table(spark, enumerate(texts)).coalesce(1).select("text", tokenizer.ids("text"), tokenizer.count("text"))
+    assert_same_rows(counted, [(text, ids := tokenizer.encode(text or ""), len(ids)) for text in texts])
 
 
 def test_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
-    old, new, ledger = Tokenizer(ENGLISH_TOKENIZER), Tokenizer(MULTILINGUAL_TOKENIZER), TokenLedger(spark, str(tmp_path))
+    old, new = Tokenizer(ENGLISH_TOKENIZER), Tokenizer(MULTILINGUAL_TOKENIZER)
+    ledger = TokenLedger(spark, str(tmp_path))
     stay = [(None, text, None, "en") for text in ODD_TEXTS] + [(1, "twice", "web", None)] * 2
     gone = [(2, prose(2, 50), "spam", "en"), (3, prose(3, 9), "web", None)]
     before, after = [(4, prose(4, 60), "web", "de")], [(4, prose(4, 40), "web", "fr")]
@@ -72,15 +73,15 @@ def test_replays_and_refused_batches_change_nothing(spark, tmp_path):
 
 def test_a_batch_that_failed_half_way_counts_once_when_it_is_retried(spark, tmp_path, monkeypatch):
     ledger, changes = TokenLedger(spark, str(tmp_path)), table(spark, [("web", "en", "v1", 1, 10, 40)], CHANGES)
-    write_once = token_ledger.write_once
+    write_text = token_ledger.write_text
 
-    def failing_on_versions(rows, path):
+    def failing_on_versions(spark, path, text):
         if "/versions/" in path:
             raise OSError("lost")
-        write_once(rows, path)
+        write_text(spark, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
-        patch.setattr(token_ledger, "write_once", failing_on_versions)
+        patch.setattr(token_ledger, "write_text", failing_on_versions)
         ledger.commit("a", changes)
     assert ledger.commit("b", changes) and ledger.commit("a", changes) and not ledger.commit("a", changes)
     assert_same_rows(ledger.totals(), [("web", "en", "v1", 2, 20, 80)])

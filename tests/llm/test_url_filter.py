@@ -19,7 +19,8 @@ RULES = "verdict string, host string, path string"
 def scanned(url, rules):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    on_host = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}")]
+    fitting = [(len(h + p), len(h), v, h + p) for v, h, p in on_host if path.startswith(p)]
     _, _, verdict, rule = max(fitting, default=(0, 0, "allow", None))
     return url, host, path, rule, verdict
 

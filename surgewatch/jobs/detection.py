@@ -147,7 +147,8 @@ class DetectionJob:
         on_alert_clock = self.settings.ttl_clock == "arrival"
         if kind == "control_database":
             arguments |= {part: Table(**arguments[part]) for part in ("controls", "levels")}
-            return sinks.ControlStoreSink(ControlStore.in_database(self.spark, folder=path, **arguments), on_alert_clock)
+            store = ControlStore.in_database(self.spark, folder=path, **arguments)
+            return sinks.ControlStoreSink(store, on_alert_clock)
         if kind == "control_store":
             store = ControlStore.in_folder(self.spark, path)
             if "copy_of" in arguments:

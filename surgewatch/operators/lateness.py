@@ -119,7 +119,7 @@ def delay_sweep(events: DataFrame, rules: RuleBook, delays_ms: Sequence[int]) ->
     """
     delays_ms = sorted(set(delays_ms))
     verdicts = {f"late_{delay}": delay for delay in delays_ms}
-    in_doubt = " OR ".join(f"({_is_late(delay, 'floor_ms')}) <> ({_is_late(delay, 'ceiling_ms')})" for delay in delays_ms)
+    in_doubt = " OR ".join(f"({_is_late(ms, 'floor_ms')}) <> ({_is_late(ms, 'ceiling_ms')})" for ms in delays_ms)
     details = "struct(arrived_at, seq_no, time_ms, floor_ms)"
     counted = checkpoint(
         _with_clock_range(events)

@@ -71,7 +71,8 @@ class ControlStore:
         keyed = KeyedTable(spark, controls, CONTROLS, ["control_id"])
         if generated_ids:
             keyed = KeyedTable(spark, controls, CONTROLS, [*_BREACH, "control_status"], generated=["control_id"])
-        return cls(keyed, KeyedTable(spark, levels, CONTROL_LEVELS, ["control_id", "breach_level"]), folder, skip_stored)
+        reached = KeyedTable(spark, levels, CONTROL_LEVELS, ["control_id", "breach_level"])
+        return cls(keyed, reached, folder, skip_stored)
 
     def seed(self, controls: DataFrame, levels: DataFrame) -> None:
         """Start the tables as copies of existing ones."""

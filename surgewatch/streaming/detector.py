@@ -165,8 +165,8 @@ class BreachStream:
 
         # The run before may have failed between saving its state and serving the last sink.
         self._deliver()
-        writer = self.source.writeStream.foreachBatch(take_in)
-        return started(writer.trigger(processingTime=f"{self.settings.trigger_ms} milliseconds"), f"{self.folder}/offsets")
+        writer = self.source.writeStream.trigger(processingTime=f"{self.settings.trigger_ms} milliseconds")
+        return started(writer.foreachBatch(take_in), f"{self.folder}/offsets")
 
     def _take_in(self, rows: DataFrame, batch: str) -> None:
         """Judge what the state lacks of a batch, in one step for each rule set that is in force during it."""

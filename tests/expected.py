@@ -264,7 +264,8 @@ def live_breach_service(inputs):
 
 
 def stream_breach_lifecycle(inputs):
-    for rule_id, (episode, level, _, start, end, _, breach_start, _), fired_ms, closed_us in life_on_arrival_clock(inputs):
+    for rule_id, alert, fired_ms, closed_us in life_on_arrival_clock(inputs):
+        episode, level, _, start, end, _, breach_start, _ = alert
         moments = fired_ms or inputs.last_arrival_ms, closed_us and closed_us // 1000
         yield rule_id, episode, level, start, end, breach_start, *moments
 

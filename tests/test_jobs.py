@@ -250,8 +250,8 @@ def test_a_first_and_last_daily_run_takes_the_events_beyond_its_day(spark, tmp_p
 
 def test_a_later_run_delivers_a_second_breach_in_full_once_the_first_is_closed(spark, tmp_path):
     levels = [("R", 0, 1, 0, at(0)), ("R", 1, 2, 50, at(0))]
-    closures = [(1, "R", datetime(2999, 1, 1))]
-    store = write_warehouse(tmp_path, stored_mappings=[("R", "a", at(0))], stored_levels=levels, breach_closures=closures)
+    mappings, closures = [("R", "a", at(0))], [(1, "R", datetime(2999, 1, 1))]
+    store = write_warehouse(tmp_path, stored_mappings=mappings, stored_levels=levels, breach_closures=closures)
 
     def alerts_after(*times):
         events = write_file(tmp_path / f"events{times[0]}/a.json", event_lines(("a", time) for time in times))
@@ -281,7 +281,8 @@ def awkward_files(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["ingest_event_files", "file_controls", "file_rule_definitions", "file_breach_job", "file_to_store_breach_job"]
+    "name",
+    ["ingest_event_files", "file_controls", "file_rule_definitions", "file_breach_job", "file_to_store_breach_job"],
 )
 def test_long_names_and_byte_order_marks(spark, awkward_files, name):
     assert check_result(all_queries()[name](spark, awkward_files), name, awkward_files) == 1

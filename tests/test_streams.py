@@ -143,9 +143,9 @@ def test_levels_that_are_edited_during_a_breach_see_all_its_events(spark, bus, a
         rules = [Rule(key, [key], levels[arrived_ms >= 20]) for key, levels in versions.items()]
         return LoadedRules.of(RuleBook.from_rules(spark, rules))
 
-    feed = bus.feed(*([(key, time) for key in versions for time in times] + [("other", times[0] + 200)] for times in batches))
+    sent = ([(key, time) for key in versions for time in times] + [("other", times[0] + 200)] for times in batches)
     stream = BreachStream(bus.folder.stream(), str(tmp_path), load, [alerts], Settings(window_ms=100, refresh_ms=0))
-    stream.run(feed)
+    stream.run(bus.feed(*sent))
     times = sum(batches, [])
     expected = [
         (key, level_no, end_ms)

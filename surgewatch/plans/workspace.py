@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,8 +22,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/surgewatch/{label}-{uuid.uuid4().hex}"
+    """A path in a folder that is made for it here, inside the shared one, and that goes when the application ends."""
+    parent = f"{shared_folder(spark)}/surgewatch/{uuid.uuid4().hex}"
+    files, location = locate(spark, parent)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return f"{parent}/{label}"
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path, so that every scheme that Spark can write to works."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

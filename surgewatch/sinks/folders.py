@@ -10,16 +10,15 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.plans.workspace import checkpoint
+from surgewatch.plans.workspace import checkpoint, locate
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
@@ -33,14 +32,14 @@ def write_once(rows: DataFrame, path: str, file_format: str = "parquet", partiti
 @contextmanager
 def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """A hidden folder to write into, which becomes `path` if the block ends without an error."""
-    staging = f"{_locate(spark, path)[1].getParent().toString()}/.staging-{uuid.uuid4().hex}"
+    staging = f"{locate(spark, path)[1].getParent().toString()}/.staging-{uuid.uuid4().hex}"
     yield staging
     _rename(spark, staging, path)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file of metadata without a Spark job."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location, False)
     try:
         stream.write(text.encode())
@@ -50,7 +49,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a file that `write_text` has written."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -91,7 +90,7 @@ class BatchFolder:
 
     def create(self) -> str:
         """Make sure that the folder exists, so that it can be read while empty; return its path."""
-        files, location = _locate(self.spark, self.path)
+        files, location = locate(self.spark, self.path)
         files.mkdirs(location)
         return self.path
 
@@ -221,21 +220,15 @@ class BucketedFolder:
         return f"{self.path}/version={batch_name(version)}"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system and path, so that every scheme that Spark can write to works."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def _rename(spark: SparkSession, source: str, target: str) -> None:
-    files, location = _locate(spark, target)
+    files, location = locate(spark, target)
     # Hadoop would move the folder into an existing target instead of failing.
-    if files.exists(location) or not files.rename(_locate(spark, source)[1], location):
+    if files.exists(location) or not files.rename(locate(spark, source)[1], location):
         raise OSError(f"could not rename {source} to {target}")
 
 
 def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     entries = files.listStatus(location) if files.exists(location) else []
     names = (entry.getPath().getName() for entry in entries)
     return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))

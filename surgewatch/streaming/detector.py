@@ -25,7 +25,6 @@ from surgewatch.sinks.folders import BatchFolder, batch_name
 from surgewatch.streaming.ingest import REJECTED_RECORDS, as_events
 from surgewatch.streaming.replay import Feed, drain, started
 from surgewatch.streaming.rule_state import Progress, RuleStates
-from surgewatch.streaming.visits import CONTEXT
 
 BACKFILL = "backfill"
 _END_OF_INPUT = "end of input"
@@ -37,7 +36,7 @@ class LoadedRules:
 
     Attributes:
         route: Adds `rule_id` to events.
-        context: One row of `visits.CONTEXT` per valid rule.
+        context: Each valid rule's `terms`, since when a control is open (`open_since_us`), and its `closures`.
         has_controls: Whether an expired breach keeps its rule silent until a later load shows it closed.
         has_closures: Whether it does so until a closure, whatever the loaded controls say.
         valid_until_ms: The arrival time from which on the rules must be loaded again, if that is known.
@@ -65,7 +64,12 @@ class LoadedRules:
         Controls have `rule_id`, `breached` and perhaps `created_at`. A closure (rule_id, closed_at) counts from
         the next multiple of `refresh_ms`; only each interval's last matters, which bounds a hot rule's list.
         """
-        context = context_of(rules.levels.rows, name)
+        context = rules.levels.rows.select(
+            "rule_id",
+            F.struct("levels", F.lit(name).cast("string").alias("rule_set")).alias("terms"),
+            F.expr("bigint(NULL) AS open_since_us"),
+            F.expr("CAST(NULL AS array<struct<closed_us: bigint, reload_ms: bigint>>) AS closures"),
+        )
         if controls is not None:
             since = epoch_micros("created_at") if "created_at" in controls.columns else F.lit(None)
             blocking = controls.where("breached").select("rule_id", F.coalesce(since, F.lit(0)).alias("open_since_us"))
@@ -88,12 +92,6 @@ class LoadedRules:
 RuleLoader = Callable[[int], LoadedRules]
 
 
-def context_of(levels: DataFrame, name: str | None = None) -> DataFrame:
-    """The context of rules (rule_id, levels) without controls or closures."""
-    rules = levels.select("rule_id", F.struct("levels", F.lit(name).cast("string").alias("rule_set")).alias("terms"))
-    return levels.sparkSession.read.schema(CONTEXT).parquet().unionByName(rules, allowMissingColumns=True)
-
-
 def fixed_rules(rules: RuleBook, controls: DataFrame | None = None) -> RuleLoader:
     """A loader of rules and controls that never change."""
     return lambda arrived_ms: LoadedRules.of(rules, controls)

@@ -93,9 +93,9 @@ class RuleStates:
             ticks = ticks.unionByName(thinned, allowMissingColumns=True)
 
         with staged(self.spark, self._folder(sweep.version)) as folder:
-            sweep.judge(_gathered(known, _visits(closed, releases, sweep), ticks)).write.parquet(f"{folder}/part=rules")
+            sweep.judge(_gathered(known, _visits(fresh, releases, sweep), ticks)).write.parquet(f"{folder}/part=rules")
             rules = self.spark.read.schema(JUDGED_RULES).parquet(f"{folder}/part=rules")
-            _shelved(fresh.unionByName(held), rules, context, sweep).write.parquet(folder, "append", "part")
+            _shelved(fresh.unionByName(held), rules, sweep).write.parquet(folder, "append", "part")
             write_text(self.spark, f"{folder}/_progress.json", json.dumps(asdict(progress)))
         self.version, self.progress = sweep.version, progress
 
@@ -174,20 +174,24 @@ def _busy_rules(known: DataFrame, closed: DataFrame, held: DataFrame, page_size:
     )
 
 
-def _visits(closed: DataFrame, releases: Lookup | None, sweep: Sweep) -> DataFrame:
-    """Rows (rule_id, visit). A window that no known arrival closed is visited at the sweep's own time."""
-    visits = closed.drop("ticks")
+def _visits(parcels: DataFrame, releases: Lookup | None, sweep: Sweep) -> DataFrame:
+    """Rows (rule_id, window_end_ms, visit), with a null visit for an open window.
+
+    A window that no known arrival closed is visited at the sweep's own time.
+    """
+    visits = parcels.drop("ticks")
     if releases is None:
         visits = visits.selectExpr("*", "bigint(NULL) AS released_ms", "bigint(NULL) AS released_by")
     else:
         visits = releases.join_to(visits, "left", spread_by="rule_id")
     moments = {"event": "window_end_ms", "arrival": "released_ms", "processing": "NULL"}
     moment = f"coalesce({moments[sweep.settings.ttl_clock]}, {sweep.now_ms}L) AS moment"
-    return visits.selectExpr("rule_id", f"struct(window_end_ms, {moment}, released_by, terms) AS visit")
+    visit = f"if(window_end_ms <= {sweep.closed_until_ms}, struct(window_end_ms, {moment}, released_by, terms), NULL)"
+    return visits.selectExpr("rule_id", "window_end_ms", f"{visit} AS visit")
 
 
 def _gathered(known: DataFrame, visits: DataFrame, ticks: DataFrame) -> DataFrame:
-    """The input of `Sweep.judge`, in one shuffle. A rule that has neither visits nor a past is left out."""
+    """The input of `Sweep.judge`, in one shuffle. A rule that has neither new windows nor a past is left out."""
     thinned = "if(rank IS NULL, NULL, struct(rank, time_ms, copies))"
     if "rank" not in ticks.columns:
         thinned = "CAST(NULL AS struct<rank: bigint, time_ms: bigint, copies: bigint>)"
@@ -198,11 +202,12 @@ def _gathered(known: DataFrame, visits: DataFrame, ticks: DataFrame) -> DataFram
         .groupBy("rule_id")
         .agg(
             *(F.first(name, ignorenulls=True).alias(name) for name in facts),
+            F.expr("count(window_end_ms) AS windows"),
             F.expr("sort_array(collect_list(visit)) AS visits"),
             F.expr("flatten(sort_array(collect_list(ticks))) AS ticks"),
             F.expr("sort_array(collect_set(thinned)) AS thinned"),
         )
-        .where("size(visits) > 0 OR watch.episode_no > 0 OR watch.written_ms IS NOT NULL")
+        .where("windows > 0 OR watch.episode_no > 0 OR watch.written_ms IS NOT NULL")
         .selectExpr(
             "rule_id",
             *facts,
@@ -217,19 +222,18 @@ def _gathered(known: DataFrame, visits: DataFrame, ticks: DataFrame) -> DataFram
     )
 
 
-def _shelved(parcels: DataFrame, rules: DataFrame, context: DataFrame, sweep: Sweep) -> DataFrame:
+def _shelved(parcels: DataFrame, rules: DataFrame, sweep: Sweep) -> DataFrame:
     """What is left of the parcels after the visits, each with the `part` of the version that it goes to."""
-    is_open = F.col("window_end_ms") > sweep.closed_until_ms
-    waiting = (
-        parcels.where(is_open)
-        .join(context.selectExpr("rule_id", "terms AS current_terms"), "rule_id", "left")
-        .selectExpr("rule_id", "window_end_ms", "ticks", "coalesce(terms, current_terms) AS terms", "'waiting' AS part")
-    )
-    held = (
-        parcels.where(~is_open)
-        .join(rules.selectExpr("rule_id", "watch.hold_from_ms", "near.until_ms"), "rule_id", "left")
+    is_open = f"window_end_ms > {sweep.closed_until_ms}"
+    return (
+        parcels.join(rules.select("rule_id", "watch.hold_from_ms", "near.until_ms", "current_terms"), "rule_id", "left")
         .withColumn("ticks", F.expr("filter(ticks, tick -> tick.time_ms >= coalesce(hold_from_ms, 0))"))
         .where("size(ticks) > 0")
-        .selectExpr("rule_id", "window_end_ms", "ticks", "if(ticks[0].time_ms > until_ms, 'far', 'near') AS part")
+        .selectExpr(
+            "rule_id",
+            "window_end_ms",
+            "ticks",
+            f"if({is_open}, coalesce(terms, current_terms), NULL) AS terms",
+            f"CASE WHEN {is_open} THEN 'waiting' WHEN ticks[0].time_ms > until_ms THEN 'far' ELSE 'near' END AS part",
+        )
     )
-    return waiting.unionByName(held, allowMissingColumns=True)

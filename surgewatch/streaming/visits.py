@@ -19,12 +19,8 @@ from surgewatch.streaming.watch import WATCH_STATE, Level, Ticks, Watch
 TERMS = f"struct<levels: {LEVELS}, rule_set: string>"
 # A breach's first `count` events end at `until_ms`. Later windows have gone to the far shelf since `version`.
 NEAR = "struct<count: int, until_ms: bigint, version: bigint>"
-# What a load of the stores says of a rule: since when a control is open, and its closures in ascending order.
-CONTEXT = (
-    f"rule_id string, terms {TERMS}, open_since_us bigint, closures array<struct<closed_us bigint, reload_ms bigint>>"
-)
 JUDGED_RULES = (
-    f"rule_id string, watch struct<{WATCH_STATE}>, near {NEAR}, fired array<struct<"
+    f"rule_id string, watch struct<{WATCH_STATE}>, near {NEAR}, current_terms {TERMS}, fired array<struct<"
     "episode_no int, level_no int, event_count int, start_ms bigint, end_ms bigint, breach_start bigint, "
     "detected_ms bigint, fired_ms bigint, closing_seq_no bigint, rule_set string>>"
 )
@@ -86,7 +82,8 @@ class Sweep:
             if near is None or deepest > near["count"]:
                 until_ms = ticks.nth_time(watch.breach_start, deepest)
                 near = until_ms and {"count": deepest, "until_ms": until_ms, "version": self.version}
-        return {"rule_id": rule["rule_id"], "watch": vars(watch), "near": near, "fired": fired}
+        state = {"watch": vars(watch), "near": near, "current_terms": rule["terms"]}
+        return {"rule_id": rule["rule_id"], **state, "fired": fired}
 
     def _control_is_open(self, rule: dict, watch: Watch, now_ms: int) -> bool:
         """Whether the loaded control, or that of the rule's own last breach, has yet to be closed."""

@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from surgewatch.cli import main
 from surgewatch.functions.times import DAY_MS
@@ -14,7 +15,7 @@ from surgewatch.jobs.detection import DetectionJob
 from surgewatch.jobs.profiles import built_in_profiles, load_profile
 from surgewatch.operators.rules import Rule, RuleBook
 from surgewatch.queries.catalog import all_queries
-from surgewatch.schemas import CONTROL_LEVELS, CONTROLS, TABLES
+from surgewatch.schemas import CONTROL_LEVELS, CONTROL_RECORDS, CONTROLS, TABLES
 from surgewatch.settings import Settings
 from surgewatch.sinks.control_store import ControlStore
 from surgewatch.sinks.folders import SnapshotFolder
@@ -132,6 +133,32 @@ def test_rules_from_a_database_and_controls_into_it(spark, tmp_path):
         assert store.controls.read().where("control_id = 1").first().created_at == LONG_AGO
 
 
+def test_levels_get_the_ids_that_the_control_table_generates(spark, tmp_path):
+    class NumberingTable(Table):
+        """Stands in for a table with an identity column, and fails once between the two tables' writes."""
+
+        def write(self, rows):
+            assert "control_id" not in rows.columns
+            is_first = self.read(spark, CONTROLS).isEmpty()
+            super().write(rows.withColumn("control_id", F.col("breach_start") + 700))
+            if is_first:
+                raise ConnectionError
+
+    def apply(*records):
+        tables = NumberingTable(f"{tmp_path}/controls"), Table(f"{tmp_path}/levels")
+        store = ControlStore.in_database(spark, *tables, str(tmp_path), generated_ids=True)
+        store.apply(spark.createDataFrame(records, f"{CONTROL_RECORDS}, position int"))
+        return store
+
+    for name in ("controls", "levels"):
+        (tmp_path / name).mkdir()
+    with pytest.raises(ConnectionError):
+        apply(("R", 5, 0, 1), ("R", 5, 1, 2))
+    store = apply(("R", 5, 0, 1), ("R", 5, 1, 2), ("R", 5, 2, 3), ("S", 6, 0, 4))
+    assert_same_rows(store.read().select("control_id", "rule_id"), [(705, "R"), (706, "S")])
+    assert_same_rows(store.levels.read().drop("created_at"), [(705, 0), (705, 1), (705, 2), (706, 0)])
+
+
 def test_own_profile_with_a_table_source_and_inline_rules(spark, tmp_path):
     logins = spark.createDataFrame([(7, day * DAY_MS + ms) for day in (1, 3) for ms in (10, 20)], "host int, ms bigint")
     logins.selectExpr("host", "timestamp_millis(ms) AS seen_at").write.orc(str(tmp_path / "logins"))

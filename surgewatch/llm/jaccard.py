@@ -9,9 +9,11 @@ verified only if its prefixes share as many shingles as the lesser `m` of the tw
    then on. Texts that differ in nothing else, such as the pages of one template, become one weighted node.
 2. Rare prefix shingles have short posting lists, from which Spark counts the matches of each pair.
 3. Common prefix shingles make no pair rows. Each names one of its nodes as its home, so that a crowd of near
-   copies gathers in a few homes. A home is cut into tiles of bounded size, where matrix products count the
-   matches and verify the candidates. A tile returns one row per node.
-4. Connected components of the links are the groups.
+   copies gathers in a few homes. The nodes that are close enough to the head of their home form its core: they
+   provably link with each other, so one comparison each settles them, however many there are.
+4. The rest of a home meets its members in tiles of bounded size, where matrix products count the matches and
+   verify the candidates. A tile returns one row per node.
+5. Connected components of the links are the groups.
 """
 
 import hashlib
@@ -32,8 +34,9 @@ from surgewatch.plans.components import least_connected_node
 
 # Handling one posting costs about as much as verifying this many shingles of a candidate.
 _SHINGLES_PER_POSTING = 8
-_MAX_NODES_PER_PART = 1024
+_MAX_NODES_PER_PART = 256
 _COLUMNS_PER_PRODUCT = 2048
+_SETS = "key binary, copies long, size long, node binary, shared array<long>, prefix int, rare int, matches int"
 
 Numbers = Column | np.ndarray
 
@@ -67,7 +70,7 @@ class JaccardJoin:
         these are. `n_links` counts the other rows that link with this one directly. Repeated rows are copies
         like any others, and rows that only share an id are unrelated. An empty table gives an empty one.
         """
-        return self._grouped(docs, id_col, text_col).select(
+        return self._grouped(docs, id_col, text_col, count_links=True).select(
             F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "n_links"
         )
 
@@ -78,7 +81,7 @@ class JaccardJoin:
         for each id.
         """
         winners = (
-            self._grouped(docs, id_col, text_col)
+            self._grouped(docs, id_col, text_col, count_links=False)
             .where("id <=> component_id")
             .groupBy("group", "id")
             .agg(F.min("key").alias("key"))
@@ -88,16 +91,15 @@ class JaccardJoin:
         winners = saved(winners.select(F.struct("id", "key").alias(row)), "winners")
         return docs.withColumn(row, identity).dropDuplicates([row]).join(winners, row, "left_semi").drop(row)
 
-    def _grouped(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        """Every row's (id, key, size, group, component_id, n_links)."""
+    def _grouped(self, docs: DataFrame, id_col: str, text_col: str, count_links: bool) -> DataFrame:
+        """Every row's (id, key, size, group, component_id, n_links); the last is right only with `count_links`."""
         docs = docs.select(F.col(id_col).alias("id"), utf8_bytes(text_col).alias("data"))
         ids = saved(docs.select("id", content_key("data").alias("key")), "ids")
-        schema = "key binary, copies long, size long, node binary, shared array<long>, prefix int, rare int, matches int"
-        sets = saved(map_with_occurrences(docs, self._shingles, self._with_prefixes, schema), "shingle-sets")
+        sets = saved(map_with_occurrences(docs, self._shingles, self._with_prefixes, _SETS), "shingle-sets")
 
         texts = saved(
             sets.select("key", "copies", "size", F.coalesce("node", "key").alias("node"))
-            .join(self._linked_nodes(sets), "node", "left")
+            .join(self._linked_nodes(sets, count_links), "node", "left")
             .join(ids.groupBy("key").agg(F.min("id").alias("least_id")), "key")
             .selectExpr(
                 "key",
@@ -112,13 +114,15 @@ class JaccardJoin:
         rows = ids.join(texts.join(least, "group"), "key")
         return rows.withColumn("component_id", F.expr("if(size = 0, id, group_id)"))
 
-    def _linked_nodes(self, sets: DataFrame) -> DataFrame:
+    def _linked_nodes(self, sets: DataFrame, count_links: bool) -> DataFrame:
         """For the nodes with any link: (node, root, links to other nodes' rows, own rows if those are linked)."""
         alike = (F.first(column).alias(column) for column in ("size", "shared", "prefix", "rare", "matches"))
         sets = sets.where("node IS NOT NULL")
         nodes = sets.groupBy("node").agg(F.sum("copies").alias("weight"), *alike)
-        nodes = saved(nodes.join(_homes(sets), "node", "left"), "nodes")
-        links = saved(self._rare_links(nodes).unionByName(self._crowd_links(nodes)), "links")
+        nodes = saved(self._with_cores(nodes.join(_homes(sets), "node", "left"), sets, count_links), "nodes")
+        # Tiles are few and heavy, so they get a job of their own.
+        links = saved(self._rare_links(nodes).unionByName(_core_links(nodes)), "links")
+        links = links.unionByName(saved(self._crowd_links(nodes), "crowd-links"))
         twins_link = self._links(F.size("shared"), F.col("size"), F.col("size"))
         return (
             nodes.select("node", F.when(twins_link, F.col("weight")).alias("linked_twins"))
@@ -128,6 +132,24 @@ class JaccardJoin:
             .withColumn("root", F.coalesce("root", "node"))
         )
 
+    def _with_cores(self, nodes: DataFrame, sets: DataFrame, count_links: bool) -> DataFrame:
+        """Add `core`: the node's greatest home if it is close to that home's head, and otherwise null.
+
+        Two nodes that each lack `m` of the head's `h` shared shingles have at least `h - 2m` in common. The test
+        for a link is linear in `m` and in the sizes, so if each of two nodes passes it with its own like, they
+        pass it together. Where links are not counted, being connected through the head is close enough.
+        """
+        heads = sets.where("prefix > rare").groupBy(_rank().alias("core"))
+        heads = saved(heads.agg(F.min_by(F.struct("size", "shared"), "node").alias("head")), "heads")
+        overlap, size = F.size(F.array_intersect("shared", "head.shared")), F.col("size")
+        if count_links:
+            is_close = self._links(2 * overlap - F.size("head.shared"), size, size)
+        else:
+            is_close = self._links(overlap, size, F.col("head.size"))
+        # A node without a home gets a key of its own that no head has.
+        headed = nodes.withColumn("core", F.coalesce(F.array_max("homes"), -_rank())).join(heads, "core", "left")
+        return headed.withColumn("core", F.when(is_close, F.col("core"))).drop("head")
+
     def _rare_links(self, nodes: DataFrame) -> DataFrame:
         """Rows (node, other, links) for both directions of the links between nodes without a common home."""
         member = F.struct("node", "size", F.size("shared").alias("n_shared"), "matches")
@@ -160,18 +182,36 @@ class JaccardJoin:
         )
 
     def _crowd_links(self, nodes: DataFrame) -> DataFrame:
-        """Rows (node, other, links) that count and span the links between nodes with a common home."""
+        """Rows (node, other, links) that count and span the links between nodes with a common home, but not core.
+
+        The largest core in a home fills the last parts, and no tile pairs two of those.
+        """
         members = nodes.withColumn("home", F.explode("homes"))
         load = F.greatest(F.size("shared") / self.part_shingles, F.lit(1 / _MAX_NODES_PER_PART))
-        parts = saved(members.groupBy("home").agg(F.ceil(F.sum(F.least(load, F.lit(1)))).alias("parts")), "parts")
+        layouts = (
+            members.groupBy("home", "core")
+            .agg(F.sum(F.least(load, F.lit(1))).alias("load"))
+            .groupBy("home")
+            .agg(F.sum("load").alias("load"), F.expr("max(struct(load, core)) FILTER (WHERE core IS NOT NULL) AS main"))
+            .selectExpr(
+                "home",
+                "main.core AS main_core",
+                "ceil(coalesce(main.load, 0)) AS inner_parts",
+                "ceil(load - coalesce(main.load, 0)) AS outer_parts",
+            )
+        )
+        part = "if(is_inner, outer_parts + pmod(xxhash64(node), inner_parts), pmod(xxhash64(node), outer_parts))"
+        opposite = "explode(sequence(0, outer_parts - 1 + if(is_inner, 0, inner_parts)))"
         return (
-            members.join(parts, "home")
-            .selectExpr("*", "pmod(xxhash64(node), parts) AS part", "explode(sequence(0, parts - 1)) AS opposite")
+            members.join(saved(layouts.where("outer_parts > 0"), "layouts"), "home")
+            .withColumn("is_inner", F.expr("(core = main_core) IS TRUE"))
+            .selectExpr("*", f"{part} AS part", f"{opposite} AS opposite")
             .selectExpr(
                 "home",
                 "least(part, opposite) AS low",
                 "greatest(part, opposite) AS high",
                 *("part", "node", "weight", "size", "shared", "matches"),
+                "coalesce(core, 0) AS core",
                 "slice(shared, 1, prefix) AS prefix",
                 "filter(homes, earlier -> earlier < home) AS earlier_homes",
             )
@@ -184,7 +224,9 @@ class JaccardJoin:
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
         candidate = _overlaps(tile["prefix"], left, right) >= np.minimum.outer(matches[left], matches[right])
-        # A pair belongs to the first home that its nodes share, so each link is counted once.
+        # A pair belongs to its core, or else to the first home that its nodes share, so each link is counted once.
+        core = tile["core"].to_numpy()
+        candidate &= (core[left, None] != core[right]) | (core[right] == 0)
         candidate &= _overlaps(tile["earlier_homes"], left, right) == 0
         if low == high:
             candidate = np.triu(candidate, 1)
@@ -215,8 +257,8 @@ class JaccardJoin:
         nodes = [{}] * len(sets)
         for row in np.flatnonzero((n_shared > 0) & (n_shared >= self._least_overlap(sets.lengths))):
             nodes[row] = self._node(sets[row]["hash"].view(np.int64), frequencies[row])
-        counts = [(name, pa.int32()) for name in ("prefix", "rare", "matches")]
-        nodes = pa.Table.from_pylist(nodes, pa.schema([("node", pa.binary()), ("shared", pa.list_(pa.int64())), *counts]))
+        counts = dict.fromkeys(("prefix", "rare", "matches"), pa.int32())
+        nodes = pa.Table.from_pylist(nodes, pa.schema({"node": pa.binary(), "shared": pa.list_(pa.int64())} | counts))
         columns = {"key": block["key"], "copies": block["copies"], "size": sets.lengths}
         return pa.table(columns | dict(zip(nodes.column_names, nodes.columns, strict=True)))
 
@@ -255,12 +297,25 @@ class JaccardJoin:
         return (union - overlap) * below <= union * (below - above)
 
 
+def _rank() -> Column:
+    """A node's number as the head of a home. Long prefixes come first, which keeps the homes few.
+
+    Two nodes that get the same number merely share a home.
+    """
+    return F.shiftleft(F.col("prefix").cast("long"), 32) + F.crc32("node")
+
+
+def _core_links(nodes: DataFrame) -> DataFrame:
+    """Rows (node, other, links) that count and span the links within each core."""
+    members = nodes.where("core IS NOT NULL")
+    cores = saved(members.groupBy("core").agg(F.min("node").alias("other"), F.sum("weight").alias("total")), "cores")
+    return members.join(cores, "core").where("total > weight").selectExpr("node", "other", "total - weight AS links")
+
+
 def _homes(sets: DataFrame) -> DataFrame:
-    """Rows (node, homes). A common prefix shingle's home is its node with the longest prefix, which keeps them few."""
+    """Rows (node, homes). A common prefix shingle's home is the greatest rank among its nodes."""
     postings = sets.selectExpr("node", "prefix", "explode(slice(shared, rare + 1, prefix - rare)) AS shingle")
-    # Two nodes that get the same rank merely share a home.
-    rank = F.shiftleft(F.col("prefix").cast("long"), 32) + F.crc32("node")
-    homes = postings.groupBy("shingle").agg(F.max(rank).alias("home"), F.count("*").alias("texts"))
+    homes = postings.groupBy("shingle").agg(F.max(_rank()).alias("home"), F.count("*").alias("texts"))
     homes = saved(homes.where("texts > 1").drop("texts"), "homes")
     return postings.join(homes, "shingle").groupBy("node").agg(F.collect_set("home").alias("homes"))
 

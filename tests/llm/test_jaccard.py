@@ -55,6 +55,23 @@ def test_groups_equal_all_pairs(spark, rows, join):
     assert_same_rows(join.groups(table(spark, rows)), all_pairs(rows))
 
 
+def test_the_least_id_of_each_group_stays(spark, rows):
+    rows = list(enumerate(text for _, text in rows))
+    kept = JaccardJoin(rare_texts=3).keep_one_per_group(table(spark, rows))
+    assert_same_rows(kept.select("doc_id"), {(component,) for _, _, component, _ in all_pairs(rows)})
+
+
+def test_a_crowd_of_close_copies_is_settled_without_comparing_pairs(spark, monkeypatch):
+    def refuse(self, tile):
+        raise AssertionError("a tile was needed")
+
+    monkeypatch.setattr(JaccardJoin, "_join_tile", refuse)
+    words = prose("crowd", 300).split()
+    texts = [" ".join([*words[: n % 300], f"edit{n}", *words[n % 300 + n % 7 % 2 :]]) for n in range(3000)]
+    groups = JaccardJoin().groups(table(spark, enumerate([" ".join(words), *texts])))
+    assert_same_rows(groups.select("component_id", "n_links"), [(0, 3000)] * 3001)
+
+
 def test_small_vocabulary_with_other_settings(spark):
     chance = random.Random(2)
     rows = [(i, " ".join(chance.choices("abcdefg", k=chance.randint(1, 30)))) for i in range(200)]

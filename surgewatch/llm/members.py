@@ -13,13 +13,15 @@ from typing import Self
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from surgewatch.plans.workspace import locate
+
 _GZIP_CONTAINER = 31
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme and folder that Spark would assume for it, so that tasks mean the same place."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString()
 
 
 class _Folder:

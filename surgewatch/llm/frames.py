@@ -1,9 +1,10 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.plans.workspace import scratch_folder
@@ -39,6 +40,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def even_groups(spark: SparkSession, at_least: float) -> tuple[int, Callable[[DataFrame, str], GroupedData]]:
+    """A number of groups, and a way to group by a column of their numbers that gives all tasks equally many.
+
+    Hashing a few large groups into partitions would give some tasks several times their share.
+    """
+    groups = max(math.ceil(at_least), 1)
+    tasks = min(max(groups, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    return tasks * math.ceil(groups / tasks), lambda rows, number: rows.repartitionById(tasks, number).groupBy(number)
+
+
 def saved(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return them as a Parquet table in the cluster's shared folder.
 

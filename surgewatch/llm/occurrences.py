@@ -6,7 +6,6 @@ a third of all texts still costs its bucket only one entry per block, and copies
 first shuffle. Blocks and buckets have a fixed expected size, so their number grows with the corpus.
 """
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,12 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgewatch.llm.frames import content_key
+from surgewatch.llm.frames import content_key, even_groups
 from surgewatch.llm.ragged import Ragged, run_offsets
 
 BLOCK_BYTES = 8 << 20
 _ROW_OVERHEAD_BYTES = 64
-_MIN_BLOCKS_PER_CORE = 2
 
 
 def map_with_occurrences(
@@ -36,15 +34,14 @@ def map_with_occurrences(
     equal hashes always get equal counts.
     """
     size = texts.agg(F.sum(F.octet_length("data").cast("long") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(size / BLOCK_BYTES), _MIN_BLOCKS_PER_CORE * cores)
+    n_blocks, grouped = even_groups(texts.sparkSession, size / BLOCK_BYTES)
 
     def records_of(block: pa.Table) -> Ragged:
         return Ragged.stack(map(describe, Ragged.of(block["data"]).slices()))
 
     def ask(block: pa.Table) -> pa.Table:
         hashes, counts = np.unique(records_of(_merge_copies(block)).values["hash"], return_counts=True)
-        buckets = ((hashes >> 32) * np.uint64(n_blocks) >> 32).astype(np.int64)
+        buckets = ((hashes >> 32) * np.uint64(n_blocks) >> 32).astype(np.int32)
         offsets = run_offsets(buckets)
         return pa.table(
             {
@@ -65,16 +62,12 @@ def map_with_occurrences(
 
     blocks = (
         texts.select(content_key("data").alias("key"), "data", F.lit(1).cast("long").alias("copies"))
-        .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
-        .mapInArrow(_merge_copies_per_batch, "key binary, data binary, copies long, block long")
+        .withColumn("block", F.pmod(F.hash("key"), F.lit(n_blocks)))
+        .mapInArrow(_merge_copies_per_batch, "key binary, data binary, copies long, block int")
     )
-    answers = (
-        blocks.groupBy("block")
-        .applyInArrow(ask, "asker long, bucket long, hashes binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answer, "asker long, bucket long, counts binary")
-    )
-    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(receive, schema)
+    questions = grouped(blocks, "block").applyInArrow(ask, "asker int, bucket int, hashes binary, counts binary")
+    answers = grouped(questions, "bucket").applyInArrow(_answer, "asker int, bucket int, counts binary")
+    return grouped(blocks, "block").cogroup(grouped(answers, "asker")).applyInArrow(receive, schema)
 
 
 def _merge_copies_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

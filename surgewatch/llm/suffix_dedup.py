@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surgewatch.llm.frames import content_key, saved, unused_name, utf8_bytes
+from surgewatch.llm.frames import content_key, even_groups, saved, unused_name, utf8_bytes
 from surgewatch.llm.hashing import PrefixHashes, leading_bytes, mix
 from surgewatch.llm.occurrences import map_with_occurrences
 from surgewatch.llm.ragged import Ragged, enumerate_repeats, run_offsets
@@ -30,6 +30,7 @@ _SEGMENT = np.dtype([("hash", np.uint64), ("start", np.int32), ("windows", np.in
 _SEGMENTED_TEXT = (
     "key binary, copies long, data binary, segments array<struct<anchor: long, start: int, windows: int, peers: long>>"
 )
+_RUNS = "key binary, start int, end int"
 _SORTED_BYTES_PER_CALL = 1 << 19
 
 
@@ -92,13 +93,10 @@ class SuffixDedup:
             }
         )
         size, any_crowded = segments.agg(F.sum(length), F.max("crowded")).first()
-        calls = max(1, math.ceil((size or 0) / _SORTED_BYTES_PER_CALL))
-        runs = (
-            segments.where("NOT crowded")
-            .select("key", "copies", "anchor", "start", "data", F.pmod("anchor", F.lit(calls)).alias("call"))
-            .groupBy("call")
-            .applyInArrow(lambda buckets: self._sort_buckets(buckets), "key binary, start int, end int")
-        )
+        calls, grouped = even_groups(texts.sparkSession, (size or 0) / _SORTED_BYTES_PER_CALL)
+        call = F.pmod("anchor", F.lit(calls)).cast("int").alias("call")
+        sortable = segments.where("NOT crowded").select("key", "copies", "anchor", "start", "data", call)
+        runs = grouped(sortable, "call").applyInArrow(lambda buckets: self._sort_buckets(buckets), _RUNS)
         if not any_crowded:
             return runs
 

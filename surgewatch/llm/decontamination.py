@@ -31,8 +31,8 @@ class Decontaminator:
     """A document contains an item if some passage of it is within `edit_share` of the item's length in byte edits.
 
     Both are first lower-cased, and each run of ASCII white space and punctuation becomes one space. Every
-    reported match is verified exactly. Verbatim copies are always found, and the LSH is repeated until it finds
-    at least `recall` of the copies that have all allowed edits at random places.
+    reported match is verified exactly. Verbatim copies that start with a word are always found, and the LSH is
+    repeated until it finds at least `recall` of the copies that have all allowed edits at random places.
 
     Null texts are empty. Items of fewer than `MIN_ITEM_BYTES` after normalising would match by chance and are
     ignored. Repeated items count once; repeated documents each get their result. Texts of any length are used

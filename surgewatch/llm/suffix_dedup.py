@@ -12,6 +12,7 @@ first `min_bytes` bytes of a suffix, and it repeats if a neighbour in the suffix
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -68,7 +69,7 @@ class SuffixDedup:
         """
         spans = unused_name(docs, "spans")
         data, untouched = utf8_bytes(text_col), F.size(spans) == 0
-        rest = kept_bytes(data, _whole_characters(data, F.col(spans))).cast("string")
+        rest = kept_bytes(data, _once(data, lambda value: _whole_characters(value, F.col(spans)))).cast("string")
         return (
             self.with_spans(docs, text_col, spans)
             .where(untouched | (removed_bytes(F.col(spans)) < F.octet_length(data)))
@@ -173,8 +174,16 @@ def kept_bytes(data: Column, spans: Column) -> Column:
     """The bytes of `data` outside the ascending, disjoint `spans`."""
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.octet_length(data))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+
+    def gaps(value: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(value, start + 1, end - start).cast("string"))
+
+    return F.array_join(_once(data, gaps), "").cast("binary")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a name, so that a long text is not copied again for every element that looks at it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _whole_characters(data: Column, spans: Column) -> Column:

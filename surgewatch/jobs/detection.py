@@ -18,7 +18,7 @@ from surgewatch.schemas import ALERTS, BUS_RECORDS, CONTROL_LEVELS, CONTROLS, EV
 from surgewatch.settings import Settings
 from surgewatch.sinks import alerts as sinks
 from surgewatch.sinks.control_store import ControlStore
-from surgewatch.sinks.folders import BatchFolder
+from surgewatch.sinks.folders import BatchFolder, batch_name
 from surgewatch.sinks.reports import report, report_invalid_rules
 from surgewatch.sources.documents import parse_controls, parse_rules, read_documents
 from surgewatch.sources.events import ACCEPTED, REJECTED, read_event_files
@@ -179,8 +179,8 @@ class DetectionJob:
                 sink(ledger.read(batch), batch)
 
         # The run before may have failed between two sinks.
-        for last_batch in ledger.batches()[-1:]:
-            send(last_batch)
+        if entries := ledger.next_number():
+            send(batch_name(entries - 1))
         alerts = self._judge(self._bounded_events())
         if new_batch := ledger.append_new(alerts, ["rule_id", "breach_start", "level_no"]):
             send(new_batch)

@@ -9,6 +9,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch compiles more classes than the default cache of 100 holds, and the next one needs them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With isolation, every stream gets a class loader of its own and compiles everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A service that runs for months must not pile up the checkpoints of finished micro-batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the number of rules, so it is kept off the heap.

@@ -138,11 +138,10 @@ class ControlStore:
 
     def _recover(self) -> int:
         """Finish the last journal entry, which a failure may have cut short; return the next one's number."""
-        entries = self.journal.batches()
-        if not entries:
-            return 0
-        self._copy_to_tables(entries[-1])
-        return int(entries[-1]) + 1
+        number = self.journal.next_number()
+        if number:
+            self._copy_to_tables(batch_name(number - 1))
+        return number
 
     def _changes(self, records: DataFrame) -> DataFrame:
         stored = self.controls.read()

@@ -100,13 +100,17 @@ class BatchFolder:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> str | None:
         """Add the rows whose key is not in the table as the next batch; return its name if there are any."""
-        batches = self.batches()
-        if batches:
+        number = self.next_number()
+        if number:
             rows = checkpoint(rows.join(self.read(), list(key), "left_anti"))
             if rows.isEmpty():
                 return None
-        self.append(rows, batch_name(len(batches)))
-        return batch_name(len(batches))
+        self.append(rows, batch_name(number))
+        return batch_name(number)
+
+    def next_number(self) -> int:
+        """How many batches there are, in a folder whose batches are numbered from 0. They are not listed."""
+        return last_number(self.spark, lambda count: self._folder(batch_name(count - 1)))
 
     def adopt(self, staged: "BatchFolder", staged_batch: str, batch: str) -> None:
         """Add a batch that the caller has just written to another folder, by moving it here."""
@@ -142,29 +146,31 @@ class SnapshotFolder:
     spark: SparkSession
     path: str
 
-    def versions(self) -> list[str]:
-        """The names of all versions, oldest first."""
-        return _partition_values(self.spark, self.path, "version")
+    def versions(self) -> range:
+        """The numbers of all versions, oldest first."""
+        return range(last_number(self.spark, lambda count: self._folder(count - 1)))
 
     def read(self) -> DataFrame:
         """The current rows."""
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
-        return self.spark.read.parquet(f"{self.path}/version={versions[-1]}")
+        return self.spark.read.parquet(self._folder(versions[-1]))
 
     def publish(self, rows: DataFrame) -> None:
         """Make `rows` the current rows; if they are that already, nothing is written."""
         versions = self.versions()
         if not versions or not same_rows(rows := checkpoint(rows), self.read()):
-            number = int(versions[-1]) + 1 if versions else 0
-            write_once(rows, f"{self.path}/version={batch_name(number)}")
+            write_once(rows, self._folder(len(versions)))
 
     def seed(self, rows: DataFrame) -> None:
         """Publish `rows` if the table does not exist yet."""
         if not self.versions():
             self.publish(rows)
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={batch_name(version)}"
+
 
 @dataclass(frozen=True)
 class BucketedFolder:

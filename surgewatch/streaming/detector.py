@@ -35,7 +35,7 @@ class LoadedRules:
     """What one load of the rule and control stores gives the detector.
 
     Attributes:
-        route: Adds `rule_id` to events.
+        route: Adds `rule_id` to events, and drops those that no rule of the context watches.
         context: Each valid rule's `terms`, since when a control is open (`open_since_us`), and its `closures`.
         has_controls: Whether an expired breach keeps its rule silent until a later load shows it closed.
         has_closures: Whether it does so until a closure, whatever the loaded controls say.

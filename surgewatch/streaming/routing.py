@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +25,14 @@ def rules_as_of_arrival(read_store: StoreReader, refresh_ms: int = HOUR_MS) -> R
 
     def load(arrived_ms: int) -> LoadedRules:
         mappings, level_rows = read_store()
-        route = partial(route_as_of_arrival, mappings=mappings, level_rows=level_rows, refresh_ms=refresh_ms)
-        return replace(LoadedRules.of(RuleBook.from_tables(mappings, level_rows)), route=route)
+        rules = RuleBook.from_tables(mappings, level_rows)
+
+        def route(events: DataFrame) -> DataFrame:
+            # A rule that was valid when an event arrived may have been made invalid since.
+            routed = route_as_of_arrival(events, mappings, level_rows, refresh_ms)
+            return rules.levels.join_to(routed, "left_semi", spread_by="time_ms")
+
+        return replace(LoadedRules.of(rules), route=route)
 
     return load
 

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 SYLLABLES = "ka ro mi tes lun ba vo shi el dra nu pé gor an tü fi zo ul".split()
 
-ODD_TEXTS = [None, None, "", "", " \t\r\n", "x", "one two", "\x00\x00\x00", "漢字" * 40, "😀 é" * 30, "İ ẞ   "]
+ODD_TEXTS = [None, None, "", "", " \t\r\n", "x", "one two", "\x00\x00\x00"]
+ODD_TEXTS += ["漢字" * 40, "😀 é" * 30, "İ ẞ \xa0\N{LINE SEPARATOR}"]
 
 
 def prose(seed, words):

@@ -31,7 +31,8 @@ def recounted(rows, tokenizer):
 
 @pytest.mark.parametrize("name", [ENGLISH_TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_equal_plain_encoding(spark, name):
-    chance, pieces = random.Random(0), [" ", " ", " ", "\n", " ", " ", "\x1f", "a", "é", "'s", "'", "1", "!"]
+    chance = random.Random(0)
+    pieces = [" ", " ", " ", "\n", "\xa0", "\N{LINE SEPARATOR}", "\x1f", "a", "é", "'s", "'", "1", "!"]
     texts = [*ODD_TEXTS, "<|endoftext|>", prose("long", 40_000)]
     texts += ["".join(chance.choices(pieces, k=chance.randint(1, 25))) for _ in range(3000)]
     tokenizer = Tokenizer(name)

@@ -53,5 +53,5 @@ def labelled_sample(
     sizes = examples.select("key", "size").orderBy("key").limit(max_rows).toArrow()
     fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_bytes, "right")
     last_key = sizes["key"][fitting - 1].as_py() if fitting else b""
-    sample = examples.where(F.col("key") <= F.lit(last_key)).toArrow().sort_by("key")
+    sample = examples.where(F.col("key") <= F.lit(last_key)).orderBy("key").toArrow()
     return sample.select(["text", *names]).rename_columns(["text", *label_cols])

@@ -8,7 +8,7 @@ Words and their stems count by presence, and no weight but the constant's is neg
 harmless prose therefore cannot hide it, and sparse weights keep a long harmless text from raising a false alarm.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,9 +51,10 @@ class _Link:
     def fit(words: Ragged, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray) -> "_Link":
         """Minimise the penalised log loss of the `used` rows by projected gradient steps of adaptive size."""
         positive, negative = used & (labels > 0), used & (labels == 0)
-        buckets, inside = np.unique(words.values[np.repeat(positive, words.lengths)], return_counts=True)
-        outside = np.bincount(words.values[np.repeat(negative, words.lengths)], minlength=1 << BUCKET_BITS)[buckets]
-        buckets = buckets[(inside > 1) & (inside * (negative.sum() + 1) >= _MIN_LIFT * (outside + 1) * positive.sum())]
+        inside = _texts_per_bucket(words, positive)
+        buckets = np.flatnonzero(inside > 1)
+        inside, outside = inside[buckets], _texts_per_bucket(words, negative)[buckets]
+        buckets = buckets[inside * (negative.sum() + 1) >= _MIN_LIFT * (outside + 1) * positive.sum()]
         known = _among(words, buckets)
         rows, columns = known.rows_of_values(), np.searchsorted(buckets, known.values)
 
@@ -140,17 +141,24 @@ def with_seed_categories(
     A text is in a category if it is marked toxic and has one of the category's seed words. Toxic texts
     without any, such as those in other languages, are left to the chain's last link.
     """
-    words = Ragged.stack(word_hashes(part, LETTER_OR_DIGIT) for part in _lower_case(sample["text"]).slices())
-    toxic = sample[verdict_col].to_numpy() > 0
+
+    def whole_words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
+        return Ragged.stack(word_hashes(part, LETTER_OR_DIGIT) for part in _lower_case_slices(texts))
+
+    toxic = np.flatnonzero(sample[verdict_col].to_numpy())
+    words = whole_words(sample["text"].take(toxic))
     for category, seeds in seed_words.items():
-        seeds = word_hashes(_lower_case(pa.array(seeds, pa.string())), LETTER_OR_DIGIT)
-        seeded = Ragged(np.isin(words.values, seeds.values), words.offsets).sums() > 0
-        sample = sample.append_column(category, pa.array((toxic & seeded).astype(np.int32)))
+        is_seed = np.isin(words.values, whole_words(pa.array(seeds, pa.string())).values)
+        seeded = np.zeros(len(sample), np.int32)
+        seeded[toxic] = Ragged(is_seed, words.offsets).sums() > 0
+        sample = sample.append_column(category, pa.array(seeded))
     return sample
 
 
-def _lower_case(texts: pa.Array | pa.ChunkedArray) -> Ragged:
-    return Ragged.of(pc.utf8_lower(texts))
+def _lower_case_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[Ragged]:
+    for chunk in getattr(texts, "chunks", None) or [texts]:
+        for part in Ragged.of(chunk).slices():
+            yield Ragged.of(pc.utf8_lower(part.to_binary().view(pa.string())))
 
 
 def _words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
@@ -161,13 +169,20 @@ def _words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
         buckets = np.column_stack([words.values, stems.values]).ravel() >> (64 - BUCKET_BITS)
         return Ragged(buckets.astype(np.int32), 2 * words.offsets).distinct()
 
-    return Ragged.stack(map(of_slice, _lower_case(texts).slices()))
+    return Ragged.stack(map(of_slice, _lower_case_slices(texts)))
 
 
 def _among(words: Ragged, buckets: np.ndarray) -> Ragged:
     wanted = np.zeros(1 << BUCKET_BITS, bool)
     wanted[buckets] = True
-    return words.select(wanted[words.values])
+    return Ragged.stack(part.select(wanted[part.values]) for part in words.slices())
+
+
+def _texts_per_bucket(words: Ragged, chosen: np.ndarray) -> np.ndarray:
+    counts = np.zeros(1 << BUCKET_BITS, np.int32)
+    for row in np.flatnonzero(chosen):
+        counts[words[row]] += 1
+    return counts
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -101,7 +101,8 @@ class SuffixDedup:
         if not any_crowded:
             return runs
 
-        crowded = segments.where("crowded")
+        # The heavy sorts get a job of their own, whose shuffle is released before the next level begins.
+        runs, crowded = saved(runs, "runs"), segments.where("crowded")
         as_often_as_matters = crowded.select("data", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)))))
         inner = self._repeated_runs(as_often_as_matters.select("data"), levels[1:])
         inner = saved(inner.toDF("segment", "inner_start", "inner_end"), "inner-runs")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from surgewatch.llm.cgk import WALK_STEPS, ItemIndex
-from surgewatch.llm.frames import saved, unused_name, valid_text
+from surgewatch.llm.frames import broadcast_object, saved, unused_name, valid_text
 from surgewatch.llm.hashing import LETTER_OR_DIGIT
 from surgewatch.llm.ragged import Ragged
 from surgewatch.plans.running import SUM, running
@@ -86,7 +86,7 @@ class Decontaminator:
         patterns = pa.array(patterns, pa.binary())
         usable = pc.greater_equal(pc.binary_length(patterns), MIN_ITEM_BYTES)
         index = ItemIndex.with_recall(Ragged.of(patterns.filter(usable)), self.edit_share, self.recall, self.seed)
-        shared = shard.sparkSession.sparkContext.broadcast((index, table["item_id"].filter(usable).combine_chunks()))
+        shared = broadcast_object(shard.sparkSession, (index, table["item_id"].filter(usable).combine_chunks()))
         leak = StructType().add("item_id", shard.schema["item_id"].dataType).add("distance", IntegerType())
 
         @F.arrow_udf(ArrayType(leak))

@@ -1,9 +1,12 @@
 """DataFrame helpers that the corpus operators share."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +53,21 @@ def even_groups(spark: SparkSession, at_least: float) -> tuple[int, Callable[[Da
     return tasks * math.ceil(groups / tasks), lambda rows, number: rows.repartitionById(tasks, number).groupBy(number)
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with the code of its class, for executors that have no copy of the library."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as its value. Broadcasts use plain pickle, which would only name the class."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def saved(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return them as a Parquet table in the cluster's shared folder.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm.frames import valid_text
+from surgewatch.llm.frames import broadcast_object, valid_text
 from surgewatch.llm.ragged import Ragged
 
 # The pattern that cuts a text into the pieces within which byte-level BPE merges.
@@ -45,7 +45,7 @@ class Tokenizer:
 
     def ids(self, text: Column | str) -> Column:
         """The token ids of a whole text; none for null."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        shared = broadcast_object(SparkSession.active(), self)
 
         @F.arrow_udf("array<int>")
         def token_ids(texts: pa.Array) -> pa.Array:
@@ -57,7 +57,7 @@ class Tokenizer:
     def count(self, text: Column | str) -> Column:
         """The number of tokens of a whole text; 0 for null."""
         # A worker keeps a broadcast value between tasks, and with it the loaded vocabulary.
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        shared = broadcast_object(SparkSession.active(), self)
 
         @F.arrow_udf("long")
         def token_count(texts: pa.Array) -> pa.Array:

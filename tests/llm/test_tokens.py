@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.llm import token_ledger
 from surgewatch.llm.corpus import ENGLISH_TOKENIZER, MULTILINGUAL_TOKENIZER
+from surgewatch.llm.frames import broadcast_object
 from surgewatch.llm.token_ledger import TokenLedger, deletes, document_counts, inserts, revisions
 from surgewatch.llm.tokens import Tokenizer
 from tests.helpers import assert_same_rows, files_under
@@ -40,6 +43,14 @@ def test_counts_equal_plain_encoding(spark, name):
     assert_same_rows(counted, [(text, ids := tokenizer.encode(text or ""), len(ids)) for text in texts])
 
 
+def test_a_broadcast_tokenizer_works_where_the_library_is_not_installed(spark):
+    tokenizer = Tokenizer(ENGLISH_TOKENIZER)
+    shared = broadcast_object(spark, tokenizer)
+    script = f"import pickle; print(pickle.load(open({shared._path!r}, 'rb')).encode('one two'))"
+    printed = subprocess.check_output([sys.executable, "-I", "-c", script], text=True)
+    assert printed == f"{tokenizer.encode('one two')}\n"
+
+
 def test_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     old, new = Tokenizer(ENGLISH_TOKENIZER), Tokenizer(MULTILINGUAL_TOKENIZER)
     ledger = TokenLedger(spark, str(tmp_path))

@@ -1,5 +1,7 @@
 """Vectorised 64-bit hashes of words and substrings."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from surgewatch.llm.ragged import Ragged, enumerate_repeats
@@ -42,19 +44,21 @@ class PrefixHashes:
         return (self.sums[length:] - self.sums[:-length]) * self.inverse_powers[:-length]
 
 
-def word_hashes(texts: Ragged, word_bytes: bytes, max_bytes: int | None = None) -> Ragged:
-    """Per text, a hash for each run of the bytes that the table `word_bytes` marks, or for its first `max_bytes`."""
-    inside = texts.translate(word_bytes).values.view(bool)
-    continued = np.zeros(len(inside) + 1, bool)
-    continued[1:-1] = inside[1:] & inside[:-1]
-    continued[texts.offsets] = False
-    starts = np.flatnonzero(inside & ~continued[:-1])
-    lengths = np.flatnonzero(inside & ~continued[1:]) + 1 - starts
-    if max_bytes is not None:
-        lengths = np.minimum(lengths, max_bytes)
+def word_hashes(texts: Ragged, word_bytes: bytes) -> Ragged:
+    """Per text, a hash for each run of the bytes that the table `word_bytes` marks."""
+    starts, lengths = _word_spans(texts, word_bytes)
     return Ragged(_span_hashes(texts.values, starts, lengths), np.searchsorted(starts, texts.offsets))
 
 
+def word_and_stem_hashes(texts: Ragged, word_bytes: bytes, stem_bytes: Sequence[int]) -> Ragged:
+    """The `word_hashes`, each followed by those of the word's prefixes whose lengths, up to 8, are in `stem_bytes`."""
+    starts, lengths = _word_spans(texts, word_bytes)
+    stems = leading_bytes(texts.values, starts, 8)[:, None] >> (64 - 8 * np.array(stem_bytes, np.uint64))
+    hashes = np.column_stack([_span_hashes(texts.values, starts, lengths), stems * np.uint64(GOLDEN)])
+    of_any_length = Ragged(hashes.ravel(), hashes.shape[1] * np.searchsorted(starts, texts.offsets))
+    return of_any_length.select((lengths[:, None] >= [0, *stem_bytes]).ravel())
+
+
 def leading_bytes(data: np.ndarray, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
     """The 1 to 8 bytes from each start as a number that sorts like them."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -62,6 +66,16 @@ def leading_bytes(data: np.ndarray, starts: np.ndarray, counts: np.ndarray | int
     return eights[starts].astype(np.uint64) >> np.asarray(64 - 8 * counts).astype(np.uint64)
 
 
+def _word_spans(texts: Ragged, word_bytes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each word."""
+    inside = texts.translate(word_bytes).values.view(bool)
+    continued = np.zeros(len(inside) + 1, bool)
+    continued[1:-1] = inside[1:] & inside[:-1]
+    continued[texts.offsets] = False
+    starts = np.flatnonzero(inside & ~continued[:-1])
+    return starts, np.flatnonzero(inside & ~continued[1:]) + 1 - starts
+
+
 def _span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash non-empty spans eight bytes at a time."""
     pieces = (lengths + 7) // 8

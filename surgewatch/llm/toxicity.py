@@ -4,12 +4,14 @@ The method is from Read et al., "Classifier Chains for Multi-label Classificatio
 regression on a document's words and on the probabilities that the earlier links gave it. A link is trained on
 out-of-fold probabilities, which are as uncertain as those it will be given for new documents.
 
-Words and their stems count by presence, and no weight but the constant's is negative. Padding a toxic text with
-harmless prose therefore cannot hide it, and sparse weights keep a long harmless text from raising a false alarm.
+The terms of a text are its words and their stems of several lengths, so that an inflected or compound form that
+no labelled text has is still recognised. Terms count by presence, and no weight but the constant's is negative.
+Padding a toxic text with harmless prose therefore cannot hide it, and sparse weights on 64-bit hashes keep a long
+harmless text from raising a false alarm.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from surgewatch.llm.frames import unused_name, valid_text
-from surgewatch.llm.hashing import LETTER_OR_DIGIT, word_hashes
+from surgewatch.llm.hashing import LETTER_OR_DIGIT, word_and_stem_hashes, word_hashes
 from surgewatch.llm.ragged import Ragged
 
-BUCKET_BITS = 22
-STEM_BYTES = 4
+STEM_BYTES = (3, 4, 5, 6, 7, 8)
 MAX_PROBABILITY = 0.5
 
 # Everyday English words of abuse, by the kind of abuse that they mark.
@@ -32,60 +33,63 @@ SEED_WORDS = {
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
 
-# A word gets a weight only if it is in two texts of a category and this many times as common there as elsewhere.
+# A term gets a weight only if it is in two texts of a category, is this many times as common there as elsewhere,
+# and passes a G-test at the 0.1% level.
 _MIN_LIFT = 4
-_L1_PENALTY = 0.1
+_MIN_G_STATISTIC = 10.83
+# A squared penalty leaves weight on every telling term, also on those that the labelled texts never have alone.
 _L2_PENALTY = 0.02
 _STEPS = 400
+_SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
 class _Link:
-    """Weights for the ascending `buckets`, and for a constant followed by the earlier probabilities."""
+    """Weights for the ascending term numbers `terms`, and for a constant followed by the earlier probabilities."""
 
-    buckets: np.ndarray
-    word_weights: np.ndarray
+    terms: np.ndarray
+    term_weights: np.ndarray
     chain_weights: np.ndarray
 
     @staticmethod
-    def fit(words: Ragged, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray) -> "_Link":
+    def fit(texts: Ragged, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray) -> "_Link":
         """Minimise the penalised log loss of the `used` rows by projected gradient steps of adaptive size."""
-        positive, negative = used & (labels > 0), used & (labels == 0)
-        inside = _texts_per_bucket(words, positive)
-        buckets = np.flatnonzero(inside > 1)
-        inside, outside = inside[buckets], _texts_per_bucket(words, negative)[buckets]
-        buckets = buckets[inside * (negative.sum() + 1) >= _MIN_LIFT * (outside + 1) * positive.sum()]
-        known = _among(words, buckets)
-        rows, columns = known.rows_of_values(), np.searchsorted(buckets, known.values)
-
-        weights = np.zeros(len(buckets) + earlier.shape[1])
-        word_weights, chain_weights = weights[: len(buckets)], weights[len(buckets) :]
-        floors = np.where(np.arange(len(weights)) == len(buckets), -np.inf, 0)
+        terms = _telling_terms(texts, used & (labels > 0), used & (labels == 0))
+        known = _among(texts, terms)
+        rows, columns = known.rows_of_values(), np.searchsorted(terms, known.values)
+
+        weights = np.zeros(len(terms) + earlier.shape[1])
+        term_weights, chain_weights = weights[: len(terms)], weights[len(terms) :]
+        floors = np.where(np.arange(len(weights)) == len(terms), -np.inf, 0)
         step_sizes, previous = np.full(len(weights), 0.05), np.zeros(len(weights))
         for _ in range(_STEPS):
-            logits = np.bincount(rows, word_weights[columns], len(words)) + earlier @ chain_weights
+            logits = np.bincount(rows, term_weights[columns], len(texts)) + earlier @ chain_weights
             errors = (_sigmoid(logits) - labels) * used
-            word_slopes = np.bincount(columns, errors[rows], len(buckets)) + _L1_PENALTY
-            direction = np.sign(np.concatenate([word_slopes, errors @ earlier + _L2_PENALTY * chain_weights]))
+            term_slopes = np.bincount(columns, errors[rows], len(terms)) + _L2_PENALTY * term_weights
+            direction = np.sign(np.concatenate([term_slopes, errors @ earlier + _L2_PENALTY * chain_weights]))
             direction[(weights == floors) & (direction > 0)] = 0
             agreement = direction * previous
             step_sizes = np.clip(step_sizes * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1e-6, 0.5)
             previous = direction * (agreement >= 0)
             weights -= step_sizes * previous
             np.maximum(weights, floors, out=weights)
-        return _Link(buckets[word_weights > 0], word_weights[word_weights > 0], chain_weights)
+        return _Link(terms[term_weights > 0], term_weights[term_weights > 0], chain_weights)
 
-    def predict(self, words: Ragged, earlier: np.ndarray) -> np.ndarray:
-        """The category's probability for each row."""
-        known = _among(words, self.buckets)
-        evidence = Ragged(self.word_weights[np.searchsorted(self.buckets, known.values)], known.offsets)
+    def predict(self, texts: Ragged, earlier: np.ndarray) -> np.ndarray:
+        """The category's probability for each row of term numbers."""
+        known = _among(texts, self.terms)
+        evidence = Ragged(self.term_weights[np.searchsorted(self.terms, known.values)], known.offsets)
         return _sigmoid(evidence.sums(np.float64) + (earlier * self.chain_weights).sum(axis=1))
 
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """One link per category, in the order of prediction. Its size is bounded by the sample it was fitted on."""
+    """One link per category, in the order of prediction. Its size is bounded by the sample it was fitted on.
+
+    A term's number is its place in `vocabulary`, the ascending hashes of the terms that have a weight.
+    """
 
+    vocabulary: np.ndarray
     links: Mapping[str, _Link]
 
     @staticmethod
@@ -96,31 +100,38 @@ class ToxicityChain:
         """
         if not categories or folds < 2:
             raise ValueError("a chain needs a category and at least two folds")
-        words, fold = _words(sample["text"]), np.arange(len(sample)) % folds
+        marked = np.any([sample[category].to_numpy() > 0 for category in categories], axis=0)
+        vocabulary = _repeated_terms(sample["text"].filter(marked))
+        texts, fold = _term_numbers(sample["text"], vocabulary), np.arange(len(sample)) % folds
         earlier, links = np.ones((len(sample), 1)), {}
         for category in categories:
             labels = sample[category].to_numpy()
-            links[category] = _Link.fit(words, earlier, labels, np.ones(len(sample), bool))
+            links[category] = _Link.fit(texts, earlier, labels, np.ones(len(sample), bool))
             if category != categories[-1]:
                 unseen = np.zeros(len(sample))
                 for held in (fold == number for number in range(folds)):
-                    unseen[held] = _Link.fit(words, earlier, labels, ~held).predict(words, earlier)[held]
+                    unseen[held] = _Link.fit(texts, earlier, labels, ~held).predict(texts, earlier)[held]
                 earlier = np.column_stack([earlier, unseen])
-        return ToxicityChain(links)
+        weighted = np.unique(np.concatenate([link.terms for link in links.values()]))
+        renumbered = {name: replace(link, terms=weighted.searchsorted(link.terms)) for name, link in links.items()}
+        return ToxicityChain(vocabulary[weighted], renumbered)
+
+    def probabilities(self, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """A row for each of a batch of texts, with a column per category."""
+        terms, earlier = _term_numbers(texts, self.vocabulary), np.ones((len(texts), 1))
+        for link in self.links.values():
+            earlier = np.column_stack([earlier, link.predict(terms, earlier)])
+        return earlier[:, 1:]
 
     def with_scores(self, docs: DataFrame, text_col: str = "text", output_col: str = "toxicity") -> DataFrame:
         """Add, or replace, `output_col`: a struct of each category's probability, from the whole text.
 
         A null or empty text scores like one without any evidence. All rows stay, and nothing is shuffled.
         """
-        weighted = np.unique(np.concatenate([link.buckets for link in self.links.values()]))
 
         @F.arrow_udf(StructType([StructField(category, DoubleType()) for category in self.links]))
         def toxicity_scores(texts: pa.Array) -> pa.Array:
-            words, earlier = _among(_words(texts), weighted), np.ones((len(texts), 1))
-            for link in self.links.values():
-                earlier = np.column_stack([earlier, link.predict(words, earlier)])
-            return pa.StructArray.from_arrays(list(earlier.T[1:].copy()), list(self.links))
+            return pa.StructArray.from_arrays(list(self.probabilities(texts).T.copy()), list(self.links))
 
         return docs.withColumn(output_col, toxicity_scores(valid_text(text_col)))
 
@@ -161,27 +172,52 @@ def _lower_case_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[Ragged]:
             yield Ragged.of(pc.utf8_lower(part.to_binary().view(pa.string())))
 
 
-def _words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
-    """The distinct buckets of each text's lower-cased words and stems."""
+def _term_hashes(texts: pa.Array | pa.ChunkedArray) -> Iterator[Ragged]:
+    return (word_and_stem_hashes(part, LETTER_OR_DIGIT, STEM_BYTES) for part in _lower_case_slices(texts))
+
+
+def _repeated_terms(texts: pa.ChunkedArray) -> np.ndarray:
+    """The ascending hashes of the terms that occur more than once."""
+    at_most_twice = [np.empty(0, np.uint64)]
+    for part in _term_hashes(texts):
+        hashes, counts = np.unique(part.values, return_counts=True)
+        at_most_twice += [hashes, hashes[counts > 1]]
+    hashes, counts = np.unique(np.concatenate(at_most_twice), return_counts=True)
+    return hashes[counts > 1]
+
+
+def _term_numbers(texts: pa.Array | pa.ChunkedArray, vocabulary: np.ndarray) -> Ragged:
+    """The distinct places in `vocabulary` of each text's terms. A table of leading bits spares most the search."""
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[vocabulary >> (64 - _SIEVE_BITS)] = True
+
+    def numbered(part: Ragged) -> Ragged:
+        part = part.select(sieve[(part.values >> (64 - _SIEVE_BITS)).view(np.int64)])
+        places = vocabulary.searchsorted(part.values).astype(np.int32)
+        return Ragged(places, part.offsets).select(vocabulary.take(places, mode="clip") == part.values).distinct()
+
+    return Ragged.stack(map(numbered, _term_hashes(texts)))
 
-    def of_slice(part: Ragged) -> Ragged:
-        words, stems = word_hashes(part, LETTER_OR_DIGIT), word_hashes(part, LETTER_OR_DIGIT, STEM_BYTES)
-        buckets = np.column_stack([words.values, stems.values]).ravel() >> (64 - BUCKET_BITS)
-        return Ragged(buckets.astype(np.int32), 2 * words.offsets).distinct()
 
-    return Ragged.stack(map(of_slice, _lower_case_slices(texts)))
+def _among(texts: Ragged, terms: np.ndarray) -> Ragged:
+    return Ragged.stack(part.select(np.isin(part.values, terms, kind="table")) for part in texts.slices())
 
 
-def _among(words: Ragged, buckets: np.ndarray) -> Ragged:
-    wanted = np.zeros(1 << BUCKET_BITS, bool)
-    wanted[buckets] = True
-    return Ragged.stack(part.select(wanted[part.values]) for part in words.slices())
+def _telling_terms(texts: Ragged, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
+    """The terms that mark the positive texts. Long texts have more terms, so chance goes by each side's total."""
+    inside, outside = _texts_per_term(texts, positive), _texts_per_term(texts, negative)
+    both = np.maximum(inside + outside, 1)
+    share = (inside.sum() + 1) / (inside.sum() + outside.sum() + 2)
+    expected = (inside, both * share), (outside, both * (1 - share))
+    g_statistic = 2 * sum(count * np.log(np.maximum(count, 1) / by_chance) for count, by_chance in expected)
+    has_lift = inside * (negative.sum() + 1) >= _MIN_LIFT * (outside + 1) * positive.sum()
+    return np.flatnonzero((inside > 1) & has_lift & (g_statistic >= _MIN_G_STATISTIC))
 
 
-def _texts_per_bucket(words: Ragged, chosen: np.ndarray) -> np.ndarray:
-    counts = np.zeros(1 << BUCKET_BITS, np.int32)
+def _texts_per_term(texts: Ragged, chosen: np.ndarray) -> np.ndarray:
+    counts = np.zeros(texts.values.max(initial=0) + 1, np.int64)
     for row in np.flatnonzero(chosen):
-        counts[words[row]] += 1
+        counts[texts[row]] += 1
     return counts
 
 

@@ -88,6 +88,24 @@ def test_toxicity_categories_of_unseen_and_odd_documents(spark):
     assert_same_rows(chain.keep_harmless(docs), [row for row in rows if not row[3]])
 
 
+def test_unseen_forms_of_a_long_stem_are_toxic_and_words_that_start_alike_are_not():
+    def example(number):
+        """Made-up prose with a made-up word of abuse, or a harmless look-alike, in a form that no other text has."""
+        toxic = number % 8 == 0
+        return f"{prose(number, 40)} {'blockhe' if toxic else 'blockad'}{chr(0x4E00 + number)}", int(toxic)
+
+    chain = ToxicityChain.fit(sample_of(map(example, range(400)), "toxic"), ["toxic"])
+    texts, labels = zip(*map(example, range(400, 600)), strict=True)
+    assert (chain.probabilities(pa.array(texts))[:, 0] > 0.5).tolist() == list(labels)
+
+
+def test_a_text_with_very_many_different_words_gathers_no_evidence_by_chance():
+    categories = ["insult", "threat", "toxic"]
+    chain = ToxicityChain.fit(sample_of(map(toxic_example, range(600)), *categories), categories)
+    empty, numbers = chain.probabilities(pa.array(["", " ".join(map(str, range(500_000)))]))
+    assert numbers.tolist() == empty.tolist()
+
+
 def test_a_link_does_not_trust_what_an_earlier_one_only_memorised():
     chance = random.Random(0)
     noise = [(prose(number, 150), *[int(chance.random() < 0.2)] * 2) for number in range(400)]

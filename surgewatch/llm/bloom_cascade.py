@@ -8,6 +8,7 @@ per listed key, however long the keys are. Building and probing use only Spark S
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -19,6 +20,30 @@ from surgewatch.llm.frames import saved
 
 # Every level refuses at least 15 in 16 foreign keys: a few more bits than the optimum, in far fewer passes.
 _MIN_PROBES = 4
+# Any single key fits into a cascade of this size, so that halving a share comes to an end.
+_MIN_SHARD_BYTES = 128
+
+
+class CascadeTooLarge(ValueError):
+    """The listed keys do not fit into one cascade of the size allowed."""
+
+
+@dataclass(frozen=True)
+class KeyShare:
+    """The keys whose hash leaves `remainder` when divided by `modulus`; by default all."""
+
+    modulus: int = 1
+    remainder: int = 0
+
+    def has(self, key: Column) -> Column:
+        """Whether a key belongs to the share; false for null."""
+        if self.modulus == 1:
+            return key.isNotNull()
+        return key.isNotNull() & (F.pmod(F.xxhash64(key), F.lit(self.modulus)) == self.remainder)
+
+    def halves(self) -> list["KeyShare"]:
+        """Two shares that make up this one."""
+        return [KeyShare(2 * self.modulus, self.remainder + offset) for offset in (0, self.modulus)]
 
 
 @dataclass(frozen=True)
@@ -55,32 +80,50 @@ class BloomLevel:
 
 @dataclass(frozen=True)
 class BloomCascade:
-    """Levels that hold listed and unlisted keys in turn."""
+    """Levels that hold the listed and the unlisted keys of a share in turn."""
 
     levels: tuple[BloomLevel, ...]
+    share: KeyShare = KeyShare()
+
+    @staticmethod
+    def shards(listed: DataFrame, universe: DataFrame, max_bytes: int = 16 << 20) -> Iterator["BloomCascade"]:
+        """For a list of any length, cascades of at most `max_bytes` whose shares make up all keys, one at a time."""
+        if max_bytes < _MIN_SHARD_BYTES:
+            raise ValueError(f"a shard needs at least {_MIN_SHARD_BYTES} bytes")
+        pending = [KeyShare()]
+        while pending:
+            share = pending.pop()
+            try:
+                cascade = BloomCascade.build(listed, universe, max_bytes, share)
+            except CascadeTooLarge:
+                pending += share.halves()
+            else:
+                yield cascade
 
     @staticmethod
-    def build(listed: DataFrame, universe: DataFrame, max_bytes: int = 16 << 20) -> "BloomCascade":
+    def build(
+        listed: DataFrame, universe: DataFrame, max_bytes: int = 16 << 20, share: KeyShare = KeyShare()
+    ) -> "BloomCascade":
         """The cascade for the column `key` of two tables; null and repeated keys are ignored.
 
         The universe is scanned twice, and only the keys that pass level 0 are shuffled: about as many as are
         listed. A cascade travels with every query plan that uses it, so each level's size is checked before it
-        is built, and more than `max_bytes` in all raise a ValueError.
+        is built, and more than `max_bytes` in all raise `CascadeTooLarge`.
         """
-        listed, universe = (keys.select("key").dropna() for keys in (listed, universe))
+        listed, universe = (keys.select("key").where(share.has(F.col("key"))) for keys in (listed, universe))
         levels = []
 
         def add_level(keys: DataFrame, count: int, foreign: int) -> Column:
             probes = max(_MIN_PROBES, math.ceil(math.log2(1 + foreign / count)))
             n_words = math.ceil(count * probes / math.log(2) / 64)
             if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
-                raise ValueError(f"the cascade needs more than {max_bytes} bytes")
+                raise CascadeTooLarge(f"the cascade needs more than {max_bytes} bytes")
             levels.append(BloomLevel.build(keys, len(levels), probes, n_words))
             return levels[-1].accepts(F.col("key"))
 
         n_listed = listed.distinct().count()
         if not n_listed:
-            return BloomCascade(())
+            return BloomCascade((), share)
         passing = [add_level(listed, n_listed, universe.agg(F.approx_count_distinct("key")).first()[0])]
         undecided = saved(
             universe.where(passing[0])
@@ -94,15 +137,15 @@ class BloomCascade:
             remaining, in_turn = undecided.where(reduce(and_, passing)), F.col("listed") == (len(levels) % 2 == 0)
             mistaken, others = remaining.agg(F.count_if(in_turn), F.count_if(~in_turn)).first()
             if not mistaken:
-                return BloomCascade(tuple(levels))
+                return BloomCascade(tuple(levels), share)
             passing.append(add_level(remaining.where(in_turn), mistaken, others))
 
     def contains(self, key: Column) -> Column:
-        """Whether a key is listed: exact for listed keys and those of the universe, and false for null."""
+        """Whether a key is in the share and listed: exact for listed keys and those of the universe."""
         listed = F.lit(False)
         for level in reversed(self.levels):
             listed = F.when(level.accepts(key), ~listed).otherwise(False)
-        return key.isNotNull() & listed
+        return self.share.has(key) & listed
 
 
 def _bit(key: Column, level: int, probe: Column, n_words: int) -> Column:

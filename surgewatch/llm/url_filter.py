@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.llm.bloom_cascade import BloomCascade
-from surgewatch.llm.frames import unused_name
+from surgewatch.llm.frames import saved, unused_name
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -38,7 +38,8 @@ def with_verdicts(
     longest `rule`, host and path together, gives the verdict; on a tie the longer host wins, and then `block`.
     Without one, `rule` is null and the verdict is `default`. A rule's null path is empty; rules with no host or
     another verdict are ignored, and repeated ones count once. The result is exact for the `pages` given, which
-    must not change before it is read. `max_bytes` bounds the cascade, at about two bytes per rule.
+    must not change before it is read. `max_bytes` bounds a cascade, at about two bytes per rule. More rules are
+    split over several cascades, and the pages are saved between them, so that no plan holds more than one.
     """
     rules = rules.withColumns({"host": _lower_case(F.col("host")), "path": F.coalesce("path", F.lit(""))})
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
@@ -49,18 +50,23 @@ def with_verdicts(
     host, path = (F.regexp_extract(F.coalesce(url_col, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     parsed = pages.withColumns({"host": _lower_case(host), "path": path})
     conceivable = _conceivable_rules(F.col("host"), F.col("path"), max_labels or 1, path_lengths or [0])
-    cascade = BloomCascade.build(
+    cascades = BloomCascade.shards(
         rules.select(_key(F.struct("verdict", "host", "path")).alias("key")),
         parsed.select(F.explode(F.transform(conceivable, _key)).alias("key")),
         max_bytes,
     )
-    best = unused_name(parsed, "best")
-    fitting = F.filter(conceivable, lambda rule: cascade.contains(_key(rule)))
-    return (
-        parsed.withColumn(best, F.array_max(F.transform(fitting, _by_precedence)))
-        .withColumns({"rule": F.col(best)["rule"], "verdict": F.coalesce(F.col(best)["verdict"], F.lit(default))})
-        .drop(best)
-    )
+    judged, best = parsed, unused_name(parsed, "best")
+    for number, cascade in enumerate(cascades):
+        longest = _longest_listed(conceivable, cascade)
+        if number:
+            judged, longest = saved(judged, "judged-pages"), F.greatest(best, longest)
+        judged = judged.withColumn(best, longest)
+    verdict = F.coalesce(F.col(best)["verdict"], F.lit(default))
+    return judged.withColumns({"rule": F.col(best)["rule"], "verdict": verdict}).drop(best)
+
+
+def _longest_listed(rules: Column, cascade: BloomCascade) -> Column:
+    return F.array_max(F.transform(F.filter(rules, lambda rule: cascade.contains(_key(rule))), _by_precedence))
 
 
 def _conceivable_rules(host: Column, path: Column, max_labels: int, path_lengths: list[int]) -> Column:

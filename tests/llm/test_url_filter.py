@@ -36,14 +36,17 @@ def test_odd_urls_without_joins_or_python(spark):
     assert not re.search("Join|Exchange|Python|Arrow", judged._jdf.queryExecution().executedPlan().toString())
 
 
-def test_many_overlapping_rules(spark):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 128], ids=["one cascade", "several cascades"])
+def test_many_overlapping_rules(spark, max_bytes):
     chance = random.Random(0)
     hosts = [".".join(labels) for size in (1, 2, 3) for labels in itertools.product(["a", "b", "ab", "c"], repeat=size)]
     paths = ["", "/", "/a", "/a/", "/ab", "/b/c"]
-    rules = [(chance.choice(["allow", "block"]), chance.choice(hosts), chance.choice(paths)) for _ in range(150)]
+    rules = [(chance.choice(["allow", "block"]), chance.choice(hosts), chance.choice(paths)) for _ in range(200)]
     urls = [f"http://{host}{path}" for host in hosts for path in [*paths, "/zzzzzz"]]
     odd = [("block", "C.C", None), (None, "a", ""), ("block", None, "/"), ("maybe", "b", "")]
-    judged = with_verdicts(table(spark, [(url,) for url in urls], "url string"), table(spark, rules * 2 + odd, RULES))
+    pages = table(spark, [(url,) for url in urls], "url string")
+    judged = with_verdicts(pages, table(spark, rules * 2 + odd, RULES), max_bytes=max_bytes)
+    assert any("judged-pages" in file for file in judged.inputFiles()) == (max_bytes == 128)
     assert_same_rows(judged, [scanned(url, [*rules, ("block", "c.c", "")]) for url in urls])
 
 

@@ -144,24 +144,28 @@ class ControlStore:
         return number
 
     def _changes(self, records: DataFrame) -> DataFrame:
-        stored = self.controls.read()
+        """The journal entry for new records. Of the stored rows, only those of the records' rules are joined."""
+        # A control gets a level if the rule's last record of that level finds it open, so controls are
+        # joined to one row per level instead of to every record.
+        last_positions = records.groupBy("rule_id", "breach_level").agg(F.max("position").alias("position"))
+        last_records, stored = Lookup(last_positions, ["rule_id"]), self.controls.read()
+        concerned = last_records.join_to(stored, "left_semi", spread_by="control_id")
         opening = records.where("breach_level = 0")
         if self.skip_stored:
-            opening = opening.join(stored.select(*_BREACH).distinct(), _BREACH, "left_anti")
+            opening = opening.join(concerned.select(*_BREACH).distinct(), _BREACH, "left_anti")
         new_controls = _with_new_ids(opening, stored).selectExpr(
             "control_id", "rule_id", "breach_start", "created_at", "position AS opened"
         )
-        old_controls = self._open_controls().select("control_id", "rule_id")
+        stored_open = concerned.where(F.col("control_status") == OPEN).select("control_id", "rule_id")
+        candidates = Lookup(stored_open, ["control_id"])
+        closed, reached = (candidates.join_evenly(table.read(), "left_semi") for table in (self.closed, self.levels))
+        old_controls = candidates.rows.join(closed, "control_id", "left_anti")
         open_controls = old_controls.unionByName(new_controls, allowMissingColumns=True)
-        # A control gets a level if the rule's last record of that level finds it open, so controls are
-        # joined to one row per level instead of to every record.
-        last_records = records.groupBy("rule_id", "breach_level").agg(F.max("position").alias("position"))
         new_levels = (
-            Lookup(last_records, ["rule_id"])
-            .join_to(open_controls, spread_by="control_id")
+            last_records.join_to(open_controls, spread_by="control_id")
             .where("opened IS NULL OR opened <= position")
             .select("control_id", "breach_level")
-            .join(self.levels.read(), ["control_id", "breach_level"], "left_anti")
+            .join(reached, ["control_id", "breach_level"], "left_anti")
         )
         changes = records.selectExpr("'record' AS change", *_RECORD_KEY)
         for change, rows in (("control", new_controls.drop("opened")), ("level", new_levels)):

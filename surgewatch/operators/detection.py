@@ -32,7 +32,7 @@ def detect_breaches(
     """One alert for each level that fires in each key's first breach, which never expires.
 
     Args:
-        events: Rows with the key columns and `time_ms`; repeats count.
+        events: Rows with the key columns and `time_ms`, or bundles of them; repeats count.
         levels: The `levels` array for each key, or for a part of the key such as its rule.
         window_ms: Size of the windows that are visited.
         keys: The columns whose values are judged separately.

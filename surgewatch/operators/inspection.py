@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.functions.arrays import count_below
 from surgewatch.functions.times import window_end
+from surgewatch.operators.bundles import as_bundles
 from surgewatch.operators.detection import first_runs
 from surgewatch.operators.timeline import Timeline
 from surgewatch.plans.lookup import Lookup
@@ -66,10 +67,11 @@ def evidence(alerts: DataFrame, events: DataFrame) -> DataFrame:
     alert_key = ["rule_id", "level_no"]
     spans = Lookup(alerts.select(*alert_key, "start_ms", "end_ms"), ["rule_id"])
     per_source = checkpoint(
-        spans.join_to(events)
-        .where("time_ms BETWEEN start_ms AND end_ms")
+        spans.join_to(as_bundles(events), weight="size(times)")
+        .withColumns({"low": count_below("times", "start_ms"), "high": count_below("times", "end_ms + 1")})
+        .where("high > low")
         .groupBy(*alert_key, "eoi_id")
-        .agg(F.count("*").alias("event_total"), F.min("time_ms").alias("first_ms"))
+        .agg(F.expr("sum(high - low) AS event_total"), F.expr("min(times[low]) AS first_ms"))
     )
     per_alert = per_source.groupBy(*alert_key).agg(
         F.expr("sum(event_total) AS alert_total"), F.expr("min_by(eoi_id, (-event_total, eoi_id)) AS top_id")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.functions.arrays import count_below
 from surgewatch.functions.times import window_start
+from surgewatch.operators.bundles import is_bundled, unbundled
 from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.ranges import explode_range
 from surgewatch.plans.workspace import checkpoint
@@ -61,21 +62,22 @@ class Timeline:
         keys: Sequence[str] = ("rule_id",),
         page_size: int = DEFAULT_PAGE_SIZE,
     ) -> "Timeline":
-        """Order `events`, which have the key columns and `time_ms`. Keys without `levels` are left out.
+        """Order `events`, single or in bundles, which have the key columns. Keys without `levels` are left out.
 
         A key whose events are counted to fit one page costs a single shuffle. Only the others are ranked.
         """
         keys = list(keys)
         page_size = int(events.sparkSession.conf.get(PAGE_SIZE_SETTING, str(page_size)))
-        events = events.select(*keys, "time_ms")
-        sizes = events.groupBy(*keys).count()
+        time, weight = ("times", "size(times)") if is_bundled(events) else ("time_ms", "1")
+        events = events.select(*keys, time)
+        sizes = events.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
         busy = Lookup(sizes.where(f"count > {page_size}").selectExpr(*keys, "true AS busy"), keys)
         if busy.is_empty:
             pages = _with_levels(_single_pages(events, keys), levels, keys)
         else:
-            quiet, crowded = (busy.join_to(events, how, spread_by="time_ms") for how in ("left_anti", "left_semi"))
+            quiet, crowded = (busy.join_to(events, how, spread_by=time) for how in ("left_anti", "left_semi"))
             single = _with_levels(_single_pages(quiet, keys), levels, keys)
-            ranked = levels.join_to(_ranked_pages(crowded, keys, window_ms, page_size), spread_by="page")
+            ranked = levels.join_to(_ranked_pages(unbundled(crowded), keys, window_ms, page_size), spread_by="page")
             pages = single.unionByName(checkpoint(ranked))
         return cls(pages, keys, window_ms, page_size, has_later_pages=not busy.is_empty)
 
@@ -224,9 +226,10 @@ def _with_levels(single_pages: DataFrame, levels: Lookup, keys: list[str]) -> Da
 
 
 def _single_pages(events: DataFrame, keys: list[str]) -> DataFrame:
+    times = "flatten(collect_list(times))" if is_bundled(events) else "collect_list(time_ms)"
     return (
         events.groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(time_ms)) AS times"))
+        .agg(F.expr(f"sort_array({times}) AS times"))
         .selectExpr(
             "*",
             "0L AS page",

@@ -2,10 +2,10 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.plans.workspace import checkpoint
@@ -16,6 +16,11 @@ BUCKETS_PER_TASK = 16
 PIECES_PER_TASK = 4
 # Pieces per key where keys are not counted. Adaptive execution splits any piece that is still too large.
 SPREAD = 16
+# Facts that are to be bundled are counted in one bucket per so many bytes of the lookup, up to a fixed number.
+BYTES_PER_BUCKET = 4096
+MAX_BUCKETS = 65_536
+# A task bundles about this many facts, which it can sort in memory however large the table is.
+FACTS_PER_TASK = 1_000_000
 
 
 class Lookup:
@@ -45,46 +50,75 @@ class Lookup:
         return facts.join(F.broadcast(self.rows) if self._fits(facts) else self.rows.hint("merge"), self.keys, how)
 
     def join_to(
-        self, facts: DataFrame, how: str = "inner", *, spread_by: str | None = None, costly: bool = False
+        self,
+        facts: DataFrame,
+        how: str = "inner",
+        *,
+        spread_by: str | None = None,
+        costly: bool = False,
+        weight: str = "1",
     ) -> DataFrame:
         """Join `facts` whose keys may be hot; `how` is inner, left, left_semi or left_anti.
 
         With `spread_by`, every key is split by a hash of that column. The facts are then read once, and later
         filters and projections still reach their scan. Without it, an extra pass finds the hot keys and splits
-        each as far as it needs, exact copies too. Facts that are `costly` to compute are saved for that pass.
+        each as far as it needs, exact copies too. Facts that are `costly` to compute are saved for that pass,
+        in which each counts as its `weight`.
         """
         if self._fits(facts):
             return self.join_evenly(facts, how)
         if spread_by is None:
-            return self._salted_join(checkpoint(facts) if costly else facts, how)
+            return self._salted_join(checkpoint(facts) if costly else facts, how, weight)
         spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SPREAD)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
         return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def join_bundled(self, facts: DataFrame, column: str, name: str, size: int) -> DataFrame:
+        """Gather `column` of each key's facts in ascending arrays `name`, and join those, all in one shuffle.
+
+        Most keys get one array. Hot ones are dealt over as many as it takes to keep each to about `size` values.
+        """
+        facts, keys = facts.select(*self.keys, column), [*self.keys, "_salt"]
+        bucket = self._bucket(min(BUCKETS_PER_TASK + self.size_bytes // BYTES_PER_BUCKET, MAX_BUCKETS))
+        sizes = dict(facts.groupBy(bucket).count().collect())
+        tasks = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / FACTS_PER_TASK))
+        spread, copies = (side.repartition(tasks, *keys) for side in self._salted(facts, bucket, sizes, size))
+        bundles = spread.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias(name))
+        return bundles.join(copies.hint("merge"), keys).drop("_salt")
+
     def _fits(self, facts: DataFrame) -> bool:
         return self.size_bytes <= broadcast_limit(facts.sparkSession)
 
-    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
-        spark = facts.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    def _bucket(self, buckets: int) -> Column:
         as_in_lookup = (F.col(key).cast(self.rows.schema[key].dataType) for key in self.keys)
-        bucket = F.pmod(F.xxhash64(*as_in_lookup), F.lit(BUCKETS_PER_TASK * tasks))
+        return F.pmod(F.xxhash64(*as_in_lookup), F.lit(buckets))
+
+    def _salted_join(self, facts: DataFrame, how: str, weight: str) -> DataFrame:
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bucket = self._bucket(BUCKETS_PER_TASK * tasks)
         # One count per bucket: the number of tasks bounds both what is collected and what is broadcast.
-        sizes = dict(facts.groupBy(bucket).count().collect())
+        sizes = dict(facts.groupBy(bucket).agg(F.expr(f"sum({weight})")).collect())
         piece = sum(sizes.values()) / (PIECES_PER_TASK * tasks)
-        hot = [f"({number}L, {math.ceil(size / piece)})" for number, size in sizes.items() if size > piece]
-        if not hot:
+        if all(size <= piece for size in sizes.values()):
             return facts.join(self.rows.hint("merge"), self.keys, how)
-        salts = F.broadcast(spark.sql(f"VALUES {', '.join(hot)} AS hot(_bucket, _salts)"))
+        spread, copies = self._salted(facts, bucket, sizes, piece)
+        return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _salted(
+        self, facts: DataFrame, bucket: Column, sizes: Mapping[int, int], piece: float
+    ) -> tuple[DataFrame, DataFrame]:
+        """The facts with a `_salt` that cuts each bucket into pieces, and the lookup's rows once for each salt."""
+        hot = [f"({number}L, {math.ceil(size / piece)})" for number, size in sizes.items() if size > piece]
+        # VALUES needs a row, and no key is in bucket -1.
+        salts = F.broadcast(facts.sparkSession.sql(f"VALUES {', '.join(hot) or '(-1L, 1)'} AS hot(_bucket, _salts)"))
 
         def salted(rows: DataFrame, salt: str) -> DataFrame:
             marked = rows.withColumn("_bucket", bucket).join(salts, "_bucket", "left")
             return marked.withColumn("_salt", F.expr(salt)).drop("_bucket", "_salts")
 
         # The hash separates the rows of one input partition, and the partition's number separates exact copies.
-        spread = salted(facts, "pmod(bigint(hash(*)) + spark_partition_id(), coalesce(_salts, 1))")
-        copies = salted(self.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-        return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        spread = salted(facts, "int(pmod(bigint(hash(*)) + spark_partition_id(), coalesce(_salts, 1)))")
+        return spread, salted(self.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -84,7 +84,8 @@ def source_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def breach_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sources caused each alert."""
     warehouse = Warehouse(spark, data_dir)
-    return inspection.evidence(_alerts(warehouse), warehouse.mapped_events())
+    events = warehouse.bundled_events()
+    return inspection.evidence(detect_breaches(events, warehouse.rules.levels), events)
 
 
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surgewatch.operators.bundles import bundled
 from surgewatch.operators.controls import active_controls
 from surgewatch.operators.enrichment import usable, with_rule
 from surgewatch.operators.rules import RuleBook
@@ -52,6 +53,10 @@ class Warehouse:
         """The usable archived events that have a rule, with its `rule_id`."""
         return with_rule(self.events(), self.rules)
 
+    def bundled_events(self) -> DataFrame:
+        """The mapped events as saved bundles, for operators that go through them more than once."""
+        return bundled(self.events(), self.rules.owners)
+
     def timeline(self) -> Timeline:
         """Each rule's archived events in time order."""
         return Timeline.build(self.mapped_events(), self.rules.levels)

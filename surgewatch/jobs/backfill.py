@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgewatch.operators.bundles import bundled
 from surgewatch.operators.controls import control_records
 from surgewatch.operators.detection import detect_breaches
-from surgewatch.operators.enrichment import with_rule
 from surgewatch.operators.rules import RuleBook
 from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.workspace import checkpoint
@@ -29,7 +29,7 @@ def store_alerts(alerts: DataFrame, output: str) -> DataFrame:
 def backfill(events: DataFrame, rules: RuleBook, output: str, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Find each rule's first breach and its escalations in usable `events`, and store the alerts."""
     report_invalid_rules(rules, output)
-    return store_alerts(detect_breaches(with_rule(events, rules), rules.levels, window_ms), output)
+    return store_alerts(detect_breaches(bundled(events, rules.owners), rules.levels, window_ms), output)
 
 
 def repair(
@@ -43,8 +43,10 @@ def repair(
         Per alert before or after: the `action`, the old times and the times now in the table.
     """
     before = SnapshotFolder(events.sparkSession, f"{output}/alerts").read()
-    affected = Lookup(with_rule(missed, rules).select("rule_id").distinct(), ["rule_id"])
-    rejudged = detect_breaches(affected.join_to(with_rule(events, rules), "left_semi"), rules.levels, window_ms)
+    missed_sources = rules.owners.join_evenly(missed.select("eoi_id").distinct())
+    affected = Lookup(missed_sources.select("rule_id").distinct(), ["rule_id"])
+    routes = Lookup(affected.join_to(rules.owners.rows, "left_semi"), ["eoi_id"])
+    rejudged = detect_breaches(bundled(events, routes), rules.levels, window_ms)
     after = store_alerts(affected.join_to(before, "left_anti").unionByName(checkpoint(rejudged)), output)
 
     action = F.expr(

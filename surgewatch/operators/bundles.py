@@ -32,3 +32,18 @@ def as_bundles(events: DataFrame) -> DataFrame:
 def unbundled(events: DataFrame) -> DataFrame:
     """One row per event, with its `time_ms`."""
     return events.withColumn("time_ms", F.explode("times")).drop("times") if is_bundled(events) else events
+
+
+def without_repeats(events: DataFrame) -> DataFrame:
+    """Bundles (rule_id, eoi_id, times) with each source's distinct times. A source with one bundle stays in place."""
+    keys = ["rule_id", "eoi_id"]
+    bundles = as_bundles(events).select(*keys, "times")
+    split = Lookup(bundles.groupBy(*keys).count().where("count > 1").select(*keys), keys)
+    whole, parts = (split.join_to(bundles, how, spread_by="times") for how in ("left_anti", "left_semi"))
+    merged = (
+        unbundled(parts)
+        .groupBy(*keys, F.expr(f"time_ms div {BUNDLE_SIZE}"))
+        .agg(F.expr("sort_array(collect_set(time_ms)) AS times"))
+        .select(*keys, "times")
+    )
+    return whole.withColumn("times", F.array_distinct("times")).unionByName(checkpoint(merged))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgewatch.operators.bundles import without_repeats
 from surgewatch.operators.detection import detect_breaches
 from surgewatch.operators.episodes import detect_episodes
 from surgewatch.operators.rules import RuleBook
 from surgewatch.plans.lookup import Lookup
 
-# Where the settings allow it, both ways are judged in one pass, with the way as part of the key.
+# Where the ways differ in their routes, both are judged in one pass, with the way as part of the key.
 _BY_SIDE = ("side", "rule_id")
 
 
@@ -30,9 +31,8 @@ def compare_sides(alerts: DataFrame, first: str, second: str) -> DataFrame:
 
 def duplicate_impact(events: DataFrame, levels: Lookup) -> DataFrame:
     """Alerts with all repeats (raw) against those with one event per source and time (clean)."""
-    raw = events.select("rule_id", "eoi_id", "time_ms")
-    alerts = detect_breaches(_sides(raw=raw, clean=raw.distinct()), levels, keys=_BY_SIDE)
-    return compare_sides(alerts, "raw", "clean")
+    raw, clean = (detect_breaches(side, levels) for side in (events, without_repeats(events)))
+    return compare_sides(_sides(raw=raw, clean=clean), "raw", "clean")
 
 
 def window_size_impact(events: DataFrame, levels: Lookup, wide_ms: int, narrow_ms: int) -> DataFrame:

@@ -22,7 +22,7 @@ BURST_BUDGET = 3
 def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which alerts are caused, moved or hidden by events delivered more than once."""
     warehouse = Warehouse(spark, data_dir)
-    return comparison.duplicate_impact(warehouse.mapped_events(), warehouse.rules.levels)
+    return comparison.duplicate_impact(warehouse.bundled_events(), warehouse.rules.levels)
 
 
 def window_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

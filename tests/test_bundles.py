@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from surgewatch.operators.bundles import bundled, unbundled
+from surgewatch.operators.bundles import bundled, unbundled, without_repeats
 from surgewatch.plans.lookup import Lookup
 from surgewatch.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows
@@ -13,6 +13,7 @@ from tests.test_queries import QUERIES, check_result
 MOST_PASSES = {
     "breach_evidence": 2,
     "late_event_repair": 7,
+    "duplicate_impact": 2,
 }
 
 
@@ -66,3 +67,10 @@ def test_bundling_shuffles_each_side_once(spark, capsys, size):
     events, owners = skewed_events(spark)
     owners.join_bundled(events, "time_ms", "times", size).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_repeats_are_removed_across_the_bundles_of_a_source(spark):
+    events, owners = skewed_events(spark)
+    mapped = events.join(owners.rows, "eoi_id").select("rule_id", "eoi_id", "time_ms")
+    for given in (bundled(events, owners, size=500), mapped):
+        assert_same_rows(unbundled(without_repeats(given)), mapped.distinct())

@@ -28,7 +28,7 @@ def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which alerts change between ten-minute and three-second windows."""
     warehouse = Warehouse(spark, data_dir)
-    events, levels = warehouse.mapped_events(), warehouse.rules.levels
+    events, levels = warehouse.bundled_events(), warehouse.rules.levels
     return comparison.window_size_impact(events, levels, DEFAULT_WINDOW_MS, NARROW_WINDOW_MS)
 
 

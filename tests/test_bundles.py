@@ -14,6 +14,7 @@ MOST_PASSES = {
     "breach_evidence": 2,
     "late_event_repair": 7,
     "duplicate_impact": 2,
+    "window_size_comparison": 2,
 }
 
 

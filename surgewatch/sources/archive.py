@@ -3,11 +3,19 @@
 Spark chooses the names of the files it writes, and a file system limits their length. A restored file is
 therefore a folder with a short key, whose parts together hold the text, and a manifest gives each key's real
 name. A large file is written and read by many tasks.
+
+Documents are small and many, so that a folder, a checksum file and a commit for each cost far more than its text.
+On a mounted file system, tasks therefore write each document as one plain file that is named by its key.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from surgewatch.plans.workspace import locate
 from surgewatch.sinks.folders import exists, staged
 
 # Documents are spread over this many folders, which Spark lists in parallel.
@@ -22,6 +30,11 @@ def is_restored(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_MANIFEST}")
 
 
+def restored_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The key (`archived`) and the real `file_name` of each restored file in a folder."""
+    return spark.read.schema("archived string, file_name string").parquet(f"{folder}/{_MANIFEST}")
+
+
 def plain_file_name(uri: str) -> Column:
     """The last part of the URI in a column, decoded."""
     return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))")
@@ -31,8 +44,8 @@ def with_file_names(text: DataFrame, folder: str) -> DataFrame:
     """Add `file_name`, and a `file_id` that sorts older documents first, to the text just read from `folder`."""
     if not is_restored(text.sparkSession, folder):
         return text.withColumns(dict.fromkeys(("file_id", "file_name"), plain_file_name("_metadata.file_path")))
-    names = text.sparkSession.read.schema("archived string, file_name string").parquet(f"{folder}/{_MANIFEST}")
-    keyed = text.withColumn("archived", F.regexp_extract("_metadata.file_path", "/archived=([^/]*)/[^/]*$", 1))
+    names = restored_names(text.sparkSession, folder)
+    keyed = text.withColumn("archived", F.regexp_extract("_metadata.file_path", "/archived=([^/]*)(/[^/]*)?$", 1))
     return keyed.join(names, "archived", "left").withColumnRenamed("archived", "file_id")
 
 
@@ -44,21 +57,44 @@ def restore_line_files(lines: DataFrame, folder: str) -> str:
     keyed = lines.withColumn("archived", F.concat(F.lit("f"), F.sha2("file_name", 256).substr(1, 32)))
     # Rebalancing gathers a small file in one task and still splits a large one.
     ordered = keyed.hint("rebalance", "archived").sortWithinPartitions("archived", "line_id")
-    return _restore(ordered.select(text, "archived"), keyed, folder)
+    with staged(lines.sparkSession, folder) as staging:
+        ordered.select(text, "archived").write.partitionBy("archived").text(staging)
+        _write_manifest(keyed, staging)
+    return folder
 
 
 def restore_documents(documents: DataFrame, folder: str) -> str:
     """Write rows (file_id, file_name, file_text) as one file each under `folder`, and return it."""
     sorts_like_id = f"concat('f', lpad(string(CAST(file_id AS decimal(20)) + {2**63}), 20, '0'))"
     keyed = documents.withColumn("archived", F.expr(sorts_like_id))
-    files = keyed.selectExpr("coalesce(file_text, '')", f"pmod(hash(file_id), {DOCUMENT_SHELVES}) AS shelf", "archived")
-    tasks = documents.sparkSession.sparkContext.defaultParallelism
-    return _restore(files.repartition(tasks, "archived"), keyed, folder)
+    spark, shelf = documents.sparkSession, f"pmod(hash(file_id), {DOCUMENT_SHELVES}) AS shelf"
+    files = keyed.selectExpr("coalesce(file_text, '') AS text", shelf, "archived")
+    files = files.repartition(spark.sparkContext.defaultParallelism, "archived")
+    with staged(spark, folder) as staging:
+        file_system, location = locate(spark, staging)
+        uri = file_system.makeQualified(location).toUri()
+        if uri.getScheme() == "file":
+            _write_plain_files(files, uri.getPath())
+        else:
+            files.write.partitionBy("shelf", "archived").text(staging)
+        _write_manifest(keyed, staging)
+    return folder
 
 
-def _restore(files: DataFrame, keyed: DataFrame, folder: str) -> str:
-    """Write the first column of `files` as text, in folders by the others."""
-    with staged(files.sparkSession, folder) as staging:
-        files.write.partitionBy(files.columns[1:]).text(staging)
-        keyed.select("archived", "file_name").distinct().write.parquet(f"{staging}/{_MANIFEST}")
-    return folder
+def _write_plain_files(files: DataFrame, root: str) -> None:
+    """Write rows (text, shelf, archived) with the same bytes as Spark's text writer."""
+
+    def write(rows: Iterable[Row]) -> None:
+        # Readers skip hidden files, so an attempt that is cut short cannot damage what another one has written.
+        unfinished = f".{uuid.uuid4().hex}"
+        for data, shelf, key in rows:
+            draft = Path(root, f"shelf={shelf}", unfinished)
+            draft.parent.mkdir(parents=True, exist_ok=True)
+            draft.write_bytes(data + b"\n")
+            draft.replace(draft.with_name(f"archived={key}"))
+
+    files.withColumn("text", F.col("text").cast("binary")).foreachPartition(write)
+
+
+def _write_manifest(keyed: DataFrame, folder: str) -> None:
+    keyed.select("archived", "file_name").distinct().write.parquet(f"{folder}/{_MANIFEST}")

@@ -14,13 +14,16 @@ from surgewatch.functions.strict_json import is_not_string, is_object, parse_typ
 from surgewatch.operators.controls import with_control_flags
 from surgewatch.operators.rules import is_valid
 from surgewatch.plans.workspace import checkpoint
-from surgewatch.sources.archive import is_restored, plain_file_name, with_file_names
+from surgewatch.sources.archive import is_restored, plain_file_name, restored_names, with_file_names
 
 RULE_FIELDS = (
     "id: variant, mapping: array<variant>, levels: array<struct<level: int, count: int, duration: int>>"
 )
 CONTROL_FIELDS = "id: variant, breachStart: bigint, breachLevel: int"
 
+# Left alone, a scan takes every file for several megabytes, and starts a task for each handful of documents.
+DOCUMENTS_PER_TASK = 2000
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -34,6 +37,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row (file_id, file_name, file_text) per file under `path`; a later name counts as newer."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     if is_restored(spark, path):
+        tasks = max(spark.sparkContext.defaultParallelism, restored_names(spark, path).count() // DOCUMENTS_PER_TASK)
+        files = files.select("value", "_metadata").coalesce(tasks)
         return with_file_names(files, path).selectExpr("file_id", "file_name", "value AS file_text")
     # A scan has no task for a file of zero bytes, so those are found in the listing that Spark has made for it.
     listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")

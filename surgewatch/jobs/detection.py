@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgewatch.functions.times import epoch_millis
 from surgewatch.jobs.profiles import load_profile
+from surgewatch.operators.bundles import bundled
 from surgewatch.operators.controls import active_controls
 from surgewatch.operators.detection import detect_breaches
 from surgewatch.operators.enrichment import usable
@@ -89,7 +90,9 @@ class DetectionJob:
         raise ValueError("the profile's [events] are of an unknown kind or incomplete")
 
     def _load(self, arrived_ms: int | None) -> LoadedRules:
-        rules = self._rules()
+        return self._with_controls(self._rules(), arrived_ms)
+
+    def _with_controls(self, rules: RuleBook, arrived_ms: int | None) -> LoadedRules:
         report_invalid_rules(rules, self.output)
         self._apply_closures(arrived_ms)
         refresh_ms = self.settings.refresh_ms or self.settings.window_ms
@@ -161,11 +164,13 @@ class DetectionJob:
         return _FOLDER_SINKS[kind](self.spark, path, **arguments)
 
     def _judge(self, events: DataFrame) -> DataFrame:
-        rules = self._load(None)
-        armed = Lookup(rules.context.where("open_since_us IS NULL").select("rule_id", "terms.levels"), ["rule_id"])
+        rules = self._rules()
+        context = self._with_controls(rules, None).context
+        armed = Lookup(context.where("open_since_us IS NULL").select("rule_id", "terms.levels"), ["rule_id"])
+        bundles = bundled(events, rules.owners)
         if self.settings.ttl_ms is None:
-            return detect_breaches(rules.route(events), armed, self.settings.window_ms)
-        return detect_episodes(rules.route(events), armed, self.settings.window_ms, self.settings.ttl_ms)
+            return detect_breaches(bundles, armed, self.settings.window_ms)
+        return detect_episodes(bundles, armed, self.settings.window_ms, self.settings.ttl_ms)
 
     def _run_bounded(self) -> None:
         """Enter the new alerts in a ledger, from which every sink gets them under the same batch name.

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from surgewatch.jobs.database import database_job
+from surgewatch.jobs.detection import DetectionJob
 from surgewatch.operators.bundles import bundled, unbundled, without_repeats
 from surgewatch.plans.lookup import Lookup
 from surgewatch.sources.warehouse import Warehouse
@@ -75,3 +77,11 @@ def test_repeats_are_removed_across_the_bundles_of_a_source(spark):
     mapped = events.join(owners.rows, "eoi_id").select("rule_id", "eoi_id", "time_ms")
     for given in (bundled(events, owners, size=500), mapped):
         assert_same_rows(unbundled(without_repeats(given)), mapped.distinct())
+
+
+def test_a_bounded_job_routes_its_events_once(spark, odd_dir, tmp_path, tiny_pages, passes_over):
+    passes = passes_over(DetectionJob, "_bounded_events")
+    job = database_job(Warehouse(spark, odd_dir), str(tmp_path))
+    job.run()
+    assert not job.sinks["alerts"].folder.read().isEmpty()
+    assert passes() <= 2

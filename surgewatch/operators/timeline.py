@@ -221,8 +221,9 @@ def _explode_indices(
 
 def _with_levels(single_pages: DataFrame, levels: Lookup, keys: list[str]) -> DataFrame:
     """Keys that are finer than those of their levels, such as the sources of a rule, may crowd one of those."""
-    finer = [key for key in keys if key not in levels.keys]
-    return levels.join_to(single_pages, spread_by=finer[0]) if finer else levels.join_evenly(single_pages)
+    if set(keys) <= set(levels.keys):
+        return levels.join_evenly(single_pages)
+    return levels.join_to(single_pages, costly=True, weight="size(times)")
 
 
 def _single_pages(events: DataFrame, keys: list[str]) -> DataFrame:

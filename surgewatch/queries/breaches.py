@@ -77,7 +77,7 @@ def encode_breach_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sources that breach their rule on their own."""
     warehouse = Warehouse(spark, data_dir)
-    alerts = detect_breaches(warehouse.mapped_events(), warehouse.rules.levels, keys=["rule_id", "eoi_id"])
+    alerts = detect_breaches(warehouse.bundled_events(), warehouse.rules.levels, keys=["rule_id", "eoi_id"])
     return alerts.select("eoi_id", *ALERT_COLUMNS)
 
 

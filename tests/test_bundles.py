@@ -17,6 +17,7 @@ MOST_PASSES = {
     "late_event_repair": 7,
     "duplicate_impact": 2,
     "window_size_comparison": 2,
+    "source_breaches": 2,
 }
 
 

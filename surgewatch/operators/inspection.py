@@ -42,22 +42,36 @@ def retained_events(timeline: Timeline) -> DataFrame:
     events of a later window.
     """
     timeline, keys = timeline.saved(), timeline.keys
-    horizon = window_end("element_at(times, -1)", timeline.window_ms) - F.expr("levels[0].duration_ms")
-    cutoffs = (
-        timeline.pages.groupBy(*keys)
-        .agg(F.max(horizon).alias("horizon_ms"))
+    # The earliest run starts at the first of any equal times, so its rank is the number of events before the cutoff.
+    return (
+        timeline.by_page_count(_tails)
         .join(first_runs(timeline), keys, "left")
-        .selectExpr(*keys, "start_ms IS NOT NULL AS breached", "coalesce(start_ms, horizon_ms) AS cutoff_ms")
+        .selectExpr(
+            *keys,
+            "start_ms IS NOT NULL AS breached",
+            "coalesce(start_ms, horizon_ms) AS cutoff_ms",
+            "coalesce(total - start_rank, tail_total) AS retained_total",
+            "coalesce(start_ms, tail_ms) AS first_ms",
+            "if(coalesce(start_ms, tail_ms) IS NULL, NULL, last_ms) AS last_ms",
+        )
     )
+
+
+def _tails(timeline: Timeline) -> DataFrame:
+    """Each key's `total` and `last_ms`, and the number and first time of its events from `horizon_ms` on."""
+    keys = timeline.keys
+    horizon = window_end("element_at(times, -1)", timeline.window_ms) - F.expr("levels[0].duration_ms")
+    pages = timeline.pages.withColumn("horizon_ms", horizon)
+    if timeline.has_later_pages:
+        pages = Lookup(pages.groupBy(*keys).agg(F.max("horizon_ms").alias("horizon_ms")), keys).join_to(timeline.pages)
     return (
-        Lookup(cutoffs, keys)
-        .join_to(timeline.pages)
-        .withColumn("held", F.expr("filter(times, time_ms -> time_ms >= cutoff_ms)"))
-        .groupBy(*keys, "breached", "cutoff_ms")
+        pages.withColumn("passed", count_below("times", "horizon_ms"))
+        .groupBy(*keys, "horizon_ms")
         .agg(
-            F.expr("sum(size(held)) AS retained_total"),
-            F.expr("min(array_min(held)) AS first_ms"),
-            F.expr("max(array_max(held)) AS last_ms"),
+            F.expr("sum(size(times)) AS total"),
+            F.expr("max(element_at(times, -1)) AS last_ms"),
+            F.expr("sum(size(times) - passed) AS tail_total"),
+            F.expr("min(get(times, passed)) AS tail_ms"),
         )
     )
 

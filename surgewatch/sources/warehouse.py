@@ -59,7 +59,7 @@ class Warehouse:
 
     def timeline(self) -> Timeline:
         """Each rule's archived events in time order."""
-        return Timeline.build(self.mapped_events(), self.rules.levels)
+        return Timeline.build(self.bundled_events(), self.rules.levels)
 
     def active_controls(self) -> DataFrame:
         """Each rule's open breach."""

@@ -18,6 +18,7 @@ MOST_PASSES = {
     "duplicate_impact": 2,
     "window_size_comparison": 2,
     "source_breaches": 2,
+    "retained_events": 2,
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgewatch.functions.times import DAY_MS
+from surgewatch.operators.bundles import unbundled
 from surgewatch.operators.episodes import detect_episodes
 from surgewatch.plans.lookup import Lookup
 from surgewatch.plans.workspace import checkpoint
@@ -45,7 +46,7 @@ def describe_episodes(events: DataFrame, levels: Lookup, ttl_ms: int = DAY_MS) -
         .selectExpr("*", "end_ms AS moment_ms", f"end_ms div {DAY_MS} AS day_no")
     )
     next_day = F.expr(f"time_ms div {DAY_MS} + 1 AS day_no")
-    previous_days = events.groupBy("rule_id", next_day).agg(F.count("*").alias("last_day_total"))
+    previous_days = unbundled(events).groupBy("rule_id", next_day).agg(F.count("*").alias("last_day_total"))
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))
     return checkpoint(
         episodes.join(levels.rows.where("size(levels) > 1"), "rule_id")

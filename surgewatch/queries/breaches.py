@@ -99,7 +99,7 @@ def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every breach, with each rule armed again a day after its last alert."""
     warehouse = Warehouse(spark, data_dir)
-    return detect_episodes(warehouse.mapped_events(), warehouse.rules.levels).select(*EPISODE_COLUMNS)
+    return detect_episodes(warehouse.bundled_events(), warehouse.rules.levels).select(*EPISODE_COLUMNS)
 
 
 def table_source_breaches(

@@ -143,7 +143,7 @@ def breach_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the life of breaches: open, escalate, expire, stay silent until closed, and arm again."""
     warehouse = Warehouse(spark, data_dir)
     open_controls, closures = warehouse.active_controls().where("breached"), warehouse.table("breach_closures")
-    alerts = replay_lifecycle(warehouse.mapped_events(), warehouse.rules.levels, open_controls, closures)
+    alerts = replay_lifecycle(warehouse.bundled_events(), warehouse.rules.levels, open_controls, closures)
     return store_alerts(alerts, scratch_folder(spark, "lifecycle")).select(*EPISODE_COLUMNS)
 
 

@@ -75,7 +75,7 @@ def alert_budget_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def escalation_prediction(spark: SparkSession, data_dir: str, held_out_from: date = date(2025, 3, 8)) -> DataFrame:
     """Learn from earlier episodes which breaches escalate, and score those from `held_out_from` on."""
     warehouse, folder = Warehouse(spark, data_dir), scratch_folder(spark, "escalation")
-    examples = escalation.describe_episodes(warehouse.mapped_events(), warehouse.rules.levels)
+    examples = escalation.describe_episodes(warehouse.bundled_events(), warehouse.rules.levels)
     is_held_out = F.col("moment_ms") >= midnight_ms(held_out_from)
     model_path = f"{folder}/model"
     trained = escalation.train(examples.where(~is_held_out), model_path)

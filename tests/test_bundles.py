@@ -87,3 +87,9 @@ def test_a_bounded_job_routes_its_events_once(spark, odd_dir, tmp_path, tiny_pag
     job.run()
     assert not job.sinks["alerts"].folder.read().isEmpty()
     assert passes() <= 2
+
+
+def test_episodes_and_their_features_share_the_routed_events(spark, odd_dir, tiny_pages, passes_over):
+    passes = passes_over(Warehouse, "events")
+    assert QUERIES["escalation_prediction"](spark, odd_dir).collect()
+    assert passes() <= 2

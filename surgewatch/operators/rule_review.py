@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgewatch.operators.bundles import as_bundles
 from surgewatch.operators.rules import RuleBook
 from surgewatch.operators.timeline import Timeline
 from surgewatch.plans.components import least_connected_node
@@ -78,10 +79,10 @@ def rule_activity(listed_rules: DataFrame, events: DataFrame, rules: RuleBook) -
     """Each listed rule's sources, traffic and longest silence; `events` carry their `rule_id`."""
     mapped = rules.mappings.groupBy("rule_id").agg(F.count("*").alias("mapped_sources"))
     owned = rules.owners.rows.groupBy("rule_id").agg(F.count("*").alias("owned_sources"))
-    traffic = events.groupBy("rule_id").agg(
+    traffic = as_bundles(events).groupBy("rule_id").agg(
         F.count_distinct("eoi_id").alias("active_sources"),
-        F.count("*").alias("event_total"),
-        F.max("time_ms").alias("last_ms"),
+        F.sum(F.size("times")).alias("event_total"),
+        F.max(F.array_max("times")).alias("last_ms"),
     )
     report = listed_rules.select("rule_id")
     for measures in (mapped, owned, traffic, _longest_gaps(Timeline.build(events, rules.levels))):

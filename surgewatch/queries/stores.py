@@ -42,7 +42,7 @@ def rule_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dead rules, silent sources and long gaps in each rule's feed."""
     warehouse = Warehouse(spark, data_dir)
-    return rule_review.rule_activity(warehouse.table("stored_rules"), warehouse.mapped_events(), warehouse.rules)
+    return rule_review.rule_activity(warehouse.table("stored_rules"), warehouse.bundled_events(), warehouse.rules)
 
 
 def control_apply(spark: SparkSession, data_dir: str) -> DataFrame:

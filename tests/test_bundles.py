@@ -19,6 +19,7 @@ MOST_PASSES = {
     "window_size_comparison": 2,
     "source_breaches": 2,
     "retained_events": 2,
+    "rule_activity": 2,
 }
 
 

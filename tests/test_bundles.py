@@ -20,6 +20,7 @@ MOST_PASSES = {
     "source_breaches": 2,
     "retained_events": 2,
     "rule_activity": 2,
+    "first_level_breach": 2,
 }
 
 

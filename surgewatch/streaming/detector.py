@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from surgewatch.functions.times import HOUR_MS, epoch_micros, epoch_millis, next_reload
-from surgewatch.operators.enrichment import IS_USABLE, usable, with_rule
+from surgewatch.operators.enrichment import IS_USABLE, usable
 from surgewatch.operators.lateness import SlowestShardClosings, WindowClosings
 from surgewatch.operators.rules import RuleBook
 from surgewatch.plans.workspace import checkpoint
@@ -85,7 +85,8 @@ class LoadedRules:
             context = context.drop("closures").join(picked_up, "rule_id", "left")
         given = controls is not None, closures is not None
         saved = checkpoint(context) if any(given) else context
-        return cls(lambda events: with_rule(events, rules), saved, *given, valid_until_ms)
+        # Counting a step's hot sources is cheaper than shuffling many copies of every source in each step.
+        return cls(rules.owners.join_to, saved, *given, valid_until_ms)
 
 
 # Loads the rules that are in force at an arrival time.

@@ -118,7 +118,10 @@ class RuleStates:
         return parcels.selectExpr("rule_id", "inline(ticks)")
 
     def _with_waiting(self, events: DataFrame) -> DataFrame:
-        """The waiting parcels and the new events, merged. New windows have no `terms` yet."""
+        """The waiting parcels and the new events, merged. New windows have no `terms` yet.
+
+        Ranges split a hot rule but keep the parcels of any other together, so that they travel on as one row.
+        """
         ticks = count_ticks(events, ["rule_id"]).select(
             "rule_id",
             window_end("time_ms", self.settings.window_ms).alias("window_end_ms"),
@@ -126,6 +129,7 @@ class RuleStates:
         )
         return (
             ticks.unionByName(self._parcels("waiting"), allowMissingColumns=True)
+            .repartitionByRange("rule_id", "window_end_ms")
             .groupBy("rule_id", "window_end_ms")
             .agg(F.expr("sort_array(flatten(collect_list(ticks))) AS ticks"), F.expr("first(terms, true) AS terms"))
         )

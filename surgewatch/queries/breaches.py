@@ -133,4 +133,4 @@ def alert_storms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _alerts(warehouse: Warehouse) -> DataFrame:
-    return detect_breaches(warehouse.mapped_events(), warehouse.rules.levels)
+    return detect_breaches(warehouse.bundled_events(), warehouse.rules.levels)

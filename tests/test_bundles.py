@@ -21,6 +21,7 @@ MOST_PASSES = {
     "retained_events": 2,
     "rule_activity": 2,
     "first_level_breach": 2,
+    "control_updates": 2,
 }
 
 

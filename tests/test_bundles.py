@@ -22,6 +22,7 @@ MOST_PASSES = {
     "rule_activity": 2,
     "first_level_breach": 2,
     "control_updates": 2,
+    "suppressed_breaches": 2,
 }
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surgewatch.functions.times import HOUR_MS
 from surgewatch.jobs.backfill import backfill
 from surgewatch.operators import bursts, inspection, lateness
+from surgewatch.operators.bundles import bundled
 from surgewatch.operators.controls import mark_suppressed
 from surgewatch.operators.detection import detect_breaches, first_runs
 from surgewatch.operators.enrichment import usable, with_rule
@@ -92,7 +93,7 @@ def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long after its last event each live alert could go out."""
     warehouse = Warehouse(spark, data_dir)
     closings = lateness.WindowClosings(warehouse.events())
-    live_alerts = detect_breaches(with_rule(closings.on_time(), warehouse.rules), warehouse.rules.levels)
+    live_alerts = detect_breaches(bundled(closings.on_time(), warehouse.rules.owners), warehouse.rules.levels)
     return lateness.alert_latency(live_alerts, closings)
 
 

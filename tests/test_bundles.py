@@ -23,6 +23,7 @@ MOST_PASSES = {
     "first_level_breach": 2,
     "control_updates": 2,
     "suppressed_breaches": 2,
+    "alert_latency": 4,
 }
 
 

@@ -24,6 +24,7 @@ MOST_PASSES = {
     "control_updates": 2,
     "suppressed_breaches": 2,
     "alert_latency": 4,
+    "encode_breach_messages": 2,
 }
 
 

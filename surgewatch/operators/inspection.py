@@ -14,16 +14,24 @@ from surgewatch.plans.workspace import checkpoint
 
 def anchored_levels(timeline: Timeline) -> DataFrame:
     """Measure every level above 0 from the breach start, independently of the others and of windows."""
-    timeline, keys = timeline.saved(), timeline.keys
-    starts = Lookup(first_runs(timeline).selectExpr(*keys, "start_rank", "start_ms AS breach_start"), keys)
-    measured = (
-        starts.join_to(timeline.pages)
-        .selectExpr("*", "inline(levels)")
+    return timeline.by_page_count(_anchored_levels)
+
+
+def _anchored_levels(timeline: Timeline) -> DataFrame:
+    """A run from a key's only page has that page with it. Other keys add up what each of their pages counts."""
+    keys = timeline.keys
+    pages = timeline.earliest_runs().withColumnRenamed("start_ms", "breach_start").drop("end_ms")
+    if timeline.has_later_pages:
+        pages = Lookup(pages.select(*keys, "start_rank", "breach_start"), keys).join_to(timeline.pages)
+    counted = (
+        pages.selectExpr("*", "inline(levels)")
         .where("level_no > 0")
         .withColumn("in_time", count_below("times", "breach_start + duration_ms + 1"))
-        .groupBy(*keys, "level_no", "breach_start", "event_count", "start_rank")
-        .agg(F.expr("sum(in_time) - start_rank AS observed"))
     )
+    if timeline.has_later_pages:
+        per_level = counted.groupBy(*keys, "level_no", "breach_start", "event_count", "start_rank")
+        counted = per_level.agg(F.expr("sum(in_time) AS in_time"))
+    measured = counted.withColumn("observed", F.expr("in_time - start_rank"))
     return timeline.time_at(measured, "start_rank + event_count - 1", "end_ms").selectExpr(
         *keys,
         "level_no",

@@ -25,6 +25,7 @@ MOST_PASSES = {
     "suppressed_breaches": 2,
     "alert_latency": 4,
     "encode_breach_messages": 2,
+    "anchored_levels": 2,
 }
 
 

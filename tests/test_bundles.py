@@ -26,6 +26,7 @@ MOST_PASSES = {
     "alert_latency": 4,
     "encode_breach_messages": 2,
     "anchored_levels": 2,
+    "breach_events": 2,
 }
 
 

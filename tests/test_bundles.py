@@ -27,6 +27,7 @@ MOST_PASSES = {
     "encode_breach_messages": 2,
     "anchored_levels": 2,
     "breach_events": 2,
+    "disjoint_bursts": 2,
 }
 
 

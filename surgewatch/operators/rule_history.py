@@ -36,11 +36,13 @@ def route_as_of_arrival(
         .groupBy("eoi_id")
         .agg(F.expr("collect_list(struct(from_ms, until_ms, rule_id)) AS claims"))
     )
-    claimants = "transform(claims, c -> if(c.from_ms <= refresh_ms AND refresh_ms < c.until_ms, c.rule_id, NULL))"
+    claimant = "if({0}.from_ms <= refresh_ms AND refresh_ms < {0}.until_ms, {0}.rule_id, NULL)".format
+    # Most sources have one claim, which is tested without building an array for every event.
+    winner = f"if(size(claims) = 1, {claimant('get(claims, 0)')}, array_max(transform(claims, c -> {claimant('c')})))"
     return (
         Lookup(claims, ["eoi_id"])
         .join_to(stamped, "left")
-        .selectExpr(*stamped.columns, f"coalesce(array_max({claimants}), '{NO_RULE}') AS rule_id")
+        .selectExpr(*stamped.columns, f"coalesce({winner}, '{NO_RULE}') AS rule_id")
     )
 
 

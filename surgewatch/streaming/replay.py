@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from surgewatch.functions.arrays import count_below
 from surgewatch.sinks.folders import BatchFolder, batch_name, write_once
 
 MIN_PIECES = 3
@@ -30,9 +29,7 @@ def replay(rows: DataFrame, inbox: BatchFolder, order: Column, min_pieces: int =
     pieces = max(min_pieces, math.ceil(rows.count() / ROWS_PER_PIECE))
     shares = [number / pieces for number in range(1, pieces + 1)]
     limits = rows.agg(F.percentile_approx(order, shares, 20 * pieces)).collect()[0][0] or [0]
-    numbered = rows.withColumns({"_limits": F.lit(limits), "_order": order}).select(
-        *rows.columns, count_below("_limits", "_order").alias("batch")
-    )
+    numbered = rows.withColumn("_order", order).select(*rows.columns, _piece("_order", limits).alias("batch"))
     staged = replace(inbox, path=f"{inbox.path}-staged-{uuid.uuid4().hex}")
     write_once(numbered, staged.path, inbox.file_format, ["batch"])
     for number, piece in enumerate(sorted(staged.batches(), key=int), start=len(inbox.batches())):
@@ -40,6 +37,15 @@ def replay(rows: DataFrame, inbox: BatchFolder, order: Column, min_pieces: int =
         yield number
 
 
+def _piece(order: str, limits: Sequence[int], passed: int = 0) -> Column:
+    """The number of ascending `limits` below a column, as a search tree that Spark compiles."""
+    if not limits:
+        return F.lit(passed)
+    middle = len(limits) // 2
+    above = _piece(order, limits[middle + 1 :], passed + middle + 1)
+    return F.when(F.col(order) > limits[middle], above).otherwise(_piece(order, limits[:middle], passed))
+
+
 @contextmanager
 def started(writer: DataStreamWriter, checkpoint_folder: str) -> Iterator[StreamingQuery]:
     """Start or resume a query, and stop it on the way out."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from surgewatch.functions.times import HOUR_MS
 from surgewatch.operators.rule_history import route_as_of_arrival
-from surgewatch.operators.rules import RuleBook
+from surgewatch.operators.rules import RuleBook, is_valid
+from surgewatch.plans.lookup import Lookup
 from surgewatch.schemas import NO_RULE
 from surgewatch.sinks.folders import BatchFolder
 from surgewatch.streaming.detector import LoadedRules, RuleLoader
@@ -26,11 +27,13 @@ def rules_as_of_arrival(read_store: StoreReader, refresh_ms: int = HOUR_MS) -> R
     def load(arrived_ms: int) -> LoadedRules:
         mappings, level_rows = read_store()
         rules = RuleBook.from_tables(mappings, level_rows)
+        # A rule that was valid when an event arrived may have been made invalid since. Such rules are far fewer
+        # than the valid ones, so that dropping their events seldom takes a shuffle.
+        invalid = Lookup(rules.rule_levels.where(~is_valid()).select("rule_id"), ["rule_id"])
 
         def route(events: DataFrame) -> DataFrame:
-            # A rule that was valid when an event arrived may have been made invalid since.
             routed = route_as_of_arrival(events, mappings, level_rows, refresh_ms)
-            return rules.levels.join_to(routed, "left_semi", spread_by="time_ms")
+            return invalid.join_to(routed.where(F.col("rule_id") != NO_RULE), "left_anti", spread_by="time_ms")
 
         return replace(LoadedRules.of(rules), route=route)
 

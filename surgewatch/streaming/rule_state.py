@@ -229,10 +229,12 @@ def _gathered(known: DataFrame, visits: DataFrame, ticks: DataFrame) -> DataFram
 def _shelved(parcels: DataFrame, rules: DataFrame, sweep: Sweep) -> DataFrame:
     """What is left of the parcels after the visits, each with the `part` of the version that it goes to."""
     is_open = f"window_end_ms > {sweep.closed_until_ms}"
+    is_held = "time_ms >= coalesce(hold_from_ms, 0)"
+    # Ticks ascend, so the first and the last tell whether a parcel stays or goes as a whole, as most do.
     return (
         parcels.join(rules.select("rule_id", "watch.hold_from_ms", "near.until_ms", "current_terms"), "rule_id", "left")
-        .withColumn("ticks", F.expr("filter(ticks, tick -> tick.time_ms >= coalesce(hold_from_ms, 0))"))
-        .where("size(ticks) > 0")
+        .where(f"element_at(ticks, -1).{is_held}")
+        .withColumn("ticks", F.expr(f"if(ticks[0].{is_held}, ticks, filter(ticks, tick -> tick.{is_held}))"))
         .selectExpr(
             "rule_id",
             "window_end_ms",

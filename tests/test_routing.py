@@ -2,7 +2,8 @@
 
 from surgewatch.sources.warehouse import Warehouse
 from surgewatch.streaming.detector import LoadedRules
-from tests.helpers import assert_same_rows
+from surgewatch.streaming.routing import rules_as_of_arrival
+from tests.helpers import assert_same_rows, session_settings
 
 
 def test_only_hot_sources_are_copied(spark, odd_dir, no_broadcast, capsys):
@@ -16,3 +17,13 @@ def test_only_hot_sources_are_copied(spark, odd_dir, no_broadcast, capsys):
     assert copies_without_counting(mapped)
     assert not copies_without_counting(routed)
     assert_same_rows(routed.select(*mapped.columns), mapped)
+
+
+def test_events_are_not_shuffled_by_rule_to_drop_those_of_invalid_rules(spark, odd_dir, capsys):
+    warehouse = Warehouse(spark, odd_dir)
+    valid = warehouse.rules.levels
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(valid.size_bytes - 1)}):
+        routed = rules_as_of_arrival(warehouse.rule_tables)(0).route(warehouse.events())
+        routed.explain()
+        assert "hashpartitioning(rule_id" not in capsys.readouterr().out
+        assert 0 < routed.count() == routed.join(valid.rows, "rule_id").count()

@@ -77,8 +77,8 @@ class Timeline:
         else:
             quiet, crowded = (busy.join_to(events, how, spread_by=time) for how in ("left_anti", "left_semi"))
             single = _with_levels(_single_pages(quiet, keys), levels, keys)
-            ranked = levels.join_to(_ranked_pages(unbundled(crowded), keys, window_ms, page_size), spread_by="page")
-            pages = single.unionByName(checkpoint(ranked))
+            ranked = _ranked_pages(unbundled(crowded), keys, window_ms, page_size)
+            pages = single.unionByName(checkpoint(levels.narrowed_to(busy.rows).join_to(ranked, spread_by="page")))
         return cls(pages, keys, window_ms, page_size, has_later_pages=not busy.is_empty)
 
     def saved(self) -> "Timeline":

@@ -45,6 +45,13 @@ class Lookup:
         """Whether the lookup has no rows."""
         return self.size_bytes == 0
 
+    def narrowed_to(self, wanted: DataFrame) -> "Lookup":
+        """A lookup that serves the keys in `wanted`, so that a join with only those need not shuffle the others."""
+        if self._fits(wanted):
+            return self
+        keys = Lookup(wanted.select(*self.keys).distinct(), self.keys)
+        return Lookup(keys.join_evenly(self.rows, "left_semi"), self.keys)
+
     def join_evenly(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `facts` that have only a few rows per key, and so need no salt."""
         return facts.join(F.broadcast(self.rows) if self._fits(facts) else self.rows.hint("merge"), self.keys, how)

@@ -101,7 +101,7 @@ class RuleBook:
 
     def claims(self) -> DataFrame:
         """The mappings of valid rules."""
-        return self.levels.join_to(self.mappings, "left_semi", spread_by="eoi_id")
+        return self.levels.for_filtering.join_to(self.mappings, "left_semi")
 
     def ownership(self) -> DataFrame:
         """Rows (eoi_id, rule_id, claimants): of the valid rules that map a source, the greatest id wins."""

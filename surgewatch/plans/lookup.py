@@ -45,6 +45,11 @@ class Lookup:
         """Whether the lookup has no rows."""
         return self.size_bytes == 0
 
+    @cached_property
+    def for_filtering(self) -> "Lookup":
+        """A lookup for semi and anti joins. They need only the keys, which may be broadcast when the rows cannot."""
+        return self if self._fits(self.rows) else Lookup(self.rows.select(*self.keys), self.keys)
+
     def narrowed_to(self, wanted: DataFrame) -> "Lookup":
         """A lookup that serves the keys in `wanted`, so that a join with only those need not shuffle the others."""
         if self._fits(wanted):

@@ -10,12 +10,13 @@ from surgewatch.operators.timeline import Timeline
 from surgewatch.plans.workspace import checkpoint
 from tests.helpers import assert_same_rows, session_settings
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 RULES = 2000
 
 
 @pytest.fixture(autouse=True)
 def small_broadcasts(spark):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+    with session_settings(spark, {BROADCAST_LIMIT: "2k"}):
         yield
 
 
@@ -58,3 +59,14 @@ def test_a_busy_rule_does_not_have_the_levels_of_all_rules_copied(spark, shuffle
     runs = checkpoint(first_runs(Timeline.build(events, levels, page_size=10)))
     assert_same_rows(runs, [("7", 0, 2, 1, 3)])
     assert 0 < shuffled["rows"] < 2 * RULES
+
+
+@pytest.mark.parametrize(("limit", "most_rows"), [("2k", 3 * RULES), ("64k", 0)])
+def test_valid_rules_are_not_copied_to_find_their_mappings(spark, shuffled, limit, most_rows):
+    valid = many_rules(spark)
+    stray = spark.createDataFrame([("no levels", "1"), (None, "2")], "rule_id string, eoi_id string")
+    rules = RuleBook(valid.mappings.unionByName(stray), checkpoint(valid.rule_levels))
+    shuffled.clear()
+    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+        assert_same_rows(checkpoint(rules.claims()), valid.mappings)
+    assert shuffled["rows"] <= most_rows

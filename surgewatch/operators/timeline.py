@@ -167,14 +167,22 @@ class Timeline:
         # The runs that end in one page start in at most two neighbouring pages; in page 0, in itself.
         paired = pages.where("page = 0").selectExpr("*", "times AS starts")
         if self.has_later_pages:
-            followed = self.pages.where("next_ms IS NOT NULL")
-            lower = followed.selectExpr(*self.keys, "page AS start_page", "times AS lower")
-            upper = self.pages.where("page > 0").selectExpr(*self.keys, "page - 1 AS start_page", "times AS upper")
+            # Unless runs reach back by more than a page, a page needs only the tail of the one before it.
+            reach = "(levels[0].event_count - 1)"
+            skipped = f"greatest({size} - {reach}, 0)"
+            lower = self.pages.where("next_ms IS NOT NULL").selectExpr(
+                *self.keys, "page AS start_page", f"slice(times, {skipped} + 1, {size}) AS lower"
+            )
+            upper = self.pages.where(f"page > 0 AND {reach} > {size}").selectExpr(
+                *self.keys, "page - 1 AS start_page", "times AS upper"
+            )
+            starts = "if(start_page = page, times, concat(lower, coalesce(upper, times)))"
             paired = paired.unionByName(
                 pages.where("page > 0")
                 .join(lower, [*self.keys, "start_page"], "left")
                 .join(upper, [*self.keys, "start_page"], "left")
-                .selectExpr(*pages.columns, "if(start_page = page, times, concat(lower, upper)) AS starts")
+                .withColumn("shift", F.expr(f"if(start_page = page, shift, shift - {skipped})"))
+                .selectExpr(*pages.columns, f"{starts} AS starts")
             )
         run = {
             "start_rank": "first_start + index",

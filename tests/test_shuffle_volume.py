@@ -1,11 +1,12 @@
 """What batch detection shuffles stays in proportion to its input once the rules are too many to broadcast."""
 
+import random
 from collections import Counter
 
 import pytest
 
 from surgewatch.operators.detection import first_runs
-from surgewatch.operators.rules import RuleBook
+from surgewatch.operators.rules import Rule, RuleBook
 from surgewatch.operators.timeline import Timeline
 from surgewatch.plans.workspace import checkpoint
 from tests.helpers import assert_same_rows, session_settings
@@ -70,3 +71,27 @@ def test_valid_rules_are_not_copied_to_find_their_mappings(spark, shuffled, limi
     with session_settings(spark, {BROADCAST_LIMIT: limit}):
         assert_same_rows(checkpoint(rules.claims()), valid.mappings)
     assert shuffled["rows"] <= most_rows
+
+
+def test_short_runs_fetch_only_the_tail_of_the_page_before(spark, shuffled):
+    events = spark.range(1, 20_001).selectExpr("'7' AS rule_id", "id AS time_ms")
+    timeline = Timeline.build(events, many_rules(spark).levels, page_size=1000)
+    shuffled.clear()
+    assert checkpoint(timeline.runs()).count() == 19_998
+    assert shuffled["bytes"] < 1.5 * 8 * 20_000
+
+
+def test_runs_of_any_length_cross_pages(spark):
+    times = sorted(random.Random(1).choices(range(1, 90), k=30))
+    rules = RuleBook.from_rules(spark, [Rule(str(count), [], [(count, 3 * count - 3)]) for count in range(1, 15)])
+    rows = [(str(count), time) for count in range(1, 15) for time in times]
+    events = spark.createDataFrame(rows, "rule_id string, time_ms bigint")
+    assert_same_rows(
+        Timeline.build(events, rules.levels, page_size=4).runs(),
+        [
+            (str(count), rank, rank + count - 1, start, end)
+            for count in range(1, 15)
+            for rank, (start, end) in enumerate(zip(times, times[count - 1 :]))
+            if end - start <= 3 * count - 3
+        ],
+    )

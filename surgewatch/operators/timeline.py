@@ -45,6 +45,9 @@ class Timeline:
     and the key's `levels`. A window can reach beyond a page, so each page also knows the rank at which its
     first window begins (`edge_rank`), the time of the event before that window (`edge_before_ms`), and that
     of the event after its last window (`edge_after_ms`).
+
+    `single_pages`, if known, are those of the keys with one page. Unlike their union with the others they are
+    still partitioned by key, so what is found on them can be grouped without another shuffle.
     """
 
     pages: DataFrame
@@ -52,6 +55,7 @@ class Timeline:
     window_ms: int
     page_size: int
     has_later_pages: bool
+    single_pages: DataFrame | None = None
 
     @classmethod
     def build(
@@ -73,25 +77,26 @@ class Timeline:
         sizes = events.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
         busy = Lookup(sizes.where(f"count > {page_size}").selectExpr(*keys, "true AS busy"), keys)
         if busy.is_empty:
-            pages = _with_levels(_single_pages(events, keys), levels, keys)
+            pages = single = _with_levels(_single_pages(events, keys), levels, keys)
         else:
             quiet, crowded = (busy.join_to(events, how, spread_by=time) for how in ("left_anti", "left_semi"))
             single = _with_levels(_single_pages(quiet, keys), levels, keys)
             ranked = _ranked_pages(unbundled(crowded), keys, window_ms, page_size)
             pages = single.unionByName(checkpoint(levels.narrowed_to(busy.rows).join_to(ranked, spread_by="page")))
-        return cls(pages, keys, window_ms, page_size, has_later_pages=not busy.is_empty)
+        return cls(pages, keys, window_ms, page_size, has_later_pages=not busy.is_empty, single_pages=single)
 
     def saved(self) -> "Timeline":
         """The same timeline from a checkpoint, for operators that go through all pages more than once."""
-        return replace(self, pages=checkpoint(self.pages))
+        return replace(self, pages=checkpoint(self.pages), single_pages=None)
 
     def by_page_count(self, operator: Callable[["Timeline"], DataFrame]) -> DataFrame:
         """Apply `operator` separately to the keys with one page and to the others, and unite the results."""
         if not self.has_later_pages:
             return operator(self)
         is_only_page = F.expr("page = 0 AND next_ms IS NULL")
-        quiet = operator(replace(self, pages=self.pages.where(is_only_page), has_later_pages=False))
-        busy = operator(replace(self, pages=self.pages.where(~is_only_page)))
+        single = self.pages.where(is_only_page) if self.single_pages is None else self.single_pages
+        quiet = operator(replace(self, pages=single, has_later_pages=False))
+        busy = operator(replace(self, pages=self.pages.where(~is_only_page), single_pages=None))
         return quiet.select(*busy.columns).unionByName(busy)
 
     def runs(self) -> DataFrame:

@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from surgewatch.operators.detection import first_runs
+from surgewatch.operators.detection import detect_breaches, first_runs
 from surgewatch.operators.rules import Rule, RuleBook
-from surgewatch.operators.timeline import Timeline
+from surgewatch.operators.timeline import PAGE_SIZE_SETTING, Timeline
 from surgewatch.plans.workspace import checkpoint
 from tests.helpers import assert_same_rows, session_settings
 
@@ -95,3 +95,20 @@ def test_runs_of_any_length_cross_pages(spark):
             if end - start <= 3 * count - 3
         ],
     )
+
+
+def steady_events(spark, gap_ms):
+    """Twelve events per rule, `gap_ms` apart; rule 7 has sixty."""
+    rule_id = f"string(if(id < {12 * RULES}, id div 12, 7)) AS rule_id"
+    rank = f"if(id < {12 * RULES}, id % 12, id - {12 * RULES} + 12)"
+    return spark.range(12 * RULES + 48).selectExpr(rule_id, f"1 + {rank} * {gap_ms} AS time_ms")
+
+
+def test_alerts_of_ordinary_rules_are_not_shuffled_beside_a_busy_rule(spark, shuffled):
+    levels, rows = many_rules(spark).levels, []
+    for gap_ms, alerts in [(1000, 0), (1, RULES)]:
+        shuffled.clear()
+        with session_settings(spark, {PAGE_SIZE_SETTING: "20"}):
+            assert checkpoint(detect_breaches(steady_events(spark, gap_ms), levels)).count() == alerts
+        rows.append(shuffled["rows"])
+    assert rows[1] - rows[0] < RULES / 10

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.functions.times import HOUR_MS
 from surgewatch.operators.timeline import Timeline
-from surgewatch.plans.chains import follow_dense_chain
+from surgewatch.plans.chains import follow_dense_chain, follow_listed_chain
 from surgewatch.plans.ranges import explode_range
 from surgewatch.plans.workspace import checkpoint
 from surgewatch.settings import DEFAULT_WINDOW_MS
@@ -15,10 +15,7 @@ from surgewatch.settings import DEFAULT_WINDOW_MS
 
 def disjoint_bursts(timeline: Timeline) -> DataFrame:
     """The earliest run that meets level 0, then the earliest among the events after it, and so on."""
-    hops = timeline.runs().selectExpr(
-        *timeline.keys, "start_rank AS position", "end_rank + 1 AS resume", "start_ms", "end_ms"
-    )
-    taken = follow_dense_chain(hops, timeline.keys)
+    taken = timeline.by_page_count(_taken_runs)
     return taken.selectExpr(*timeline.keys, "step_no AS burst_no", "start_ms", "end_ms")
 
 
@@ -63,6 +60,20 @@ def storms(intervals: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> DataFram
     return windows.join(peaks, "window_start_ms")
 
 
+def _taken_runs(timeline: Timeline) -> DataFrame:
+    """The chain of each key's runs. Those of a single page are followed in place, without being saved."""
+    if timeline.has_later_pages:
+        hops = timeline.runs().selectExpr(
+            *timeline.keys, "start_rank AS position", "end_rank + 1 AS resume", "start_ms", "end_ms"
+        )
+        return follow_dense_chain(hops, timeline.keys)
+    start = "index - levels[0].event_count + 1"
+    span_ms = f"times[index] - get(times, {start})"
+    ends = f"filter(sequence(0, size(times) - 1), index -> {span_ms} <= levels[0].duration_ms)"
+    hop = f"bigint({start}) AS position, index + 1L AS resume, times[{start}] AS start_ms, times[index] AS end_ms"
+    return follow_listed_chain(timeline.pages, timeline.keys, f"transform({ends}, index -> struct({hop}))")
+
+
 def _merge_touching(spans: DataFrame, group: Sequence[str]) -> DataFrame:
     """Merge each group's spans, whose ends rise with their starts, into pieces numbered from 0."""
     in_order = Window.partitionBy(*group).orderBy("start_ms")

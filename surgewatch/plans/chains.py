@@ -30,6 +30,12 @@ def follow_chain(hops: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _walk(hops.withColumn("_steps", F.lit(1).cast("bigint")), keys).drop("_steps")
 
 
+def follow_listed_chain(rows: DataFrame, keys: Sequence[str], hops: str) -> DataFrame:
+    """Like `follow_chain`, for one row per key with its `hops` as an array in order. Nothing is sorted or shuffled."""
+    listed = rows.selectExpr(*keys, f"posexplode({hops}) AS (_index, _hop)")
+    return _walk_in_order(listed.selectExpr(*keys, "_hop.*", "1L AS _steps", "_index = 0 AS _first")).drop("_steps")
+
+
 def follow_dense_chain(
     hops: DataFrame, keys: Sequence[str], block_positions: int = BLOCK_POSITIONS, fan_in: int = FAN_IN
 ) -> DataFrame:
@@ -72,7 +78,10 @@ def _walk_in_blocks(hops: DataFrame, keys: list[str], span: int, fan_in: int) ->
 
 def _walk(hops: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_first = F.row_number().over(Window.partitionBy(*keys).orderBy("position")) == 1
-    marked = hops.withColumn("_first", is_first).sortWithinPartitions(*keys, "position")
+    return _walk_in_order(hops.withColumn("_first", is_first).sortWithinPartitions(*keys, "position"))
+
+
+def _walk_in_order(marked: DataFrame) -> DataFrame:
     schema = marked.selectExpr("*", "CAST(NULL AS bigint) AS step_no").schema
     return marked.mapInArrow(_take_hops, schema).drop("_first")
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from surgewatch.operators.bursts import disjoint_bursts
 from surgewatch.operators.detection import detect_breaches, first_runs
 from surgewatch.operators.rules import Rule, RuleBook
 from surgewatch.operators.timeline import PAGE_SIZE_SETTING, Timeline
@@ -112,3 +113,15 @@ def test_alerts_of_ordinary_rules_are_not_shuffled_beside_a_busy_rule(spark, shu
             assert checkpoint(detect_breaches(steady_events(spark, gap_ms), levels)).count() == alerts
         rows.append(shuffled["rows"])
     assert rows[1] - rows[0] < RULES / 10
+
+
+def test_runs_of_ordinary_rules_are_not_shuffled_to_find_bursts(spark, shuffled):
+    timeline = Timeline.build(steady_events(spark, 1), many_rules(spark, event_count=5).levels).saved()
+    shuffled.clear()
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        bursts = checkpoint(disjoint_bursts(timeline))
+    assert_same_rows(
+        bursts,
+        [(str(rule), no, 5 * no - 4, 5 * no) for rule in range(RULES) for no in range(1, 13 if rule == 7 else 3)],
+    )
+    assert shuffled["rows"] == 0

@@ -56,7 +56,9 @@ def many_rules(spark, event_count=3):
 
 
 def test_a_busy_rule_does_not_have_the_levels_of_all_rules_copied(spark, shuffled):
-    events, levels = spark.range(1, 51).selectExpr("'7' AS rule_id", "id AS time_ms"), many_rules(spark).levels
+    # The id is computed, because Spark would turn a constant into a filter on the levels.
+    events = spark.range(1, 51).selectExpr("string(7 + id div 100) AS rule_id", "id AS time_ms")
+    levels = many_rules(spark).levels
     shuffled.clear()
     runs = checkpoint(first_runs(Timeline.build(events, levels, page_size=10)))
     assert_same_rows(runs, [("7", 0, 2, 1, 3)])

@@ -10,7 +10,7 @@ from surgewatch.llm.decontamination import Decontaminator
 from surgewatch.llm.frames import utf8_bytes
 from surgewatch.llm.jaccard import JaccardJoin
 from surgewatch.llm.packing import LengthBucketPacker
-from surgewatch.llm.suffix_dedup import SuffixDedup, kept_bytes, removed_bytes
+from surgewatch.llm.suffix_dedup import SuffixDedup, kept_bytes, removed_bytes, total_length
 from surgewatch.llm.tokens import Tokenizer
 from surgewatch.llm.toxicity import MAX_PROBABILITY
 from surgewatch.llm.url_filter import ALLOW, BLOCK, url_rules, with_verdicts
@@ -18,6 +18,7 @@ from surgewatch.llm.warc import WarcArchive
 from surgewatch.plans.workspace import scratch_folder
 
 MIN_QUALITY_SCORE = 0.3
+MIN_PASSAGE_WORDS = 51
 
 # The crawl's policy, as (verdict, host, path).
 URL_RULES = (
@@ -76,17 +77,23 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of every document is repeated, and the SHA-256 of the bytes that are left."""
-    data, spans = utf8_bytes("text"), F.col("repeated_spans")
+    """How much of every document is repeated, and the SHA-256 of the bytes that are left.
+
+    A repeated passage of over 50 words often has too few bytes to be removed. The last two columns report all
+    such passages, removed or not.
+    """
+    data, spans, words = utf8_bytes("text"), F.col("repeated_spans"), F.col("repeated_words")
     return (
         SuffixDedup()
-        .with_spans(Corpus(spark, sf_dir).table("documents"))
+        .with_byte_and_word_spans(Corpus(spark, sf_dir).table("documents"), MIN_PASSAGE_WORDS)
         .select(
             "doc_id",
             F.octet_length(data).cast("long").alias("n_bytes"),
             removed_bytes(spans).alias("n_removed"),
             F.size(spans).cast("long").alias("n_spans"),
             F.sha2(kept_bytes(data, spans), 256).alias("kept_sha256"),
+            total_length(words).alias("n_repeated_words"),
+            (F.size(words) > 0).alias("has_repeated_passage"),
         )
     )
 

@@ -9,12 +9,14 @@ first `min_bytes` bytes of a suffix, and it repeats if a neighbour in the suffix
 3. The other segments are shuffled to their buckets, where `suffix_sort` orders all of their suffixes.
 4. A bucket that is too large is not sorted. Its distinct segments go through the same steps with longer
    anchors, in the end with the whole window as the anchor.
+
+The same steps find repeats whose length is given in words, with each word's hash as one symbol of the text.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgewatch.llm.frames import content_key, even_groups, saved, unused_name, utf8_bytes
-from surgewatch.llm.hashing import PrefixHashes, leading_bytes, mix
+from surgewatch.llm.hashing import NOT_WHITE_SPACE, PrefixHashes, leading_bytes, mix, word_hashes
 from surgewatch.llm.occurrences import map_with_occurrences
 from surgewatch.llm.ragged import Ragged, enumerate_repeats, run_offsets
 from surgewatch.llm.suffix_sort import sort_suffixes
@@ -55,11 +57,28 @@ class SuffixDedup:
 
     def with_spans(self, docs: DataFrame, text_col: str = "text", spans_col: str = "repeated_spans") -> DataFrame:
         """Add, or replace, `spans_col`: the maximal runs (start, end) of bytes to remove, ascending, ends excluded."""
-        runs = self._repeated_runs(docs.select(utf8_bytes(text_col).alias("data")), self._anchors_per_window())
-        key, found = unused_name(docs, "key"), unused_name(docs, f"{spans_col}_found".lower())
-        spans = saved(_merged(runs).toDF(key, found), "repeated-spans")
-        joined = docs.join(spans, content_key(utf8_bytes(text_col)) == spans[key], "left").drop(key)
-        return joined.withColumn(spans_col, F.coalesce(found, F.array())).drop(found)
+        return _with_repeats(docs, text_col, {spans_col: _Search(self.min_bytes, self.bucket_segments)})
+
+    def with_byte_and_word_spans(
+        self,
+        docs: DataFrame,
+        min_words: int,
+        text_col: str = "text",
+        spans_col: str = "repeated_spans",
+        words_col: str = "repeated_words",
+    ) -> DataFrame:
+        """Like `with_spans`, and `words_col`: the runs of words covered by `min_words` words that repeat in a row.
+
+        These runs count words, not bytes. They also show the repeats that `remove` leaves, because their words
+        are short or spaced differently. Words are separated by ASCII white space and compared as 64-bit hashes.
+        """
+        if min_words < 1 or words_col.lower() == spans_col.lower():
+            raise ValueError("min_words must be positive, and words_col must differ from spans_col")
+        searches = {
+            spans_col: _Search(self.min_bytes, self.bucket_segments),
+            words_col: _WordSearch(min_words, self.bucket_segments),
+        }
+        return _with_repeats(docs, text_col, searches)
 
     def remove(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Cut the repeats out of the texts, and drop the rows of which nothing is left.
@@ -77,19 +96,43 @@ class SuffixDedup:
             .drop(spans)
         )
 
+
+@dataclass(frozen=True)
+class _Search:
+    """Finds the windows of `window` symbols that repeat. A symbol is a byte."""
+
+    window: int
+    bucket_segments: int
+
+    symbol = np.dtype(np.uint8)
+
+    def spans(self, texts: DataFrame) -> DataFrame:
+        """Rows (key, spans) for those distinct values of the binary column `data` in which a window repeats."""
+        return _merged(self._repeated_runs(texts, self._anchors_per_window(), self._symbols))
+
+    def _symbols(self, texts: Ragged) -> Ragged:
+        return texts
+
+    def _unpacked(self, segments: Ragged) -> Ragged:
+        return Ragged(segments.values.view(self.symbol), segments.offsets // self.symbol.itemsize)
+
     def _anchors_per_window(self) -> list[int]:
         """For each level. The last one sees each distinct window once, so its buckets hold one segment."""
-        first = max(1, self.min_bytes * 3 // 4)
+        first = max(1, self.window * 3 // 4)
         return [first, math.isqrt(first), 1, 1]
 
-    def _repeated_runs(self, texts: DataFrame, levels: list[int]) -> DataFrame:
-        """Rows (key, start, end) that cover exactly the repeated windows of the binary column `data`."""
-        describe = partial(self._segments, anchors_per_window=levels[0])
-        segmented = saved(map_with_occurrences(texts, describe, _with_company, _SEGMENTED_TEXT), "segments")
-        length = F.col("windows") + (self.min_bytes - 1)
+    def _repeated_runs(self, texts: DataFrame, levels: list[int], symbols: Callable[[Ragged], Ragged]) -> DataFrame:
+        """Rows (key, start, end) that cover exactly the repeated windows in the `symbols` of the column `data`."""
+
+        def describe(data: Ragged) -> Ragged:
+            return self._segments(symbols(data), levels[0])
+
+        finish = partial(_with_company, symbols=symbols)
+        segmented = saved(map_with_occurrences(texts, describe, finish, _SEGMENTED_TEXT), "segments")
+        length = (F.col("windows") + (self.window - 1)) * self.symbol.itemsize
         segments = segmented.select("key", "copies", "data", F.inline("segments")).withColumns(
             {
-                "data": F.substring("data", F.col("start") + 1, length),
+                "data": F.substring("data", F.col("start") * self.symbol.itemsize + 1, length),
                 "crowded": (F.col("peers") > self.bucket_segments) & F.lit(len(levels) > 1),
             }
         )
@@ -104,18 +147,18 @@ class SuffixDedup:
         # The heavy sorts get a job of their own, whose shuffle is released before the next level begins.
         runs, crowded = saved(runs, "runs"), segments.where("crowded")
         as_often_as_matters = crowded.select("data", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)))))
-        inner = self._repeated_runs(as_often_as_matters.select("data"), levels[1:])
+        inner = self._repeated_runs(as_often_as_matters.select("data"), levels[1:], self._unpacked)
         inner = saved(inner.toDF("segment", "inner_start", "inner_end"), "inner-runs")
         placed = crowded.select("key", "start", content_key("data").alias("segment")).join(inner, "segment")
         return runs.unionByName(placed.selectExpr("key", "start + inner_start AS start", "start + inner_end AS end"))
 
     def _segments(self, texts: Ragged, anchors_per_window: int) -> Ragged:
         """Cut each text's windows into runs with one anchor, of at most `anchors_per_window` windows each."""
-        window_ends = texts.offsets[1:] - self.min_bytes + 1
-        long_enough = texts.lengths >= self.min_bytes
+        window_ends = texts.offsets[1:] - self.window + 1
+        long_enough = texts.lengths >= self.window
         if not long_enough.any():
             return Ragged(np.empty(0, _SEGMENT), np.zeros_like(texts.offsets))
-        hashes = PrefixHashes(texts.values).of_all(self.min_bytes - anchors_per_window + 1)
+        hashes = PrefixHashes(texts.values).of_all(self.window - anchors_per_window + 1)
         anchors = _sliding_minimum(hashes, anchors_per_window)
 
         cuts = np.union1d(run_offsets(anchors), [texts.offsets[:-1][long_enough], window_ends[long_enough]])
@@ -136,14 +179,14 @@ class SuffixDedup:
     def _sort_buckets(self, segments: pa.Table) -> pa.Table:
         """Find the repeated windows of some whole buckets. Equal segments enter the sort once, with their count."""
         encoded = segments["data"].combine_chunks().dictionary_encode()
-        codes, distinct = encoded.indices.to_numpy(), Ragged.of(encoded.dictionary)
+        codes, distinct = encoded.indices.to_numpy(), Ragged.of(encoded.dictionary, self.symbol)
         bucket = np.empty(len(distinct), np.uint64)
         bucket[codes] = np.unique(segments["anchor"].to_numpy(), return_inverse=True)[1]
-        segment, place = enumerate_repeats(distinct.lengths - self.min_bytes + 1)
+        segment, place = enumerate_repeats(distinct.lengths - self.window + 1)
         suffixes = distinct.offsets[segment] + place
 
         ordered, common = self._suffix_array(distinct.values, suffixes, bucket[segment])
-        twins = np.flatnonzero(common == self.min_bytes)
+        twins = np.flatnonzero(common == self.window)
         repeated = np.zeros(len(distinct.values), bool)
         repeated[suffixes] = (np.bincount(codes, segments["copies"].to_numpy()) > 1)[segment]
         repeated[ordered[twins]] = repeated[ordered[twins - 1]] = True
@@ -154,21 +197,35 @@ class SuffixDedup:
         row, nth = enumerate_repeats(np.diff(first_run)[codes])
         run = first_run[codes[row]] + nth
         shift = (segments["start"].to_numpy() - distinct.offsets[codes])[row]
-        start, end = firsts[run] + shift, ends[run] + shift + self.min_bytes - 1
+        start, end = firsts[run] + shift, ends[run] + shift + self.window - 1
         return pa.table({"key": segments["key"].take(row), "start": start.astype("i4"), "end": end.astype("i4")})
 
     def _suffix_array(self, data: np.ndarray, suffixes: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, ...]:
         """Order suffixes by bucket and as many bytes as fit one number, and leave the ties to the mergesort."""
-        lead = min(self.min_bytes, (63 - int(bucket.max()).bit_length()) // 8)
-        keys = bucket << np.uint64(8 * lead) | leading_bytes(data, suffixes, lead)
+        lead = min(self.window * data.itemsize, (63 - int(bucket.max()).bit_length()) // 8)
+        keys = bucket << np.uint64(8 * lead) | leading_bytes(data.view(np.uint8), suffixes * data.itemsize, lead)
         order = np.argsort(keys, kind="stable")
         ties = np.diff(run_offsets(keys[order]))
-        return sort_suffixes(data, suffixes[order[np.repeat(ties > 1, ties)]], ties[ties > 1], self.min_bytes)
+        return sort_suffixes(data, suffixes[order[np.repeat(ties > 1, ties)]], ties[ties > 1], self.window)
+
+
+class _WordSearch(_Search):
+    """A symbol is the hash of a word."""
+
+    symbol = np.dtype(np.uint64)
+
+    def _symbols(self, texts: Ragged) -> Ragged:
+        return word_hashes(texts, NOT_WHITE_SPACE)
+
+
+def total_length(spans: Column) -> Column:
+    """The number of bytes or words in `spans`."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
 def removed_bytes(spans: Column) -> Column:
     """The number of bytes in `spans`."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return total_length(spans)
 
 
 def kept_bytes(data: Column, spans: Column) -> Column:
@@ -182,6 +239,16 @@ def kept_bytes(data: Column, spans: Column) -> Column:
     return F.array_join(_once(data, gaps), "").cast("binary")
 
 
+def _with_repeats(docs: DataFrame, text_col: str, searches: dict[str, _Search]) -> DataFrame:
+    """Add each search's spans under its name, in one join, so that adaptive execution can split its hot keys."""
+    texts, key = docs.select(utf8_bytes(text_col).alias("data")), unused_name(docs, "key")
+    found = {name: unused_name(docs, f"{name}_found".lower()) for name in searches}
+    tables = [saved(search.spans(texts).toDF(key, found[name]), "repeated-spans") for name, search in searches.items()]
+    spans = reduce(lambda left, right: saved(left.join(right, key, "full"), "repeated-spans"), tables)
+    joined = docs.join(spans, content_key(utf8_bytes(text_col)) == spans[key], "left").drop(key)
+    return joined.withColumns({name: F.coalesce(found[name], F.array()) for name in searches}).drop(*found.values())
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind a value to a name, so that a long text is not copied again for every element that looks at it."""
     return F.transform(F.array(value), use)[0]
@@ -212,15 +279,19 @@ def _merged(runs: DataFrame) -> DataFrame:
     )
 
 
-def _with_company(block: pa.Table, segments: Ragged, peers: np.ndarray) -> pa.Table:
-    """The texts and segments in which a window may repeat."""
+def _with_company(
+    block: pa.Table, segments: Ragged, peers: np.ndarray, symbols: Callable[[Ragged], Ragged]
+) -> pa.Table:
+    """The texts, as their `symbols`, and the segments in which a window may repeat."""
     copied = np.repeat(block["copies"].to_numpy() > 1, segments.lengths)
     keep = (peers > 1) | segments.values["periodic"] | copied
     kept = segments.select(keep)
     fields = [kept.values["hash"].astype(np.int64), kept.values["start"].copy(), kept.values["windows"].copy()]
     entries = pa.StructArray.from_arrays([*fields, peers[keep]], ["anchor", "start", "windows", "peers"])
     lists = pa.ListArray.from_arrays(kept.offsets.astype(np.int32), entries)
-    return block.select(["key", "copies", "data"]).append_column("segments", lists).filter(kept.lengths > 0)
+    texts = block.select(["key", "copies", "data"]).append_column("segments", lists).filter(kept.lengths > 0)
+    data = Ragged.stack(map(symbols, Ragged.of(texts["data"]).slices())).to_binary()
+    return texts.set_column(texts.schema.get_field_index("data"), "data", data)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

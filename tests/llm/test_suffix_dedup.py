@@ -29,6 +29,23 @@ def counted_spans(texts, length):
         yield [run.span() for run in re.finditer(b"x+", covered)]
 
 
+def counted_word_spans(texts, length):
+    data = [tuple((text or "").encode().split()) for text in texts]
+    counts = Counter(words[i : i + length] for words in data for i in range(len(words) - length + 1))
+    for words in data:
+        covered = bytearray(len(words))
+        for i in range(len(words) - length + 1):
+            if counts[words[i : i + length]] > 1:
+                covered[i : i + length] = b"x" * length
+        yield [run.span() for run in re.finditer(b"x+", covered)]
+
+
+def check_with_words(spark, dedup, min_words, texts):
+    result = dedup.with_byte_and_word_spans(table(spark, enumerate(texts)), min_words)
+    spans = counted_spans(texts, dedup.min_bytes), counted_word_spans(texts, min_words)
+    assert_same_rows(result, zip(range(len(texts)), texts, *spans, strict=True))
+
+
 def check(spark, dedup, texts):
     result = dedup.with_spans(table(spark, enumerate(texts))).select("doc_id", "repeated_spans")
     assert_same_rows(result, enumerate(counted_spans(texts, dedup.min_bytes)))
@@ -53,6 +70,23 @@ def test_two_letter_texts(spark, min_bytes):
     check(spark, SuffixDedup(min_bytes, bucket_segments=100), texts)
 
 
+@pytest.mark.parametrize("bucket_segments", [2048, 3], ids=["sorted at once", "crowded buckets"])
+def test_word_spans_equal_counted_windows(spark, bucket_segments):
+    passage, numbers = prose("passage", 60), [str(number) for number in range(200)]
+    texts = [*ODD_TEXTS, f"{prose('long', 20_000)} {passage}", f"{passage} | {passage}", *[prose("copy", 100)] * 5]
+    texts += [f"{prose(number, number)} {passage} {prose(-number, 70)}" for number in range(40)]
+    texts += [with_words_replaced(prose("near", 400), 3, number) for number in range(12)]
+    texts += ["a " * 51, "b " * 52, "c d " * 27, "e f g " * 3000, "h" * 900, f"{prose('period', 30)} " * 4]
+    texts += [gap.join(words) for gap in (" ", "\r\n\t") for words in (numbers[:50], numbers[50:101])]
+    texts += [" ".join(words) for words in (numbers[120:160], numbers[160:], numbers[120:])]
+    check_with_words(spark, SuffixDedup(bucket_segments=bucket_segments), 51, texts)
+
+
+@pytest.mark.parametrize("texts", [[], [None, " "], ["a b a", "c", "b\xa0d"]], ids=["empty", "blank", "words"])
+def test_windows_of_one_word(spark, texts):
+    check_with_words(spark, SuffixDedup(), 1, texts)
+
+
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     passage = prose(1, 20)
     rows = [(1, f"aé{passage}é"), (2, f"bũ{passage}è"), (3, passage), (3, passage), (None, None), (5, ""), (6, "own")]
